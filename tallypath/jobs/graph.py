@@ -61,8 +61,8 @@ class ResumableSearch:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "vertex string, distance bigint"
-        self.progress = VersionedTable(spark, f"{path}/progress", f"{schema}, active boolean", ["vertex"])
-        self.distances = VersionedTable(spark, f"{path}/distances", schema, ["vertex"])
+        self.progress = VersionedTable(spark, f"{path}/progress", f"{schema}, active boolean")
+        self.distances = VersionedTable(spark, f"{path}/distances", schema)
 
     def run(self, edges: DataFrame, source: str, max_saves: int | None = None) -> bool:
         """Continue from the last complete save, stopping early after `max_saves` more.

@@ -56,8 +56,7 @@ class ResumableEvolution:
         self, spark: SparkSession, path: str, cities: CityMap, rate_pct: int = DEFAULT_RATE_PCT, seed: int = DEFAULT_SEED
     ):
         self.cities, self.rate_pct, self.seed = cities, rate_pct, seed
-        schema = "tour_id bigint, itinerary string, length_micro bigint"
-        self.generations = VersionedTable(spark, path, schema, ["tour_id"])
+        self.generations = VersionedTable(spark, path, "tour_id bigint, itinerary string, length_micro bigint")
 
     def run(self, tours: DataFrame, until_generation: int, save_every: int = 10) -> DataFrame:
         """Breed from the last complete save, or from `tours` if there is none; return the last generation."""

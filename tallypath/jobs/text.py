@@ -23,7 +23,7 @@ def index_folder(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    keywords: Iterable[str],
+    keywords: Keywords | Iterable[str],
     postings_per_line: int | None = None,
 ) -> DataFrame:
     """Index the text files under `input_path` into the new folder `output_path`; return what was written.
@@ -31,7 +31,9 @@ def index_folder(
     Each keyword gets one line. Where that line would be unmanageably long, `postings_per_line` spreads
     the keyword over several.
     """
-    wanted = Keywords.of(spark, keywords)
+    wanted = keywords if isinstance(keywords, Keywords) else Keywords.of(spark, keywords)
+    if wanted.is_empty:
+        raise ValueError("Give at least one keyword.")
     _refuse_existing(spark, output_path)
     counts = index.keyword_counts(scan_lines(spark, input_path), wanted)
     if postings_per_line is None:

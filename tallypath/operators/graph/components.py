@@ -10,6 +10,7 @@ from tallypath.operators.graph.network import Network
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import with_rank
 from tallypath.runtime.lineage import cut, park
+from tallypath.sources.tables import local_table
 
 STEPS_BEFORE_CONTRACTING = 12
 
@@ -36,7 +37,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(labels.where("above = below").selectExpr("vertex", f"concat({len(found)}, ':', above) AS label"))
         undecided = labels.where("above != below").selectExpr("vertex", "struct(above, below) AS label")
         remaining = park(_with_end_labels(remaining, undecided).where("src_label = dst_label").select("src", "dst"))
-    labelled = reduce(DataFrame.union, found, edges.sparkSession.createDataFrame([], "vertex string, label string"))
+    labelled = reduce(DataFrame.union, found, local_table(edges.sparkSession, [], "vertex string, label string"))
     return (
         vertices_of(edges)
         .join(_named(labelled), "vertex", "left")

@@ -104,24 +104,20 @@ def nearest_depot(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
     )
 
 
-def depot_distances(edges: DataFrame, depots: Sequence[str], budget: int | None = None) -> DataFrame:
-    """`(vertex, distances)` for the vertices reached, with one array element per depot, null above `budget`."""
+def depot_distances(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
+    """`(vertex, distances)` for the vertices that any depot reaches, with one array element per depot."""
     network = Network(edges)
     starts = {f"from_{number}": depot for number, depot in enumerate(depots)}
-    reached = network.search(network.seeds(starts), dict.fromkeys(starts, "weight"), budget=budget)
-    within = starts if budget is None else [f"if({label} <= {budget}, {label}, NULL)" for label in starts]
-    return reached.selectExpr("vertex", f"array({', '.join(within)}) AS distances")
+    reached = network.search(network.seeds(starts), dict.fromkeys(starts, "weight"))
+    return reached.selectExpr("vertex", f"array({', '.join(starts)}) AS distances")
 
 
 def service_areas(edges: DataFrame, depots: Sequence[str], budget: int) -> DataFrame:
     """`(depot, vertex, distance, depots)`: what each depot reaches within `budget`, and how many depots do."""
-    return (
-        depot_distances(edges, depots, budget)
-        .selectExpr("vertex", "distances", "size(array_compact(distances)) AS depots")
-        .selectExpr("vertex", "posexplode(distances) AS (number, distance)", "depots")
-        .where("distance IS NOT NULL")
-        .select(F.get(F.lit(list(depots)), "number").alias("depot"), "vertex", "distance", "depots")
-    )
+    network = Network(edges)
+    seeds = network.vertices.where(F.col("vertex").isin(*depots)).selectExpr("vertex AS depot", "*", "0L AS distance")
+    areas = network.search(seeds, DISTANCE, keys=["depot"], budget=budget)
+    return areas.selectExpr("*", "int(count(*) OVER (PARTITION BY vertex)) AS depots")
 
 
 def closure_impact(edges: DataFrame, source: str, closures: Sequence[str]) -> DataFrame:

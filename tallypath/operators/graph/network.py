@@ -8,10 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.runtime.lineage import cut, cut_and_measure, release
+from tallypath.runtime.lineage import cut, cut_and_measure, detach, release
 from tallypath.runtime.sizing import MAX_ROWS_PER_TASK, fixed_layout, partitions_for
+from tallypath.sources.tables import local_table
 
 MIN_HUB_EDGES = 256
+LANES_PER_PARTITION = 2
 # Steps per checkpoint. Steps after the end are wasted, which matters more than a checkpoint once a
 # network is large.
 SMALL_NETWORK_STEPS = 6
@@ -33,8 +35,8 @@ class Network:
       reduced to one per vertex and task, never the edges.
     - A hub with more than half a partition of out-edges shares them with stand-in vertices in other
       partitions, which it reaches at no cost. There are fewer than two hubs per partition.
-    - Every vertex has a free arc to itself, so one join both keeps its labels and passes them on. The
-      plan of several steps is therefore a plain chain and needs only one checkpoint.
+    - Every vertex has a free arc to itself, so one join both keeps its labels and passes them on.
+      A step is therefore a single stage, and several steps share one job and one checkpoint.
 
     Of parallel edges the least of each cost counts. A null cost closes the edge to labels that use it.
     """
@@ -47,7 +49,7 @@ class Network:
         degrees = edges.groupBy(F.col("src").alias("vertex")).count()
         self.size, widest = degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
         self._partitions = partitions_for(self.spark, self.size)
-        lane_edges = max(MIN_HUB_EDGES, self.size // (2 * self._partitions))
+        lane_edges = max(MIN_HUB_EDGES, self.size // (LANES_PER_PARTITION * self._partitions))
         hubs = degrees.where(f"count > {lane_edges}").selectExpr("vertex", f"ceil(count / {lane_edges}) AS lanes")
         self._hubs = F.broadcast(cut(hubs)) if widest > lane_edges else None
 
@@ -71,7 +73,7 @@ class Network:
             (vertex, *(0 if start == vertex else None for start in starts.values()))
             for vertex in sorted(set(starts.values()))
         ]
-        return self.spark.createDataFrame(rows, ", ".join(["vertex string", *(f"{label} bigint" for label in starts)]))
+        return local_table(self.spark, rows, ", ".join(["vertex string", *(f"{label} bigint" for label in starts)]))
 
     def search(
         self, seeds: DataFrame, labels: Mapping[str, str], keys: Sequence[str] = (), budget: int | None = None
@@ -85,8 +87,9 @@ class Network:
         """Frontier Bellman-Ford: lower labels along the edges until none improves.
 
         `labels` maps each integer column of `seeds` to the cost column that it adds up. Several labels
-        are separate searches that share their rows, and `keys` tell further searches apart. Offers above
-        `budget` are not made. `seeds` may say which rows are `active`; those that are no vertex vanish.
+        are separate searches that share their rows, and `keys` tell further searches apart. With a single
+        label, offers above `budget` are not made. `seeds` may say which rows are `active`; those that
+        are no vertex vanish.
         """
         offers = f"least({', '.join(f'{label} + {cost}' for label, cost in labels.items())}, NULL)"
         # The low bit marks an offer. It loses a tie against the label a vertex already has, so an odd
@@ -133,13 +136,14 @@ class Network:
         along_arcs = F.expr(f"tail = vertex AND (moves = 0 OR (active AND ({usable})))")
         receiver = [*map(F.expr, keys), F.expr("head")]
         combine = [F.expr(sql) for sql in aggregates]
-        outcome = [*keys, "head AS vertex", *results, f"{active} AS active"]
+        outcome = [F.expr(sql) for sql in (*keys, "head AS vertex", *results, f"{active} AS active")]
         saved, steps, rows = None, 0, self.size
         while True:
-            for _ in range(SMALL_NETWORK_STEPS if rows <= MAX_ROWS_PER_TASK else LARGE_NETWORK_STEPS):
-                state = self._arcs.join(state, along_arcs).groupBy(*receiver).agg(*combine).selectExpr(*outcome)
-                steps += 1
             with fixed_layout(self.spark, partitions_for(self.spark, rows)):
+                for step in range(SMALL_NETWORK_STEPS if rows <= MAX_ROWS_PER_TASK else LARGE_NETWORK_STEPS):
+                    offers = self._arcs.join(detach(state) if step else state, along_arcs)
+                    state = offers.groupBy(*receiver).agg(*combine).select(*outcome)
+                    steps += 1
                 state, measured = cut_and_measure(state, size="count(*)", active="count_if(active)")
             if saved is not None:
                 release(saved)

@@ -40,8 +40,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     lane_rows = counts.agg(F.sum("_rows") / (2 * shuffle_width(facts.sparkSession))).scalar()
     hot = F.broadcast(counts.select(*keys, F.ceil(F.col("_rows") / lane_rows).alias("_lanes")).where("_lanes > 1"))
     lanes = F.coalesce("_lanes", F.lit(1))
-    # The lane depends on the row alone, so a retried task deals its rows the same way again.
-    dealt = facts.join(hot, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*facts.columns), lanes))
+    # Unlike a random salt, this is the same when a task is retried. The partition tells copies apart.
+    salt = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    dealt = facts.join(hot, keys, "left").withColumn("_lane", F.pmod(salt, lanes))
     copied = lookup.join(hot, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [*keys, "_lane"], how).drop("_lane")
 

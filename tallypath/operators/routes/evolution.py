@@ -23,6 +23,7 @@ from tallypath.operators.routes.cities import CityMap
 from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
 from tallypath.runtime.lineage import cut, cut_and_count, cut_and_measure, release
 from tallypath.runtime.sizing import fixed_layout, partitions_for
+from tallypath.sources.tables import local_table
 
 DEFAULT_GENERATIONS = 150
 SAMPLES_PER_SLICE = 48
@@ -185,7 +186,7 @@ def evolve(
             evolution.breed()
         history += [(generation, best.length_micro, best.itinerary) for best in evolution.best().values()]
     schema = "generation int, length_micro bigint, itinerary string"
-    return improvement_log(tours.sparkSession.createDataFrame(history, schema))
+    return improvement_log(local_table(tours.sparkSession, history, schema))
 
 
 def mutation_rate_sweep(
@@ -234,8 +235,8 @@ def island_evolution(
         history += [(at, generation, sizes[at], best[at].itinerary, best[at].length_micro) for at in ring]
         if 0 < generation < breedings and generation % migrate_every == 0:
             moves = [(to, worst[to].tour_id, best[ring[place - 1]].itinerary) for place, to in enumerate(ring)]
-            migrants = tours.sparkSession.createDataFrame(moves, "population int, tour_id bigint, migrant string")
+            migrants = local_table(tours.sparkSession, moves, "population int, tour_id bigint, migrant string")
             arrived = evolution.tours.join(F.broadcast(migrants), ["population", "tour_id"], "left")
             evolution.restart(arrived.withColumn("itinerary", F.coalesce("migrant", "itinerary")))
     schema = "island int, generation int, population bigint, itinerary string, length_micro bigint"
-    return tours.sparkSession.createDataFrame(history, schema)
+    return local_table(tours.sparkSession, history, schema)

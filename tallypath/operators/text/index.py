@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallypath.functions.tokens import tokens
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import concat_in_order, in_blocks
+from tallypath.sources.tables import local_table
 
 MAX_INLINE_KEYWORDS = 2_000
 POSTINGS_PER_BLOCK = 128
@@ -23,16 +24,14 @@ class Keywords:
         given = words.toDF("keyword").dropna()
         self.table = given.distinct()
         head = [row.keyword for row in given.take(MAX_INLINE_KEYWORDS + 1)]
+        self.is_empty = not head
         self._inline = sorted(set(head)) if len(head) <= MAX_INLINE_KEYWORDS else None
 
     @classmethod
     def of(cls, spark: SparkSession, words: Iterable[str]) -> "Keywords":
         if isinstance(words, str):
             raise TypeError("Give the keywords as a list, not as one string.")
-        rows = [(word,) for word in words]
-        if not rows:
-            raise ValueError("Give at least one keyword.")
-        return cls(spark.createDataFrame(rows, "keyword string"))
+        return cls(local_table(spark, [(word,) for word in words], "keyword string"))
 
     def may_hold(self, token: Column) -> Column:
         """A test without a join that no keyword fails. It is exact only for a short list."""
@@ -113,9 +112,3 @@ def file_summaries(lines: DataFrame) -> DataFrame:
             F.min_by("text", F.when(has_token, F.col("line_id"))).alias("first_line"),
         )
     )
-
-
-def citations(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Edges `(src, dst)` from each document to the other `documents` whose names it holds as tokens."""
-    mentions = Lookup(documents.toDF("token"), "token").join(tokenize(lines), "left_semi")
-    return mentions.where("doc != token").selectExpr("doc AS src", "token AS dst").distinct()

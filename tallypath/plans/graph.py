@@ -102,7 +102,8 @@ def shortest_path_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact road distance for every request."""
-    return paths.request_distances(roads(spark, data_dir), read_table(spark, data_dir, "path_requests"))
+    requests = read_table(spark, data_dir, "path_requests")
+    return paths.request_distances(roads(spark, data_dir), requests).select("request_id", "status", "distance")
 
 
 def request_paths(spark: SparkSession, data_dir: str) -> DataFrame:

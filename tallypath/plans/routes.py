@@ -91,6 +91,11 @@ def swap_mutation(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.swap_mutation(tours, "tour_id").withColumnRenamed("itinerary", "mutated")
 
 
+def replace_worst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population with its worst tours replaced by the unmutated children."""
+    return breeding.next_generation(population(spark, data_dir), city_map(spark, data_dir), 0).drop("unmutated")
+
+
 def next_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population one generation on."""
     return breeding.next_generation(population(spark, data_dir), city_map(spark, data_dir))

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypath.jobs.text import StoredIndex
-from tallypath.operators.text import clusters, index, keyword_reports, positions, profiles, search, vocabulary
+from tallypath.operators.text import citations, clusters, index, keyword_reports, positions, profiles, search, vocabulary
 from tallypath.operators.text.index import Keywords
 from tallypath.runtime.lineage import scratch_folder
+from tallypath.sources import index_files
 from tallypath.sources.tables import read_table, write_table
 
 # The words indexed in the `documents` table.
 DOCUMENT_KEYWORDS = ("the", "The", "the.", "der", "que", "TCP")
+JOURNAL = "journal.txt"
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,13 @@ def keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.inverted_index(corpus(spark, data_dir), keywords(spark, data_dir))
 
 
+def write_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That index, written as text files."""
+    folder = scratch_folder(spark, "index")
+    index_files.write_index(keyword_index(spark, data_dir), folder)
+    return index_files.read_index(spark, folder)
+
+
 def table_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword index over documents that are stored as table rows."""
     documents = read_table(spark, data_dir, "documents", spread=True)
@@ -167,3 +176,8 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of documents with similar keyword profiles."""
     return clusters.document_clusters(corpus(spark, data_dir), keywords(spark, data_dir))
+
+
+def citation_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents mention which others, and how many mentions lead from the journal to each."""
+    return citations.citation_distances(corpus(spark, data_dir), JOURNAL)

@@ -53,6 +53,14 @@ def cut_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["size"]
 
 
+def detach(rows: DataFrame) -> DataFrame:
+    """End the query plan here without running it, so that a loop plans each step once.
+
+    Spark writes only the last checkpoint of a job, so this costs no files when a `cut` follows.
+    """
+    return rows.checkpoint(eager=False)
+
+
 def release(saved: DataFrame) -> None:
     """Delete the files that `cut` wrote for `saved`, once a later checkpoint has superseded it."""
     written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()

@@ -44,6 +44,7 @@ def fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
         # Lets the identical stages of a loop share one compiled class.
         "spark.sql.codegen.useIdInClassName": "false",
     }

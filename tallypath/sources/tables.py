@@ -1,6 +1,11 @@
 """The Parquet tables that the ready-made queries read, and plain table output."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallypath.runtime import files
 
@@ -40,6 +45,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return rows
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table. Handing them over as Arrow spares the Python tasks that a list would need."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def write_table(rows: DataFrame, path: str, *sorted_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. Fails if `path` exists.
 

@@ -1,42 +1,43 @@
-"""A keyed Parquet table that is changed by adding folders, never by overwriting them."""
+"""A Parquet table that is changed by adding folders, never by overwriting them."""
 
 import re
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypath.operators.ordering import latest_per_key
 from tallypath.runtime import files
 
 COMMIT_MARKER = "_COMMITTED"
-MAX_DELTAS = 8
-_FOLDER_NAME = re.compile(r"v(\d+)-(full|delta)-\w+")
+MAX_MERGES = 8
+_FOLDER_NAME = re.compile(r"v(\d+)-(full|append|merge)-\w+")
 
 
 class _Commit(NamedTuple):
     version: int
-    is_full: bool
+    kind: str
     path: str
 
 
 class VersionedTable:
-    """A table with one writer, whose versions are either all rows or only the changed ones.
+    """A table with one writer. With a `key` it can be merged into, without one appended to.
 
     A version counts once its marker file exists, so a half-written one is ignored. Writing a version
     that is already there does nothing, which makes a replayed batch harmless. A merge writes only its
-    changes, except that every `MAX_DELTAS` merges are folded into a full copy to keep reads quick.
+    changes, except that every `MAX_MERGES` merges are folded into a full copy to keep reads quick.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = key
-        self._fields = StructType.fromDDL(schema).fields
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+        self._casts = [
+            f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in StructType.fromDDL(schema)
+        ]
+        self._complete: set[str] = set()
 
     def latest_version(self) -> int:
         """The highest complete version, or -1 if nothing has been stored."""
@@ -49,28 +50,29 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the table's whole content."""
-        if version > self.latest_version():
-            self._commit(self._typed(rows), version, "full")
+        self._commit(rows.selectExpr(*self._casts), version, "full")
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        if self.key:
+            raise ValueError("A table with a key is changed by merging.")
+        self._commit(rows.selectExpr(*self._casts), version, "append")
 
     def merge(self, changes: DataFrame, version: int, delete_if: str = "false") -> None:
         """Insert or update the rows of `changes`, one per key; delete the keys where `delete_if` holds."""
+        if not self.key:
+            raise ValueError("Only a table with a key can be merged into.")
         commits = self._commits()
-        if commits and version <= commits[-1].version:
-            return
-        delta = self._typed(changes, f"({delete_if}) AS _deleted")
-        if sum(not commit.is_full for commit in commits) < MAX_DELTAS:
-            self._commit(delta, version, "delta")
+        marked = changes.selectExpr(*self._casts, f"({delete_if}) AS _deleted")
+        if sum(commit.kind == "merge" for commit in commits) < MAX_MERGES:
+            self._commit(marked, version, "merge")
         else:
-            self._commit(self._assemble(commits, delta), version, "full")
-
-    def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        casts = [f"cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._fields]
-        return rows.selectExpr(*casts, *extra)
+            self._commit(self._assemble(commits, marked), version, "full")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+        if version > self.latest_version():
+            folder = f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
+            rows.write.parquet(folder)
+            files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
 
     def _commits(self, version: int | None = None) -> list[_Commit]:
         """The last full copy up to `version` and the changes after it, oldest first."""
@@ -79,19 +81,20 @@ class VersionedTable:
             match = _FOLDER_NAME.fullmatch(name)
             if not match or (version is not None and int(match[1]) > version):
                 continue
-            if files.exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
-                commits.insert(0, _Commit(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
-                if commits[0].is_full:
+            if name in self._complete or files.exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
+                self._complete.add(name)
+                commits.append(_Commit(int(match[1]), match[2], f"{self.path}/{name}"))
+                if match[2] == "full":
                     break
-        return commits
+        return commits[::-1]
 
     def _assemble(self, commits: list[_Commit], *pending: DataFrame) -> DataFrame:
-        base = self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits if commit.is_full))
+        base = self.spark.read.schema(self.schema).parquet(*(c.path for c in commits if c.kind != "merge"))
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean")
-        deltas = [*(reader.parquet(commit.path) for commit in commits if not commit.is_full), *pending]
-        if not deltas:
+        merges = [*(reader.parquet(c.path) for c in commits if c.kind == "merge"), *pending]
+        if not merges:
             return base
-        changes = reduce(DataFrame.union, (delta.withColumn("_age", F.lit(n)) for n, delta in enumerate(deltas)))
-        newest = latest_per_key(changes, self.key, ["_age"]) if len(deltas) > 1 else changes
+        changes = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _order") for n, rows in enumerate(merges)))
+        newest = latest_per_key(changes, self.key, ["_order"]) if len(merges) > 1 else changes
         untouched = base.join(changes, self.key, "left_anti").select(*base.columns)
         return untouched.union(newest.where("NOT _deleted").select(*base.columns))
