@@ -36,6 +36,8 @@ def crossover(first: np.ndarray, second: np.ndarray, matrix: np.ndarray) -> np.n
     It starts where `first` does, prefers `first` on a tie, and when both successors are visited goes on
     with the earliest unvisited city of `first`. A parent's last city is followed by its first.
     """
+    if not len(first):
+        return first
     # Cities are addressed by their cell in `first`, so each has a fixed first and second choice.
     cells = np.arange(first.size).reshape(first.shape)
     row_start = cells[:, :1]
@@ -59,6 +61,15 @@ def crossover(first: np.ndarray, second: np.ndarray, matrix: np.ndarray) -> np.n
     return city[np.stack(walk, axis=1)]
 
 
+def mutate(tours: np.ndarray, draws: np.ndarray, rate_pct: int) -> None:
+    """Swap two positions, in place, in the tours whose random draw says so; as `breeding.swap_mutation` does."""
+    size = tours.shape[1]
+    positions, chance = np.divmod(draws % (100 * size * size), 100)
+    chosen = np.flatnonzero(chance < rate_pct)
+    a, b = np.divmod(positions[chosen], size)
+    tours[chosen, a], tours[chosen, b] = tours[chosen, b], tours[chosen, a]
+
+
 def steepest_two_opt(tours: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reverse the stretch that saves most, the earliest on a tie, until none saves; also count the moves."""
     count, size = tours.shape

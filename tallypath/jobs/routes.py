@@ -7,7 +7,8 @@ from tallypath.functions import itineraries
 from tallypath.functions.itineraries import ALPHABET
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.evolution import DEFAULT_GENERATIONS, Evolution, evolve
+from tallypath.operators.routes.evolution import DEFAULT_GENERATIONS, evolve
+from tallypath.operators.routes.generation import Generation
 from tallypath.sources.route_files import read_cities, read_tours, write_tours
 from tallypath.sources.tables import write_table
 from tallypath.sources.versioned import VersionedTable
@@ -62,13 +63,13 @@ class ResumableEvolution:
         """Breed from the last complete save, or from `tours` if there is none; return the last generation."""
         saved = self.generations.latest_version()
         if saved < until_generation:
-            start = (self.generations.read() if saved >= 0 else tours).withColumn("population", F.lit(0))
-            evolution = Evolution(start, self.cities, [self.rate_pct], self.seed, max(saved, 0))
-            while evolution.generation < until_generation:
-                evolution.breed()
-                if evolution.generation % save_every == 0:
-                    self.generations.replace(evolution.tours, evolution.generation)
-            self.generations.replace(evolution.tours, evolution.generation)
+            current = Generation.of(self.generations.read() if saved >= 0 else tours, self.cities, max(saved, 0))
+            while current.number < until_generation:
+                current = current.breed([self.rate_pct], self.seed)
+                if current.number % save_every == 0:
+                    self.generations.replace(current.tours, current.number)
+            self.generations.replace(current.tours, current.number)
+            current.release()
         return self.generations.read()
 
     def export(self, output_path: str) -> None:

@@ -15,7 +15,7 @@ DEFAULT_RATE_PCT = 5
 DEFAULT_SEED = 42
 
 
-def parent_count(population):
+def parent_count(population: int) -> int:
     """The shorter half of a population breeds, less one if that would leave a tour without a mate."""
     return 2 * (population // 4)
 

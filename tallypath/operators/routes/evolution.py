@@ -1,167 +1,17 @@
-"""Many generations of the genetic search, at the cost of one shuffle and one checkpoint each.
+"""Genetic searches over many generations of valid tours `(tour_id, itinerary)`."""
 
-Mating needs every tour's exact rank. The tours are therefore kept in sorted slices of about equal size,
-one per partition, and a tour's rank is its position plus the sizes of the slices before it. While a
-generation is saved, a bounded sample of it is observed. The sample tells the slices' sizes and border
-tours, and breeding it forecasts where the next generation's borders should lie. The forecast only
-balances the tasks; results are the same as from `breeding.next_generation` under any partitioning.
-"""
-
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypath.functions import tour_arrays
-from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED, parent_count
+from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
-from tallypath.runtime.lineage import cut, cut_and_count, cut_and_measure, release
-from tallypath.runtime.sizing import fixed_layout, partitions_for
+from tallypath.operators.routes.generation import Generation
 from tallypath.sources.tables import local_table
 
 DEFAULT_GENERATIONS = 150
-SAMPLES_PER_SLICE = 48
-MAX_SAMPLES = 1_000_000
-
-TOUR_COLUMNS = ["population", "tour_id", "length_micro", "itinerary"]
-_DEALT_SCHEMA = "slice int, population int, tour_id bigint, length_micro bigint, itinerary string"
-_IN_SLICE = "OVER (PARTITION BY slice, population ORDER BY length_micro, tour_id)"
-
-
-class Evolution:
-    """Populations of valid tours `(population, tour_id, itinerary)` that breed side by side.
-
-    Populations are numbered from 0, and `rates_pct` gives the mutation chance of each.
-    """
-
-    def __init__(self, tours: DataFrame, cities: CityMap, rates_pct: Sequence[int], seed: int, generation: int = 0):
-        if not all(0 <= rate <= 100 for rate in rates_pct):
-            raise ValueError("A mutation rate is a percentage from 0 to 100.")
-        self.cities, self.rates_pct, self.seed, self.generation = cities, rates_pct, seed, generation
-        self._saved = None
-        self.restart(tours)
-
-    @property
-    def tours(self) -> DataFrame:
-        """The current generation. It can be read until the next one is bred."""
-        return self._saved.select(*TOUR_COLUMNS)
-
-    def best(self) -> dict[int, Row]:
-        """The first-ranked tour of each population that has tours."""
-        return {row.population: row for row in reversed(self._sample)}
-
-    def worst(self) -> dict[int, Row]:
-        """The last-ranked tour of each population that has tours."""
-        return {row.population: row for row in self._sample}
-
-    def restart(self, tours: DataFrame) -> None:
-        """Make `tours` the current generation."""
-        scored, size = cut_and_count(tour_lengths(tours.select("population", "tour_id", "itinerary"), self.cities))
-        self._slices = partitions_for(tours.sparkSession, size)
-        # An odd stride samples first and second parents alike.
-        self._stride = size // min(SAMPLES_PER_SLICE * self._slices, MAX_SAMPLES) | 1
-        in_ranges = scored.repartitionByRange(self._slices, "population", *SHORTEST_FIRST)
-        self._save(in_ranges.withColumn("slice", F.spark_partition_id()))
-        release(scored)
-
-    def breed(self) -> None:
-        """Advance all populations by one generation."""
-        sizes = np.zeros((self._slices, len(self.rates_pct)), np.int64)
-        border_mates = {}
-        for before, row in zip([None, *self._sample], self._sample):
-            sizes[row.slice, row.population] = row.position + 1
-            border_mates.setdefault(row.slice, (before or row).itinerary)
-        step = _Breeding(
-            self.cities, np.array(self.rates_pct), self.seed, self.generation, sizes, border_mates, np.empty(0, "S24")
-        )
-        regular = [row.asDict() for row in self._sample if row.position % self._stride == 0]
-        if regular:
-            forecast = np.sort(_sort_keys(step.offspring(pa.RecordBatch.from_pylist(regular))))
-            step = replace(step, borders=forecast[np.arange(1, self._slices) * len(forecast) // self._slices])
-            self._save(self._saved.mapInArrow(step, _DEALT_SCHEMA))
-        self.generation += 1
-
-    def _save(self, dealt: DataFrame) -> None:
-        placed = dealt.repartitionById(self._slices, "slice").selectExpr(
-            "*",
-            f"row_number() {_IN_SLICE} - 1 AS position",
-            f"lag(itinerary) {_IN_SLICE} AS mate",
-            f"lead(tour_id) {_IN_SLICE} IS NULL AS is_last",
-        )
-        sample = f"collect_list(if(is_last OR position % {self._stride} = 0, struct({', '.join(placed.columns)}), NULL))"
-        with fixed_layout(dealt.sparkSession, self._slices):
-            saved, measured = cut_and_measure(placed, sample=sample)
-        if self._saved is not None:
-            release(self._saved)
-        self._saved = saved
-        self._sample = sorted(measured["sample"], key=lambda row: (row.slice, row.population, row.position))
-
-
-@dataclass(frozen=True, eq=False)
-class _Breeding:
-    """What a task needs to turn its slice into survivors and children, and to deal them to the next slices."""
-
-    cities: CityMap
-    rates_pct: np.ndarray
-    seed: int
-    generation: int
-    sizes: np.ndarray
-    border_mates: dict[int, str]
-    borders: np.ndarray
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tours = self.offspring(batch)
-            slices = np.searchsorted(self.borders, _sort_keys(tours), side="right").astype(np.int32)
-            yield tours.add_column(0, "slice", pa.array(slices))
-
-    def offspring(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The survivors among these tours, and the two children of each second parent and its mate."""
-        slices, population = batch["slice"].to_numpy(), batch["population"].to_numpy()
-        rank = (self.sizes.cumsum(axis=0) - self.sizes)[slices, population] + batch["position"].to_numpy()
-        size = self.sizes.sum(axis=0)[population]
-        survivors = size - parent_count(size)
-        stays, breeds = rank < survivors, (rank < parent_count(size)) & (rank % 2 == 1)
-
-        mates = batch["mate"].cast(pa.string()).filter(breeds)
-        at_border = mates.is_null()
-        across = [self.border_mates[number] for number in slices[breeds][at_border.to_numpy(zero_copy_only=False)]]
-        first = self.cities.encode(pc.replace_with_mask(mates, at_border, pa.array(across, pa.string())))
-        crossed = tour_arrays.crossover(first, self.cities.encode(batch["itinerary"].filter(breeds)), self.cities.matrix)
-        children = np.concatenate([crossed, len(self.cities.alphabet) - 1 - crossed])
-        child_ids = np.concatenate([rank[breeds] - 1, rank[breeds]])
-        families = np.tile(population[breeds], 2)
-        self._mutate(children, child_ids, self.rates_pct[families])
-
-        lengths = tour_arrays.legs(children, self.cities.matrix).sum(axis=1)
-        kept = batch["itinerary"].cast(pa.string()).filter(stays)
-        return pa.record_batch(
-            {
-                "population": np.concatenate([population[stays], families]).astype(np.int32),
-                "tour_id": np.concatenate([rank[stays], np.tile(survivors[breeds], 2) + child_ids]),
-                "length_micro": np.concatenate([batch["length_micro"].to_numpy()[stays], lengths]),
-                "itinerary": pa.concat_arrays([kept, self.cities.decode(children)]),
-            }
-        )
-
-    def _mutate(self, children: np.ndarray, child_ids: np.ndarray, rates_pct: np.ndarray) -> None:
-        size = children.shape[1]
-        draw = tour_arrays.xxhash64(self.seed, self.generation, child_ids) % (100 * size * size)
-        chosen = np.flatnonzero(draw % 100 < rates_pct)
-        a, b = np.divmod(draw[chosen] // 100, size)
-        children[chosen, a], children[chosen, b] = children[chosen, b], children[chosen, a]
-
-
-def _sort_keys(tours: pa.RecordBatch) -> np.ndarray:
-    """Byte strings that sort like `(population, length_micro, tour_id)`."""
-    columns = [tours[name].to_numpy() for name in ("population", *SHORTEST_FIRST)]
-    return np.stack(columns, axis=1).astype(">i8").view("S24").ravel()
 
 
 def improvement_log(history: DataFrame) -> DataFrame:
@@ -179,12 +29,13 @@ def evolve(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The improvement log `(generation, length_micro, itinerary)`; its last row is the best route found."""
-    evolution = Evolution(tours.withColumn("population", F.lit(0)), cities, [rate_pct], seed)
-    history = []
-    for generation in range(generations):
-        if generation:
-            evolution.breed()
-        history += [(generation, best.length_micro, best.itinerary) for best in evolution.best().values()]
+    current, history = Generation.of(tours.select("tour_id", "itinerary"), cities), []
+    for number in range(generations if current.sizes else 0):
+        if number:
+            current = current.breed([rate_pct], seed)
+        best = current.best()
+        history.append((number, best.length_micro, best.itinerary))
+    current.release()
     schema = "generation int, length_micro bigint, itinerary string"
     return improvement_log(local_table(tours.sparkSession, history, schema))
 
@@ -193,21 +44,19 @@ def mutation_rate_sweep(
     tours: DataFrame, cities: CityMap, rates_pct: Sequence[int], breedings: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Size, diversity, best and mean length per generation, when the same tours evolve under each rate."""
-    copies = tours.withColumn("population", F.explode(F.lit(list(range(len(rates_pct))))))
-    evolution = Evolution(copies, cities, rates_pct, seed)
-    reports = []
-    for generation in range(breedings + 1):
-        if generation:
-            evolution.breed()
-        report = evolution.tours.groupBy(F.get(F.lit(list(rates_pct)), "population").alias("rate_pct")).agg(
-            F.expr(f"{generation} AS generation"),
-            F.expr("count(*) AS population"),
-            F.expr("count(DISTINCT itinerary) AS distinct_tours"),
-            F.expr("min(length_micro) AS best_micro"),
-            F.expr("double(sum(cast(length_micro AS decimal(28)))) / count(*) AS mean_micro"),
+    history = [Generation.of(tours.withColumn("population", F.explode(F.lit(list(range(len(rates_pct)))))), cities)]
+    for _ in range(breedings):
+        history.append(history[-1].breed(rates_pct, seed, keep=True))
+    return (
+        reduce(DataFrame.union, (past.tours.selectExpr("*", f"{past.number} AS generation") for past in history))
+        .groupBy(F.get(F.lit(list(rates_pct)), "population").alias("rate_pct"), "generation")
+        .agg(
+            F.count("*").alias("population"),
+            F.count_distinct("itinerary").alias("distinct_tours"),
+            F.min("length_micro").alias("best_micro"),
+            F.avg(F.col("length_micro").cast("decimal(20)")).cast("double").alias("mean_micro"),
         )
-        reports.append(cut(report))
-    return reduce(DataFrame.union, reports)
+    )
 
 
 def island_evolution(
@@ -224,19 +73,25 @@ def island_evolution(
     A tour's island is its id modulo `islands`. After every `migrate_every` breedings, each island's best
     tour replaces the worst of the next island that has tours, the last island passing on to the first.
     """
-    settled = tours.withColumn("population", F.pmod("tour_id", F.lit(islands)).cast("int"))
-    evolution = Evolution(settled, cities, [rate_pct] * islands, seed)
-    sizes = dict(evolution.tours.groupBy("population").count().collect())
-    ring, history = sorted(sizes), []
-    for generation in range(breedings + 1):
-        if generation:
-            evolution.breed()
-        best, worst = evolution.best(), evolution.worst()
-        history += [(at, generation, sizes[at], best[at].itinerary, best[at].length_micro) for at in ring]
-        if 0 < generation < breedings and generation % migrate_every == 0:
-            moves = [(to, worst[to].tour_id, best[ring[place - 1]].itinerary) for place, to in enumerate(ring)]
-            migrants = local_table(tours.sparkSession, moves, "population int, tour_id bigint, migrant string")
-            arrived = evolution.tours.join(F.broadcast(migrants), ["population", "tour_id"], "left")
-            evolution.restart(arrived.withColumn("itinerary", F.coalesce("migrant", "itinerary")))
+    current, history = Generation.of(tours.withColumn("population", F.pmod("tour_id", F.lit(islands))), cities), []
+    for number in range(breedings + 1):
+        if number:
+            current = current.breed([rate_pct] * islands, seed)
+        for island, size in current.sizes.items():
+            best = current.best(island)
+            history.append((island, number, size, best.itinerary, best.length_micro))
+        if 0 < number < breedings and number % migrate_every == 0:
+            current = _after_migration(current, cities)
+    current.release()
     schema = "island int, generation int, population bigint, itinerary string, length_micro bigint"
     return local_table(tours.sparkSession, history, schema)
+
+
+def _after_migration(current: Generation, cities: CityMap) -> Generation:
+    tours, ring = current.tours, sorted(current.sizes)
+    moves = [(to, current.worst(to).tour_id, current.best(ring[place - 1]).itinerary) for place, to in enumerate(ring)]
+    migrants = local_table(tours.sparkSession, moves, "population int, tour_id bigint, migrant string")
+    arrived = tours.join(F.broadcast(migrants), ["population", "tour_id"], "left")
+    settled = Generation.of(arrived.withColumn("itinerary", F.coalesce("migrant", "itinerary")), cities, current.number)
+    current.release()
+    return settled

@@ -16,6 +16,7 @@ from tallypath.functions.itineraries import ALPHABET
 from tallypath.jobs import routes as jobs
 from tallypath.operators.routes import breeding, evolution, improving, scoring, stops
 from tallypath.operators.routes.cities import CityMap, distance_matrix
+from tallypath.operators.routes.generation import Generation
 from tallypath.runtime import sizing
 from tallypath.sources import route_files
 from tests import models
@@ -117,10 +118,10 @@ def test_one_generation(population, cities, many_partitions, size):
 
 def test_fused_generations_equal_the_single_steps(population, cities, many_slices):
     tours = with_copies(331)
-    fused = evolution.Evolution(population(tours).withColumn("population", F.lit(0)), cities, [60], seed=-7)
+    fused = Generation.of(population(tours), cities)
     for generation in range(3):
         tours = itineraries_of(breeding.next_generation(population(tours), cities, 60, -7, generation))
-        fused.breed()
+        fused = fused.breed([60], seed=-7)
         assert itineraries_of(fused.tours) == tours
 
 
@@ -128,9 +129,9 @@ def test_slices_stay_balanced_while_copies_take_over(population, cities, monkeyp
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 500)
     tours = with_copies(3000)
     tours[::2] = ["".join(models.nearest_neighbour(PLACES, "A"))] * 1500
-    run = evolution.Evolution(population(tours).withColumn("population", F.lit(0)), cities, [5], seed=1)
+    run = Generation.of(population(tours), cities)
     for _ in range(4):
-        run.breed()
+        run = run.breed([5], seed=1)
         loads = [row[1] for row in run.tours.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(loads) == 3000
         assert max(loads) < 750
