@@ -4,6 +4,7 @@ No distance matrix is built, so memory is linear in the stops.
 """
 
 from itertools import permutations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -29,55 +30,56 @@ def nearest_neighbour(points: np.ndarray) -> np.ndarray:
     return order
 
 
-def spanning_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weight of a minimum spanning tree (Prim), and a depth-first order of it, at most twice as long."""
-    each = np.arange(len(points))
-    weight, newest = np.zeros(len(points), np.int64), np.zeros(len(points), np.intp)
+class SpanningTree(NamedTuple):
+    parents: np.ndarray
+    weights: np.ndarray
+    depth_first: np.ndarray
+
+
+def spanning_tree(points: np.ndarray) -> SpanningTree:
+    """A minimum spanning tree, by Prim's algorithm. Visiting it depth first is at most twice its weight."""
+    each, newest = np.arange(len(points)), np.zeros(len(points), np.intp)
     to_tree, parent = np.full(points.shape, FAR), np.zeros(points.shape, np.intp)
     place = np.full(points.shape, -1)
     place[:, 0] = 0
     for _ in range(1, points.shape[1]):
         to_newest = gaps_micro(points, points[each, newest, None])
-        parent = np.where(to_newest < to_tree, newest[:, None], parent)
+        parent = np.where((place < 0) & (to_newest < to_tree), newest[:, None], parent)
         to_tree = np.where(place < 0, np.minimum(to_tree, to_newest), FAR)
         newest = to_tree.argmin(axis=1)
-        weight += to_tree[each, newest]
         parent_place = place[each, parent[each, newest]]
         place += place > parent_place[:, None]
         place[each, newest] = parent_place + 1
-    return weight, place.argsort(axis=1)
+    return SpanningTree(parent, gaps_micro(points, np.take_along_axis(points, parent, axis=1)), place.argsort(axis=1))
 
 
 def short_order(points: np.ndarray) -> np.ndarray:
     """The best order of a few points; otherwise the better of two quick orders, improved by reversals."""
     if points.shape[1] <= MAX_EXACT_STOPS:
         return _best_permutation(points)
-    greedy, (_, by_tree) = nearest_neighbour(points), spanning_tree(points)
+    greedy, by_tree = nearest_neighbour(points), spanning_tree(points).depth_first
     greedy_wins = path_lengths(points, greedy) <= path_lengths(points, by_tree)
-    return _two_opt(points, np.where(greedy_wins[:, None], greedy, by_tree))
-
+    return two_opt(points, np.where(greedy_wins[:, None], greedy, by_tree))
 
-def _best_permutation(points: np.ndarray) -> np.ndarray:
-    size = points.shape[1]
-    orders = np.array([order for order in permutations(range(size)) if order[0] <= order[-1]])
-    leg_cells = (orders[:, :-1] * size + orders[:, 1:]).T.copy()
-    return orders[[gaps_micro(row[:, None], row).take(leg_cells).sum(axis=0).argmin() for row in points]]
 
+def two_opt(points: np.ndarray, order: np.ndarray, unit: int = 1) -> np.ndarray:
+    """Sweep over the places, reversing the best stretch that starts at each, until a sweep changes nothing.
 
-def _two_opt(points: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Sweep over the places, reversing the best stretch that starts at each, until a sweep changes nothing."""
+    Each run of `unit` points stays together.
+    """
     place = np.arange(points.shape[1])
     improving = np.arange(len(points))
     while improving.size:
         path = np.take_along_axis(points[improving], order[improving], axis=1)
         changed = np.zeros(improving.size, bool)
-        for start in place[:-1]:
+        for start in place[:-1:unit]:
             head, ends = path[:, start, None], path[:, start + 1 :]
             saving = np.zeros(ends.shape, np.int64)
             saving[:, :-1] = gaps_micro(ends[:, :-1], ends[:, 1:]) - gaps_micro(head, ends[:, 1:])
             if start:
                 from_before = gaps_micro(path[:, start - 1, None], path[:, start:])
                 saving += from_before[:, :1] - from_before[:, 1:]
+            saving *= (place[start + 1 :] + 1) % unit == 0
             saves = saving.max(axis=1) > 0
             if saves.any():
                 end = start + 1 + saving[saves].argmax(axis=1)[:, None]
@@ -87,3 +89,10 @@ def _two_opt(points: np.ndarray, order: np.ndarray) -> np.ndarray:
                 changed |= saves
         improving = improving[changed]
     return order
+
+
+def _best_permutation(points: np.ndarray) -> np.ndarray:
+    size = points.shape[1]
+    orders = np.array([order for order in permutations(range(size)) if order[0] <= order[-1]])
+    leg_cells = (orders[:, :-1] * size + orders[:, 1:]).T.copy()
+    return orders[[gaps_micro(row[:, None], row).take(leg_cells).sum(axis=0).argmin() for row in points]]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallypath.operators.graph.distances import DISTANCE, shortest_distance
+from tallypath.operators.graph.distances import DISTANCE, reached_distances, shortest_distance
 from tallypath.operators.graph.edges import IS_ROAD, cheapest_edges, road_edges, vertices_of
 from tallypath.operators.graph.network import Network
 from tallypath.operators.graph.updates import IS_ACCEPTED, LINK, link_changes, repair_distances
@@ -112,10 +112,15 @@ class StoredLinks:
 
 
 class StoredDistances:
-    """`StoredLinks` and the distances from one source, repaired after each set of updates."""
+    """`StoredLinks` and the distances from one source, brought up to date after each set of updates.
 
-    def __init__(self, spark: SparkSession, path: str, source: str):
-        self.source = source
+    A repair takes two searches, which are short while few links change. Once there are more than
+    `repair_limit` changed links per reached vertex, one fresh search is cheaper. Either way only the
+    distances that differ are written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, source: str, repair_limit: float = 0.05):
+        self.source, self.repair_limit = source, repair_limit
         self.network = StoredLinks(spark, path)
         self.distances = VersionedTable(spark, f"{path}/distances", "vertex string, distance bigint", ["vertex"])
 
@@ -123,16 +128,18 @@ class StoredDistances:
         """Store the network and its distances as version 0, unless an earlier run has."""
         self.network.load(edges)
         if self.distances.latest_version() < 0:
-            network = Network(edges)
-            self.distances.replace(network.search(network.seeds({"distance": self.source}), DISTANCE), 0)
+            self.distances.replace(reached_distances(edges, self.source), 0)
 
     def apply(self, updates: DataFrame, version: int | None = None) -> None:
         """Merge `updates`, then the changed, new and vanished distances, as the given or the next version."""
         if version is None:
             version = self.distances.latest_version() + 1
         changes = self.network.apply(updates, version)
-        old = self.distances.read(version - 1)
-        new = repair_distances(old, self.network.edges(version), changes, self.source)
+        old, edges = self.distances.read(version - 1), cut(self.network.edges(version).drop("update_id"))
+        if changes.count() <= self.repair_limit * old.count():
+            new = repair_distances(old, edges, changes, self.source)
+        else:
+            new = reached_distances(edges, self.source)
         both = new.join(old.toDF("vertex", "old_distance"), "vertex", "full")
         differences = both.where("distance IS DISTINCT FROM old_distance")
         self.distances.merge(differences, version, delete_if="distance IS NULL")

@@ -54,7 +54,12 @@ class ResumableEvolution:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, cities: CityMap, rate_pct: int = DEFAULT_RATE_PCT, seed: int = DEFAULT_SEED
+        self,
+        spark: SparkSession,
+        path: str,
+        cities: CityMap,
+        rate_pct: int = DEFAULT_RATE_PCT,
+        seed: int = DEFAULT_SEED,
     ):
         self.cities, self.rate_pct, self.seed = cities, rate_pct, seed
         self.generations = VersionedTable(spark, path, "tour_id bigint, itinerary string, length_micro bigint")

@@ -45,6 +45,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """The edges `(src, dst, weight)` of a minimum spanning forest, ignoring direction (Boruvka's algorithm)."""
+    links = park(edges.where("src != dst").select("src", "dst", F.struct("weight", "src", "dst").alias("edge")))
+    forest = links.limit(0)
+    while not links.isEmpty():
+        ends = links.select(F.explode(F.array("src", "dst")).alias("end"), F.struct("edge", "src", "dst").alias("link"))
+        lightest = cut(ends.groupBy("end").agg(F.min("link").alias("link")).select("link.*").distinct())
+        forest = forest.unionByName(lightest)
+        merged = _with_end_labels(links, _weak_labels(lightest)).where("src_label != dst_label")
+        ends_merged = (F.expr(f"string({end}(src_label, dst_label))") for end in ("least", "greatest"))
+        links = park(merged.groupBy(*ends_merged).agg(F.min("edge")).toDF(*links.columns))
+    return forest.select("edge.src", "edge.dst", "edge.weight")
+
+
 def _weak_labels(edges: DataFrame) -> DataFrame:
     """`(vertex, label)` with one label per component.
 
@@ -68,8 +82,9 @@ def _weak_labels(edges: DataFrame) -> DataFrame:
 
 
 def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    by_vertex = Lookup(labels, "vertex")
     for end in ("src", "dst"):
-        edges = Lookup(labels.toDF(end, f"{end}_label"), end).join(edges)
+        edges = by_vertex.renamed(end, f"{end}_label").join(edges)
     return edges
 
 

@@ -74,6 +74,12 @@ def shortest_distance(edges: DataFrame, source: str, target: str) -> DataFrame:
     return answer.select(F.lit(source).alias("source"), F.col("vertex").alias("target"), "distance")
 
 
+def reached_distances(edges: DataFrame, source: str) -> DataFrame:
+    """`(vertex, distance)` for only the vertices that the source reaches."""
+    network = Network(edges)
+    return network.search(network.seeds({"distance": source}), DISTANCE)
+
+
 def hop_counts(edges: DataFrame, source: str) -> DataFrame:
     """`(vertex, hops)` for every vertex: the fewest edges from the source, whatever they cost."""
     network = Network(edges.selectExpr("src", "dst", "1 AS weight"))
@@ -132,10 +138,10 @@ def closure_impact(edges: DataFrame, source: str, closures: Sequence[str]) -> Da
     }
     network = Network(edges.withColumns(detours))
     labels = {"old_distance": "weight", **dict(zip(cases, detours))}
-    outcomes = [F.struct(F.lit(name).alias("closed"), F.col(case).alias("new_distance")) for case, name in cases.items()]
+    outcomes = F.arrays_zip(F.lit(list(closures)).alias("closed"), F.array(*cases).alias("new_distance"))
     return (
         network.search(network.seeds(dict.fromkeys(labels, source)), labels)
-        .select("vertex", "old_distance", F.inline(F.array(*outcomes)))
+        .select("vertex", "old_distance", F.inline(outcomes))
         .where("vertex != closed AND new_distance IS DISTINCT FROM old_distance")
         .select("closed", "vertex", "old_distance", "new_distance")
     )

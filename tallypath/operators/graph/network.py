@@ -1,8 +1,8 @@
 """The join-and-aggregate loop that all graph searches share."""
 
 import uuid
-from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,12 +60,12 @@ class Network:
     def follow(self, rows: DataFrame) -> DataFrame:
         """Join `rows` to the edges that leave their `vertex`, adding `dst` and the cost columns."""
         if self._hubs is None:
-            tails = rows.withColumn("tail", F.col("vertex"))
+            tails, leaves = rows, "tail = vertex"
         else:
-            lanes = self._with_lanes(rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-            tails = lanes.withColumn("tail", F.expr(self._lane_owner()))
-        joined = tails.join(self._arcs.where("is_edge"), "tail")
-        return joined.select(*rows.columns, F.col("head").alias("dst"), *self._cost_columns)
+            tails = self._with_lanes(rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+            leaves = f"tail = {self._lane_owner()}"
+        joined = self._arcs.join(tails, F.expr(f"is_edge AND {leaves}"))
+        return joined.selectExpr(*rows.columns, "head AS dst", *self._cost_columns)
 
     def seeds(self, starts: Mapping[str, str]) -> DataFrame:
         """Rows that start each label at 0 on the vertex that `starts` gives for it."""
@@ -79,7 +79,8 @@ class Network:
         self, seeds: DataFrame, labels: Mapping[str, str], keys: Sequence[str] = (), budget: int | None = None
     ) -> DataFrame:
         """The final state of `searching`: `(*keys, vertex, *labels)` for the vertices reached."""
-        return _last(self.searching(seeds, labels, keys, budget)).state.drop("active")
+        *_, final = self.searching(seeds, labels, keys, budget)
+        return final.state.drop("active")
 
     def searching(
         self, seeds: DataFrame, labels: Mapping[str, str], keys: Sequence[str] = (), budget: int | None = None
@@ -91,66 +92,52 @@ class Network:
         label, offers above `budget` are not made. `seeds` may say which rows are `active`; those that
         are no vertex vanish.
         """
-        offers = f"least({', '.join(f'{label} + {cost}' for label, cost in labels.items())}, NULL)"
+        offer = f"least({', '.join(f'{label} + {cost}' for label, cost in labels.items())}, NULL)"
+        is_made = f"{offer} IS NOT NULL" if budget is None else f"({offer} <= {budget} OR NOT is_edge)"
+        along_arcs = F.expr(f"tail = vertex AND (moves = 0 OR (active AND {is_made}))")
+        receiver = [F.expr(name) for name in (*keys, "head")]
         # The low bit marks an offer. It loses a tie against the label a vertex already has, so an odd
         # minimum is a strict improvement.
-        steps = self._iterate(
-            seeds if "active" in seeds.columns else seeds.withColumn("active", F.lit(True)),
-            keys,
-            usable=f"{offers} IS NOT NULL" if budget is None else f"{offers} <= {budget} OR NOT is_edge",
-            aggregates=[f"min(({label} + {cost}) * 2 + moves) AS {label}" for label, cost in labels.items()],
-            results=[f"shiftright({label}, 1) AS {label}" for label in labels],
-            active=f"greatest({', '.join(f'{label} & 1' for label in labels)}, 0) = 1",
-        )
-        for progress in steps:
-            if self._hubs is not None and not progress.settled:
-                # A hub stays active until its stand-ins have passed its labels on.
-                owner = F.substring_index("vertex", self._stand_in_mark, 1).alias("vertex")
-                merged = [*(F.min(label).alias(label) for label in labels), F.max("active").alias("active")]
-                progress = progress._replace(state=progress.state.groupBy(*keys, owner).agg(*merged))
-            yield progress
-
-    def accumulate(self, loads: DataFrame, gates: Mapping[str, str]) -> DataFrame:
-        """Add each load to every vertex downstream of it, once per path.
-
-        `gates` maps each column of `loads` to a SQL condition on the cost columns that selects its
-        edges. Those edges must form no cycle.
-        """
-        passed = {name: f"if(NOT is_edge OR {gate}, new_{name}, NULL)" for name, gate in gates.items()}
-        steps = self._iterate(
-            loads.selectExpr("vertex", *gates, *(f"{name} AS new_{name}" for name in gates), "true AS active"),
-            keys=(),
-            usable=f"coalesce({', '.join(passed.values())}) IS NOT NULL",
-            aggregates=[
-                *(f"sum(if(moves = 0, {name}, {load})) AS {name}" for name, load in passed.items()),
-                *(f"sum(if(moves = 0, NULL, {load})) AS new_{name}" for name, load in passed.items()),
-            ],
-            results=[*gates, *(f"new_{name}" for name in gates)],
-            active=f"coalesce({', '.join(f'new_{name}' for name in gates)}) IS NOT NULL",
-        )
-        return _last(steps).state.select("vertex", *gates)
-
-    def _iterate(
-        self, state: DataFrame, keys: Sequence[str], usable: str, aggregates: list[str], results: list[str], active: str
-    ) -> Iterator[Progress]:
-        along_arcs = F.expr(f"tail = vertex AND (moves = 0 OR (active AND ({usable})))")
-        receiver = [*map(F.expr, keys), F.expr("head")]
-        combine = [F.expr(sql) for sql in aggregates]
-        outcome = [F.expr(sql) for sql in (*keys, "head AS vertex", *results, f"{active} AS active")]
-        saved, steps, rows = None, 0, self.size
-        while True:
+        lowest = [F.expr(f"min(({label} + {cost}) * 2 + moves) AS {label}") for label, cost in labels.items()]
+        improved = f"greatest({', '.join(f'{label} & 1' for label in labels)}, 0) = 1 AS active"
+        unmarked = (f"shiftright({label}, 1) AS {label}" for label in labels)
+        outcome = [F.expr(sql) for sql in (*keys, "head AS vertex", *unmarked, improved)]
+
+        state = seeds if "active" in seeds.columns else seeds.selectExpr("*", "true AS active")
+        saved, steps, rows, settled = None, 0, self.size, False
+        while not settled:
             with fixed_layout(self.spark, partitions_for(self.spark, rows)):
                 for step in range(SMALL_NETWORK_STEPS if rows <= MAX_ROWS_PER_TASK else LARGE_NETWORK_STEPS):
                     offers = self._arcs.join(detach(state) if step else state, along_arcs)
-                    state = offers.groupBy(*receiver).agg(*combine).select(*outcome)
-                    steps += 1
+                    state, steps = offers.groupBy(*receiver).agg(*lowest).select(*outcome), steps + 1
                 state, measured = cut_and_measure(state, size="count(*)", active="count_if(active)")
             if saved is not None:
                 release(saved)
-            saved, rows = state, max(self.size, measured["size"])
-            yield Progress(state, steps, settled=measured["active"] == 0)
-            if measured["active"] == 0:
-                return
+            saved, rows, settled = state, max(self.size, measured["size"]), measured["active"] == 0
+            yield Progress(state if settled else self._without_stand_ins(state, keys, labels), steps, settled)
+
+    def accumulate(self, loads: DataFrame, gates: Mapping[str, str], depth: int) -> DataFrame:
+        """Add each vertex's loads to every vertex up to `depth` edges downstream, once per path.
+
+        `gates` maps each column of `loads` to a SQL condition on the cost columns that selects its edges.
+        """
+        passed_on = [F.expr(f"sum(if({gate}, {name}, NULL)) AS {name}") for name, gate in gates.items()]
+        waves = [loads.select("vertex", *gates)]
+        with fixed_layout(self.spark, self._partitions):
+            for step in range(1, depth + 1):
+                wave = self.follow(waves[-1]).groupBy(F.expr("dst AS vertex")).agg(*passed_on)
+                wave = wave.where(f"coalesce({', '.join(gates)}) IS NOT NULL")
+                waves.append(detach(wave) if step % SMALL_NETWORK_STEPS else cut(wave))
+            totals = (F.expr(f"sum({name}) AS {name}") for name in gates)
+            return cut(reduce(DataFrame.union, waves).groupBy("vertex").agg(*totals))
+
+    def _without_stand_ins(self, state: DataFrame, keys: Sequence[str], labels: Iterable[str]) -> DataFrame:
+        """Merge stand-ins into their hub, which stays active until they have passed its labels on."""
+        if self._hubs is None:
+            return state
+        owner = F.substring_index("vertex", self._stand_in_mark, 1).alias("vertex")
+        least = (F.expr(f"min({label}) AS {label}") for label in labels)
+        return state.groupBy(*keys, owner).agg(*least, F.expr("max(active) AS active"))
 
     def _lay_out(self, edges: DataFrame) -> DataFrame:
         """Arcs `(tail, head, moves, is_edge, costs...)`: edges, free self-arcs, and hubs to their stand-ins."""
@@ -173,7 +160,3 @@ class Network:
 
     def _lane_owner(self) -> str:
         return f"if(lane = 0, vertex, concat(vertex, '{self._stand_in_mark}', lane))"
-
-
-def _last(steps: Iterable[Progress]) -> Progress:
-    return deque(steps, maxlen=1)[0]

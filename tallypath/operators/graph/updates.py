@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.operators.graph.distances import DISTANCE
+from tallypath.operators.graph.edges import vertices_of
 from tallypath.operators.graph.network import Network
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import latest_per_key
@@ -37,8 +38,9 @@ def repair_distances(distances: DataFrame, new_edges: DataFrame, changes: DataFr
         )
     )
     worsened = changes.where("old_weight IS NOT NULL AND coalesce(weight > old_weight, true)")
+    by_vertex = Lookup(distances.join(vertices_of(worsened), "vertex", "left_semi"), "vertex")
     for end in LINK:
-        worsened = Lookup(distances.toDF(end, f"{end}_distance"), end).join(worsened)
+        worsened = by_vertex.renamed(end, f"{end}_distance").join(worsened)
     broken = worsened.where("src_distance + old_weight = dst_distance").selectExpr("dst AS vertex", "true AS active")
 
     # A mark is twice the distance, plus 1 while it is trusted. The even marks of doubted vertices then

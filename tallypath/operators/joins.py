@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -22,6 +24,12 @@ class Lookup:
         self.rows, measured = cut_and_measure(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
         self.is_small = measured["size"] <= broadcast_limit(rows.sparkSession)
 
+    def renamed(self, *names: str) -> "Lookup":
+        """The same saved rows under other column names, to be joined in another role."""
+        other = copy(self)
+        other.rows, other.keys = self.rows.toDF(*names), [names[self.rows.columns.index(key)] for key in self.keys]
+        return other
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with `facts` on the left: `inner`, `left`, `left_semi` or `left_anti`."""
         if self.is_small:

@@ -11,6 +11,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps a row's position in its partition in this many low bits.
 POSITION_BITS = 33
+# Up to this limit on a rank, Spark applies it before the shuffle by itself.
+MAX_PUSHED_DOWN_LIMIT = 1_000
 
 # How `with_preceding` aggregates rows, and how it combines two partial results that may be null.
 _AGGREGATES = {
@@ -23,10 +25,16 @@ _AGGREGATES = {
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group, with `rank` from 1.
 
-    Spark applies the limit before the shuffle as well, so a hot group sends only `k` rows per task.
+    The limit applies to each task's rows first, so a hot group is never sorted whole in one place.
     """
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def first_k(candidates: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(f"rank <= {k}")
+
+    if k > MAX_PUSHED_DOWN_LIMIT:
+        rows = first_k(rows.withColumn("_task", F.spark_partition_id()), *groups, "_task").drop("_task")
+    return first_k(rows, *groups)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:

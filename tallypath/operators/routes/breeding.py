@@ -1,4 +1,4 @@
-"""The steps of one generation, each as a table operation. `evolution` fuses them for long runs."""
+"""The steps of one generation, each as a table operation. `Generation` fuses them for long runs."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame

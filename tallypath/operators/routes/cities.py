@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallypath.functions.geometry import gaps_micro
 from tallypath.functions.itineraries import ALPHABET, city_number
-from tallypath.operators.routes.stops import distance_matrices
+from tallypath.operators.routes.matrices import distance_matrices
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,5 +54,5 @@ class CityMap:
 
 def distance_matrix(cities: DataFrame, alphabet: str = ALPHABET) -> DataFrame:
     """`(src, dst, dist_micro)` for all ordered pairs of city numbers."""
-    as_stops = cities.select(F.lit(0).alias("route_id"), city_number(F.col("city"), alphabet).alias("stop_no"), "x", "y")
+    as_stops = cities.withColumns({"route_id": F.lit(0), "stop_no": city_number(F.col("city"), alphabet)})
     return distance_matrices(as_stops).drop("route_id")

@@ -216,7 +216,8 @@ class _Breeding:
         crossed = tour_arrays.crossover(mates["cities"][breeds], tours["cities"][breeds], cities.matrix)
         children = np.concatenate([crossed, len(cities.alphabet) - 1 - crossed])
         child_ids = np.concatenate([rank[breeds] - 1, rank[breeds]])
-        tour_arrays.mutate(children, tour_arrays.xxhash64(self.seed, self.generation, child_ids), self.rates_pct[population])
+        draws = tour_arrays.xxhash64(self.seed, self.generation, child_ids)
+        tour_arrays.mutate(children, draws, self.rates_pct[population])
         slots = np.concatenate([rank[stays], survivors + child_ids])
         return self.packing.records(population, slots, np.concatenate([tours["cities"][stays], children]))
 

@@ -16,6 +16,7 @@ from tallypath.runtime.sizing import partitions_for
 # Few enough tours for the search's working arrays to stay in the processor's cache.
 TOURS_PER_SEARCH = 2_048
 LEARN_FROM_ONE_IN = 10
+PRIOR_COUNT = 4
 
 
 def polish_tours(tours: DataFrame, cities: CityMap) -> DataFrame:
@@ -42,18 +43,21 @@ def polish_tours(tours: DataFrame, cities: CityMap) -> DataFrame:
     return tours.select("tour_id", "itinerary").mapInArrow(per_batch, schema)
 
 
-def learned_tour_seeds(tours: DataFrame, cities: CityMap, sharpness: float = 4.0, seed: int = DEFAULT_SEED) -> DataFrame:
+def learned_tour_seeds(
+    tours: DataFrame, cities: CityMap, sharpness: float = 4.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """`(tour_id, itinerary, length_micro)`: as many new tours as given, drawn from a model of the best tenth.
 
-    The model is how often each two cities are neighbours in those tours. Raising the counts to the power
-    `sharpness` favours the common legs more: higher values give shorter but less varied tours.
+    The model is how often each two cities are neighbours in those tours, copies counting once. A small
+    prior count, larger for short legs, keeps every leg possible and decides where evidence is scarce.
+    The counts are raised to the power `sharpness`: higher values give shorter but less varied tours.
     """
     ranked, size = ranked_population(tours, cities)
-    counts = np.zeros(cities.matrix.shape)
-    for a, b, n in neighbour_counts(ranked.where(F.col("rank") * LEARN_FROM_ONE_IN < size), cities.alphabet).collect():
-        counts[a, b] = counts[b, a] = n
-    # Adding one keeps every leg possible, so that a walk can always be completed.
-    affinity = ((counts + 1) / (counts.max() + 1)) ** sharpness
+    best = ranked.where(F.col("rank") * LEARN_FROM_ONE_IN < size).select("itinerary").distinct()
+    counts = PRIOR_COUNT * np.exp(-cities.matrix / max(cities.matrix.mean(), 1))
+    for a, b, seen in neighbour_counts(best, cities.alphabet).collect():
+        counts[[a, b], [b, a]] += seen
+    affinity = (counts / counts.max()) ** sharpness
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -131,4 +131,6 @@ def road_lengths(tours: DataFrame, edges: DataFrame, depots: Sequence[str], alph
         lengths[:, depots.index(vertex)] = [distance or 0 for distance in distances]
         missing[:, depots.index(vertex)] = [distance is None for distance in distances]
     summed = tour_lengths(tour_lengths(tours, CityMap(alphabet, lengths)), CityMap(alphabet, missing), "missing")
-    return summed.selectExpr("tour_id", "if(missing = 0, length_micro, NULL) AS road_length", "int(missing) AS missing_legs")
+    return summed.selectExpr(
+        "tour_id", "if(missing = 0, length_micro, NULL) AS road_length", "int(missing) AS missing_legs"
+    )

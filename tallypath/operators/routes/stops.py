@@ -1,9 +1,11 @@
 """Many separate routing problems, given as stops `(route_id, stop_no, x, y)`.
 
 Repeated rows count once and stops without a position are left out. Routes are open: they do not return.
+A problem of up to `MAX_STOPS_PER_TASK` stops is solved inside one task; larger ones go to `long_routes`.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,77 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.functions import stop_arrays
-from tallypath.functions.geometry import distance_micro
 from tallypath.operators.joins import Lookup
-from tallypath.runtime.lineage import cut
+from tallypath.operators.routes import long_routes
+from tallypath.operators.routes.matrices import placed_stops
+from tallypath.runtime.lineage import park
 from tallypath.runtime.sizing import shuffle_width
 
-STOPS_PER_LANE = 256
+MAX_STOPS_PER_TASK = 20_000
 
-Solver = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray | pa.Array]]
-
-
-def stop_pairs(stops: DataFrame) -> DataFrame:
-    """`(route_id, src, dst, a, b)`: the cells of each route's matrix, with the two stops' rows as `a` and `b`.
-
-    Only use this where the matrix itself is the result. A long route's columns are dealt over several
-    lanes, so that no task produces its whole matrix.
-    """
-    stops, width = cut(stops), shuffle_width(stops.sparkSession)
-    lanes = F.least(F.ceil(F.count("*") / STOPS_PER_LANE), F.lit(4 * width)).alias("lanes")
-    long_routes = Lookup(stops.groupBy("route_id").agg(lanes).where("lanes > 1"), "route_id")
-    sized = long_routes.join(stops.select("route_id", F.struct("*").alias("stop")), "left").fillna({"lanes": 1})
-    rows = sized.selectExpr("route_id", "explode(sequence(0, lanes - 1)) AS lane", "stop AS a")
-    columns = sized.selectExpr("route_id", "pmod(xxhash64(stop.stop_no), lanes) AS lane", "stop AS b")
-    lane = ["route_id", "lane"]
-    cells = rows.repartition(width, *lane).join(columns.repartition(width, *lane).hint("merge"), lane)
-    return cells.selectExpr("route_id", "a.stop_no AS src", "b.stop_no AS dst", "a", "b")
-
-
-def distance_matrices(stops: DataFrame) -> DataFrame:
-    """`(route_id, src, dst, dist_micro)`: each route's full matrix of straight-line distances."""
-    return stop_pairs(_placed(stops)).select("route_id", "src", "dst", distance_micro("a", "b").alias("dist_micro"))
+_VISITS = "visits array<bigint>, length_micro bigint"
 
 
 def nearest_neighbour_routes(stops: DataFrame) -> DataFrame:
     """`(route_id, visits, length_micro)`: from the first stop always to the nearest unvisited one."""
-    return _ordered_routes(stops, stop_arrays.nearest_neighbour).drop("stops")
+
+    def across_tasks(long: DataFrame) -> DataFrame:
+        return long_routes.as_visits(long_routes.nearest_neighbour(long))
+
+    return _solve(stops, partial(_visits, stop_arrays.nearest_neighbour), across_tasks, _VISITS).drop("stops")
 
 
 def search_routes(stops: DataFrame) -> DataFrame:
     """`(route_id, stops, visits, length_micro)`: a short route for each problem.
 
-    With up to eight stops it is the shortest. Otherwise it is at most twice the shortest, no longer than
-    the nearest-neighbour route, and cannot be shortened by reversing a stretch.
+    With up to eight stops it is the shortest. Otherwise it is no longer than the nearest-neighbour route
+    and cannot be shortened by reversing a stretch. Up to `MAX_STOPS_PER_TASK` stops it is also certain
+    to be at most twice the shortest.
     """
-    return _ordered_routes(stops, stop_arrays.short_order)
-
 
-def route_lower_bounds(stops: DataFrame) -> DataFrame:
-    """`(route_id, stops, listed_micro, bound_micro)`: the length as listed, and one that no order can beat."""
+    def across_tasks(long: DataFrame) -> DataFrame:
+        return long_routes.as_visits(long_routes.two_opt(long_routes.nearest_neighbour(long)))
 
-    def solve(points: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
-        return {"listed_micro": stop_arrays.path_lengths(points), "bound_micro": stop_arrays.spanning_tree(points)[0]}
+    return _solve(stops, partial(_visits, stop_arrays.short_order), across_tasks, _VISITS)
 
-    return _solve_each(stops, solve, "listed_micro bigint, bound_micro bigint")
 
+def route_lower_bounds(stops: DataFrame) -> DataFrame:
+    """`(route_id, stops, listed_micro, bound_micro)`: the length as listed, and one that no order can beat."""
 
-def _placed(stops: DataFrame) -> DataFrame:
-    return stops.select("route_id", "stop_no", "x", "y").dropna().distinct()
+    def in_task(points: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
+        tree = stop_arrays.spanning_tree(points)
+        return {"listed_micro": stop_arrays.path_lengths(points), "bound_micro": tree.weights.sum(axis=1)}
 
+    return _solve(stops, in_task, long_routes.lower_bounds, "listed_micro bigint, bound_micro bigint")
 
-def _ordered_routes(stops: DataFrame, find_order: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def solve(points: np.ndarray, stop_numbers: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-        order = find_order(points)
-        ends = np.arange(len(points) + 1) * points.shape[1]
-        visits = pa.ListArray.from_arrays(ends, np.take_along_axis(stop_numbers, order, axis=1).ravel())
-        return {"visits": visits, "length_micro": stop_arrays.path_lengths(points, order)}
 
-    return _solve_each(stops, solve, "visits array<bigint>, length_micro bigint")
+def _visits(find_order: Callable, points: np.ndarray, stop_numbers: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    order = find_order(points)
+    ends = np.arange(len(points) + 1) * points.shape[1]
+    visits = pa.ListArray.from_arrays(ends, np.take_along_axis(stop_numbers, order, axis=1).ravel())
+    return {"visits": visits, "length_micro": stop_arrays.path_lengths(points, order)}
 
 
-def _solve_each(stops: DataFrame, solve: Solver, results: str) -> DataFrame:
-    """Shuffle each problem into one row, and solve a batch's problems of equal size together."""
+def _solve(stops: DataFrame, in_task: Callable, across_tasks: Callable, results: str) -> DataFrame:
+    """Shuffle each small problem into one row, and solve a batch's problems of equal size together."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,13 +73,20 @@ def _solve_each(stops: DataFrame, solve: Solver, results: str) -> DataFrame:
             for size in np.unique(sizes):
                 alike = batch.filter(sizes == size)
                 numbers, x, y = (field.to_numpy().reshape(-1, size) for field in alike["stops"].flatten().flatten())
-                solved = solve(x + 1j * y, numbers)
+                solved = in_task(x + 1j * y, numbers)
                 yield pa.record_batch({"route_id": alike["route_id"], "stops": sizes[sizes == size], **solved})
 
-    return (
-        _placed(stops)
-        .repartition(shuffle_width(stops.sparkSession), "route_id")
-        .groupBy("route_id")
-        .agg(F.sort_array(F.collect_list(F.struct("stop_no", "x", "y"))).alias("stops"))
-        .mapInArrow(per_batch, f"route_id bigint, stops int, {results}")
-    )
+    def solve_small(small: DataFrame) -> DataFrame:
+        return (
+            small.repartition(shuffle_width(stops.sparkSession), "route_id")
+            .groupBy("route_id")
+            .agg(F.sort_array(F.collect_list(F.struct("stop_no", "x", "y"))).alias("stops"))
+            .mapInArrow(per_batch, f"route_id bigint, stops int, {results}")
+        )
+
+    placed = placed_stops(stops)
+    oversized = stops.groupBy("route_id").count().where(F.col("count") > MAX_STOPS_PER_TASK)
+    if oversized.isEmpty():
+        return solve_small(placed)
+    long = Lookup(oversized, "route_id")
+    return solve_small(long.join(placed, "left_anti")).unionByName(across_tasks(park(long.join(placed, "left_semi"))))

@@ -25,7 +25,7 @@ class Keywords:
         self.table = given.distinct()
         head = [row.keyword for row in given.take(MAX_INLINE_KEYWORDS + 1)]
         self.is_empty = not head
-        self._inline = sorted(set(head)) if len(head) <= MAX_INLINE_KEYWORDS else None
+        self._inline = ", ".join(map(_sql_string, sorted(set(head)))) if len(head) <= MAX_INLINE_KEYWORDS else None
 
     @classmethod
     def of(cls, spark: SparkSession, words: Iterable[str]) -> "Keywords":
@@ -33,14 +33,14 @@ class Keywords:
             raise TypeError("Give the keywords as a list, not as one string.")
         return cls(local_table(spark, [(word,) for word in words], "keyword string"))
 
-    def may_hold(self, token: Column) -> Column:
-        """A test without a join that no keyword fails. It is exact only for a short list."""
-        return F.lit(True) if self._inline is None else token.isin(self._inline)
+    def may_hold(self, token: str) -> str:
+        """A SQL condition on `token` that no keyword fails. It is exact only for a short list."""
+        return "true" if self._inline is None else f"{token} IN ({self._inline or 'NULL'})"
 
     def keep(self, rows: DataFrame, column: str = "token") -> DataFrame:
         """The rows whose `column` is a keyword."""
         if self._inline is not None:
-            return rows.where(self.may_hold(F.col(column)))
+            return rows.where(self.may_hold(column))
         if rows.isStreaming:
             return rows.join(self.table.toDF(column), column, "left_semi")
         return Lookup(self.table.toDF(column), column).join(rows, "left_semi")
@@ -112,3 +112,8 @@ def file_summaries(lines: DataFrame) -> DataFrame:
             F.min_by("text", F.when(has_token, F.col("line_id"))).alias("first_line"),
         )
     )
+
+
+def _sql_string(word: str) -> str:
+    """Spelling unusual words in hex means that nothing in them needs escaping."""
+    return f"'{word}'" if word.isalnum() else f"CAST(X'{word.encode().hex()}' AS STRING)"

@@ -14,9 +14,9 @@ def keyword_hits(texts: DataFrame, keywords: Keywords) -> DataFrame:
 
     Counting the marks counts the texts that hold a keyword, without a shuffle by text.
     """
-    candidates = F.sort_array(F.filter(tokens("text"), keywords.may_hold))
     hits = (
-        texts.withColumn("text", candidates)
+        texts.withColumn("text", tokens("text"))
+        .withColumn("text", F.expr(f"sort_array(filter(text, word -> {keywords.may_hold('word')}))"))
         .select("*", F.posexplode_outer("text").alias("position", "token"))
         .where("token IS NOT NULL")
         .withColumn("is_first", F.expr("token IS DISTINCT FROM get(text, position - 1)"))

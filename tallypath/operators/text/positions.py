@@ -14,11 +14,10 @@ TOKENS_PER_SECTION = 65_536
 
 def token_positions(lines: DataFrame, wanted: Keywords | None = None) -> DataFrame:
     """`(folder, doc, line_id, token, position)` for every token, or only for the `wanted` ones."""
-    words = tokens("text")
+    sized = lines.select(*FILE, "line_id", tokens("text").alias("words")).withColumn("size", F.size("words"))
     if wanted:
         # Other tokens only hold their place, which keeps their text out of the shuffle.
-        words = F.transform(words, lambda token: F.when(wanted.may_hold(token), token))
-    sized = lines.select(*FILE, "line_id", words.alias("words")).withColumn("size", F.size("words"))
+        sized = sized.withColumn("words", F.expr(f"transform(words, w -> if({wanted.may_hold('w')}, w, NULL))"))
     placed = (
         with_preceding(sized, FILE, "line_id", "sum", "size", "offset")
         .select(*FILE, "line_id", "offset", F.posexplode_outer("words").alias("in_line", "token"))

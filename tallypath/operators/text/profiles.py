@@ -39,10 +39,10 @@ def cooccurrence(lines: DataFrame, keywords: Keywords) -> DataFrame:
         .groupBy("keyword_a", "keyword_b")
         .agg(F.sum("docs").alias("docs"))
     )
-    alone = together.where("keyword_a = keyword_b").select("keyword_a", "docs")
+    alone = Lookup(together.where("keyword_a = keyword_b").select("keyword_a", "docs"), "keyword_a")
     pairs = together.where("keyword_a < keyword_b")
     for side in "ab":
-        pairs = Lookup(alone.toDF(f"keyword_{side}", f"docs_{side}"), f"keyword_{side}").join(pairs)
+        pairs = alone.renamed(f"keyword_{side}", f"docs_{side}").join(pairs)
     n_docs = lines.agg(F.count_distinct("doc").cast("double")).scalar()
     lift = F.col("docs") * n_docs / (F.col("docs_a").cast("double") * F.col("docs_b"))
     return pairs.select("keyword_a", "keyword_b", "docs", lift.alias("lift"))

@@ -34,7 +34,7 @@ def ranked_search(lines: DataFrame, searches: DataFrame, top: int = 10) -> DataF
     terms = _search_terms(searches)
     searched = Keywords(terms.select("token"))
     # All other tokens are counted under null, so one scan gives both the counts and the lengths.
-    token = F.when(searched.may_hold(F.col("token")), F.col("token")).alias("token")
+    token = F.expr(f"if({searched.may_hold('token')}, token, NULL) AS token")
     counts = cut(tokenize(lines).groupBy("doc", token).agg(F.count("*").alias("n")))
     lengths = Lookup(counts.groupBy("doc").agg(F.sum("n").alias("length")), "doc")
     n_docs, n_tokens = lengths.rows.agg(F.count("*"), F.sum("length")).first()

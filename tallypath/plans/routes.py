@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypath.jobs.routes import ResumableEvolution
-from tallypath.operators.routes import breeding, evolution, improving, scoring, stops
+from tallypath.operators.routes import breeding, evolution, improving, matrices, scoring, stops
 from tallypath.operators.routes.cities import CityMap
 from tallypath.plans.graph import DEPOTS, roads
 from tallypath.runtime.lineage import scratch_folder
@@ -146,7 +146,7 @@ def learned_tour_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight-line distance matrix of every routing problem."""
-    return stops.distance_matrices(read_table(spark, data_dir, "route_stops"))
+    return matrices.distance_matrices(read_table(spark, data_dir, "route_stops"))
 
 
 def nearest_neighbour_routes(spark: SparkSession, data_dir: str) -> DataFrame:

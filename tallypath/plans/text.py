@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypath.jobs.text import StoredIndex
-from tallypath.operators.text import citations, clusters, index, keyword_reports, positions, profiles, search, vocabulary
+from tallypath.operators.text import (
+    citations,
+    clusters,
+    index,
+    keyword_reports,
+    positions,
+    profiles,
+    search,
+    vocabulary,
+)
 from tallypath.operators.text.index import Keywords
 from tallypath.runtime.lineage import scratch_folder
 from tallypath.sources import index_files

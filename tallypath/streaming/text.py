@@ -17,7 +17,8 @@ class KeywordCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, keywords: Keywords):
         super().__init__(path)
         self.keywords = keywords
-        self.counts = VersionedTable(spark, f"{path}/counts", "keyword string, doc string, n bigint", ["keyword", "doc"])
+        schema = "keyword string, doc string, n bigint"
+        self.counts = VersionedTable(spark, f"{path}/counts", schema, ["keyword", "doc"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return keyword_counts(feed, self.keywords)

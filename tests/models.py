@@ -54,7 +54,8 @@ def betweenness(edges):
         cost = {vertex: found[:2] for vertex, found in best_paths(edges, source).items()}
         paths = {source: [[source]]}
         for vertex in sorted(cost, key=cost.get)[1:]:
-            tight = {s for s, d, w in edges if d == vertex and s in cost and (cost[s][0] + w, cost[s][1] + 1) == cost[d]}
+            arriving = [(src, weight) for src, dst, weight in edges if dst == vertex and src in cost]
+            tight = {src for src, weight in arriving if (cost[src][0] + weight, cost[src][1] + 1) == cost[vertex]}
             paths[vertex] = [[*path, vertex] for before in tight for path in paths[before]]
             for inner, count in Counter(inner for path in paths[vertex] for inner in path[1:-1]).items():
                 scores[inner] += count / len(paths[vertex])

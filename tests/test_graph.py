@@ -109,7 +109,8 @@ def test_negative_weights_through_split_hubs(table, split_hubs):
     height = {vertex: random.Random(vertex).randrange(20) for vertex in models.vertices(tangle(2))}
     edges = [(src, dst, weight + height[src] - height[dst]) for src, dst, weight in tangle(2)]
     expected = models.distances(edges, "0")
-    assert dict(distances.shortest_distances(table(edges, EDGES), "0").collect()) == {v: expected.get(v) for v in height}
+    found = distances.shortest_distances(table(edges, EDGES), "0")
+    assert dict(found.collect()) == {v: expected.get(v) for v in height}
 
 
 def test_a_long_chain_is_no_negative_cycle(table):
@@ -127,7 +128,8 @@ def test_a_reachable_negative_cycle_fails_long_before_one_step_per_vertex(spark,
 def test_negative_cycle_starts(table, split_hubs):
     ring = [(f"r{n}", f"r{(n + 1) % 9}", -9 if n == 4 else 1) for n in range(9)]
     others = [("loop", "loop", -1), ("loop", "r0", -50), ("7", "r2", 99), ("r1", "exit", -5), ("exit", "z1", -1)]
-    edges = [*tangle(3), *ring, *others, ("z1", "z2", -3), ("z2", "z1", 3), ("p", "q", 5), ("p", "q", -2), ("q", "p", 1)]
+    pairs = [("z1", "z2", -3), ("z2", "z1", 3), ("p", "q", 5), ("p", "q", -2), ("q", "p", 1)]
+    edges = [*tangle(3), *ring, *others, *pairs]
     expected = sorted((vertex,) for vertex in models.vertices(edges) if models.never_settles(edges, vertex))
     assert rows_of(cycles.negative_cycle_starts(table(edges, EDGES))) == expected
 
@@ -168,9 +170,10 @@ def test_strong_components_in_a_row(table):
     assert rows_of(components.strong_components(table(edges, EDGES))) == models.components(edges)
 
 
-def test_repaired_distances_equal_a_fresh_search(spark, table, tmp_path):
+@pytest.mark.parametrize("repair_limit", [1000, 0], ids=["repaired", "searched afresh"])
+def test_updated_distances_equal_those_of_the_new_network(spark, table, tmp_path, repair_limit):
     edges, draw, applied = tangle(8, 20), random.Random(8), []
-    stored = jobs.StoredDistances(spark, str(tmp_path), "0")
+    stored = jobs.StoredDistances(spark, str(tmp_path), "0", repair_limit)
     stored.load(table(edges, EDGES))
     links = [edge[:2] for edge in edges] + [("3", "new"), (None, "3"), ("never", "known")]
     for batch in range(3):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallypath.functions import tour_arrays
 from tallypath.functions.itineraries import ALPHABET
 from tallypath.jobs import routes as jobs
-from tallypath.operators.routes import breeding, evolution, improving, scoring, stops
+from tallypath.operators.routes import breeding, evolution, improving, long_routes, matrices, scoring, stops
 from tallypath.operators.routes.cities import CityMap, distance_matrix
 from tallypath.operators.routes.generation import Generation
 from tallypath.runtime import sizing
@@ -228,8 +228,10 @@ def test_quantiles_are_lengths_at_the_right_places(population, cities):
     assert all(length in lengths[10 * pct - 2 : 10 * pct + 1] for pct, _, length in found)
 
 
-def test_learned_seeds_are_new_varied_and_shorter_than_what_they_learnt_from(population, cities):
-    tours = random_tours(400)
+@pytest.mark.parametrize("copies_of_best", [0, 133])
+def test_learned_seeds_are_new_varied_and_shorter_than_what_they_learnt_from(population, cities, copies_of_best):
+    tours = random_tours(400 - copies_of_best)
+    tours += [min(tours, key=lambda tour: models.length(tour, PLACES))] * copies_of_best
     drawn = rows_of(improving.learned_tour_seeds(population(tours), cities))
     assert [row[0] for row in drawn] == list(range(400))
     assert all(set(tour) == set(ALPHABET) and length == models.length(tour, PLACES) for _, tour, length in drawn)
@@ -253,20 +255,27 @@ def problems(table):
     return table(draw.sample(rows, len(rows)), "route_stops"), places
 
 
-def test_nearest_neighbour_routes(problems):
+@pytest.fixture(params=["within tasks", "across tasks"])
+def any_task_size(request, monkeypatch):
+    if request.param == "across tasks":
+        monkeypatch.setattr(stops, "MAX_STOPS_PER_TASK", 13)
+        monkeypatch.setattr(long_routes, "STOPS_PER_BLOCK", 15)
+
+
+def test_nearest_neighbour_routes(problems, any_task_size):
     rows, places = problems
     routes = [models.nearest_neighbour(placed, min(placed)) for placed in places]
     expected = [(n, route, models.length(route, places[n])) for n, route in enumerate(routes)]
     assert rows_of(stops.nearest_neighbour_routes(rows)) == expected
 
 
-def test_lower_bounds_are_spanning_trees(problems):
+def test_lower_bounds_are_spanning_trees(problems, any_task_size):
     rows, places = problems
     expected = [(n, len(at), models.length(sorted(at), at), models.spanning_weight(at)) for n, at in enumerate(places)]
     assert rows_of(stops.route_lower_bounds(rows)) == expected
 
 
-def test_searched_routes_keep_their_guarantees(problems):
+def test_searched_routes_keep_their_guarantees(problems, any_task_size):
     rows, places = problems
     for placed, (_, size, visits, length) in zip(places, rows_of(stops.search_routes(rows)), strict=True):
         assert (size, sorted(visits), length) == (len(placed), sorted(placed), models.length(visits, placed))
@@ -278,7 +287,7 @@ def test_searched_routes_keep_their_guarantees(problems):
 
 
 def test_matrices_of_long_routes_are_whole(problems, monkeypatch):
-    monkeypatch.setattr(stops, "STOPS_PER_LANE", 4)
+    monkeypatch.setattr(matrices, "STOPS_PER_LANE", 4)
     rows, places = problems
     expected = [(n, a, b, models.gap(at[a], at[b])) for n, at in enumerate(places) for a in at for b in at]
-    assert rows_of(stops.distance_matrices(rows)) == expected
+    assert rows_of(matrices.distance_matrices(rows)) == expected

@@ -75,7 +75,8 @@ def test_trends_count_each_revision_once_however_late(spark, replay):
 def test_distances_follow_the_updates(spark, table, replay):
     first = [(1, "a", "b", None, march(9)), (2, None, "b", 1, march(9))]
     second = [(3, "a", "b", 0, march(8)), (4, "c", "x", 1, march(1)), (5, "0", "a", -1, march(9)), first[1]]
-    job = replay(lambda path: LiveDistances(spark, path, table(ROADS, "graph_edges"), "0"), "edge_updates", first, second)
+    roads = table(ROADS, "graph_edges")
+    job = replay(lambda path: LiveDistances(spark, path, roads, "0"), "edge_updates", first, second)
     assert rows_of(job.result()) == [("0", 0), ("a", 1), ("b", 5), ("c", 6), ("x", 7), ("y", 9)]
     assert rows_of(job.stored.network.rejected.read().select("update_id")) == [(2,), (5,)]
 

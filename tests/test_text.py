@@ -178,7 +178,8 @@ def test_suggestions_find_words_used_in_the_same_places(spark, corpus):
     draw = random.Random(4)
     frames = {"over {} port": ["TCP", "UDP", "SCTP"], "ripe {} juice": ["apple", "pear"], "drive {} home": ["car"]}
     texts = [frame.format(draw.choice(words)) + f" x{n}" for frame, words in frames.items() for n in range(40)]
-    suggested = vocabulary.keyword_suggestions(corpus({"d": [*texts, None]}), Keywords.of(spark, ["TCP", "apple", "no"]))
+    words = Keywords.of(spark, ["TCP", "apple", "absent"])
+    suggested = vocabulary.keyword_suggestions(corpus({"d": [*texts, None]}), words)
     assert rows_of(suggested.select("keyword", "token")) == [("TCP", "SCTP"), ("TCP", "UDP"), ("apple", "pear")]
 
 
