@@ -1,5 +1,9 @@
 """Where tokens stand in their file. A file's tokens are numbered from 0 and run on across lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,31 +11,44 @@ from tallypath.functions.tokens import tokens
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import with_preceding
 from tallypath.operators.text.index import Keywords
+from tallypath.runtime.sizing import shuffle_width
 
 FILE = ["folder", "doc"]
-TOKENS_PER_SECTION = 65_536
+LINE_IDS_PER_SECTION = 4_096
 
 
-def token_positions(lines: DataFrame, wanted: Keywords | None = None) -> DataFrame:
-    """`(folder, doc, line_id, token, position)` for every token, or only for the `wanted` ones."""
-    sized = lines.select(*FILE, "line_id", tokens("text").alias("words")).withColumn("size", F.size("words"))
-    if wanted:
-        # Other tokens only hold their place, which keeps their text out of the shuffle.
-        sized = sized.withColumn("words", F.expr(f"transform(words, w -> if({wanted.may_hold('w')}, w, NULL))"))
-    placed = (
+def token_positions(lines: DataFrame, wanted: Keywords) -> DataFrame:
+    """`(folder, doc, line_id, token, position)` for each occurrence of a `wanted` token."""
+    # Other tokens only hold their place, which keeps their text out of the shuffle.
+    sized = lines.select(*FILE, "line_id", tokens("text").alias("words")).selectExpr(
+        *FILE, "line_id", "size(words) AS size", f"transform(words, w -> if({wanted.may_hold('w')}, w, NULL)) AS words"
+    )
+    return wanted.keep(
         with_preceding(sized, FILE, "line_id", "sum", "size", "offset")
-        .select(*FILE, "line_id", "offset", F.posexplode_outer("words").alias("in_line", "token"))
+        .selectExpr(*FILE, "line_id", "offset", "posexplode_outer(words) AS (in_line, token)")
         .where("token IS NOT NULL")
         .selectExpr(*FILE, "line_id", "token", "coalesce(offset, 0) + in_line AS position")
     )
-    return wanted.keep(placed) if wanted else placed
 
 
 def positional_sections(lines: DataFrame) -> DataFrame:
-    """`(token, folder, doc, section, positions)`: a positional index whose rows are bounded in size."""
-    section = F.expr(f"position div {TOKENS_PER_SECTION}").alias("section")
-    positions = F.sort_array(F.collect_list("position")).alias("positions")
-    return token_positions(lines).groupBy("token", *FILE, section).agg(positions)
+    """`(token, folder, doc, section_start, positions)`: a positional index whose rows are bounded in size.
+
+    A section is a run of a file's lines, and `section_start` the position of its first token. The text is
+    shuffled once, into sections, and each section is inverted where it lies.
+    """
+    section = [*FILE, "section"]
+    numbered = lines.withColumn("section", F.expr(f"line_id div {LINE_IDS_PER_SECTION}"))
+    sizes = numbered.groupBy(*section).agg(F.sum(F.size(tokens("text"))).alias("size"))
+    starts = with_preceding(sizes, FILE, "section", "sum", "size", "start", block_bits=[20]).where("start > 0")
+    return (
+        numbered.repartition(shuffle_width(lines.sparkSession), *section)
+        .groupBy(*section)
+        .agg(F.expr("concat_ws(' ', sort_array(collect_list(struct(line_id, text))).text) AS text"))
+        .join(starts, section, "left")
+        .select(*FILE, F.expr("coalesce(start, 0) AS section_start"), tokens("text").alias("words"))
+        .mapInArrow(_invert, "token string, folder string, doc string, section_start bigint, positions array<bigint>")
+    )
 
 
 def join_sections(sections: DataFrame) -> DataFrame:
@@ -39,7 +56,19 @@ def join_sections(sections: DataFrame) -> DataFrame:
 
     Only the files with several sections are shuffled.
     """
-    long_files = Lookup(sections.where("section > 0").select(*FILE).distinct(), *FILE)
+    long_files = Lookup(sections.where("section_start > 0").select(*FILE).distinct(), *FILE)
     in_order = F.flatten(F.sort_array(F.collect_list("positions"))).alias("positions")
     joined = long_files.join(sections, "left_semi").groupBy("token", *FILE).agg(in_order)
-    return joined.unionByName(long_files.join(sections, "left_anti").drop("section"))
+    return joined.unionByName(long_files.join(sections, "left_anti").drop("section_start"))
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, row = batch["words"].flatten(), batch["words"].value_parent_indices().to_numpy()
+        positions = np.arange(len(words)) + (batch["section_start"].to_numpy() - batch["words"].offsets[:-1])[row]
+        entry = row * len(words) + words.dictionary_encode().indices.to_numpy()
+        order = np.argsort(entry, kind="stable")
+        bounds = np.flatnonzero(np.diff(entry[order], prepend=-1, append=-2))
+        firsts = order[bounds[:-1]]
+        found = batch.drop_columns("words").take(row[firsts]).add_column(0, "token", words.take(firsts))
+        yield found.append_column("positions", pa.ListArray.from_arrays(bounds, positions[order]))

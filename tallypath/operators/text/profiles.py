@@ -48,7 +48,7 @@ def cooccurrence(lines: DataFrame, keywords: Keywords) -> DataFrame:
     return pairs.select("keyword_a", "keyword_b", "docs", lift.alias("lift"))
 
 
-def related_documents(profiles: DataFrame, top: int = 5, orderings: int = 8, block_size: int = 512) -> DataFrame:
+def related_documents(profiles: DataFrame, top: int = 5, orderings: int = 6, block_size: int = 512) -> DataFrame:
     """`(doc, neighbour, similarity)`: about the `top` most similar documents, with their true cosines.
 
     The documents are sorted several times by a weighted min-hash of their profile, which puts similar

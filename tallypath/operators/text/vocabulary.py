@@ -15,6 +15,9 @@ SKETCH_BITS = 14
 TRACKED_PHRASES = 49_000
 FREQUENT_ONE_IN = 5_000
 SKETCH_MERGERS = 256
+# A pairing describes a token only if it is this many times more common than by chance. That leaves out
+# the very common words, which stand beside everything.
+MIN_LIFT = 5
 
 
 def vocabulary_ranks(lines: DataFrame) -> DataFrame:
@@ -69,8 +72,10 @@ def frequent_phrases(lines: DataFrame) -> DataFrame:
         .groupBy(F.col("task") % SKETCH_MERGERS)
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {TRACKED_PHRASES}) AS sketch"), F.count("*").alias("total"))
     )
+    # Spark cannot combine zero sketches. Grouping spares it that in tasks without rows.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_PHRASES}) AS sketch", "sum(total) AS total")
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_PHRASES}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * FREQUENT_ONE_IN})) AS (phrase, hits)", "total")
         .where(F.col("hits") * FREQUENT_ONE_IN >= F.col("total"))
     )
@@ -79,7 +84,7 @@ def frequent_phrases(lines: DataFrame) -> DataFrame:
 def keyword_suggestions(lines: DataFrame, keywords: Keywords, top: int = 10, min_shared: int = 2) -> DataFrame:
     """`(keyword, rank, token, similarity, shared_contexts)`: other tokens that are used like each keyword.
 
-    A token is described by the words that stand directly before and after it, weighted by positive
+    A token is described by the words that stand directly before and after it, weighted by shifted
     pointwise mutual information; `similarity` is the cosine of two descriptions. A pairing seen only
     once is no evidence, and a suggestion must share at least `min_shared` contexts.
     """
@@ -90,7 +95,7 @@ def keyword_suggestions(lines: DataFrame, keywords: Keywords, top: int = 10, min
     for side in ("first", "second"):
         repeated = Lookup(pairs.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), side).join(repeated)
     # Each count is discounted by one, or the rarest pairings would look the most informative.
-    information = F.log((F.col("n") - 1) / F.col("n_first") * measured["total"] / F.col("n_second"))
+    information = F.log((F.col("n") - 1) / F.col("n_first") * measured["total"] / F.col("n_second") / MIN_LIFT)
     usage = cut(
         repeated.withColumn("weight", information)
         .where("weight > 0")

@@ -6,6 +6,7 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`.
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tallypath.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -38,7 +41,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def cut(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _own_checkpoints.add(saved)
+    return saved
 
 
 def cut_and_measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,6 +68,9 @@ def detach(rows: DataFrame) -> DataFrame:
 
 def release(saved: DataFrame) -> None:
     """Delete the files that `cut` wrote for `saved`, once a later checkpoint has superseded it."""
+    if saved not in _own_checkpoints:
+        raise ValueError("Only a checkpoint that `cut` made in this run can be released.")
+    _own_checkpoints.remove(saved)
     written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     system, location = files.locate(saved.sparkSession, written)
     system.delete(location, True)

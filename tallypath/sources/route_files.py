@@ -10,11 +10,15 @@ from tallypath.sources.corpus_files import scan_lines
 CITY_HEADER = ["name", "x", "y"]
 
 
-def read_tours(spark: SparkSession, path: str) -> DataFrame:
-    """`(tour_id, itinerary)` for each word of a file or folder, numbered from 0 by file name and file order."""
+def read_tours(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    """`(tour_id, itinerary)` for each word of a file or folder, numbered from 0 by file name and file order.
+
+    With `limit`, the population is only that many first words.
+    """
     words = scan_lines(spark, path).select("*", F.posexplode(tokens("text")).alias("word_no", "itinerary")).drop("text")
     in_file_order = ["folder", "doc", "split_start", "sequence", "word_no"]
-    return with_rank(words, in_file_order, "tour_id").select("tour_id", "itinerary")
+    tours = with_rank(words, in_file_order, "tour_id").select("tour_id", "itinerary")
+    return tours if limit is None else tours.where(F.col("tour_id") < limit)
 
 
 def write_tours(tours: DataFrame, path: str) -> None:

@@ -169,6 +169,7 @@ def test_loading_keeps_file_order_and_names_each_fault(spark, tmp_path):
         (5, "CBA", "ok", [2, 1, 0]),
     ]
     assert rows_of(scoring.decode_tours(spark.read.parquet(f"{tmp_path}/good"), "ABC")) == [(0, "ABC"), (5, "CBA")]
+    assert rows_of(route_files.read_tours(spark, folder, limit=2)) == [(0, "ABC"), (1, "AB")]
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, population, cities, tmp_path, many_partitions):

@@ -19,6 +19,8 @@ def test_checkpoints_go_to_the_configured_folder(spark, tmp_path):
     lineage.release(released)
     assert len(list(tmp_path.glob("*/rdd-*"))) == 1
     assert kept.count() == 5
+    with pytest.raises(ValueError, match="made in this run"):
+        lineage.release(session.range(2).checkpoint())
 
 
 def test_detached_steps_write_no_files_of_their_own(spark):

@@ -61,13 +61,13 @@ def test_a_common_keyword_can_take_several_lines(spark, tmp_path):
 
 
 def test_loading_reports_each_file(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {**FILES, "mémo.txt": " \n\t𝐀 b\n", "blank.txt": "\n"})
+    folder = write_files(tmp_path / "in", {**FILES, "me\u0301mö.txt": " \n\t𝐀 b\n", "blank.txt": "\n"})
     assert rows_of(load_corpus(spark, folder, str(tmp_path / "lines"))) == [
         ("", "a.txt", 2, 0, 6, 14, "TCP UDP TCP"),
         ("", "b.txt", 2, 0, 3, 10, "UDP"),
         ("", "blank.txt", 1, 1, 0, 0, None),
         ("", "e+f%.txt", 1, 0, 1, 3, "LAN"),
-        ("", "mémo.txt", 2, 1, 1, 4, "\t𝐀 b"),
+        ("", "me\u0301mö.txt", 2, 1, 1, 4, "\t𝐀 b"),
         ("one", "c d.txt", 1, 0, 1, 3, "UDP"),
         ("one/t+w%20o", "c d.txt", 3, 2, 1, 3, "UDP"),
     ]
@@ -135,9 +135,10 @@ def test_searches_cross_lines_and_overlap(table, corpus, any_list_length):
     ]
 
 
-def test_positions_of_a_long_file_are_joined_in_order(corpus, monkeypatch, many_partitions):
-    monkeypatch.setattr(positions, "TOKENS_PER_SECTION", 4)
-    joined = positions.join_sections(positions.positional_sections(corpus({"x": ["a b"] * 9, "y": ["a a"]})))
+def test_positions_of_a_long_file_are_joined_in_order(corpus, many_partitions):
+    sections = positions.positional_sections(corpus({"x": ["a b", None] * 9, "y": ["a a"], "z": [" "]}))
+    assert sections.select("section_start").distinct().count() == 9
+    joined = positions.join_sections(sections)
     assert rows_of(joined.drop("folder")) == [
         ("a", "x", list(range(0, 18, 2))),
         ("a", "y", [0, 1]),
