@@ -57,7 +57,10 @@ def export_adjacency(
 
 
 class ResumableSearch:
-    """Distances from one source, with progress saved under `path` so that a later run can continue."""
+    """Distances from one source, with progress saved under `path` so that a later run can continue.
+
+    A folder belongs to one search: later runs must pass the same edges and source.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "vertex string, distance bigint"

@@ -66,14 +66,15 @@ class ResumableEvolution:
 
     def run(self, tours: DataFrame, until_generation: int, save_every: int = 10) -> DataFrame:
         """Breed from the last complete save, or from `tours` if there is none; return the last generation."""
+        if save_every < 1:
+            raise ValueError("There must be at least one generation between saves.")
         saved = self.generations.latest_version()
         if saved < until_generation:
             current = Generation.of(self.generations.read() if saved >= 0 else tours, self.cities, max(saved, 0))
-            while current.number < until_generation:
-                current = current.breed([self.rate_pct], self.seed)
-                if current.number % save_every == 0:
-                    self.generations.replace(current.tours, current.number)
-            self.generations.replace(current.tours, current.number)
+            while saved < until_generation:
+                current = current.breed([self.rate_pct], self.seed, min(save_every, until_generation - current.number))
+                self.generations.replace(current.tours, current.number)
+                saved = current.number
             current.release()
         return self.generations.read()
 

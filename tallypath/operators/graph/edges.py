@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # In a road network a negative weight is an error code, not a cost.
-IS_ROAD = "src IS NOT NULL AND dst IS NOT NULL AND coalesce(weight >= 0, false)"
+IS_ROAD = "src IS NOT NULL AND dst IS NOT NULL AND weight IS NOT NULL AND weight >= 0"
 
 # A path's `cost` keeps its number of edges in this many low bits, below its weight sum.
 HOP_BITS = 16

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tallypath.runtime.lineage import cut_and_measure
+from tallypath.runtime.lineage import cut_and_count, cut_and_measure
 from tallypath.runtime.sizing import broadcast_limit, shuffle_width
 
 FIELD_BYTES = 8
+LANES_PER_PARTITION = 4
 
 
 class Lookup:
@@ -40,18 +41,21 @@ class Lookup:
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Shuffle join in which each hot key's facts are dealt over several lanes.
 
-    A key is hot if it holds more than half a partition's fair share of `facts`. There are fewer than
-    two such keys per partition, so their list can be broadcast whatever the size of the data. Only
-    their lookup rows are copied, once per lane.
+    A lane holds at most a quarter of a partition's fair share of `facts`, and a key is hot if it needs
+    more than one. There are fewer than four such keys per partition, so their list can be broadcast
+    whatever the size of the data. Only their lookup rows are copied, once per lane.
     """
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    lane_rows = counts.agg(F.sum("_rows") / (2 * shuffle_width(facts.sparkSession))).scalar()
-    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("_rows") / lane_rows).alias("_lanes")).where("_lanes > 1"))
+    lane_rows = counts.agg(F.sum("_rows") / (LANES_PER_PARTITION * shuffle_width(facts.sparkSession))).scalar()
+    needed = F.ceil(F.col("_rows") / lane_rows).alias("_lanes")
+    hot, n_hot = cut_and_count(counts.select(*keys, needed).where("_lanes > 1"))
+    if not n_hot:
+        return facts.join(lookup.hint("merge"), keys, how)
     lanes = F.coalesce("_lanes", F.lit(1))
     # Unlike a random salt, this is the same when a task is retried. The partition tells copies apart.
-    salt = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    dealt = facts.join(hot, keys, "left").withColumn("_lane", F.pmod(salt, lanes))
-    copied = lookup.join(hot, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    salt = F.hash(*facts.columns).cast("bigint") + F.spark_partition_id()
+    dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_lane", F.pmod(salt, lanes))
+    copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 

@@ -29,13 +29,11 @@ def evolve(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The improvement log `(generation, length_micro, itinerary)`; its last row is the best route found."""
-    current, history = Generation.of(tours.select("tour_id", "itinerary"), cities), []
-    for number in range(generations if current.sizes else 0):
-        if number:
-            current = current.breed([rate_pct], seed)
-        best = current.best()
-        history.append((number, best.length_micro, best.itinerary))
-    current.release()
+    if generations < 1:
+        raise ValueError("A search takes at least one generation.")
+    last = Generation.of(tours.select("tour_id", "itinerary"), cities).breed([rate_pct], seed, generations - 1)
+    last.release()
+    history = [(number, best.length_micro, best.itinerary) for (number, _), best in last.bests.items()]
     schema = "generation int, length_micro bigint, itinerary string"
     return improvement_log(local_table(tours.sparkSession, history, schema))
 
@@ -73,15 +71,20 @@ def island_evolution(
     A tour's island is its id modulo `islands`. After every `migrate_every` breedings, each island's best
     tour replaces the worst of the next island that has tours, the last island passing on to the first.
     """
-    current, history = Generation.of(tours.withColumn("population", F.pmod("tour_id", F.lit(islands))), cities), []
-    for number in range(breedings + 1):
-        if number:
-            current = current.breed([rate_pct] * islands, seed)
-        for island, size in current.sizes.items():
-            best = current.best(island)
-            history.append((island, number, size, best.itinerary, best.length_micro))
-        if 0 < number < breedings and number % migrate_every == 0:
-            current = _after_migration(current, cities)
+    if min(islands, migrate_every) < 1 or breedings < 0:
+        raise ValueError("There must be at least one island and one breeding between migrations.")
+    current, bests = Generation.of(tours.withColumn("population", F.pmod("tour_id", F.lit(islands))), cities), {}
+    while True:
+        current = current.breed([rate_pct] * islands, seed, min(migrate_every, breedings - current.number))
+        # A generation is reported as it was before the migrants arrived.
+        bests = current.bests | bests
+        if current.number == breedings:
+            break
+        current = _after_migration(current, cities)
+    history = [
+        (island, number, current.sizes[island], best.itinerary, best.length_micro)
+        for (number, island), best in bests.items()
+    ]
     current.release()
     schema = "island int, generation int, population bigint, itinerary string, length_micro bigint"
     return local_table(tours.sparkSession, history, schema)
@@ -89,7 +92,8 @@ def island_evolution(
 
 def _after_migration(current: Generation, cities: CityMap) -> Generation:
     tours, ring = current.tours, sorted(current.sizes)
-    moves = [(to, current.worst(to).tour_id, current.best(ring[place - 1]).itinerary) for place, to in enumerate(ring)]
+    leaving = [current.bests[current.number, island].itinerary for island in ring]
+    moves = [(to, current.worst(to).tour_id, leaving[place - 1]) for place, to in enumerate(ring)]
     migrants = local_table(tours.sparkSession, moves, "population int, tour_id bigint, migrant string")
     arrived = tours.join(F.broadcast(migrants), ["population", "tour_id"], "left")
     settled = Generation.of(arrived.withColumn("itinerary", F.coalesce("migrant", "itinerary")), cities, current.number)

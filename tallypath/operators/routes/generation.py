@@ -1,57 +1,55 @@
-"""A population laid out so that breeding it costs one shuffle and one checkpoint.
+"""A population laid out so that breeding it costs one shuffle.
 
 Mating needs every tour's exact rank. The tours are therefore kept in slices, ranges of the ranking of
 about equal size, and a tour's rank is its place in its slice plus the sizes of the slices before it.
-A slice is one row of packed tours, which spares converting every tour to and from Arrow each generation.
+They travel packed, which spares converting every tour to and from Arrow each generation.
 
-While a generation is saved, Spark observes each slice's size, end tours and a small sample. Breeding the
-sample forecasts where to cut the next generation, even when most tours are copies of one. The forecast
-only balances the tasks: the tours are those of `breeding.next_generation` under any partitioning.
+Each slice comes with a summary: its size, its end tours and a small sample. Breeding the samples
+forecasts where to cut the next generation, even when most tours are copies of one. The forecast only
+balances the tasks: the tours are those of `breeding.next_generation` under any partitioning.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+import gc
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator, AccumulatorParam
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallypath.functions import tour_arrays
-from tallypath.operators.routes.breeding import parent_count
 from tallypath.operators.routes.cities import CityMap
+from tallypath.operators.routes.slices import PART_SCHEMA, Breeding, Packing, Ranking
 from tallypath.runtime.lineage import cut_and_measure, release
 from tallypath.runtime.sizing import fixed_layout, partitions_for
 
-# Only the better half of a population has work to do, so each task gets slices from all over the ranking.
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 50
-MAX_SAMPLES = 1_000_000
+GENERATIONS_PER_JOB = 15
+# Up to this many tasks can afford to send their summaries to one another along with the tours, so that
+# several generations run in one job. With more, each generation is saved and its summaries observed.
+MAX_RELAYING_TASKS = 32
 
 _TOURS = "population int, tour_id bigint, length_micro bigint, itinerary string"
-_PARTS = "slice int, size bigint, first binary, last binary, sample binary, tours binary"
-_SLICE_SUMMARY = "struct(slice, sum(size), min(first), max(last), collect_list(sample)) AS summary"
+_RELAYED = StructType([StructField("task", IntegerType()), *PART_SCHEMA])
+_SUMMARY = "struct(slice, sum(size), min(first), max(last), flatten(collect_list(sample))) AS summary"
 
 
 class Generation:
-    """One saved generation of one or more populations, which breed side by side but never mix."""
+    """One saved generation of one or more populations, which breed side by side but never mix.
 
-    def __init__(self, parts: DataFrame, packing: "_Packing", number: int):
-        self.number, self._packing = number, packing
+    `sizes` gives the size of each population, and `bests` its first-ranked tour in each generation so
+    far, by `(number, population)`.
+    """
+
+    def __init__(self, parts: DataFrame, packing: Packing, number: int):
         slices = parts.repartitionById(packing.tasks, "slice").groupBy("slice")
         with fixed_layout(parts.sparkSession, packing.tasks):
             self._saved, observed = cut_and_measure(
-                slices.agg(F.expr("collect_list(tours) AS tours"), F.expr(_SLICE_SUMMARY)), all="collect_list(summary)"
+                slices.agg(F.expr("collect_list(tours) AS tours"), F.expr(_SUMMARY)), all="collect_list(summary)"
             )
-        self.sizes: dict[int, int] = {}
-        self._slices: dict[int, list[_Slice]] = {}
-        for slice_no, size, first, last, sample in sorted(observed["all"]):
-            population = int(packing.read([first])["population"][0])
-            offset = self.sizes.get(population, 0)
-            self._slices.setdefault(population, []).append(_Slice(slice_no, offset, size, first, last, sample))
-            self.sizes[population] = offset + size
+        self._packing, self._ranking = packing, Ranking(packing, number, observed["all"])
+        self.number, self.sizes, self.bests = number, self._ranking.sizes, self._ranking.bests()
 
     @classmethod
     def of(cls, tours: DataFrame, cities: CityMap, number: int = 0) -> "Generation":
@@ -59,180 +57,99 @@ class Generation:
         population = "int(population)" if "population" in tours.columns else "0"
         tours = tours.selectExpr(f"{population} AS population", "bigint(tour_id) AS tour_id", "itinerary")
         size = tours.count()
-        tasks = partitions_for(tours.sparkSession, size)
-        packing = _Packing(cities, tasks, 1 + size // min(SAMPLES_PER_SLICE * SLICES_PER_TASK * tasks, MAX_SAMPLES))
+        packing = Packing(cities, size, partitions_for(tours.sparkSession, size))
         sample = tours.where(f"xxhash64(tour_id) % {packing.sample_one_in} = 0").toArrow()
         borders = packing.borders([packing.pack(batch) for batch in sample.to_batches()])
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from packing.deal(packing.pack(batch), borders)
+            return (packing.deal(packing.pack(batch), borders) for batch in batches)
 
-        return cls(tours.mapInArrow(deal, _PARTS), packing, number)
+        return cls(tours.mapInArrow(deal, PART_SCHEMA), packing, number)
 
     @property
     def tours(self) -> DataFrame:
         """`(population, tour_id, length_micro, itinerary)`."""
-        packing = self._packing
-        return self._saved.mapInArrow(lambda rows: (packing.unpack(tours) for _, tours in packing.slices(rows)), _TOURS)
-
-    def best(self, population: int = 0) -> Row:
-        """The population's first-ranked tour."""
-        return self._as_row(self._slices[population][0].first)
+        return self._saved.select("tours").mapInArrow(partial(_unpack, self._packing), _TOURS)
 
-    def worst(self, population: int = 0) -> Row:
+    def worst(self, population: int) -> Row:
         """The population's last-ranked tour."""
-        return self._as_row(self._slices[population][-1].last)
+        return self._ranking.worst(population)
 
-    def breed(self, rates_pct: Sequence[int], seed: int, keep: bool = False) -> "Generation":
-        """The next generation, given each population's mutation chance. This one is deleted unless `keep`."""
+    def breed(self, rates_pct: Sequence[int], seed: int, times: int = 1, keep: bool = False) -> "Generation":
+        """The generation `times` on, given each population's mutation chance. This one is deleted unless `keep`."""
         if not all(0 <= rate <= 100 for rate in rates_pct):
             raise ValueError("A mutation rate is a percentage from 0 to 100.")
-        packing = self._packing
-        rules = _Breeding(packing, self.sizes, rates_pct, seed, self.number)
-        borders = packing.borders([rules.forecast(slices) for slices in self._slices.values()])
-        starts = {
-            piece.number: (piece.offset, slices[place - 1].last)
-            for slices in self._slices.values()
-            for place, piece in enumerate(slices)
-        }
-
-        def breed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for slice_no, unsorted in packing.slices(batches):
-                offset, before = starts[slice_no]
-                tours = _sorted(unsorted)
-                mates = np.concatenate([packing.read([before]), tours[:-1]], dtype=tours.dtype)
-                yield from packing.deal(rules.offspring(tours, mates, offset + np.arange(len(tours))), borders)
-
-        parts = self._saved.drop("summary").mapInArrow(breed_slices, _PARTS)
-        following = Generation(parts, packing, self.number + 1)
-        if not keep:
-            self.release()
-        return following
+        per_job = GENERATIONS_PER_JOB if self._packing.tasks <= MAX_RELAYING_TASKS else 1
+        current = self
+        for done in range(0, times, per_job):
+            previous, current = current, current._run_job(rates_pct, seed, min(per_job, times - done))
+            if done or not keep:
+                previous.release()
+        return current
 
     def release(self) -> None:
         release(self._saved)
 
-    def _as_row(self, packed: bytes) -> Row:
-        return Row(**self._packing.unpack(self._packing.read([packed])).to_pylist()[0])
-
-
-class _Slice(NamedTuple):
-    number: int
-    offset: int
-    size: int
-    first: bytes
-    last: bytes
-    sample: list[bytes]
-
-
-@dataclass(frozen=True)
-class _Packing:
-    """Tours as fixed-width records whose bytes sort like `(population, length_micro, tour_id)`."""
-
-    cities: CityMap
-    tasks: int
-    sample_one_in: int
-
-    @property
-    def dtype(self) -> np.dtype:
-        key = [("population", ">u4"), ("length", ">u8"), ("id", ">u8")]
-        return np.dtype([*key, ("cities", "u1", len(self.cities.alphabet))])
-
-    def records(self, population, tour_ids: np.ndarray, cities: np.ndarray) -> np.ndarray:
-        tours = np.empty(len(tour_ids), self.dtype)
-        tours["population"], tours["cities"] = population, cities
-        tours["length"] = tour_arrays.legs(cities, self.cities.matrix).sum(axis=1)
-        # Flipping the sign bit sorts negative ids first.
-        tours["id"] = tour_ids.astype(np.uint64) ^ 2**63
-        return tours
-
-    def pack(self, rows: pa.RecordBatch) -> np.ndarray:
-        population, tour_ids = rows["population"].to_numpy(), rows["tour_id"].to_numpy()
-        return self.records(population, tour_ids, self.cities.encode(rows["itinerary"]))
-
-    def unpack(self, tours: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "population": tours["population"].astype(np.int32),
-                "tour_id": (tours["id"] ^ 2**63).astype(np.int64),
-                "length_micro": tours["length"].astype(np.int64),
-                "itinerary": self.cities.decode(tours["cities"]),
-            }
-        )
-
-    def read(self, packed: Sequence[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(packed), self.dtype)
-
-    def slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            for slice_no, parts in zip(batch["slice"], batch["tours"]):
-                yield slice_no.as_py(), self.read(parts.as_py())
-
-    def borders(self, samples: Sequence[np.ndarray]) -> np.ndarray:
-        """The records that cut a sample into slices of equal size."""
-        keys = np.sort(_as_bytes(self.read([sample.tobytes() for sample in samples])))
-        slices = min(SLICES_PER_TASK * self.tasks, len(keys))
-        return keys[[number * len(keys) // slices for number in range(1, slices)]]
-
-    def deal(self, tours: np.ndarray, borders: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One row for each slice that gets some of `tours`. Every population starts a new slice."""
-        tours = _sorted(tours)
-        slice_nos = np.searchsorted(borders, _as_bytes(tours)) + tours["population"]
-        sampled = tour_arrays.xxhash64(tours["id"]) % self.sample_one_in == 0
-        parts = []
-        for start, end in pairwise([*np.flatnonzero(np.diff(slice_nos, prepend=-1)), len(tours)]):
-            part, picks = tours[start:end], np.flatnonzero(sampled[start:end])
-            parts.append(
-                {
-                    "slice": np.int32(slice_nos[start]),
-                    "size": len(part),
-                    "first": part[:1].tobytes(),
-                    "last": part[-1:].tobytes(),
-                    "sample": part[np.stack([picks, np.maximum(picks - 1, 0)], axis=1)].tobytes(),
-                    "tours": part.tobytes(),
-                }
-            )
-        if parts:
-            yield pa.RecordBatch.from_pylist(parts)
-
-
-@dataclass(frozen=True)
-class _Breeding:
-    packing: _Packing
-    sizes: dict[int, int]
-    rates_pct: Sequence[int]
-    seed: int
-    generation: int
-
-    def offspring(self, tours: np.ndarray, mates: np.ndarray, rank: np.ndarray) -> np.ndarray:
-        """The survivors among one population's `tours`, and the children of those at odd ranks and their mates."""
-        if not len(tours):
-            return tours
-        population, cities = int(tours["population"][0]), self.packing.cities
-        parents = parent_count(self.sizes[population])
-        survivors = self.sizes[population] - parents
-        stays, breeds = rank < survivors, (rank < parents) & (rank % 2 == 1)
-        crossed = tour_arrays.crossover(mates["cities"][breeds], tours["cities"][breeds], cities.matrix)
-        children = np.concatenate([crossed, len(cities.alphabet) - 1 - crossed])
-        child_ids = np.concatenate([rank[breeds] - 1, rank[breeds]])
-        draws = tour_arrays.xxhash64(self.seed, self.generation, child_ids)
-        tour_arrays.mutate(children, draws, self.rates_pct[population])
-        slots = np.concatenate([rank[stays], survivors + child_ids])
-        return self.packing.records(population, slots, np.concatenate([tours["cities"][stays], children]))
-
-    def forecast(self, slices: Sequence["_Slice"]) -> np.ndarray:
-        """The offspring of a population's sampled tours and their neighbours, at evenly spaced ranks."""
-        samples = [self.packing.read(piece.sample).reshape(-1, 2) for piece in slices]
-        spaced = [piece.offset + np.linspace(0, piece.size, len(pairs), False) for piece, pairs in zip(slices, samples)]
-        pairs = np.concatenate(samples, dtype=self.packing.dtype)
-        tours, mates = pairs[np.argsort(_as_bytes(pairs[:, 0]))].T
-        return self.offspring(tours, mates, np.concatenate(spaced).astype(int) // 2 * 2 + np.arange(len(pairs)) % 2)
-
-
-def _as_bytes(tours: np.ndarray) -> np.ndarray:
-    return tours.view(f"S{tours.itemsize}")
-
-
-def _sorted(tours: np.ndarray) -> np.ndarray:
-    return np.sort(_as_bytes(tours), kind="stable").view(tours.dtype)
+    def _run_job(self, rates_pct: Sequence[int], seed: int, times: int) -> "Generation":
+        packing, bests = self._packing, self._saved.sparkSession.sparkContext.accumulator({}, _Merged())
+        rows, step = self._saved.drop("summary"), partial(_breed_saved, Breeding(self._ranking, rates_pct, seed))
+        for number in range(self.number + 1, self.number + times):
+            relayed = rows.mapInArrow(partial(_relay, packing.tasks, step), _RELAYED)
+            rows = relayed.repartitionById(packing.tasks, "task")
+            step = partial(_breed_relayed, packing, number, rates_pct, seed, bests)
+        bred = Generation(rows.mapInArrow(step, PART_SCHEMA), packing, self.number + times)
+        bred.bests = self.bests | bests.value | bred.bests
+        return bred
+
+
+class _Merged(AccumulatorParam):
+    """Merges dictionaries, so a retried task that reports the same entries again does no harm."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        return value1 | value2
+
+
+def _unpack(packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (packing.unpack(packing.read(parts.as_py())) for batch in batches for parts in batch["tours"])
+
+
+def _breed_saved(breeding: Breeding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for slice_no, parts in zip(batch["slice"], batch["tours"]):
+            yield breeding.breed(slice_no.as_py(), parts.as_py())
+
+
+def _relay(tasks: int, step: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address the summary of each part that `step` makes to every task, and its tours to their own."""
+    # Spark's worker collects all garbage after each task, which takes longer than these tasks do unless
+    # the imported libraries are exempt.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    for parts in step(batches):
+        task, row = np.indices((tasks, parts.num_rows), np.int32).reshape(2, -1)
+        own_row = pa.array(row, mask=parts["slice"].to_numpy()[row] % tasks != task)
+        summaries = parts.drop_columns("tours").take(row).add_column(0, "task", pa.array(task))
+        yield summaries.append_column("tours", parts["tours"].take(own_row))
+
+
+def _breed_relayed(
+    packing: Packing,
+    number: int,
+    rates_pct: Sequence[int],
+    seed: int,
+    bests: Accumulator,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    summaries, own = [], {}
+    for batch in batches:
+        for _, *summary, tours in zip(*batch.to_pydict().values()):
+            summaries.append(summary)
+            if tours is not None:
+                own.setdefault(summary[0], []).append(tours)
+    ranking = Ranking(packing, number, summaries)
+    bests.add(ranking.bests())
+    breeding = Breeding(ranking, rates_pct, seed)
+    return (breeding.breed(slice_no, parts) for slice_no, parts in own.items())

@@ -1,0 +1,177 @@
+"""What a task does with one slice of a `Generation`: rank it, breed it and deal the offspring out."""
+
+from collections.abc import Iterable, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Row
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallypath.functions import tour_arrays
+from tallypath.operators.routes.breeding import parent_count
+from tallypath.operators.routes.cities import CityMap
+
+# Only the better half of a population has work to do, so each task gets a slice from either half.
+SLICES_PER_TASK = 2
+SAMPLES_PER_SLICE = 100
+MAX_SAMPLES = 1_000_000
+
+# One task's share of a slice: its summary, then the packed tours.
+_PART = pa.schema(
+    {
+        "slice": pa.int32(),
+        "size": pa.int64(),
+        "first": pa.binary(),
+        "last": pa.binary(),
+        "sample": pa.list_(pa.field("element", pa.binary())),
+        "tours": pa.binary(),
+    }
+)
+PART_SCHEMA = from_arrow_schema(_PART)
+
+
+class Packing:
+    """Tours as fixed-width records whose bytes sort like `(population, length_micro, tour_id)`."""
+
+    def __init__(self, cities: CityMap, size: int, tasks: int):
+        self.cities, self.tasks = cities, tasks
+        self.sample_one_in = 1 + size // min(SAMPLES_PER_SLICE * SLICES_PER_TASK * tasks, MAX_SAMPLES)
+        key = [("population", ">u4"), ("length", ">u8"), ("id", ">u8")]
+        self.dtype = np.dtype([*key, ("cities", "u1", len(cities.alphabet))])
+
+    def records(self, population: np.ndarray | int, tour_ids: np.ndarray, cities: np.ndarray) -> np.ndarray:
+        tours = np.empty(len(tour_ids), self.dtype)
+        tours["population"], tours["cities"] = population, cities
+        tours["length"] = tour_arrays.legs(cities, self.cities.matrix).sum(axis=1)
+        # Flipping the sign bit sorts negative ids first.
+        tours["id"] = tour_ids.astype(np.uint64) ^ 2**63
+        return tours
+
+    def pack(self, rows: pa.RecordBatch) -> np.ndarray:
+        population, tour_ids = rows["population"].to_numpy(), rows["tour_id"].to_numpy()
+        return self.records(population, tour_ids, self.cities.encode(rows["itinerary"]))
+
+    def unpack(self, tours: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "population": tours["population"].astype(np.int32),
+                "tour_id": (tours["id"] ^ 2**63).astype(np.int64),
+                "length_micro": tours["length"].astype(np.int64),
+                "itinerary": self.cities.decode(tours["cities"]),
+            }
+        )
+
+    def read(self, packed: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(packed), self.dtype)
+
+    def borders(self, samples: Sequence[np.ndarray]) -> np.ndarray:
+        """The records that cut a sample into slices of equal size."""
+        keys = np.sort(_as_bytes(self.read(sample.tobytes() for sample in samples)))
+        slices = min(SLICES_PER_TASK * self.tasks, len(keys))
+        return keys[[number * len(keys) // slices for number in range(1, slices)]]
+
+    def deal(self, tours: np.ndarray, borders: np.ndarray) -> pa.RecordBatch:
+        """One part for each slice that gets some of `tours`. Every population starts a new slice."""
+        tours = _sorted(tours)
+        slice_nos = np.searchsorted(borders, _as_bytes(tours)) + tours["population"]
+        sampled = tour_arrays.xxhash64(tours["id"]) % self.sample_one_in == 0
+        parts = []
+        for start, end in pairwise([*np.flatnonzero(np.diff(slice_nos, prepend=-1)), len(tours)]):
+            part, picks = tours[start:end], np.flatnonzero(sampled[start:end])
+            with_neighbours = part[np.stack([picks, np.maximum(picks - 1, 0)], axis=1)]
+            ends = part[:1].tobytes(), part[-1:].tobytes()
+            parts.append((slice_nos[start], len(part), *ends, [with_neighbours.tobytes()], part.tobytes()))
+        return pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART)))
+
+
+class Slice(NamedTuple):
+    number: int
+    offset: int
+    size: int
+    first: bytes
+    last: bytes
+    sample: np.ndarray
+
+
+class Ranking:
+    """Where each slice stands in its population, from summaries `(slice, size, first, last, sample)`."""
+
+    def __init__(self, packing: Packing, generation: int, summaries: Iterable[Sequence]):
+        self.packing, self.generation = packing, generation
+        self.sizes: dict[int, int] = {}
+        self.slices: dict[int, list[Slice]] = {}
+        for number, parts in groupby(sorted(summaries), itemgetter(0)):
+            _, sizes, firsts, lasts, samples = zip(*parts)
+            population = int(packing.read(firsts)["population"][0])
+            sample = packing.read(packed for part in samples for packed in part).reshape(-1, 2)
+            piece = Slice(number, self.sizes.get(population, 0), sum(sizes), min(firsts), max(lasts), sample)
+            self.slices.setdefault(population, []).append(piece)
+            self.sizes[population] = piece.offset + piece.size
+
+    def bests(self) -> dict[tuple[int, int], Row]:
+        return {(self.generation, population): self._row(slices[0].first) for population, slices in self.slices.items()}
+
+    def worst(self, population: int) -> Row:
+        return self._row(self.slices[population][-1].last)
+
+    def _row(self, packed: bytes) -> Row:
+        return Row(**self.packing.unpack(self.packing.read([packed])).to_pylist()[0])
+
+
+class Breeding:
+    """Turns any slice of a ranked generation into its parts of the next."""
+
+    def __init__(self, ranking: Ranking, rates_pct: Sequence[int], seed: int):
+        self._packing, self._sizes, self._generation = ranking.packing, ranking.sizes, ranking.generation
+        self._rates_pct, self._seed = rates_pct, seed
+        self._borders = self._packing.borders([self._forecast(slices) for slices in ranking.slices.values()])
+        self._starts = {
+            piece.number: (piece.offset, slices[place - 1].last)
+            for population, slices in ranking.slices.items()
+            for place, piece in enumerate(slices)
+            if piece.offset < self._survivors(population)
+        }
+
+    def breed(self, slice_no: int, parts: Sequence[bytes]) -> pa.RecordBatch:
+        if slice_no not in self._starts:
+            return pa.RecordBatch.from_pylist([], _PART)
+        offset, before = self._starts[slice_no]
+        tours = _sorted(self._packing.read(parts))
+        mates = self._packing.read([before, tours[:-1].tobytes()])
+        return self._packing.deal(self._offspring(tours, mates, offset + np.arange(len(tours))), self._borders)
+
+    def _survivors(self, population: int) -> int:
+        return self._sizes[population] - parent_count(self._sizes[population])
+
+    def _offspring(self, tours: np.ndarray, mates: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """The survivors among one population's `tours`, and the children of those at odd ranks and their mates."""
+        if not len(tours):
+            return tours
+        population, matrix = int(tours["population"][0]), self._packing.cities.matrix
+        survivors = self._survivors(population)
+        stays, breeds = rank < survivors, (rank < parent_count(self._sizes[population])) & (rank % 2 == 1)
+        crossed = tour_arrays.crossover(mates["cities"][breeds], tours["cities"][breeds], matrix)
+        children = np.concatenate([crossed, len(matrix) - 1 - crossed])
+        child_ids = np.concatenate([rank[breeds] - 1, rank[breeds]])
+        draws = tour_arrays.xxhash64(self._seed, self._generation, child_ids)
+        tour_arrays.mutate(children, draws, self._rates_pct[population])
+        slots = np.concatenate([rank[stays], survivors + child_ids])
+        return self._packing.records(population, slots, np.concatenate([tours["cities"][stays], children]))
+
+    def _forecast(self, slices: Sequence[Slice]) -> np.ndarray:
+        """The offspring of a population's sampled tours and their neighbours, at evenly spaced ranks."""
+        spaced = [piece.offset + np.linspace(0, piece.size, len(piece.sample), endpoint=False) for piece in slices]
+        pairs = np.concatenate([piece.sample for piece in slices], dtype=self._packing.dtype)
+        tours, mates = pairs[np.argsort(_as_bytes(pairs[:, 0]))].T
+        return self._offspring(tours, mates, np.concatenate(spaced).astype(int) // 2 * 2 + np.arange(len(pairs)) % 2)
+
+
+def _as_bytes(tours: np.ndarray) -> np.ndarray:
+    return tours.view(f"S{tours.itemsize}")
+
+
+def _sorted(tours: np.ndarray) -> np.ndarray:
+    return np.sort(_as_bytes(tours), kind="stable").view(tours.dtype)

@@ -1,6 +1,6 @@
 """Documents as vectors of keyword counts: co-occurrence and nearest neighbours."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from tallypath.runtime.lineage import cut, cut_and_count
 from tallypath.runtime.sizing import partitions_for
 
 SIGNATURE_LENGTH = 6
+MAX_PRODUCT_KEYWORDS = 2_048
 
 
 def keyword_profiles(lines: DataFrame, keywords: Keywords) -> DataFrame:
@@ -87,8 +88,12 @@ def _count_matrix(profiles: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
     return matrix, columns
 
 
-def _shared_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if batch.num_rows > 1 and len(batch["keywords"].flatten().unique()) > MAX_PRODUCT_KEYWORDS:
+            half = batch.num_rows // 2
+            yield from _shared_documents([batch[:half], batch[half:]])
+            continue
         matrix, columns = _count_matrix(batch)
         holds = np.sign(matrix)
         shared = np.triu(holds.T @ holds)

@@ -1,6 +1,6 @@
 """Folders of UTF-8 text files as tables of lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallypath.operators.joins import Lookup
@@ -15,17 +15,14 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     start with `_` or `.` are skipped. Large files are read in parallel splits, and a file's lines are
     in order by `(split_start, sequence)`.
     """
-    # Spark reports paths percent-encoded but leaves '+' alone, which url_decode would read as a space.
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    relative = F.substr("location", F.lit(len(files.qualified(spark, path)) + 2))
+    relative = F.substr(_decoded("_metadata.file_path"), F.lit(len(files.qualified(spark, path)) + 2))
     return (
         spark.read.text(path, recursiveFileLookup=True)
-        .select(location.alias("location"), F.col("_metadata.file_block_start").alias("split_start"), "value")
-        .where(~F.col("_metadata.file_name").rlike("^[_.]"))
+        .where("left(_metadata.file_name, 1) NOT IN ('_', '.')")
         .select(
             F.regexp_extract(relative, "(?s)^(.*)/", 1).alias("folder"),
-            F.substring_index("location", "/", -1).alias("doc"),
-            "split_start",
+            _decoded("_metadata.file_name").alias("doc"),
+            F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("text"),
         )
@@ -47,3 +44,8 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
         .select(*split, (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
     )
     return Lookup(shifts, *split).join(lines).selectExpr("doc", "folder", "sequence + shift AS line_id", "text")
+
+
+def _decoded(path: str) -> Column:
+    """Spark reports paths percent-encoded but leaves '+' alone, which url_decode would read as a space."""
+    return F.expr(f"if(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})")

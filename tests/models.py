@@ -101,6 +101,20 @@ def breed(tours, places):
     return ranked[: len(tours) - len(children)] + children
 
 
+def island_bests(islands, places, breedings, migrate_every):
+    """`(island, generation, size, best tour, its length)` for populations that pass their best on in a ring."""
+    report, ring = [], sorted(islands)
+    for generation in range(breedings + 1):
+        best = {at: min(tours, key=lambda tour: length(tour, places)) for at, tours in islands.items()}
+        report += [(at, generation, len(islands[at]), tour, length(tour, places)) for at, tour in best.items()]
+        if generation and generation % migrate_every == 0:
+            for place, at in enumerate(ring):
+                _, last_ranked = max((length(tour, places), slot) for slot, tour in enumerate(islands[at]))
+                islands[at][last_ranked] = best[ring[place - 1]]
+        islands = {at: breed(tours, places) for at, tours in islands.items()}
+    return sorted(report)
+
+
 def reversals(route):
     """Every route that reversing one stretch gives, by first and then last position."""
     size = len(route)

@@ -125,6 +125,18 @@ def test_fused_generations_equal_the_single_steps(population, cities, many_slice
         assert itineraries_of(fused.tours) == tours
 
 
+@pytest.mark.parametrize("relaying_tasks", [100, 0], ids=["relayed", "observed"])
+def test_several_generations_at_once(population, cities, many_slices, monkeypatch, relaying_tasks):
+    monkeypatch.setattr("tallypath.operators.routes.generation.MAX_RELAYING_TASKS", relaying_tasks)
+    history = [with_copies(331)]
+    for _ in range(5):
+        history.append(models.breed(history[-1], PLACES))
+    last = Generation.of(population(history[0]), cities).breed([0], seed=1, times=5)
+    assert itineraries_of(last.tours) == history[-1]
+    shortest = [min(tours, key=lambda tour: models.length(tour, PLACES)) for tours in history]
+    assert [last.bests[number, 0].itinerary for number in range(6)] == shortest
+
+
 def test_slices_stay_balanced_while_copies_take_over(population, cities, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 500)
     tours = with_copies(3000)
@@ -200,16 +212,8 @@ def test_rate_sweep(population, cities, many_slices):
 def test_islands_pass_their_best_on_and_skip_empty_ones(table, cities, many_slices):
     islands = {0: with_copies(61), 2: random_tours(1, seed=1), 3: random_tours(30, seed=2)}
     rows = [(4 * n + island - 8, tour) for island, tours in islands.items() for n, tour in enumerate(tours)]
-    expected = []
-    for generation in range(6):
-        best = {at: min(tours, key=lambda tour: models.length(tour, PLACES)) for at, tours in islands.items()}
-        expected += [(at, generation, len(islands[at]), tour, models.length(tour, PLACES)) for at, tour in best.items()]
-        if generation in (2, 4):
-            for sender, tours in ((3, islands[0]), (0, islands[2]), (2, islands[3])):
-                tours[max(range(len(tours)), key=lambda n: (models.length(tours[n], PLACES), n))] = best[sender]
-        islands = {at: models.breed(tours, PLACES) for at, tours in islands.items()}
     found = evolution.island_evolution(table(rows, TOURS), cities, islands=4, breedings=5, migrate_every=2)
-    assert rows_of(found) == sorted(expected)
+    assert rows_of(found) == models.island_bests(islands, PLACES, breedings=5, migrate_every=2)
 
 
 def test_polishing_is_steepest_descent_and_ends_for_good(population, cities):

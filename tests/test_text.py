@@ -221,6 +221,30 @@ def test_clusters_are_stable_and_repeatable(profiled):
     assert again.equals(found)
 
 
+def test_an_empty_cluster_is_reseeded(spark, corpus, monkeypatch):
+    monkeypatch.setattr(clusters, "_seeds", lambda *_: np.array([[1.0, 0, 0]] * 3))
+    lines = corpus({"x": ["A"], "y": ["B"], "z": ["C"], "copy": ["C C"]})
+    found = clusters.document_clusters(lines, Keywords.of(spark, ["A", "B", "C"]), k=3)
+    assert sorted(Counter(row.cluster for row in found.collect()).values()) == [1, 1, 2]
+
+
+def test_cooccurrence_with_more_keywords_than_one_product_takes(spark, corpus, monkeypatch):
+    monkeypatch.setattr(profiles, "MAX_PRODUCT_KEYWORDS", 2)
+    lines = corpus({"v": ["A B A"], "w": ["B", "A"], "x": ["B C D"], "y": ["D"], "z": [None]})
+    assert rows_of(profiles.cooccurrence(lines, Keywords.of(spark, list("ABCD")))) == [
+        ("A", "B", 2, 2 * 5 / 6),
+        ("B", "C", 1, 5 / 3),
+        ("B", "D", 1, 5 / 6),
+        ("C", "D", 1, 5 / 2),
+    ]
+
+
+def test_keywords_with_quotes_and_patterns_match_only_themselves(spark, corpus):
+    words = ["it's", "a\\b", "${x}", "a.*", "100%", '"']
+    counts = index.keyword_counts(corpus({"x": [" ".join(words), "ab a.b 1000"]}), Keywords.of(spark, words))
+    assert rows_of(counts) == sorted((word, "x", 1) for word in words)
+
+
 def test_fewer_profiles_than_clusters(spark, corpus):
     lines = corpus({"x": ["A B"], "y": ["A B A B"], "z": ["A"]})
     x, y, z = rows_of(clusters.document_clusters(lines, Keywords.of(spark, ["A", "B"])))
