@@ -31,8 +31,8 @@ class Progress(NamedTuple):
 class Network:
     """Edges `(src, dst, cost columns...)` laid out once for any number of searches.
 
-    - The edges are partitioned and sorted by their tail and checkpointed. A step shuffles only offers,
-      reduced to one per vertex and task, never the edges.
+    - The edges are partitioned and sorted by their tail and checkpointed. A step shuffles only labels,
+      reduced to one row per vertex and task, never the edges.
     - A hub with more than half a partition of out-edges shares them with stand-in vertices in other
       partitions, which it reaches at no cost. There are fewer than two hubs per partition.
     - Every vertex has a free arc to itself, so one join both keeps its labels and passes them on.

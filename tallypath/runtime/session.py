@@ -1,20 +1,28 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative jobs build many small plans; these three cut the fixed cost of each.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs build many small plans; these two cut the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tallypath").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallypath").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=settings or {}).getOrCreate()

@@ -11,6 +11,15 @@ from pyspark.sql import SparkSession
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # These cut the time to plan and compile a step, and let identical steps share one compiled class.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 _layout_lock = threading.RLock()
 
 
@@ -40,14 +49,7 @@ def fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
     its partitioning and order, so that later joins leave it in place. The session's settings are
     restored afterwards.
     """
-    wanted = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.constraintPropagation.enabled": "false",
-        # Lets the identical stages of a loop share one compiled class.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
+    wanted = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with _layout_lock:
         before = {name: spark.conf.get(name, None) for name in wanted}
         for name, value in wanted.items():
