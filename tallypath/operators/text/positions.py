@@ -18,16 +18,21 @@ LINE_IDS_PER_SECTION = 4_096
 
 
 def token_positions(lines: DataFrame, wanted: Keywords) -> DataFrame:
-    """`(folder, doc, line_id, token, position)` for each occurrence of a `wanted` token."""
+    """`(folder, doc, line_id, token, position, before, after)` for each occurrence of a `wanted` token.
+
+    `before` and `after` are its neighbours in the line: null at the line's ends, and possibly empty
+    where the neighbour is not wanted.
+    """
     # Other tokens only hold their place, which keeps their text out of the shuffle.
     sized = lines.select(*FILE, "line_id", tokens("text").alias("words")).selectExpr(
-        *FILE, "line_id", "size(words) AS size", f"transform(words, w -> if({wanted.may_hold('w')}, w, NULL)) AS words"
+        *FILE, "line_id", "size(words) AS size", f"transform(words, w -> if({wanted.may_hold('w')}, w, '')) AS words"
     )
+    neighbours = ["get(words, in_line - 1) AS before", "get(words, in_line + 1) AS after"]
     return wanted.keep(
         with_preceding(sized, FILE, "line_id", "sum", "size", "offset")
-        .selectExpr(*FILE, "line_id", "offset", "posexplode_outer(words) AS (in_line, token)")
-        .where("token IS NOT NULL")
-        .selectExpr(*FILE, "line_id", "token", "coalesce(offset, 0) + in_line AS position")
+        .selectExpr("*", "posexplode_outer(words) AS (in_line, token)")
+        .where("token != ''")
+        .selectExpr(*FILE, "line_id", "token", "coalesce(offset, 0) + in_line AS position", *neighbours)
     )
 
 

@@ -60,14 +60,18 @@ def phrase_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
     """`(search_id, folder, doc, matches, first_line_id)` for files that hold `terms` word for word.
 
     Every hit votes for the position where its phrase would start; a start with all votes is a match.
-    Matches may cross lines and overlap.
+    Matches may cross lines and overlap. A hit whose neighbours already contradict the phrase does not
+    vote, which keeps most hits of a common word out of the shuffle.
     """
-    words = searches.select("search_id", tokens("terms").alias("words")).select(
-        "search_id", F.size("words").alias("n_words"), F.posexplode("words").alias("word_no", "token")
+    words = (
+        searches.select("search_id", tokens("terms").alias("words"))
+        .selectExpr("*", "size(words) AS n_words", "posexplode(words) AS (word_no, token)")
+        .selectExpr("* EXCEPT (words)", "get(words, word_no - 1) AS previous", "get(words, word_no + 1) AS next")
     )
     return (
         Lookup(words, "token")
         .join(token_positions(lines, Keywords(words.select("token"))))
+        .where("coalesce(before = previous, true) AND coalesce(after = next, true)")
         .groupBy("search_id", *FILE, "n_words", (F.col("position") - F.col("word_no")).alias("start"))
         .agg(F.count("*").alias("votes"), F.min("line_id").alias("line_id"))
         .where("votes = n_words")
@@ -83,7 +87,7 @@ def proximity_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
     as any earlier hit points, which is a running maximum. Searches for a single word have no rows.
     """
     terms = _search_terms(searches).where("wanted AND n_wanted > 1").drop("wanted")
-    hits = cut(token_positions(lines, Keywords(terms.select("token"))).drop("line_id"))
+    hits = cut(token_positions(lines, Keywords(terms.select("token"))).select(*FILE, "token", "position"))
     pointers = Lookup(terms, "token").join(cut(_next_hits(hits)))
     passage = F.struct((F.col("end") - F.col("position") + 1).alias("span"), F.col("position").alias("start_position"))
     return (

@@ -6,21 +6,28 @@ from tallypath.runtime.session import build_session
 from tallypath.sources.tables import SCHEMAS, local_table
 from tests.support import settings
 
+TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "3",
+    # Small batches and a zone far from UTC expose code that depends on either.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "101",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    # The tests run thousands of tiny jobs, so these trade throughput for a lower fixed cost.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "128k",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[4]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.shuffle.partitions": "3",
-            # Small batches and a zone far from UTC expose code that depends on either.
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "101",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
+    session = build_session("local[4]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
