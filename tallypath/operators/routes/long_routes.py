@@ -17,7 +17,7 @@ from tallypath.operators.graph.components import spanning_forest
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import in_blocks, latest_per_key, top_per_group, with_running_totals
 from tallypath.operators.routes.matrices import matrix_cells
-from tallypath.runtime.lineage import cut, park
+from tallypath.runtime.lineage import cut, cut_and_count, park
 
 STOPS_PER_BLOCK = 2_000
 # Rounding to millionths can break the triangle inequality by up to this much.
@@ -46,10 +46,17 @@ def two_opt(route: DataFrame) -> DataFrame:
     while True:
         legs = _legs(route).selectExpr("route_id", "position", "here.*", "next.x AS next_x", "next.y AS next_y")
         moves = _per_block_pair(legs, _savings, "saving bigint, first bigint, second bigint")
-        best = cut(top_per_group(moves, ["route_id"], [F.desc("saving"), "first", "second"], STOPS_PER_BLOCK))
-        if best.isEmpty():
+        # One long leg is the best partner of many others, but can serve only one of them.
+        most_saving = [F.desc("saving"), "first", "second"]
+        distinct = top_per_group(moves, ["route_id", "second"], most_saving, 1)
+        best, found = cut_and_count(top_per_group(distinct, ["route_id"], most_saving, STOPS_PER_BLOCK))
+        if not found:
             return route
-        cuts = best.selectExpr("route_id", "explode(array(first + 1, second + 1)) AS position", "1 AS starts")
+        # A reversal often opens up more beside it, so the room that few moves leave goes to the legs around them.
+        margin = STOPS_PER_BLOCK // found
+        cuts = best.selectExpr("route_id", "explode(array(first + 1, second + 1)) AS at").selectExpr(
+            "route_id", f"explode(sequence(at - {margin}, at + {margin})) AS position", "1 AS starts"
+        )
         marked = route.join(cuts.distinct(), ["route_id", "position"], "left").fillna({"starts": 0})
         pieced = cut(with_running_totals(marked, ["route_id"], ["position"], piece=F.col("starts")))
         ends = [F.expr(f"{end}(struct(position, x, y)) AS {end}") for end in ("min", "max")]
@@ -123,7 +130,7 @@ def _savings(a: pa.Table, b: pa.Table) -> dict[str, np.ndarray]:
     """For each leg of `a`, the later leg of `b` with which a reversal saves most, if any does."""
 
     def gaps(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return gaps_micro(np.nan_to_num(start - end), 0)
+        return gaps_micro(np.nan_to_num(start), np.nan_to_num(end)) * (np.isfinite(start) & np.isfinite(end))
 
     a_from, a_to, b_from, b_to = _points(a)[:, None], _points(a, "next_")[:, None], _points(b), _points(b, "next_")
     first, second = a["position"].to_numpy(), b["position"].to_numpy()
