@@ -53,7 +53,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
         return facts.join(lookup.hint("merge"), keys, how)
     lanes = F.coalesce("_lanes", F.lit(1))
     # Unlike a random salt, this is the same when a task is retried. The partition tells copies apart.
-    salt = F.hash(*facts.columns).cast("bigint") + F.spark_partition_id()
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
     dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_lane", F.pmod(salt, lanes))
     copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [*keys, "_lane"], how).drop("_lane")

@@ -6,7 +6,7 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`.
 import tempfile
 import uuid
 from typing import Any
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from tallypath.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_checkpoints: WeakSet[DataFrame] = WeakSet()
+# The folder that this run wrote for each saved DataFrame. `release` deletes nothing else.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +43,20 @@ def cut(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    _own_checkpoints.add(saved)
+    _own_folders[saved] = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return saved
+
+
+def cut_and_sweep(rows: DataFrame) -> DataFrame:
+    """Like `cut`, and delete the shuffle files behind `rows` now, not at some later garbage collection."""
+    saved = cut(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return saved
 
 
 def cut_and_measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `cut`, and evaluate the SQL aggregates in `metrics` during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+    observed, observation = _observe(rows, metrics)
     return cut(observed), observation.get
 
 
@@ -66,16 +73,6 @@ def detach(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=False)
 
 
-def release(saved: DataFrame) -> None:
-    """Delete the files that `cut` wrote for `saved`, once a later checkpoint has superseded it."""
-    if saved not in _own_checkpoints:
-        raise ValueError("Only a checkpoint that `cut` made in this run can be released.")
-    _own_checkpoints.remove(saved)
-    written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    system, location = files.locate(saved.sparkSession, written)
-    system.delete(location, True)
-
-
 def park(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 
@@ -84,4 +81,26 @@ def park(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "parked")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _own_folders[saved] = path
+    return saved
+
+
+def park_and_measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `park`, and evaluate the SQL aggregates in `metrics` during the same pass."""
+    observed, observation = _observe(rows, metrics)
+    return park(observed), observation.get
+
+
+def release(*superseded: DataFrame) -> None:
+    """Delete the files that `cut` or `park` wrote for results that nothing will read again."""
+    for saved in superseded:
+        if saved not in _own_folders:
+            raise ValueError("Only what `cut` or `park` saved in this run can be released.")
+        system, location = files.locate(saved.sparkSession, _own_folders.pop(saved))
+        system.delete(location, True)
+
+
+def _observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation

@@ -1,6 +1,6 @@
 """The Parquet tables that the ready-made queries read, and plain table output."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,16 @@ SCHEMAS = {
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, schemas: Mapping[str, str] = SCHEMAS
+) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the schema that `schemas` declares for it.
 
     With `spread`, a table too small to give every core a split is repartitioned, which pays off before
     heavy per-row work. Larger tables are never shuffled here.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(schemas[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and files.total_bytes(spark, path) < cores * SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
