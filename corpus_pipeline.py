@@ -7,6 +7,7 @@ the columns of `documents`; any others are dropped. An empty table passes throug
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypath.llm.columns import document_key
 from tallypath.llm.mixing import letter_share, with_sampling_keys
 from tallypath.llm.near_duplicates import drop_near_duplicates
 from tallypath.llm.packing import pack_documents
@@ -20,8 +21,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows fare alike."""
-    measured = park(with_measures(docs.select(COLUMNS)))
-    return with_verdicts(measured, LabelModel.fit(measured)).where("kept").select(COLUMNS)
+    keyed = docs.select(*COLUMNS, document_key().alias("key"))
+    measured = park(with_measures(keyed).drop(*COLUMNS))
+    rejected = with_verdicts(measured, LabelModel.fit(measured)).where("NOT kept")
+    return keyed.join(rejected, "key", "left_anti").select(COLUMNS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
