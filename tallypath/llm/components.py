@@ -10,7 +10,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.runtime.lineage import park, park_and_measure, release
+from tallypath.runtime.lineage import cut, park_and_measure, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not measured["unsettled"]:
             release(*superseded)
             return least.drop("degree")
-        links = park(step(links, least).distinct())
+        links = cut(step(links, least).distinct())
         release(least, *superseded)
         superseded = [links]
 

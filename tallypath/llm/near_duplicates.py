@@ -13,7 +13,7 @@ are then settled exactly, comparing only members that are in different groups an
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,12 +26,13 @@ from tallypath.llm.batches import map_texts, run_bounds, split_words
 from tallypath.llm.columns import document_key, text_or_empty, unwrap, wrap
 from tallypath.llm.components import connected_components
 from tallypath.operators.ordering import top_per_group
-from tallypath.runtime.lineage import cut_and_sweep, park, release
+from tallypath.runtime.lineage import cut, cut_and_measure, cut_and_sweep, park, release
 
 # An estimate rules a pair out only if it lies this many standard errors below the threshold.
 STANDARD_ERRORS = 6
-# Each pass over the unsettled lists tries this many times as many members as the last.
-GROWTH = 8
+# The first pass over the unsettled lists tries this many members of each, and every later one so many times more.
+FIRST_TRIES, GROWTH = 16, 64
+PARITY_WORDS = 16
 # The golden ratio in 64 bits: an odd multiplier that scatters hashes.
 SCATTER = 0x9E3779B97F4A7C15
 
@@ -80,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _with_first_of_group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`(key, size, first)` for every row, where `first` is the least key of its group."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    sketched = park(_sketches(texts, "key", similarity.words, similarity.sketch_size))
+    sketched = park(_sketches(texts, similarity.words, similarity.sketch_size))
     distinct = top_per_group(sketched.where("size > 0"), ["digest"], ["key"], 1).drop("rank")
     nodes = cut_and_sweep(distinct.withColumn("node", F.monotonically_increasing_id()))
     grouped = _with_components(nodes.drop("sketch"), _components(nodes, texts, similarity))
@@ -95,14 +96,15 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     listed = nodes.drop("digest").join(lists.select("node").distinct(), "node")
     suspects = cut_and_sweep(listed.join(texts.dropDuplicates(["key"]), "key").drop("key"))
 
-    centre = F.max(F.struct("commonness", "node"))["node"].alias("src")
-    centres = cut_and_sweep(lists.groupBy("value").agg(centre))
-    links = _confirmed(lists.join(centres, "value").selectExpr("src", "node AS dst"), suspects, similarity)
+    centres = cut(lists.groupBy("value").agg(F.max(F.struct("commonness", "node", "size")).alias("centre")))
+    like_sized = f"100 * least(size, centre.size) >= {similarity.percent} * greatest(size, centre.size)"
+    pairs = lists.join(centres, "value").where(like_sized).selectExpr("centre.node AS src", "node AS dst")
+    links = _confirmed(pairs, suspects, similarity)
     labels = connected_components(links)
 
     members = _with_components(lists, labels)
     is_open = (F.min("component") != F.max("component")) & (F.count("*") > 2)
-    open_values = cut_and_sweep(members.groupBy("value").agg(is_open.alias("is_open")).where("is_open"))
+    open_values = cut(members.groupBy("value").agg(is_open.alias("is_open")).where("is_open"))
     if not open_values.isEmpty():
         unsettled = suspects.join(lists.join(open_values, "value").select("node").distinct(), "node")
         labels = _settle(cut_and_sweep(unsettled), labels, similarity)
@@ -117,47 +119,64 @@ def _settle(suspects: DataFrame, labels: DataFrame, similarity: Similarity) -> D
     members outside a list's largest group are compared with the rest and then leave the list. Trying few
     at first lets a large group of similar members unite before its pairs are made.
     """
-    percent = similarity.percent
-    whole_sets = cut_and_sweep(_with_components(_sketches(suspects, "node", similarity.words, None), labels))
+    percent, tries = similarity.percent, FIRST_TRIES
+    whole_sets = cut_and_sweep(_with_components(_whole_sets(suspects, similarity.words), labels))
     # A set that shares at most `rest` values can be similar only to sets of at most this size.
     reach = F.expr(f"(rest * {100 + percent} - size * {percent}) div {percent}")
     saved = _inverted_lists(whole_sets, percent)
     lists = saved.select("value", "node", "size", reach.alias("reach"))
-    for number in count(1):
-        members = _still_open(_with_components(lists, labels))
+    lists = lists.join(whole_sets.select("node", "parity"), "node")
+    while True:
+        members, most_outsiders = _still_open(_with_components(lists, labels))
         release(saved)
-        if members.isEmpty():
-            release(members, whole_sets, suspects)
-            return labels
         outsiders = members.where("component != largest")
-        tried = top_per_group(outsiders, ["value"], [F.expr("size - reach"), "node"], GROWTH**number)
-        may_link = "a.value = b.value AND a.component != b.component AND a.size <= b.reach AND b.size <= a.reach"
-        pairs = tried.alias("a").join(members.alias("b"), F.expr(may_link)).selectExpr("a.node AS src", "b.node AS dst")
-        links = _confirmed(pairs, suspects, similarity)
+        tried = top_per_group(outsiders, ["value"], [F.expr("size - reach"), "node"], tries)
+        pairs = tried.alias("a").join(members.alias("b"), _may_link(percent))
+        links = _confirmed(pairs.selectExpr("a.node AS src", "b.node AS dst"), suspects, similarity)
         if not links.isEmpty():
             labels = connected_components(links.union(labels))
         release(links)
-        saved, lists = members, members.join(tried, ["value", "node"], "left_anti").select(*lists.columns)
+        if tries >= most_outsiders:
+            release(members, whole_sets, suspects)
+            return labels
+        saved, tries = members, tries * GROWTH
+        lists = members.join(tried, ["value", "node"], "left_anti").select(*lists.columns)
+
 
+def _still_open(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members that may have a partner in another group of their list, with the list's `largest` group.
 
-def _still_open(members: DataFrame) -> DataFrame:
-    """The members that may have a partner in another group of their list, with the list's `largest` group."""
+    Also returns the most members that any list has outside that group.
+    """
     groups = members.groupBy("value", "component").agg(F.count("*"), F.min("size"), F.max("reach"))
-    summaries = cut_and_sweep(
+    summaries, measured = cut_and_measure(
         groups.toDF("value", "component", "members", "size", "reach")
         .groupBy("value")
         .agg(
-            F.count("*").alias("groups"),
+            (F.sum("members") - F.max("members")).alias("outsiders"),
             F.max(F.struct("members", "component"))["component"].alias("largest"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
         )
-        .where("groups > 1 AND least_size <= most_reach")
+        .where("outsiders > 0 AND least_size <= most_reach"),
+        most="coalesce(max(outsiders), 0)",
     )
     in_reach = members.join(summaries, "value").where("least_size <= reach AND size <= most_reach")
-    still_open = park(in_reach.select(*members.columns, "largest"))
+    still_open = cut(in_reach.select(*members.columns, "largest"))
     release(summaries)
-    return still_open
+    return still_open, measured["most"]
+
+
+def _may_link(percent: int) -> Column:
+    """What must hold of members `a` and `b` of different groups for them to be similar.
+
+    Two sets differ in at least as many values as their parity bits do.
+    """
+    differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
+    return F.expr(
+        "a.value = b.value AND a.component != b.component AND a.size <= b.reach AND b.size <= a.reach"
+        f" AND {100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
+    )
 
 
 def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
@@ -170,7 +189,8 @@ def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
     postings = nodes.select("node", "component", "size", F.size("sketch").alias("retained"), F.explode("sketch"))
     postings = postings.withColumnRenamed("col", "value")
     spans_groups = (F.min("component") != F.max("component")).alias("spans_groups")
-    shared = cut_and_sweep(postings.groupBy("value").agg(F.count("*").alias("uses"), spans_groups).where("spans_groups"))
+    counted = postings.groupBy("value").agg(F.count("*").alias("uses"), spans_groups)
+    shared = cut_and_sweep(counted.where("spans_groups"))
     by_node = Window.partitionBy("node")
     lists = cut_and_sweep(
         postings.join(shared, "value")
@@ -186,11 +206,6 @@ def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `(src, dst)` that pass first the estimate and then the comparison of their real shingles."""
 
-    def with_both(rows: DataFrame, *names: str) -> DataFrame:
-        for end in ("dst", "src"):
-            rows = rows.join(suspects.selectExpr(f"node AS {end}", *(f"{name} AS {end}_{name}" for name in names)), end)
-        return rows
-
     def compared(batches):
         shingles = lru_cache(maxsize=2)(lambda text: _shingles(text, similarity.words))
         for batch in batches:
@@ -202,13 +217,10 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
             yield batch.select(["src", "dst"]).filter(pa.array(is_link, pa.bool_()))
 
     pairs = pairs.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-    likely = (
-        with_both(pairs, "size", "sketch")
-        .where(f"100 * least(src_size, dst_size) >= {similarity.percent} * greatest(src_size, dst_size)")
-        .where(_estimate(similarity.sketch_size) >= similarity.least_estimate)
-        .select("src", "dst")
-    )
-    return cut_and_sweep(with_both(likely, "text").mapInArrow(compared, "src bigint, dst bigint"))
+    for end in ("dst", "src"):
+        pairs = pairs.join(suspects.selectExpr(f"node AS {end}", f"sketch AS {end}_sketch", f"text AS {end}_text"), end)
+    likely = pairs.where(_estimate(similarity.sketch_size) >= similarity.least_estimate)
+    return cut_and_sweep(likely.drop("src_sketch", "dst_sketch").mapInArrow(compared, "src bigint, dst bigint"))
 
 
 def _estimate(sketch_size: int) -> Column:
@@ -221,7 +233,7 @@ def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _sketches(texts: DataFrame, key: str, words: int, sketch_size: int | None) -> DataFrame:
+def _sketches(texts: DataFrame, words: int, sketch_size: int) -> DataFrame:
     """`(key, size, digest, sketch)`: each set's size, a digest of all its hashes, and the least of them."""
 
     def describe(batch: pa.Array) -> list:
@@ -229,7 +241,20 @@ def _sketches(texts: DataFrame, key: str, words: int, sketch_size: int | None) -
         digests = [blake2b(hashes, digest_size=16).digest() for hashes in sets]
         return [list(map(len, sets)), digests, [hashes[:sketch_size] for hashes in sets]]
 
-    return map_texts(texts, F.col(key), F.col("text"), describe, "size bigint, digest binary, sketch array<bigint>")
+    return map_texts(texts, F.col("key"), F.col("text"), describe, "size bigint, digest binary, sketch array<bigint>")
+
+
+def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
+    """`(node, size, sketch, parity)`: all of a set's hashes, and which residues an odd number of them have."""
+    bits = 64 * PARITY_WORDS
+
+    def describe(batch: pa.Array) -> list:
+        sets = list(_hashed_sets(batch, words))
+        odd = (np.bincount((hashes >> 32) % bits, minlength=bits) & 1 for hashes in sets)
+        return [list(map(len, sets)), sets, [np.packbits(parity).view(np.int64) for parity in odd]]
+
+    schema = "size bigint, sketch array<bigint>, parity array<bigint>"
+    return map_texts(texts, F.col("node"), F.col("text"), describe, schema)
 
 
 def _hashed_sets(texts: pa.Array, width: int):
