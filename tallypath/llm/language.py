@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.llm.batches import arrow_schema, map_texts, run_bounds, split_words, text_slices
+from tallypath.llm.batches import SCATTER, arrow_schema, map_texts, run_bounds, split_words, text_slices
 from tallypath.llm.columns import text_or_empty
 from tallypath.runtime.lineage import park, release
 
@@ -26,8 +26,6 @@ MAX_LANGUAGES = 1000
 UNSEEN_USES = 0.1
 # Words are counted over this many bytes of text before their counts are shuffled.
 COUNTING_BYTES = 8 * 1024**2
-# The golden ratio in 64 bits: an odd multiplier that scatters hashes.
-SCATTER = 0x9E3779B97F4A7C15
 
 WORD_COUNTS = "lang string, term string, uses bigint"
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypath.llm.batches import map_texts, run_bounds, split_words
+from tallypath.llm.batches import SCATTER, map_texts, run_bounds, split_words
 from tallypath.llm.columns import document_key, text_or_empty, unwrap, wrap
 from tallypath.llm.components import connected_components
 from tallypath.operators.ordering import top_per_group
@@ -33,8 +33,6 @@ STANDARD_ERRORS = 6
 # The first pass over the unsettled lists tries this many members of each, and every later one so many times more.
 FIRST_TRIES, GROWTH = 16, 64
 PARITY_WORDS = 16
-# The golden ratio in 64 bits: an odd multiplier that scatters hashes.
-SCATTER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)

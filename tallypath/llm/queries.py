@@ -99,9 +99,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic measures, and whether the rules keep it."""
     measured = park(with_measures(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
-    return with_verdicts(measured, LabelModel.fit(measured)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    basic = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return with_verdicts(measured, LabelModel.fit(measured)).select("doc_id", *basic, "base_failed", "kept", "quality")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

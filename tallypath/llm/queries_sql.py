@@ -9,7 +9,8 @@ WITH RECURSIVE split AS (
 ), placed AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT
+        doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n_words - 3, 1)
@@ -37,7 +38,8 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), linked AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    SELECT
+        *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypath.llm.batches import arrow_schema, run_bounds
+from tallypath.llm.batches import SCATTER, arrow_schema, run_bounds
 from tallypath.llm.columns import document_key, let, text_or_empty, unwrap, wrap
 from tallypath.llm.suffix_arrays import WORD_BYTES, Run, common_prefixes, merge_runs, suffix_array, words_at
 from tallypath.runtime.lineage import cut_and_sweep
@@ -34,8 +34,6 @@ MAX_ANCHOR_BYTES = 32
 # Anchors are computed for this many windows at a time, which keeps the arrays in the processor's cache.
 WINDOWS_AT_ONCE = 2**14
 BLOCKS_PER_TASK = 16
-# The golden ratio in 64 bits: an odd multiplier that scatters hashes.
-SCATTER = 0x9E3779B97F4A7C15
 
 DOCUMENT = ["ordinal", "variant"]
 ANCHORS = "anchor bigint, section bigint, copies bigint"

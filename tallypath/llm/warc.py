@@ -95,7 +95,8 @@ class Archive:
 
         def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, folder = FileSystem.from_uri(location)
-            for name, in_bundle in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bundle")):
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for name, in_bundle in groupby(rows, itemgetter("bundle")):
                 with system.open_input_file(f"{folder}/{name}") as bundle:
                     starts = _frame_starts(bundle)
                     for frame, wanted in groupby(in_bundle, itemgetter("frame")):

@@ -13,14 +13,14 @@ def prose(seed, n_words, syllables=SYLLABLES):
     """Sentences of invented words."""
     rng = random.Random(seed)
     words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n_words)]
-    return " ".join(f"{word}." if at % 9 == 8 else word.title() if at % 9 == 0 else word for at, word in enumerate(words))
+    words[::9], words[8::9] = map(str.title, words[::9]), [f"{word}." for word in words[8::9]]
+    return " ".join(words)
 
 
 def junk(seed, n_words):
     """Prose corrupted for the tests, in one of four ways."""
     words = prose(seed, n_words).split()
-    spoilt = [[f"{word}###" for word in words], [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]]
-    return " ".join([*spoilt, words[1:2] * n_words][seed % 4])
+    return " ".join([f"{word}###", f"{word.upper()}!!", f"{word} |", words[1]][seed % 4] for word in words)
 
 
 def words_of(text):
@@ -62,9 +62,9 @@ def near_duplicate_groups(docs, width, percent=80):
     for doc_id, text in docs:
         words = words_of(re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {()}
-    filled = [doc_id for doc_id in sets if sets[doc_id]]
-    links = [(a, b) for a, b in combinations(filled, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return sorted((doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in components(sets, links).items())
+    pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return sorted((own, len(sets[own]), first, own == first) for own, first in components(sets, links).items())
 
 
 def base_measures(text):

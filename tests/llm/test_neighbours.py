@@ -32,7 +32,8 @@ def test_recall_and_exact_scores_on_the_given_table(spark, data_root):
     found = queries.nearest_neighbours(spark, f"{data_root}/sf0.1").collect()
     assert len(found) == len(exact)
     assert sum((row.query_id, row.vec_id) in exact for row in found) >= 0.99 * len(exact)
-    assert all(row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12)
 
 
 def test_many_blocks_unequal_norms_and_a_third_of_copies(table):

@@ -20,7 +20,7 @@ def test_learns_without_negative_examples(table, good_share):
 
 
 def test_odd_rows_get_a_score(table):
-    docs = [(1, None), (2, ""), (3, " \n"), (None, "word"), (4, prose(4, 90)), (4, prose(4, 90)), (5, prose(5, 200_000))]
+    docs = [(1, None), (2, ""), (3, " \n"), (None, "word"), *[(4, prose(4, 90))] * 2, (5, prose(5, 200_000))]
     described = park(text_features(table([(*doc, "x") for doc in docs], f"{DOCS}, features string")))
     model = QualityModel.fit(described.where("doc_id = 4"), described)
     scores = [score for _, score in rows_of(described.select("doc_id", model.score()))]

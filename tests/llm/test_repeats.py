@@ -14,6 +14,7 @@ from tests.llm import models
 from tests.llm.models import DOCS, prose
 from tests.support import rows_of
 
+PARTS = [b"a", b"b", b"\0", b"\xff", b"ab" * 12]
 TINY_SHARDS = Sharding(block_bytes=3000, section_bytes=64, input_bytes_per_shard=1500, copies_per_shard=1)
 
 
@@ -22,7 +23,7 @@ def results(trimmed):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abababab" * 3]), min_size=1), st.sampled_from([8, 20, 100]))
+@given(st.lists(st.sampled_from(PARTS), min_size=1), st.sampled_from([8, 20, 100]))
 def test_suffix_order_and_common_prefixes(parts, depth):
     text = b"".join(parts)
     data, padded = np.frombuffer(text, np.uint8), text + bytes(depth)
@@ -45,7 +46,8 @@ def test_merging_keeps_the_earlier_place():
 def test_equals_brute_force(table, length, sharding):
     rng, passage = random.Random(length), prose(0, 60)
     texts = [f"{prose(n, 30)} {passage[rng.randrange(90) :]} {prose(-n, 20)}" for n in range(1, 25)]
-    texts += [None, "", "x" * 99, "x" * 100, "x" * 101, "ab" * 400, "\0" * 150, texts[3], texts[3][:150], texts[3][150:]]
+    texts += [None, "", "x" * 99, "x" * 100, "x" * 101, "ab" * 400, "\0" * 150]
+    texts += [texts[3], texts[3][:150], texts[3][150:]]
     texts += [f"{prose(77, 40)}é{passage}è" * 2, f"©{passage}ç", "".join(rng.choices("ab", k=500))]
     docs = [*zip(rng.sample(range(-50, 50), len(texts)), texts), (None, texts[0])]
     assert results(remove_repeats(table(docs, DOCS).repartition(3), length, sharding)) == models.repeats(docs, length)

@@ -33,7 +33,8 @@ def test_blocks_reach_aliases_but_not_through_an_allow(table, no_broadcast):
     chain = [f"http://hop{n}.org/" for n in range(6)]
     crowd = [f"http://fan{n}.org/" for n in range(30)]
     links = [*zip(chain, chain[1:]), (chain[-1], "https://BAD.net/fr/x#top"), *((fan, chain[2]) for fan in crowd)]
-    links += [("http://ok.com/", chain[0]), ("http://behind.org/", "http://ok.com/"), (None, chain[0]), ("no", chain[0])]
+    links += [("http://ok.com/", chain[0]), ("http://behind.org/", "http://ok.com/")]
+    links += [(None, chain[0]), ("no", chain[0])]
     links += [("http://a.org/", "http://b.org/"), ("http://b.org/", "http://a.org/")]
     spared = ["http://ok.com/", "http://behind.org/", "http://a.org/", "http://hop1.org/?page=2", None, "no"]
     blocked = [*chain, *crowd, "https://HOP1.org/#part"]
