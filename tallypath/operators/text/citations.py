@@ -1,6 +1,7 @@
 """The graph of documents that mention one another by name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallypath.operators.graph.distances import hop_counts
 from tallypath.operators.graph.edges import vertex_degrees
@@ -8,11 +9,14 @@ from tallypath.operators.joins import Lookup
 from tallypath.operators.text.index import tokenize
 from tallypath.runtime.lineage import cut
 
+ENDING_CHARACTERS, ENDING_HASHES = 4, 2**12
+
 
 def citation_distances(lines: DataFrame, origin: str) -> DataFrame:
     """`(doc, cites, cited_by, hops)`: links to other documents, and the fewest citations from `origin`."""
     names = Lookup(lines.selectExpr("doc AS token").distinct(), "token")
-    mentions = names.join(tokenize(lines), "left_semi").select("doc", "token")
+    likely = tokenize(lines).where(_may_be_among(names.rows, "token")).select("doc", "token")
+    mentions = names.join(cut(likely.distinct()), "left_semi").select("doc", "token")
     # A loop makes every document a vertex, and counts neither as a neighbour nor as a hop.
     edges = cut(mentions.union(names.rows.select("token", "token")).toDF("src", "dst").distinct())
     return (
@@ -20,3 +24,9 @@ def citation_distances(lines: DataFrame, origin: str) -> DataFrame:
         .join(hop_counts(edges, origin), "vertex")
         .selectExpr("vertex AS doc", "out_neighbours AS cites", "in_neighbours AS cited_by", "hops")
     )
+
+
+def _may_be_among(names: DataFrame, column: str) -> Column:
+    """A filter of bounded size that no name fails. Names have few different endings, so most other words do."""
+    ending = F.pmod(F.hash(F.right(column, F.lit(ENDING_CHARACTERS))), F.lit(ENDING_HASHES))
+    return ending.isin(names.agg(F.collect_set(ending)).first()[0])

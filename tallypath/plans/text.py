@@ -67,9 +67,9 @@ def line_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of every token in every document, stored for lookup by token."""
-    counts = index.term_frequencies(corpus(spark, data_dir))
-    return write_table(counts, scratch_folder(spark, "term-frequencies"), "token")
+    """Counts of every token in every document, stored by ranges of tokens so that a lookup skips most files."""
+    counts = index.term_frequencies(corpus(spark, data_dir)).repartitionByRange("token", "doc")
+    return write_table(counts, scratch_folder(spark, "term-frequencies"), "token", "doc")
 
 
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:

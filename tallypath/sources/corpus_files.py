@@ -13,7 +13,8 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines end at LF, CR or CRLF. `doc` is the base name and `folder` is relative to `path`; names that
     start with `_` or `.` are skipped. Large files are read in parallel splits, and a file's lines are
-    in order by `(split_start, sequence)`.
+    in order by `(split_start, sequence)`. An empty file has no lines. As everywhere in Spark, a name such
+    as `notes.gz` means a compressed file, and a name with a colon cannot be read.
     """
     relative = F.substr(_decoded("_metadata.file_path"), F.lit(len(files.qualified(spark, path)) + 2))
     return (
