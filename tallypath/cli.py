@@ -40,7 +40,7 @@ def _distance(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _evolve(spark: SparkSession, options: argparse.Namespace) -> None:
-    search = {name: getattr(options, name) for name in ("generations", "rate_pct", "seed", "alphabet")}
+    search = {name: getattr(options, name) for name in ("generations", "rate_pct", "seed", "alphabet", "parents")}
     for row in evolve_files(spark, options.tours, options.cities, options.quarantine, **search).collect():
         print(f"{row.generation}\t{row.length_micro / MICRO:.6f}\t{row.itinerary}")
 
@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     evolve.add_argument("--quarantine", required=True, help="new folder for the invalid tours")
     evolve.add_argument("--generations", type=int, default=DEFAULT_GENERATIONS)
     evolve.add_argument("--rate-pct", type=int, default=DEFAULT_RATE_PCT, help="a child's chance of mutating")
+    evolve.add_argument("--parents", type=int, help="how many of the shortest tours breed; by default half")
     evolve.add_argument("--seed", type=int, default=DEFAULT_SEED)
     evolve.add_argument("--alphabet", default=ALPHABET, help="the city names, one character each")
     evolve.set_defaults(run=_evolve)

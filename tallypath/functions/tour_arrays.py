@@ -2,28 +2,6 @@
 
 import numpy as np
 
-# The five primes of the XXH64 hash.
-_P1, _P2, _P3, _P4, _P5 = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
-_SPARK_HASH_SEED = 42
-
-
-def xxhash64(*columns: np.ndarray | int) -> np.ndarray:
-    """Spark's `xxhash64` of bigint columns, so that tasks and SQL expressions draw the same numbers."""
-
-    def rotate(bits: np.ndarray, by: int) -> np.ndarray:
-        return (bits << by) | (bits >> (64 - by))
-
-    state = np.array([_SPARK_HASH_SEED], np.uint64)
-    for column in columns:
-        state = (state + _P5 + 8) ^ (rotate(np.atleast_1d(column).astype(np.uint64) * _P2, 31) * _P1)
-        state = rotate(state, 27) * _P1 + _P4
-        state = (state ^ (state >> 33)) * _P2
-        state = (state ^ (state >> 29)) * _P3
-        state ^= state >> 32
-    return state.view(np.int64)
-
 
 def legs(tours: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The distance of each tour's consecutive cities; there is no leg back to the start."""
@@ -61,15 +39,6 @@ def crossover(first: np.ndarray, second: np.ndarray, matrix: np.ndarray) -> np.n
     return city[np.stack(walk, axis=1)]
 
 
-def mutate(tours: np.ndarray, draws: np.ndarray, rate_pct: int) -> None:
-    """Swap two positions, in place, in the tours whose random draw says so; as `breeding.swap_mutation` does."""
-    size = tours.shape[1]
-    positions, chance = np.divmod(draws % (100 * size * size), 100)
-    chosen = np.flatnonzero(chance < rate_pct)
-    a, b = np.divmod(positions[chosen], size)
-    tours[chosen, a], tours[chosen, b] = tours[chosen, b], tours[chosen, a]
-
-
 def steepest_two_opt(tours: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reverse the stretch that saves most, the earliest on a tie, until none saves; also count the moves."""
     count, size = tours.shape
@@ -97,14 +66,13 @@ def steepest_two_opt(tours: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray,
     return padded[1:-1].T.astype(tours.dtype), moves
 
 
-def random_walks(affinity: np.ndarray, tour_ids: np.ndarray, seed: int) -> np.ndarray:
-    """One tour per id that starts anywhere and picks each next city in proportion to `affinity`."""
-    each = np.arange(len(tour_ids))
-    unvisited = odds = np.ones((len(tour_ids), len(affinity)))
+def random_walks(affinity: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """One tour per row of uniform `draws`, which starts anywhere and goes on in proportion to `affinity`."""
+    each = np.arange(len(draws))
+    unvisited = odds = np.ones(draws.shape)
     tours = np.empty(unvisited.shape, np.uint8)
-    for step in range(len(affinity)):
+    for step, draw in enumerate(draws.T):
         running = (odds * unvisited).cumsum(axis=1)
-        draw = (xxhash64(seed, step, tour_ids) % 2**32 + 0.5) / 2**32
         tours[:, step] = city = (running > (draw * running[:, -1])[:, None]).argmax(axis=1)
         unvisited[each, city] = 0
         odds = affinity[city]

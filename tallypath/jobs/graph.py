@@ -6,7 +6,8 @@ from tallypath.operators.graph.distances import DISTANCE, reached_distances, sho
 from tallypath.operators.graph.edges import IS_ROAD, cheapest_edges, road_edges, vertices_of
 from tallypath.operators.graph.network import Network
 from tallypath.operators.graph.updates import IS_ACCEPTED, LINK, link_changes, repair_distances
-from tallypath.runtime.lineage import cut
+from tallypath.runtime import files
+from tallypath.runtime.lineage import cut, release
 from tallypath.sources import adjacency_files
 from tallypath.sources.tables import SCHEMAS, write_table
 from tallypath.sources.versioned import VersionedTable
@@ -59,25 +60,27 @@ def export_adjacency(
 class ResumableSearch:
     """Distances from one source, with progress saved under `path` so that a later run can continue.
 
-    A folder belongs to one search: later runs must pass the same edges and source.
+    A folder belongs to one search: a run from another source is refused, and the edges must stay the same.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
         schema = "vertex string, distance bigint"
         self.progress = VersionedTable(spark, f"{path}/progress", f"{schema}, active boolean")
         self.distances = VersionedTable(spark, f"{path}/distances", schema)
 
-    def run(self, edges: DataFrame, source: str, max_saves: int | None = None) -> bool:
+    def run(self, edges: DataFrame, source: str, max_saves: int | None = None, steps_per_save: int = 6) -> bool:
         """Continue from the last complete save, stopping early after `max_saves` more.
 
         Returns whether the search has finished, in which case `distances` holds every vertex.
         """
+        files.claim(self.spark, self.path, source=source)
         if self.distances.latest_version() >= 0:
             return True
         network = Network(edges)
         done = self.progress.latest_version()
         state = self.progress.read() if done >= 0 else network.seeds({"distance": source})
-        for saves, progress in enumerate(network.searching(state, DISTANCE), start=1):
+        for saves, progress in enumerate(network.searching(state, DISTANCE, steps_per_save=steps_per_save), start=1):
             self.progress.replace(progress.state, done + saves)
             if saves == max_saves:
                 return False
@@ -117,13 +120,13 @@ class StoredLinks:
 class StoredDistances:
     """`StoredLinks` and the distances from one source, brought up to date after each set of updates.
 
-    A repair takes two searches, which are short while few links change. Once there are more than
-    `repair_limit` changed links per reached vertex, one fresh search is cheaper. Either way only the
-    distances that differ are written.
+    Only the distances that the updates can affect are searched again, and only those that differ are
+    written. A folder that holds the distances from another source is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: str, repair_limit: float = 0.05):
-        self.source, self.repair_limit = source, repair_limit
+    def __init__(self, spark: SparkSession, path: str, source: str):
+        files.claim(spark, path, source=source)
+        self.source = source
         self.network = StoredLinks(spark, path)
         self.distances = VersionedTable(spark, f"{path}/distances", "vertex string, distance bigint", ["vertex"])
 
@@ -139,13 +142,11 @@ class StoredDistances:
             version = self.distances.latest_version() + 1
         changes = self.network.apply(updates, version)
         old, edges = self.distances.read(version - 1), cut(self.network.edges(version).drop("update_id"))
-        if changes.count() <= self.repair_limit * old.count():
-            new = repair_distances(old, edges, changes, self.source)
-        else:
-            new = reached_distances(edges, self.source)
+        new = repair_distances(old, edges, changes, self.source)
         both = new.join(old.toDF("vertex", "old_distance"), "vertex", "full")
         differences = both.where("distance IS DISTINCT FROM old_distance")
         self.distances.merge(differences, version, delete_if="distance IS NULL")
+        release(edges, changes)
 
     def changes_since(self, version: int) -> DataFrame:
         """`(vertex, old_distance, new_distance, changed)` for every vertex at `version` or now."""

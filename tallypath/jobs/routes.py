@@ -7,8 +7,8 @@ from tallypath.functions import itineraries
 from tallypath.functions.itineraries import ALPHABET
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.evolution import DEFAULT_GENERATIONS, evolve
-from tallypath.operators.routes.generation import Generation
+from tallypath.operators.routes.evolution import DEFAULT_GENERATIONS, Generation, evolve
+from tallypath.runtime import files
 from tallypath.sources.route_files import read_cities, read_tours, write_tours
 from tallypath.sources.tables import write_table
 from tallypath.sources.versioned import VersionedTable
@@ -23,6 +23,7 @@ def evolve_files(
     rate_pct: int = DEFAULT_RATE_PCT,
     seed: int = DEFAULT_SEED,
     alphabet: str = ALPHABET,
+    parents: int | None = None,
 ) -> DataFrame:
     """Evolve the itineraries of `tour_path` over the map in `city_path`; return the improvement log.
 
@@ -30,7 +31,7 @@ def evolve_files(
     """
     cities = CityMap.of(read_cities(spark, city_path), alphabet)
     tours = _checked_tours(spark, tour_path, quarantine_path, alphabet)
-    return evolve(tours.where("status = 'ok'"), cities, generations, rate_pct, seed)
+    return evolve(tours.where("status = 'ok'"), cities, generations, rate_pct, seed, parents)
 
 
 def load_tours(
@@ -50,7 +51,7 @@ class ResumableEvolution:
     """A genetic search whose generations are saved under `path`, so that a later run can continue it.
 
     A generation's number is its version in `generations`. Wherever runs stop, the outcome is that of one
-    unbroken run with the same rate and seed.
+    unbroken run. A folder that holds a run with another map, rate or seed is refused.
     """
 
     def __init__(
@@ -61,6 +62,7 @@ class ResumableEvolution:
         rate_pct: int = DEFAULT_RATE_PCT,
         seed: int = DEFAULT_SEED,
     ):
+        files.claim(spark, path, map=(cities.alphabet, cities.matrix.tolist()), rate=rate_pct, seed=seed)
         self.cities, self.rate_pct, self.seed = cities, rate_pct, seed
         self.generations = VersionedTable(spark, path, "tour_id bigint, itinerary string, length_micro bigint")
 
@@ -72,8 +74,9 @@ class ResumableEvolution:
         if saved < until_generation:
             current = Generation.of(self.generations.read() if saved >= 0 else tours, self.cities, max(saved, 0))
             while saved < until_generation:
-                current = current.breed([self.rate_pct], self.seed, min(save_every, until_generation - current.number))
-                self.generations.replace(current.tours, current.number)
+                for _ in range(min(save_every, until_generation - current.number)):
+                    current = current.breed([self.rate_pct], self.seed)
+                self.generations.replace(current.ranked, current.number)
                 saved = current.number
             current.release()
         return self.generations.read()

@@ -9,7 +9,7 @@ from tallypath.operators.graph.edges import two_way, vertex_degrees, vertices_of
 from tallypath.operators.graph.network import Network
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import with_rank
-from tallypath.runtime.lineage import cut, park
+from tallypath.runtime.lineage import cut, park, release
 from tallypath.sources.tables import local_table
 
 STEPS_BEFORE_CONTRACTING = 12
@@ -48,14 +48,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def spanning_forest(edges: DataFrame) -> DataFrame:
     """The edges `(src, dst, weight)` of a minimum spanning forest, ignoring direction (Boruvka's algorithm)."""
     links = park(edges.where("src != dst").select("src", "dst", F.struct("weight", "src", "dst").alias("edge")))
-    forest = links.limit(0)
+    forest = cut(links.limit(0))
     while not links.isEmpty():
         ends = links.select(F.explode(F.array("src", "dst")).alias("end"), F.struct("edge", "src", "dst").alias("link"))
         lightest = cut(ends.groupBy("end").agg(F.min("link").alias("link")).select("link.*").distinct())
         forest = forest.unionByName(lightest)
         merged = _with_end_labels(links, _weak_labels(lightest)).where("src_label != dst_label")
         ends_merged = (F.expr(f"string({end}(src_label, dst_label))") for end in ("least", "greatest"))
-        links = park(merged.groupBy(*ends_merged).agg(F.min("edge")).toDF(*links.columns))
+        links, before = park(merged.groupBy(*ends_merged).agg(F.min("edge")).toDF(*links.columns)), links
+        release(before)
     return forest.select("edge.src", "edge.dst", "edge.weight")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.operators.graph.cycles import settle
-from tallypath.operators.graph.edges import DISTANCE_OF_COST, two_way, vertices_of, with_hop_costs
+from tallypath.operators.graph.edges import two_way, vertices_of, with_hop_costs
 from tallypath.operators.graph.network import Network
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut
@@ -62,10 +62,18 @@ def hop_limited_distances(edges: DataFrame, source: str, max_edges: int) -> Data
 
 
 def shortest_distances(edges: DataFrame, source: str) -> DataFrame:
-    """`(vertex, distance)` for every vertex. Raises `NegativeCycleError` if the source reaches one."""
-    network = Network(with_hop_costs(edges))
-    costs = settle(network, network.seeds({"cost": source}), FIRST_CYCLE_CHECK)
-    return network.vertices.join(costs, "vertex", "left").selectExpr("vertex", DISTANCE_OF_COST)
+    """`(vertex, distance)` for every vertex. Raises `NegativeCycleError` if the source reaches one.
+
+    Only a search that runs for long in a graph with negative weights is examined for such a cycle.
+    """
+    network, is_examined = Network(edges.select("src", "dst", "weight")), False
+    for progress in network.searching(network.seeds({"distance": source}), DISTANCE):
+        if not (progress.settled or is_examined) and progress.steps >= FIRST_CYCLE_CHECK:
+            is_examined = True
+            if not edges.where("weight < 0").isEmpty():
+                counting = Network(with_hop_costs(edges))
+                settle(counting, counting.seeds({"cost": source}), first_check=1)
+    return network.vertices.join(progress.state.drop("active"), "vertex", "left")
 
 
 def shortest_distance(edges: DataFrame, source: str, target: str) -> DataFrame:

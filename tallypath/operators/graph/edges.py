@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 # In a road network a negative weight is an error code, not a cost.
 IS_ROAD = "src IS NOT NULL AND dst IS NOT NULL AND weight IS NOT NULL AND weight >= 0"
 
-# A path's `cost` keeps its number of edges in this many low bits, below its weight sum.
+# Where ties between paths go to the fewest edges, `cost` keeps their number in this many low bits, below the
+# weight sum. A longer path passes a vertex at which these bits are full, which is an error, never a wrong result.
 HOP_BITS = 16
-DISTANCE_OF_COST = f"shiftright(cost, {HOP_BITS}) AS distance"
-HOPS_OF_COST = f"int(cost & {2**HOP_BITS - 1}) AS hops"
+MAX_HOPS = 2**HOP_BITS - 1
+DISTANCE_OF_COST = f"""
+    if(cost & {MAX_HOPS} = {MAX_HOPS}, raise_error('A path has {MAX_HOPS} edges.'), shiftright(cost, {HOP_BITS}))
+    AS distance"""
+HOPS_OF_COST = f"int(cost & {MAX_HOPS}) AS hops"
 
 
 def road_edges(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.runtime.lineage import cut, cut_and_measure, detach, release
-from tallypath.runtime.sizing import MAX_ROWS_PER_TASK, fixed_layout, partitions_for
+from tallypath.runtime.sizing import MAX_ROWS_PER_TASK, in_session, loop_session, partitions_for
 from tallypath.sources.tables import local_table
 
 MIN_HUB_EDGES = 256
@@ -53,18 +53,21 @@ class Network:
         hubs = degrees.where(f"count > {lane_edges}").selectExpr("vertex", f"ceil(count / {lane_edges}) AS lanes")
         self._hubs = F.broadcast(cut(hubs)) if widest > lane_edges else None
 
-        with fixed_layout(self.spark, self._partitions):
-            self._arcs = cut(self._lay_out(edges).repartition(self._partitions, "tail").sortWithinPartitions("tail"))
+        self._loop_arcs = self._in_place(self._lay_out(edges))
+        self._arcs = in_session(self._loop_arcs, self.spark)
         self.vertices = self._arcs.where("moves = 0").selectExpr("tail AS vertex")
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Join `rows` to the edges that leave their `vertex`, adding `dst` and the cost columns."""
+        return self._follow(self._arcs, rows)
+
+    def _follow(self, arcs: DataFrame, rows: DataFrame) -> DataFrame:
         if self._hubs is None:
             tails, leaves = rows, "tail = vertex"
         else:
             tails = self._with_lanes(rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
             leaves = f"tail = {self._lane_owner()}"
-        joined = self._arcs.join(tails, F.expr(f"is_edge AND {leaves}"))
+        joined = arcs.join(tails, F.expr(f"is_edge AND {leaves}"))
         return joined.selectExpr(*rows.columns, "head AS dst", *self._cost_columns)
 
     def seeds(self, starts: Mapping[str, str]) -> DataFrame:
@@ -83,7 +86,12 @@ class Network:
         return final.state.drop("active")
 
     def searching(
-        self, seeds: DataFrame, labels: Mapping[str, str], keys: Sequence[str] = (), budget: int | None = None
+        self,
+        seeds: DataFrame,
+        labels: Mapping[str, str],
+        keys: Sequence[str] = (),
+        budget: int | None = None,
+        steps_per_save: int | None = None,
     ) -> Iterator[Progress]:
         """Frontier Bellman-Ford: lower labels along the edges until none improves.
 
@@ -106,15 +114,20 @@ class Network:
         state = seeds if "active" in seeds.columns else seeds.selectExpr("*", "true AS active")
         saved, steps, rows, settled = None, 0, self.size, False
         while not settled:
-            with fixed_layout(self.spark, partitions_for(self.spark, rows)):
-                for step in range(SMALL_NETWORK_STEPS if rows <= MAX_ROWS_PER_TASK else LARGE_NETWORK_STEPS):
-                    offers = self._arcs.join(detach(state) if step else state, along_arcs)
-                    state, steps = offers.groupBy(*receiver).agg(*lowest).select(*outcome), steps + 1
-                state, measured = cut_and_measure(state, size="count(*)", active="count_if(active)")
+            # Once the state outgrows its partitions, the edges move once to more of them, with room to spare.
+            if rows > MAX_ROWS_PER_TASK * self._partitions or partitions_for(self.spark, rows) > 2 * self._partitions:
+                self._partitions = partitions_for(self.spark, 2 * rows)
+                self._loop_arcs = self._in_place(self._arcs)
+            usual_steps = SMALL_NETWORK_STEPS if rows <= MAX_ROWS_PER_TASK else LARGE_NETWORK_STEPS
+            for step in range(steps_per_save or usual_steps):
+                offers = self._loop_arcs.join(detach(state) if step else state, along_arcs)
+                state, steps = offers.groupBy(*receiver).agg(*lowest).select(*outcome), steps + 1
+            state, measured = cut_and_measure(state, size="count(*)", active="count_if(active)")
             if saved is not None:
                 release(saved)
             saved, rows, settled = state, max(self.size, measured["size"]), measured["active"] == 0
-            yield Progress(state if settled else self._without_stand_ins(state, keys, labels), steps, settled)
+            shown = in_session(state, self.spark)
+            yield Progress(shown if settled else self._without_stand_ins(shown, keys, labels), steps, settled)
 
     def accumulate(self, loads: DataFrame, gates: Mapping[str, str], depth: int) -> DataFrame:
         """Add each vertex's loads to every vertex up to `depth` edges downstream, once per path.
@@ -122,14 +135,20 @@ class Network:
         `gates` maps each column of `loads` to a SQL condition on the cost columns that selects its edges.
         """
         passed_on = [F.expr(f"sum(if({gate}, {name}, NULL)) AS {name}") for name, gate in gates.items()]
-        waves = [loads.select("vertex", *gates)]
-        with fixed_layout(self.spark, self._partitions):
-            for step in range(1, depth + 1):
-                wave = self.follow(waves[-1]).groupBy(F.expr("dst AS vertex")).agg(*passed_on)
-                wave = wave.where(f"coalesce({', '.join(gates)}) IS NOT NULL")
-                waves.append(detach(wave) if step % SMALL_NETWORK_STEPS else cut(wave))
-            totals = (F.expr(f"sum({name}) AS {name}") for name in gates)
-            return cut(reduce(DataFrame.union, waves).groupBy("vertex").agg(*totals))
+        waves = [in_session(loads.select("vertex", *gates), self._loop_arcs.sparkSession)]
+        for step in range(1, depth + 1):
+            wave = self._follow(self._loop_arcs, waves[-1]).groupBy(F.expr("dst AS vertex")).agg(*passed_on)
+            wave = wave.where(f"coalesce({', '.join(gates)}) IS NOT NULL")
+            waves.append(detach(wave) if step % SMALL_NETWORK_STEPS else cut(wave))
+        totals = (F.expr(f"sum({name}) AS {name}") for name in gates)
+        summed = cut(reduce(DataFrame.union, waves).groupBy("vertex").agg(*totals))
+        release(*waves[SMALL_NETWORK_STEPS::SMALL_NETWORK_STEPS])
+        return in_session(summed, self.spark)
+
+    def _in_place(self, arcs: DataFrame) -> DataFrame:
+        """The arcs, saved by their tail in a private session in which joins to them leave them there."""
+        private = in_session(arcs, loop_session(self.spark, self._partitions))
+        return cut(private.repartition(self._partitions, "tail").sortWithinPartitions("tail"))
 
     def _without_stand_ins(self, state: DataFrame, keys: Sequence[str], labels: Iterable[str]) -> DataFrame:
         """Merge stand-ins into their hub, which stays active until they have passed its labels on."""

@@ -29,7 +29,8 @@ def repair_distances(distances: DataFrame, new_edges: DataFrame, changes: DataFr
     """`(vertex, distance)` for what the source reaches after `changes`, given the distances before them.
 
     A distance is in doubt if a shortest path to its vertex used a link that is now dearer or gone. The
-    other distances can still be achieved, so the search continues from them instead of starting afresh.
+    other distances can still be achieved, so the search continues from them: only the tails of changed links
+    and the vertices that border on the doubted ones make offers.
     """
     before = changes.select(*LINK, "old_weight", F.lit(True).alias("changed"))
     network = Network(
@@ -48,6 +49,10 @@ def repair_distances(distances: DataFrame, new_edges: DataFrame, changes: DataFr
     marks = distances.join(broken.distinct(), "vertex", "left").selectExpr(
         "vertex", "2 * distance + if(active, 0, 1) AS mark", "coalesce(active, false) AS active"
     )
-    trusted = network.search(marks, {"mark": "doubled_old_weight"}).where("mark % 2 = 1")
-    seeds = trusted.selectExpr("vertex", "mark div 2 AS distance").union(network.seeds({"distance": source}))
-    return network.search(seeds, DISTANCE)
+    marked = network.search(marks, {"mark": "doubled_old_weight"})
+    doubted = Lookup(marked.where("mark % 2 = 0").selectExpr("vertex AS dst"), "dst")
+    senders = doubted.join(new_edges, "left_semi").select("src").union(changes.where("weight >= 0").select("src"))
+    trusted = marked.where("mark % 2 = 1").join(senders.distinct(), F.expr("vertex = src"), "left")
+    seeds = trusted.selectExpr("vertex", "mark div 2 AS distance", "src IS NOT NULL AS active")
+    start = network.seeds({"distance": source}).selectExpr("*", "true AS active")
+    return network.search(seeds.union(start), DISTANCE)

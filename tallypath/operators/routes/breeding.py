@@ -1,4 +1,7 @@
-"""The steps of one generation, each as a table operation. `Generation` fuses them for long runs."""
+"""The steps of one generation, each as a table operation.
+
+Where several populations share a table, `keys` tell them apart, and counts and rates may be SQL expressions.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,44 +11,53 @@ from tallypath.functions import itineraries, tour_arrays
 from tallypath.functions.itineraries import ALPHABET
 from tallypath.operators.routes.cities import CityMap
 from tallypath.operators.routes.scoring import neighbour_counts, rank_tours, tour_lengths
-from tallypath.runtime.lineage import cut_and_count
+from tallypath.runtime.lineage import cut_and_count, release
 from tallypath.runtime.sizing import shuffle_width
 
 DEFAULT_RATE_PCT = 5
 DEFAULT_SEED = 42
 
 
-def parent_count(population: int) -> int:
-    """The shorter half of a population breeds, less one if that would leave a tour without a mate."""
-    return 2 * (population // 4)
+def parent_count(population: int, wanted: int | None = None) -> int:
+    """How many tours breed: by default the shorter half, less one if that would leave a tour without a mate."""
+    if wanted is None:
+        return 2 * (population // 4)
+    if wanted % 2 or not 0 <= wanted <= population:
+        raise ValueError(f"The number of parents must be even and from 0 to the population of {population}.")
+    return wanted
 
 
 def ranked_population(tours: DataFrame, cities: CityMap) -> tuple[DataFrame, int]:
     """`(tour_id, itinerary, length_micro, rank)` and the number of tours."""
     scored, size = cut_and_count(tour_lengths(tours.select("tour_id", "itinerary"), cities))
-    return rank_tours(scored), size
+    ranked = rank_tours(scored)
+    release(scored)
+    return ranked, size
 
 
-def select_parents(ranked: DataFrame, parents: int) -> DataFrame:
-    return ranked.where(F.col("rank") < parents)
+def select_parents(ranked: DataFrame, parents: int | str) -> DataFrame:
+    return ranked.where(f"rank < {parents}")
 
 
-def pair_parents(parents: DataFrame) -> DataFrame:
+def pair_parents(parents: DataFrame, *keys: str) -> DataFrame:
     """`(pair_id, p1_id, p2_id, p1, p2)`: ranks 0 and 1 mate, then 2 and 3, and so on."""
     return (
         parents.withColumn("pair_id", F.expr("rank div 2"))
         .repartition(shuffle_width(parents.sparkSession), "pair_id")
-        .groupBy("pair_id")
-        .agg(
-            F.min_by("tour_id", "rank").alias("p1_id"),
-            F.max_by("tour_id", "rank").alias("p2_id"),
-            F.min_by("itinerary", "rank").alias("p1"),
-            F.max_by("itinerary", "rank").alias("p2"),
+        .groupBy(*keys, "pair_id")
+        .agg(F.expr("sort_array(collect_list(struct(rank, tour_id, itinerary))) AS mates"))
+        .selectExpr(
+            *keys,
+            "pair_id",
+            "mates[0].tour_id AS p1_id",
+            "mates[1].tour_id AS p2_id",
+            "mates[0].itinerary AS p1",
+            "mates[1].itinerary AS p2",
         )
     )
 
 
-def greedy_crossover(pairs: DataFrame, cities: CityMap) -> DataFrame:
+def greedy_crossover(pairs: DataFrame, cities: CityMap, *keys: str) -> DataFrame:
     """`(child_id, itinerary)`: for each pair the child of `tour_arrays.crossover`, and then its complement."""
 
     @F.arrow_udf("string")
@@ -54,9 +66,9 @@ def greedy_crossover(pairs: DataFrame, cities: CityMap) -> DataFrame:
 
     twins = F.array("child", itineraries.complement("child", cities.alphabet))
     return (
-        pairs.select("pair_id", cross("p1", "p2").alias("child"))
-        .select("pair_id", F.posexplode(twins).alias("twin", "itinerary"))
-        .selectExpr("2 * pair_id + twin AS child_id", "itinerary")
+        pairs.select(*keys, "pair_id", cross("p1", "p2").alias("child"))
+        .select(*keys, "pair_id", F.posexplode(twins).alias("twin", "itinerary"))
+        .selectExpr(*keys, "2 * pair_id + twin AS child_id", "itinerary")
     )
 
 
@@ -66,33 +78,42 @@ def complement_tours(tours: DataFrame, alphabet: str = ALPHABET) -> DataFrame:
 
 
 def swap_mutation(
-    tours: DataFrame, key: str, rate_pct: int = DEFAULT_RATE_PCT, seed: int = DEFAULT_SEED, generation: int = 0
+    tours: DataFrame,
+    key: str,
+    rate_pct: int | str = DEFAULT_RATE_PCT,
+    seed: int = DEFAULT_SEED,
+    generation: int | str = 0,
 ) -> DataFrame:
     """With the given chance, swap two random positions of `itinerary`; they may coincide.
 
     The draw is a hash of the seed, the generation and the id column `key`, so neither partitioning nor
     a retried task changes it.
     """
-    draw = f"pmod(xxhash64({seed}L, {generation}L, bigint({key})), 100 * length(itinerary) * length(itinerary))"
+    draw = f"pmod(xxhash64({seed}L, bigint({generation}), bigint({key})), 100 * length(itinerary) * length(itinerary))"
     first = F.expr(f"int({draw} div 100 % length(itinerary))")
     second = F.expr(f"int({draw} div 100 div length(itinerary))")
     swapped = F.when(F.expr(f"{draw} % 100 < {rate_pct}"), itineraries.swap("itinerary", first, second))
     return tours.withColumn("itinerary", F.coalesce(swapped, "itinerary"))
 
 
-def replace_worst(ranked: DataFrame, children: DataFrame, survivors: int) -> DataFrame:
+def replace_worst(ranked: DataFrame, children: DataFrame, survivors: int | str, *carried: str) -> DataFrame:
     """The next population: the best `survivors` take their rank as `tour_id`, and the children follow."""
-    kept = ranked.where(F.col("rank") < survivors).selectExpr("rank AS tour_id", "false AS is_child", "itinerary")
+    kept = ranked.where(f"rank < {survivors}").selectExpr("rank AS tour_id", "false AS is_child", "itinerary", *carried)
     born = children.selectExpr(f"child_id + {survivors} AS tour_id", "true AS is_child", "* EXCEPT (child_id)")
     return kept.unionByName(born, allowMissingColumns=True)
 
 
 def next_generation(
-    tours: DataFrame, cities: CityMap, rate_pct: int = DEFAULT_RATE_PCT, seed: int = DEFAULT_SEED, generation: int = 0
+    tours: DataFrame,
+    cities: CityMap,
+    rate_pct: int = DEFAULT_RATE_PCT,
+    seed: int = DEFAULT_SEED,
+    generation: int = 0,
+    parents: int | None = None,
 ) -> DataFrame:
     """`(tour_id, is_child, unmutated, itinerary)`: score, select, breed, mutate and replace the worst."""
     ranked, size = ranked_population(tours, cities)
-    parents = parent_count(size)
+    parents = parent_count(size, parents)
     children = greedy_crossover(pair_parents(select_parents(ranked, parents)), cities)
     mutated = swap_mutation(children.selectExpr("*", "itinerary AS unmutated"), "child_id", rate_pct, seed, generation)
     return replace_worst(ranked, mutated, size - parents).selectExpr(

@@ -1,18 +1,96 @@
 """Genetic searches over many generations of valid tours `(tour_id, itinerary)`."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypath.operators.ordering import POSITION_BITS
+from tallypath.operators.routes import breeding
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.generation import Generation
+from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
+from tallypath.runtime.lineage import cut, cut_and_count, release
+from tallypath.runtime.sizing import in_session, loop_session, partitions_for
 from tallypath.sources.tables import local_table
 
 DEFAULT_GENERATIONS = 150
 
+_KEYS = ("population", "generation")
+_SWEEP = (
+    "trial int, generation int, parents bigint, population bigint, distinct_tours bigint, mean_micro double,"
+    " itinerary string, length_micro bigint"
+)
+
+
+class Generation:
+    """One generation of a few separate populations, range-sorted by length and saved.
+
+    `ranked` has the columns `(population, generation, tour_id, itinerary, length_micro, rank)`. `sizes` and
+    `bests` hold each population's number of tours and its shortest one.
+    """
+
+    def __init__(self, scored: DataFrame, cities: CityMap, number: int):
+        self.cities, self.number = cities, number
+        order = ["population", *SHORTEST_FIRST]
+        in_order = scored.repartitionByRange(*order).sortWithinPartitions(*order)
+        columns = [*_KEYS, "tour_id", "itinerary", "length_micro"]
+        self._saved = cut(in_order.selectExpr(*columns, "monotonically_increasing_id() AS place"))
+
+        # One row per range and population in it gives the offsets that turn places into ranks.
+        part = f"int(shiftright(place, {POSITION_BITS}))"
+        summary = F.expr("count(*)"), F.expr("min(struct(length_micro, tour_id, itinerary))")
+        parts = self._saved.groupBy("population", F.expr(part)).agg(*summary).collect()
+        self.sizes, self.bests, part_sizes = Counter(), {}, Counter()
+        for population, at, size, best in sorted(parts):
+            self.sizes[population] += size
+            self.bests.setdefault(population, best)
+            part_sizes[at] += size
+        shift = f"{_chosen_by(part, _preceding(part_sizes))} - {_chosen_by('population', _preceding(self.sizes))}"
+        self.ranked = self._saved.selectExpr(*columns, f"(place & {2**POSITION_BITS - 1}) + {shift} AS rank")
+
+    @classmethod
+    def of(cls, tours: DataFrame, cities: CityMap, number: int = 0, population: str = "0") -> "Generation":
+        """Score and rank `tours`. The SQL expression `population` deals them into populations numbered from 0."""
+        dealt = tours.selectExpr(f"int({population}) AS population", f"{number} AS generation", "tour_id", "itinerary")
+        scored, size = cut_and_count(tour_lengths(dealt, cities))
+        session = loop_session(tours.sparkSession, partitions_for(tours.sparkSession, size))
+        first = cls(in_session(scored, session), cities, number)
+        release(scored)
+        return first
+
+    def breed(self, rates_pct: Sequence[int], seed: int, parents: Sequence[int | None] | None = None) -> "Generation":
+        """The next generation, which supersedes this one, by each population's mutation rate and parents."""
+        counts = {at: breeding.parent_count(size, parents[at] if parents else None) for at, size in self.sizes.items()}
+        survivors = _chosen_by("population", {at: self.sizes[at] - count for at, count in counts.items()})
+        rate_pct = _chosen_by("population", dict(enumerate(rates_pct)))
+        pairs = breeding.pair_parents(breeding.select_parents(self.ranked, _chosen_by("population", counts)), *_KEYS)
+        children = breeding.greedy_crossover(pairs, self.cities, *_KEYS)
+        children = tour_lengths(breeding.swap_mutation(children, "child_id", rate_pct, seed, "generation"), self.cities)
+        replaced = breeding.replace_worst(self.ranked, children, survivors, *_KEYS, "length_micro")
+        return self._superseded_by(replaced.withColumn("generation", F.expr("generation + 1")), self.number + 1)
+
+    def migrate(self) -> "Generation":
+        """Copy each population's best tour over the worst of the next, the last passing on to the first."""
+        ring = sorted(self.sizes)
+        moves = [(to, self.sizes[to] - 1, *self.bests[ring[place - 1]]) for place, to in enumerate(ring)]
+        schema = "population int, rank bigint, new_length bigint, old_id bigint, migrant string"
+        migrants = F.broadcast(local_table(self.ranked.sparkSession, moves, schema))
+        arrived = self.ranked.join(migrants, ["population", "rank"], "left").withColumns(
+            {"itinerary": F.coalesce("migrant", "itinerary"), "length_micro": F.coalesce("new_length", "length_micro")}
+        )
+        return self._superseded_by(arrived, self.number)
+
+    def release(self) -> None:
+        release(self._saved)
+
+    def _superseded_by(self, scored: DataFrame, number: int) -> "Generation":
+        following = Generation(scored, self.cities, number)
+        self.release()
+        return following
+
 
 def improvement_log(history: DataFrame) -> DataFrame:
     """From one row per `generation`, the first and each that strictly beats all earlier ones."""
@@ -27,13 +105,18 @@ def evolve(
     generations: int = DEFAULT_GENERATIONS,
     rate_pct: int = DEFAULT_RATE_PCT,
     seed: int = DEFAULT_SEED,
+    parents: int | None = None,
 ) -> DataFrame:
     """The improvement log `(generation, length_micro, itinerary)`; its last row is the best route found."""
     if generations < 1:
         raise ValueError("A search takes at least one generation.")
-    last = Generation.of(tours.select("tour_id", "itinerary"), cities).breed([rate_pct], seed, generations - 1)
-    last.release()
-    history = [(number, best.length_micro, best.itinerary) for (number, _), best in last.bests.items()]
+    current, history = Generation.of(tours, cities), []
+    parents = breeding.parent_count(current.sizes[0], parents)
+    for number in range(generations if current.sizes else 0):
+        if number:
+            current = current.breed([rate_pct], seed, [parents])
+        history.append((number, current.bests[0].length_micro, current.bests[0].itinerary))
+    current.release()
     schema = "generation int, length_micro bigint, itinerary string"
     return improvement_log(local_table(tours.sparkSession, history, schema))
 
@@ -42,21 +125,22 @@ def mutation_rate_sweep(
     tours: DataFrame, cities: CityMap, rates_pct: Sequence[int], breedings: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Size, diversity, best and mean length per generation, when the same tours evolve under each rate."""
-    history = [Generation.of(tours.withColumn("population", F.explode(F.lit(list(range(len(rates_pct)))))), cities)]
-    for _ in range(breedings):
-        history.append(history[-1].breed(rates_pct, seed, keep=True))
-    return (
-        reduce(DataFrame.union, (past.tours.selectExpr("*", f"{past.number} AS generation") for past in history))
-        .groupBy(F.get(F.lit(list(rates_pct)), "population").alias("rate_pct"), "generation")
-        .agg(
-            F.count("*").alias("population"),
-            F.count_distinct("itinerary").alias("distinct_tours"),
-            F.min("length_micro").alias("best_micro"),
-            F.avg(F.col("length_micro").cast("decimal(20)")).cast("double").alias("mean_micro"),
-        )
+    return _sweep(tours, cities, rates_pct, [50] * len(rates_pct), breedings, seed).select(
+        F.get(F.lit(list(rates_pct)), "trial").alias("rate_pct"),
+        "generation",
+        "population",
+        "distinct_tours",
+        F.col("length_micro").alias("best_micro"),
+        "mean_micro",
     )
 
 
+def parent_count_sweep(tours: DataFrame, cities: CityMap, parent_pcts: Sequence[int], breedings: int) -> DataFrame:
+    """Progress and diversity per generation, when each percentage of the same tours breeds without mutation."""
+    trials = _sweep(tours, cities, [0] * len(parent_pcts), parent_pcts, breedings, DEFAULT_SEED)
+    return trials.select(F.get(F.lit(list(parent_pcts)), "trial").alias("parent_pct"), *trials.columns[1:])
+
+
 def island_evolution(
     tours: DataFrame,
     cities: CityMap,
@@ -69,33 +153,46 @@ def island_evolution(
     """`(island, generation, population, itinerary, length_micro)`: each island's best tour per generation.
 
     A tour's island is its id modulo `islands`. After every `migrate_every` breedings, each island's best
-    tour replaces the worst of the next island that has tours, the last island passing on to the first.
+    tour replaces the worst of the next island that has tours. A generation is reported before that.
     """
     if min(islands, migrate_every) < 1 or breedings < 0:
         raise ValueError("There must be at least one island and one breeding between migrations.")
-    current, bests = Generation.of(tours.withColumn("population", F.pmod("tour_id", F.lit(islands))), cities), {}
-    while True:
-        current = current.breed([rate_pct] * islands, seed, min(migrate_every, breedings - current.number))
-        # A generation is reported as it was before the migrants arrived.
-        bests = current.bests | bests
-        if current.number == breedings:
-            break
-        current = _after_migration(current, cities)
-    history = [
-        (island, number, current.sizes[island], best.itinerary, best.length_micro)
-        for (number, island), best in bests.items()
-    ]
+    current, history = Generation.of(tours, cities, population=f"pmod(tour_id, {islands})"), []
+    for number in range(breedings + 1 if current.sizes else 0):
+        if number:
+            current = current.breed([rate_pct] * islands, seed)
+        for island, best in current.bests.items():
+            history.append((island, number, current.sizes[island], best.itinerary, best.length_micro))
+        if 0 < number < breedings and number % migrate_every == 0:
+            current = current.migrate()
     current.release()
     schema = "island int, generation int, population bigint, itinerary string, length_micro bigint"
     return local_table(tours.sparkSession, history, schema)
 
 
-def _after_migration(current: Generation, cities: CityMap) -> Generation:
-    tours, ring = current.tours, sorted(current.sizes)
-    leaving = [current.bests[current.number, island].itinerary for island in ring]
-    moves = [(to, current.worst(to).tour_id, leaving[place - 1]) for place, to in enumerate(ring)]
-    migrants = local_table(tours.sparkSession, moves, "population int, tour_id bigint, migrant string")
-    arrived = tours.join(F.broadcast(migrants), ["population", "tour_id"], "left")
-    settled = Generation.of(arrived.withColumn("itinerary", F.coalesce("migrant", "itinerary")), cities, current.number)
+def _sweep(
+    tours: DataFrame, cities: CityMap, rates_pct: Sequence[int], parent_pcts: Sequence[int], breedings: int, seed: int
+) -> DataFrame:
+    """Evolve a copy of the tours for each trial, which has a mutation rate and a percentage of parents."""
+    copies = tours.selectExpr("*", f"explode(sequence(0, {len(rates_pct) - 1})) AS trial")
+    current, history = Generation.of(copies, cities, population="trial"), []
+    size = current.sizes[0]
+    parents = [breeding.parent_count(size, 2 * (size * percent // 200)) for percent in parent_pcts]
+    measures = F.count_distinct("itinerary"), F.avg(F.col("length_micro").cast("decimal(20)")).cast("double")
+    for number in range(breedings + 1 if size else 0):
+        if number:
+            current = current.breed(rates_pct, seed, parents)
+        for trial, distinct, mean in current.ranked.groupBy("population").agg(*measures).collect():
+            best = current.bests[trial]
+            history.append((trial, number, parents[trial], size, distinct, mean, best.itinerary, best.length_micro))
     current.release()
-    return settled
+    return local_table(tours.sparkSession, history, _SWEEP)
+
+
+def _preceding(sizes: Mapping[int, int]) -> dict[int, int]:
+    return dict(zip(sorted(sizes), accumulate((sizes[key] for key in sorted(sizes)), initial=0)))
+
+
+def _chosen_by(key: str, values: Mapping[int, int]) -> str:
+    """SQL for the value of a small integer `key`."""
+    return f"array({', '.join(f'{values.get(at, 0)}L' for at in range(max(values, default=0) + 1))})[{key}]"

@@ -61,9 +61,12 @@ def learned_tour_seeds(
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drawn = tour_arrays.random_walks(affinity, batch["id"].to_numpy(), seed)
+            drawn = tour_arrays.random_walks(affinity, batch["draws"].flatten().to_numpy().reshape(len(batch), -1))
             lengths = tour_arrays.legs(drawn, cities.matrix).sum(axis=1)
             yield pa.record_batch({"tour_id": batch["id"], "itinerary": cities.decode(drawn), "length_micro": lengths})
 
     slots = tours.sparkSession.range(size, numPartitions=partitions_for(tours.sparkSession, size))
+    hashes = (f"xxhash64({seed}L, {step}L, id)" for step in range(len(affinity)))
+    draws = ", ".join(f"(pmod({value}, {2**32}) + 0.5D) / {2**32}" for value in hashes)
+    slots = slots.selectExpr("id", f"array({draws}) AS draws")
     return slots.mapInArrow(per_batch, "tour_id bigint, itinerary string, length_micro bigint")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypath.functions import stop_arrays
@@ -17,7 +17,7 @@ from tallypath.operators.graph.components import spanning_forest
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import in_blocks, latest_per_key, top_per_group, with_running_totals
 from tallypath.operators.routes.matrices import matrix_cells
-from tallypath.runtime.lineage import cut, cut_and_count, park
+from tallypath.runtime.lineage import cut, cut_and_count, park, release
 
 STOPS_PER_BLOCK = 2_000
 # Rounding to millionths can break the triangle inequality by up to this much.
@@ -34,15 +34,52 @@ def nearest_neighbour(stops: DataFrame) -> DataFrame:
         heads = latest_per_key(route, ["route_id"], ["position"]).select("route_id", F.struct("*").alias("head"))
         around = Lookup(heads, "route_id").join(unvisited.withColumn("here", F.struct("x", "y")))
         nearest = top_per_group(around, ["route_id"], [distance_micro("head", "here"), "stop_no"], window)
-        route = park(route.union(nearest.groupBy("route_id").applyInArrow(lambda near: _walk(near, window), _ROUTE)))
+        walked = nearest.groupBy("route_id").applyInArrow(lambda near: _walk(near, window), _ROUTE)
+        route, before = park(route.union(walked)), route
+        release(before)
     return route
 
 
+def tree_order(stops: DataFrame) -> DataFrame:
+    """Visit the stops as a walk around their spanning tree first meets them, which is at most twice its weight.
+
+    Each arc of the walk knows the next one, and pointer doubling finds how far it is from the walk's end.
+    """
+    around = Window.partitionBy("here").orderBy("other")
+    onward = F.coalesce(F.lead("other").over(around), F.first("other").over(around))
+    walk = (
+        _spanning_links(stops)
+        .selectExpr("route_id", "stack(2, src, dst, dst, src) AS (here, other)")
+        .select("route_id", F.array("other", "here").alias("arc"), F.array("here", onward).alias("next"))
+    )
+    ends = Lookup(walk.groupBy("route_id").agg(F.min("arc").alias("last")), "route_id")
+    chain = park(ends.join(walk).selectExpr("arc", "if(arc = last, NULL, next) AS next", "1L AS to_end"))
+    while not (unfinished := chain.where("next IS NOT NULL")).isEmpty():
+        doubled = unfinished.join(chain.toDF("next", "further", "more"), "next")
+        before = chain
+        chain = park(chain.where("next IS NULL").union(doubled.selectExpr("arc", "further", "to_end + more")))
+        release(before)
+    arrivals = chain.groupBy(F.expr("arc[1] AS name")).agg(F.max("to_end").alias("to_end"))
+    met = stops.join(arrivals, F.expr("name = concat(route_id, ':', stop_no)"), "left")
+    numbered = with_running_totals(met, ["route_id"], [F.desc("to_end")], number=F.lit(1))
+    release(chain)
+    return numbered.selectExpr(*stops.columns, "number - 1 AS position")
+
+
+def short_routes(stops: DataFrame) -> DataFrame:
+    """The shorter of the nearest-neighbour and the tree order, improved by reversals."""
+    greedy, by_tree = nearest_neighbour(stops), tree_order(stops)
+    both = _lengths(greedy).join(_lengths(by_tree).selectExpr("route_id", "length_micro AS tree_micro"), "route_id")
+    tree_wins = Lookup(both.where("tree_micro < length_micro").select("route_id"), "route_id")
+    return two_opt(park(tree_wins.join(greedy, "left_anti").unionByName(tree_wins.join(by_tree, "left_semi"))))
+
+
 def two_opt(route: DataFrame) -> DataFrame:
     """Reverse stretches until none shortens the route.
 
     Each pass finds the most rewarding pairs of legs to cut, and rearranges the pieces between the cuts.
     """
+    superseded = []
     while True:
         legs = _legs(route).selectExpr("route_id", "position", "here.*", "next.x AS next_x", "next.y AS next_y")
         moves = _per_block_pair(legs, _savings, "saving bigint, first bigint, second bigint")
@@ -64,18 +101,14 @@ def two_opt(route: DataFrame) -> DataFrame:
         moved = pieces.applyInArrow(_rearrange, "route_id bigint, piece bigint, shift bigint, direction bigint")
         placed = Lookup(moved, "route_id", "piece").join(pieced)
         route = park(placed.selectExpr("route_id", "stop_no", "x", "y", "shift + direction * position AS position"))
+        release(best, pieced, *superseded)
+        superseded = [route]
 
 
 def lower_bounds(stops: DataFrame) -> DataFrame:
-    """`(route_id, stops, listed_micro, bound_micro)`.
-
-    A link that is not in the spanning tree of its own two blocks is not needed for the whole tree either.
-    """
+    """`(route_id, stops, listed_micro, bound_micro)`."""
     listed = with_running_totals(stops, ["route_id"], ["stop_no"], position=F.lit(1))
-    links = _per_block_pair(stops, _tree_links, "a bigint, b bigint, weight bigint")
-    named = links.selectExpr("concat(route_id, ':', a) AS src", "concat(route_id, ':', b) AS dst", "weight")
-    route_id = F.expr("bigint(substring_index(src, ':', 1)) AS route_id")
-    bounds = spanning_forest(named).groupBy(route_id).agg(F.sum("weight").alias("bound_micro"))
+    bounds = _spanning_links(stops).groupBy("route_id").agg(F.sum("weight").alias("bound_micro"))
     return _lengths(listed).withColumnRenamed("length_micro", "listed_micro").join(bounds, "route_id", "left").fillna(0)
 
 
@@ -86,6 +119,16 @@ def as_visits(route: DataFrame) -> DataFrame:
     return _lengths(route).join(blocks.groupBy("route_id").agg(visits), "route_id")
 
 
+def _spanning_links(stops: DataFrame) -> DataFrame:
+    """`(route_id, src, dst, weight)`: each route's minimum spanning tree, its stops named `route_id:stop_no`.
+
+    A link that is not in the spanning tree of its own two blocks is not needed for the whole tree either.
+    """
+    links = _per_block_pair(stops, _tree_links, "a bigint, b bigint, weight bigint")
+    named = links.selectExpr("concat(route_id, ':', a) AS src", "concat(route_id, ':', b) AS dst", "weight")
+    return spanning_forest(named).selectExpr("bigint(substring_index(src, ':', 1)) AS route_id", "*")
+
+
 def _legs(route: DataFrame) -> DataFrame:
     """`(route_id, position, here, next)`, with a leg from nowhere at the start and to nowhere at the end."""
     here = route.selectExpr("route_id", "position", "struct(x, y) AS here")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypath.functions import itineraries, tour_arrays
@@ -51,24 +51,20 @@ def tour_lengths(tours: DataFrame, cities: CityMap, name: str = "length_micro")
 
 def tour_legs(tours: DataFrame, cities: CityMap) -> DataFrame:
     """`(tour_id, leg, src, dst, dist_micro, total_micro)`: every leg, with the distance covered so far."""
+    size = len(cities.alphabet)
+    matrix, tour, leg, totals = F.lit(cities.matrix.ravel()), F.col("tour"), F.col("leg"), F.col("totals")
 
-    def per_batch(batches):
-        for batch in batches:
-            numbers = cities.encode(batch["itinerary"]).astype(np.int32)
-            legs = tour_arrays.legs(numbers, cities.matrix)
-            yield pa.record_batch(
-                {
-                    "tour_id": batch["tour_id"].to_numpy().repeat(legs.shape[1]),
-                    "leg": np.tile(np.arange(legs.shape[1], dtype=np.int32), len(legs)),
-                    "src": numbers[:, :-1].ravel(),
-                    "dst": numbers[:, 1:].ravel(),
-                    "dist_micro": legs.ravel(),
-                    "total_micro": legs.cumsum(axis=1).ravel(),
-                }
-            )
-
-    schema = "tour_id bigint, leg int, src int, dst int, dist_micro bigint, total_micro bigint"
-    return tours.select("tour_id", "itinerary").mapInArrow(per_batch, schema)
+    def extended(so_far: Column, step: Column) -> Column:
+        return F.array_append(so_far, so_far[step] + matrix[tour[step] * size + tour[step + 1]])
+
+    steps = F.lit(list(range(size - 1)))
+    return (
+        encode_tours(tours, cities.alphabet)
+        .select("tour_id", "tour", F.aggregate(steps, F.expr("array(0L)"), extended).alias("totals"))
+        .select("*", F.explode(steps).alias("leg"))
+        .select("tour_id", "leg", tour[leg], tour[leg + 1], totals[leg + 1] - totals[leg], totals[leg + 1])
+        .toDF("tour_id", "leg", "src", "dst", "dist_micro", "total_micro")
+    )
 
 
 def rank_tours(scored: DataFrame) -> DataFrame:

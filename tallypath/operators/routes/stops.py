@@ -36,13 +36,12 @@ def nearest_neighbour_routes(stops: DataFrame) -> DataFrame:
 def search_routes(stops: DataFrame) -> DataFrame:
     """`(route_id, stops, visits, length_micro)`: a short route for each problem.
 
-    With up to eight stops it is the shortest. Otherwise it is no longer than the nearest-neighbour route
-    and cannot be shortened by reversing a stretch. Up to `MAX_STOPS_PER_TASK` stops it is also certain
-    to be at most twice the shortest.
+    With up to eight stops it is the shortest. Otherwise it is no longer than the nearest-neighbour route,
+    at most twice the shortest, and cannot be shortened by reversing a stretch.
     """
 
     def across_tasks(long: DataFrame) -> DataFrame:
-        return long_routes.as_visits(long_routes.two_opt(long_routes.nearest_neighbour(long)))
+        return long_routes.as_visits(long_routes.short_routes(long))
 
     return _solve(stops, partial(_visits, stop_arrays.short_order), across_tasks, _VISITS)
 
@@ -85,7 +84,7 @@ def _solve(stops: DataFrame, in_task: Callable, across_tasks: Callable, results:
         )
 
     placed = placed_stops(stops)
-    oversized = stops.groupBy("route_id").count().where(F.col("count") > MAX_STOPS_PER_TASK)
+    oversized = placed.groupBy("route_id").count().where(F.col("count") > MAX_STOPS_PER_TASK)
     if oversized.isEmpty():
         return solve_small(placed)
     long = Lookup(oversized, "route_id")

@@ -169,7 +169,7 @@ def distances_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated road distances between the stops of each routing problem, by way of depots 0 to 7."""
-    by_depots = landmarks.Landmarks(roads(spark, data_dir), LANDMARKS)
+    by_depots = landmarks.Landmarks.search(roads(spark, data_dir), LANDMARKS)
     return landmarks.approx_stop_distances(read_table(spark, data_dir, "route_stops"), by_depots)
 
 
@@ -189,5 +189,6 @@ def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted beside exact road distances, for the requests trained on and those held out."""
-    return landmarks.evaluate_distance_model(roads(spark, data_dir), read_table(spark, data_dir, "path_requests"))
+    """Predicted road distances for all requests, from a saved model of those that were answered exactly."""
+    requests = read_table(spark, data_dir, "path_requests")
+    return landmarks.learn_distances(roads(spark, data_dir), requests, scratch_folder(spark, "distance-model"))

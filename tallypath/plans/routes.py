@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypath.jobs.routes import ResumableEvolution
-from tallypath.operators.routes import breeding, evolution, improving, matrices, scoring, stops
+from tallypath.operators.routes import breeding, depots, evolution, improving, matrices, scoring, stops
 from tallypath.operators.routes.cities import CityMap
 from tallypath.plans.graph import DEPOTS, roads
 from tallypath.runtime.lineage import scratch_folder
@@ -11,6 +11,7 @@ from tallypath.sources.tables import read_table
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 SWEPT_RATES_PCT = (0, 5, 50)
+SWEPT_PARENT_PCTS = (25, 50, 75)
 TRIAL_BREEDINGS = 9
 
 
@@ -63,6 +64,11 @@ def network_tour_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.road_lengths(population(spark, data_dir), roads(spark, data_dir), DEPOTS)
 
 
+def road_route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One short drive through all depots, with each leg's path."""
+    return depots.road_route_plan(roads(spark, data_dir), DEPOTS)
+
+
 def select_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shorter half of the population."""
     ranked, size = breeding.ranked_population(population(spark, data_dir), city_map(spark, data_dir))
@@ -123,6 +129,12 @@ def mutation_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.mutation_rate_sweep(tours, cities, SWEPT_RATES_PCT, TRIAL_BREEDINGS)
 
 
+def parent_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress and diversity by generation when 25, 50 or 75% of the tours breed."""
+    tours, cities = population(spark, data_dir), city_map(spark, data_dir)
+    return evolution.parent_count_sweep(tours, cities, SWEPT_PARENT_PCTS, TRIAL_BREEDINGS)
+
+
 def island_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best tours of eight populations that pass their best on after every third breeding."""
     tours, cities = population(spark, data_dir), city_map(spark, data_dir)

@@ -1,5 +1,7 @@
 """Small questions to whichever file system a path names (HDFS, an object store or the local disk)."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +39,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     system, location = locate(spark, path)
     system.create(location, False).close()
+
+
+def claim(spark: SparkSession, folder: str, **settings) -> None:
+    """Mark `folder` as belonging to a job with these settings; fail if it belongs to one with others."""
+    marker = f"_SETTINGS-{hashlib.sha256(repr(sorted(settings.items())).encode()).hexdigest()}"
+    found = [name for name in child_names(spark, folder) if name.startswith("_SETTINGS-")]
+    if not found:
+        touch(spark, f"{folder}/{marker}")
+    elif found != [marker]:
+        raise ValueError(f"{folder} holds a run with another {' or '.join(settings)}.")

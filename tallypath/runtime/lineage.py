@@ -96,7 +96,7 @@ def release(*superseded: DataFrame) -> None:
     """Delete the files that `cut` or `park` wrote for results that nothing will read again."""
     for saved in superseded:
         if saved not in _own_folders:
-            raise ValueError("Only what `cut` or `park` saved in this run can be released.")
+            raise ValueError("Only what `cut` or `park` made in this run can be released.")
         system, location = files.locate(saved.sparkSession, _own_folders.pop(saved))
         system.delete(location, True)
 

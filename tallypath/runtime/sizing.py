@@ -2,11 +2,9 @@
 
 import math
 import re
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -19,8 +17,9 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # Otherwise every loop's session would compile its classes and start its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
-_layout_lock = threading.RLock()
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -41,24 +40,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-@contextmanager
-def fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Run actions with exactly `partitions` shuffle partitions and no re-planning.
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A private copy of the session, with exactly `partitions` shuffle partitions and no re-planning.
 
-    Loops that size and balance their own partitions use this: only then does a checkpoint remember
-    its partitioning and order, so that later joins leave it in place. The session's settings are
-    restored afterwards.
+    Loops that size and balance their own partitions run in one: only then does a checkpoint remember
+    its partitioning and order, so that later joins leave it in place. `spark` itself is not changed.
     """
-    wanted = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-    with _layout_lock:
-        before = {name: spark.conf.get(name, None) for name in wanted}
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    wanted = {**spark.conf.getAll, **_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    for name, value in wanted.items():
+        if inherited.get(name) != value and (name in _LOOP_SETTINGS or session.conf.isModifiable(name)):
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be planned with the settings of `session`."""
+    name = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -1,5 +1,6 @@
 """Slow, obviously correct versions of the operators, in plain Python."""
 
+import heapq
 import math
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -62,6 +63,32 @@ def betweenness(edges):
     return scores
 
 
+def brandes(edges):
+    """The same scores by Brandes' algorithm, which is quick enough for thousands of vertices."""
+    scores, leaving = Counter(), defaultdict(list)
+    for src, dst, weight in after_updates(edges, []):
+        leaving[src].append((dst, weight * len(edges) + 1))
+    for source in list(leaving):
+        cost, paths, before, settled, queue = {source: 0}, {}, {source: []}, [], [(0, source)]
+        while queue:
+            here, vertex = heapq.heappop(queue)
+            if vertex not in paths:
+                paths[vertex] = sum(paths[other] for other in before[vertex]) or 1
+                settled.append(vertex)
+                for dst, weight in leaving[vertex]:
+                    if here + weight < cost.get(dst, math.inf):
+                        cost[dst], before[dst] = here + weight, [vertex]
+                        heapq.heappush(queue, (here + weight, dst))
+                    elif here + weight == cost[dst]:
+                        before[dst].append(vertex)
+        beyond = dict.fromkeys(settled, 0.0)
+        for vertex in settled[:0:-1]:
+            scores[vertex] += beyond[vertex]
+            for other in before[vertex]:
+                beyond[other] += paths[other] / paths[vertex] * (1 + beyond[vertex])
+    return scores
+
+
 def after_updates(edges, updates):
     """The edges once `(update_id, src, dst, weight, changed_at)` updates are applied in time order."""
     links = defaultdict(list)
@@ -90,12 +117,12 @@ def crossover(first, second, places):
     return child
 
 
-def breed(tours, places):
+def breed(tours, places, parent_pct=50):
     """The next generation without mutation. `tours` is in id order, and `places` in alphabet order."""
     ranked = sorted(tours, key=lambda tour: length(tour, places))
     mirror = str.maketrans(dict(zip(places, reversed(places))))
     children = []
-    for pair in range(len(tours) // 4):
+    for pair in range(len(tours) * parent_pct // 200):
         child = crossover(ranked[2 * pair], ranked[2 * pair + 1], places)
         children += [child, child.translate(mirror)]
     return ranked[: len(tours) - len(children)] + children

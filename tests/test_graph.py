@@ -143,6 +143,8 @@ def test_a_stopped_search_continues_from_its_last_complete_save(spark, table, tm
     assert resumed.run(table(edges, EDGES), "s")
     expected = models.distances(edges, "s")
     assert dict(resumed.distances.read().collect()) == {v: expected.get(v) for v in models.vertices(edges)}
+    with pytest.raises(ValueError, match="another source"):
+        resumed.run(table(edges, EDGES), "t")
 
 
 @pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
@@ -170,10 +172,9 @@ def test_strong_components_in_a_row(table):
     assert rows_of(components.strong_components(table(edges, EDGES))) == models.components(edges)
 
 
-@pytest.mark.parametrize("repair_limit", [1000, 0], ids=["repaired", "searched afresh"])
-def test_updated_distances_equal_those_of_the_new_network(spark, table, tmp_path, repair_limit):
+def test_updated_distances_equal_those_of_the_new_network(spark, table, tmp_path):
     edges, draw, applied = tangle(8, 20), random.Random(8), []
-    stored = jobs.StoredDistances(spark, str(tmp_path), "0", repair_limit)
+    stored = jobs.StoredDistances(spark, str(tmp_path), "0")
     stored.load(table(edges, EDGES))
     links = [edge[:2] for edge in edges] + [("3", "new"), (None, "3"), ("never", "known")]
     for batch in range(3):
@@ -212,24 +213,28 @@ def test_mean_distance_accounts_for_a_remote_vertex_outside_the_sample(table):
 def test_betweenness_is_exact_when_every_vertex_is_a_pivot(table, split_hubs):
     weights = {"ab": 1, "ac": 1, "ad": 9, "ae": 9, "bd": 1, "cd": 1, "de": 0, "ed": 0, "ea": 2, "ef": 1, "ff": 1}
     edges = [(*ends, weight) for ends, weight in weights.items()] + [("a", "b", 1)]
-    found = dict(centrality.approx_betweenness(table(edges, EDGES)).collect())
+    found = dict(centrality.approx_betweenness(table(edges, EDGES)).drop("standard_error").collect())
     assert found == pytest.approx(models.betweenness(edges), abs=1e-3)
 
 
 def test_sampled_betweenness_finds_the_bridge(table):
     spokes = [(side, f"{side}{n}") for side in ("left", "right") for n in range(30)]
     edges = [(*ends, 1) for link in [*spokes, ("left", "bridge"), ("bridge", "right")] for ends in (link, link[::-1])]
-    found = Counter(dict(centrality.approx_betweenness(table(edges, EDGES), pivots=6).collect()))
+    estimates = centrality.approx_betweenness(table(edges, EDGES), pivots=6)
+    found = Counter({row.vertex: row.betweenness for row in estimates.collect()})
     assert {vertex for vertex, _ in found.most_common(3)} == {"left", "bridge", "right"}
     assert found["bridge"] == pytest.approx(models.betweenness(edges)["bridge"], rel=0.25)
 
 
-def test_the_distance_model_beats_the_landmark_bound_on_held_out_requests(table):
+def test_the_distance_model_beats_the_landmark_bound_on_held_out_requests(table, tmp_path):
     edges, draw = grid(6), random.Random(10)
     ends = [*sorted(models.vertices(edges)), None, "unknown"]
     asked = [(n, draw.choice(ends), draw.choice(ends), None) for n in range(1500)]
-    scored = landmarks.evaluate_distance_model(table(edges, EDGES), table(asked, "path_requests"), 3).toPandas()
-    unseen = scored[scored.held_out]
+    scored = landmarks.learn_distances(table(edges, EDGES), table(asked, "path_requests"), str(tmp_path), 3).toPandas()
+    every = {start: models.distances(edges, start) for start in ends}
+    assert scored[scored.held_out].distance.isna().all()
+    scored["distance"] = [every[asked[n][1]].get(asked[n][2]) for n in scored.request_id]
+    unseen = scored[scored.held_out].dropna(subset="distance")
     assert len(unseen) > 150
     assert unseen.predicted.between(unseen.lower, unseen.upper).all()
     assert unseen.distance.between(unseen.lower, unseen.upper).all()

@@ -1,11 +1,14 @@
 """The shapes of physical plans that scaling depends on, and recovery from lost shuffle output."""
 
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallypath.operators.graph.distances import DISTANCE
 from tallypath.operators.graph.network import Network
 from tallypath.plans import graph, routes, text
-from tallypath.runtime.sizing import fixed_layout
+from tallypath.runtime import sizing
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +50,19 @@ def test_per_tour_work_needs_no_shuffle(spark, data_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, data_dir))
 
 
-def test_following_edges_moves_neither_edges_nor_state(spark, data_dir, plan_of):
+@pytest.mark.parametrize("rows_per_task", [10**6, 100], ids=["as laid out", "outgrown"])
+def test_a_step_moves_neither_edges_nor_state(spark, data_dir, plan_of, monkeypatch, rows_per_task):
     network = Network(graph.roads(spark, data_dir))
-    state = next(network.searching(network.seeds({"distance": "0"}), DISTANCE)).state
-    with fixed_layout(spark, 2):
-        assert "Exchange" not in plan_of(network.follow(state))
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", rows_per_task)
+    state = next(network.searching(network.seeds({"distance": "0"}), DISTANCE, steps_per_save=2)).state
+    assert (state.rdd.getNumPartitions() > 2) == (rows_per_task == 100)
+    assert "Exchange" not in plan_of(network._follow(network._loop_arcs, state))
+
+
+def test_term_frequencies_are_stored_by_token_range(spark, data_dir, many_partitions):
+    stored = text.term_frequencies(spark, data_dir).selectExpr("token", "input_file_name() AS file")
+    ranges = sorted(row[1:] for row in stored.groupBy("file").agg(F.min("token"), F.max("token")).collect())
+    assert len(ranges) > 1 and all(before[1] <= after[0] for before, after in pairwise(ranges))
 
 
 def test_a_search_survives_the_loss_of_all_shuffle_output(spark, table):

@@ -1,7 +1,8 @@
-"""The ready-made queries that SQL cannot state, compared with plain Python on the smallest tables."""
+"""Ready-made graph and route queries, compared with plain Python on the smallest tables."""
 
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,10 +87,11 @@ def test_mean_distances(spark, data_dir, every_path):
     assert statistics.mean(close) >= 0.95
 
 
-def test_the_worst_bottlenecks_are_found(spark, data_dir, roads):
-    true = Counter(models.betweenness(roads))
-    found = Counter(dict(graph.approx_betweenness(spark, data_dir).collect()))
-    assert sum(true[vertex] for vertex, _ in found.most_common(10)) >= 0.8 * sum(n for _, n in true.most_common(10))
+def test_the_worst_bottlenecks_are_found(spark, data_root):
+    true = models.brandes(rows_of(graph.roads(spark, f"{data_root}/sf0.01")))
+    found = Counter({row[0]: row[1] for row in graph.approx_betweenness(spark, f"{data_root}/sf0.01").collect()})
+    for top in (10, 100):
+        assert len(dict(true.most_common(top)).keys() & dict(found.most_common(top)).keys()) >= 0.8 * top
 
 
 def test_resumed_evolution(spark, data_dir, unmutated_history, places):
@@ -108,3 +110,100 @@ def test_rate_sweep(spark, data_dir, unmutated_history, places):
 def test_islands(spark, data_dir, valid_tours, places):
     islands = {island: [tour for n, tour in valid_tours.items() if n % 8 == island] for island in range(8)}
     assert rows_of(routes.island_evolution(spark, data_dir)) == models.island_bests(islands, places, 9, 3)
+
+
+def test_parent_count_sweep(spark, data_dir, valid_tours, places):
+    expected = []
+    for percent in (25, 50, 75):
+        tours, size = list(valid_tours.values()), len(valid_tours)
+        for generation in range(10):
+            lengths = [models.length(tour, places) for tour in tours]
+            spread = (len(set(tours)), pytest.approx(statistics.mean(lengths), 1e-12))
+            best = (tours[lengths.index(min(lengths))], min(lengths))
+            expected.append((percent, generation, 2 * (size * percent // 200), size, *spread, *best))
+            tours = models.breed(tours, places, percent)
+    assert rows_of(routes.parent_count_sweep(spark, data_dir)) == expected
+
+
+@pytest.fixture(scope="module")
+def distance(every_path):
+    return lambda src, dst: every_path.get(src, {}).get(dst, [None])[0]
+
+
+def test_road_route_plan(spark, data_dir, every_path, distance):
+    legs = rows_of(routes.road_route_plan(spark, data_dir))
+    order = [legs[0][1], *(leg[2] for leg in legs)]
+    assert sorted(order) == sorted(graph.DEPOTS)
+    assert legs == [(n, a, b, distance(a, b), [*every_path[a][b][2][::-1]]) for n, (a, b) in enumerate(pairwise(order))]
+    for depot in order:
+        rest = [other for other in order if other != depot]
+        moved = ([*rest[:at], depot, *rest[at:]] for at in range(len(order)))
+        assert min(sum(distance(*leg) for leg in pairwise(other)) for other in moved) == sum(leg[3] for leg in legs)
+
+
+def test_searches_from_the_main_depot(spark, data_dir, roads, every_path, distance):
+    hops = models.distances([(src, dst, 1) for src, dst, _ in roads], "0")
+    assert rows_of(graph.hop_counts(spark, data_dir)) == [(v, hops.get(v)) for v in sorted(every_path)]
+    tree = [(v, cost, edges, (*path, None)[1]) for v, (cost, edges, path) in sorted(every_path["0"].items())]
+    assert rows_of(graph.shortest_path_tree(spark, data_dir)) == tree
+    trips = [(v, distance("0", v), distance(v, "0")) for v in sorted(every_path)]
+    expected = [(*trip, None if None in trip else trip[1] + trip[2]) for trip in trips]
+    assert rows_of(graph.round_trip_distances(spark, data_dir)) == expected
+    without = {closed: models.distances([edge for edge in roads if closed not in edge], "0") for closed in "123"}
+    cases = [(closed, v, distance("0", v), new.get(v)) for closed, new in without.items() for v in sorted(every_path)]
+    changed = [case for case in cases if case[0] != case[1] and case[2] != case[3]]
+    assert rows_of(graph.closure_impact(spark, data_dir)) == changed
+
+
+def test_searches_from_all_depots(spark, data_dir, every_path, distance, valid_tours):
+    ways = {v: [(distance(str(n), v), n) for n in range(36) if distance(str(n), v) is not None] for v in every_path}
+    nearest = [(v, str(min(way)[1]), min(way)[0]) if way else (v, None, None) for v, way in sorted(ways.items())]
+    assert rows_of(graph.nearest_depot(spark, data_dir)) == nearest
+    near = {v: [(cost, n) for cost, n in way if cost <= 120] for v, way in ways.items()}
+    areas = sorted((str(n), v, cost, len(way)) for v, way in near.items() for cost, n in way)
+    assert rows_of(graph.service_areas(spark, data_dir)) == areas
+    depot = {city: str(number) for number, city in enumerate(ALPHABET)}
+    legs = {n: [distance(depot[a], depot[b]) for a, b in pairwise(tour)] for n, tour in valid_tours.items()}
+    lengths = [(n, None if None in costs else sum(costs), costs.count(None)) for n, costs in legs.items()]
+    assert rows_of(routes.network_tour_lengths(spark, data_dir)) == lengths
+
+
+def test_request_answers_and_loads(spark, data_dir, given, every_path, distance):
+    answers, users = [], defaultdict(list)
+    for number, start, end in sorted({request[:3] for request in given("path_requests")}):
+        cost, is_known = distance(start, end), start in every_path and end in every_path
+        answers.append((number, "ok" if cost is not None else "unreachable" if is_known else "unknown", cost))
+        for link in pairwise(every_path[start][end][2][::-1] if cost is not None else ()):
+            users[link].append(start)
+    assert rows_of(graph.request_distances(spark, data_dir)) == answers
+    loads = [(*link, len(starts), len(set(starts))) for link, starts in sorted(users.items())]
+    assert rows_of(graph.edge_loads(spark, data_dir)) == loads
+
+
+def test_degrees_and_stop_estimates(spark, data_dir, given, roads, every_path, distance):
+    ends = {v: ([b for a, b, _ in roads if a == v], [a for a, b, _ in roads if b == v]) for v in sorted(every_path)}
+    assert rows_of(graph.vertex_degrees(spark, data_dir)) == [
+        (v, len(out), len(back), len({*out} - {v}), len({*back} - {v}), out.count(v)) for v, (out, back) in ends.items()
+    ]
+    at = {stop[:2]: stop[4] for stop in given("route_stops")}
+    for route, src, dst, estimate in graph.approx_stop_distances(spark, data_dir).collect():
+        start, end = at[route, src], at[route, dst]
+        trips = [(distance(start, depot), distance(depot, end)) for depot in "01234567"] + [(0, 0)] * (start == end)
+        assert estimate == min((sum(trip) for trip in trips if None not in trip), default=None)
+
+
+def test_reports_on_tours(spark, data_dir, valid_tours, places):
+    ranked = sorted((models.length(tour, places), n, tour) for n, tour in valid_tours.items())
+    assert rows_of(routes.best_tour(spark, data_dir)) == [(*ranked[0][1:], ranked[0][0])]
+    alike, uses, legs = defaultdict(list), Counter(), []
+    for rank, (length, n, tour) in enumerate(ranked):
+        alike[min(tour, tour[::-1])].append((n, tour, length))
+        numbers = list(pairwise(map(ALPHABET.index, tour)))
+        uses.update((*sorted(leg), rank < len(ranked) // 4 * 2) for leg in numbers)
+        gaps = [models.length(leg, places) for leg in pairwise(tour)]
+        legs += [(n, leg, *numbers[leg], gaps[leg], total) for leg, total in enumerate(accumulate(gaps))]
+    best = [(rank, *copies[0], len(copies)) for rank, copies in enumerate(alike.values())]
+    assert rows_of(routes.best_tours(spark, data_dir)) == best[:100]
+    assert rows_of(routes.tour_legs(spark, data_dir)) == sorted(legs)
+    frequencies = [(a, b, uses[a, b, True], uses[a, b, False]) for a, b in combinations(range(36), 2)]
+    assert rows_of(routes.leg_frequencies(spark, data_dir)) == frequencies

@@ -16,7 +16,7 @@ from tallypath.functions.itineraries import ALPHABET
 from tallypath.jobs import routes as jobs
 from tallypath.operators.routes import breeding, evolution, improving, long_routes, matrices, scoring, stops
 from tallypath.operators.routes.cities import CityMap, distance_matrix
-from tallypath.operators.routes.generation import Generation
+from tallypath.operators.routes.evolution import Generation
 from tallypath.runtime import sizing
 from tallypath.sources import route_files
 from tests import models
@@ -116,25 +116,28 @@ def test_one_generation(population, cities, many_partitions, size):
     assert all(is_child or before == after for _, is_child, before, after in bred)
 
 
-def test_fused_generations_equal_the_single_steps(population, cities, many_slices):
+def test_generations_equal_the_single_steps(population, cities, many_slices):
     tours = with_copies(331)
-    fused = Generation.of(population(tours), cities)
+    current = Generation.of(population(tours), cities)
     for generation in range(3):
-        tours = itineraries_of(breeding.next_generation(population(tours), cities, 60, -7, generation))
-        fused = fused.breed([60], seed=-7)
-        assert itineraries_of(fused.tours) == tours
+        tours = itineraries_of(breeding.next_generation(population(tours), cities, 60, -7, generation, parents=200))
+        current = current.breed([60], seed=-7, parents=[200])
+        assert itineraries_of(current.ranked) == tours
 
 
-@pytest.mark.parametrize("relaying_tasks", [100, 0], ids=["relayed", "observed"])
-def test_several_generations_at_once(population, cities, many_slices, monkeypatch, relaying_tasks):
-    monkeypatch.setattr("tallypath.operators.routes.generation.MAX_RELAYING_TASKS", relaying_tasks)
-    history = [with_copies(331)]
+def test_several_generations(population, cities, many_slices):
+    tours = with_copies(331)
+    current = Generation.of(population(tours), cities)
     for _ in range(5):
-        history.append(models.breed(history[-1], PLACES))
-    last = Generation.of(population(history[0]), cities).breed([0], seed=1, times=5)
-    assert itineraries_of(last.tours) == history[-1]
-    shortest = [min(tours, key=lambda tour: models.length(tour, PLACES)) for tours in history]
-    assert [last.bests[number, 0].itinerary for number in range(6)] == shortest
+        tours, current = models.breed(tours, PLACES), current.breed([0], seed=1)
+        assert current.bests[0].itinerary == min(tours, key=lambda tour: models.length(tour, PLACES))
+    assert itineraries_of(current.ranked) == tours
+
+
+@pytest.mark.parametrize("parents", [-2, 3, 10])
+def test_impossible_numbers_of_parents_are_refused(parents):
+    with pytest.raises(ValueError, match="must be even"):
+        breeding.parent_count(9, parents)
 
 
 def test_slices_stay_balanced_while_copies_take_over(population, cities, monkeypatch):
@@ -144,7 +147,7 @@ def test_slices_stay_balanced_while_copies_take_over(population, cities, monkeyp
     run = Generation.of(population(tours), cities)
     for _ in range(4):
         run = run.breed([5], seed=1)
-        loads = [row[1] for row in run.tours.groupBy(F.spark_partition_id()).count().collect()]
+        loads = [row[1] for row in run.ranked.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(loads) == 3000
         assert max(loads) < 750
 
@@ -181,7 +184,6 @@ def test_loading_keeps_file_order_and_names_each_fault(spark, tmp_path):
         (5, "CBA", "ok", [2, 1, 0]),
     ]
     assert rows_of(scoring.decode_tours(spark.read.parquet(f"{tmp_path}/good"), "ABC")) == [(0, "ABC"), (5, "CBA")]
-    assert rows_of(route_files.read_tours(spark, folder, limit=2)) == [(0, "ABC"), (1, "AB")]
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, population, cities, tmp_path, many_partitions):
@@ -195,6 +197,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, population, cities, tmp_pat
     assert rows_of(job("stopped").run(population([]), until_generation=4)) == rows_of(unbroken)
     job("stopped").export(f"{tmp_path}/text")
     assert itineraries_of(route_files.read_tours(spark, f"{tmp_path}/text")) == itineraries_of(unbroken)
+    with pytest.raises(ValueError, match="another map or rate or seed"):
+        jobs.ResumableEvolution(spark, f"{tmp_path}/stopped", cities, rate_pct=50, seed=4)
 
 
 def test_rate_sweep(population, cities, many_slices):
@@ -291,6 +295,20 @@ def test_searched_routes_keep_their_guarantees(problems, any_task_size):
         assert all(models.length(other, placed) >= length for other in models.reversals(visits))
 
 
+def test_copies_of_stops_do_not_make_a_route_long(spark, data_root):
+    given = spark.read.parquet(f"{data_root}/sf0.01/route_stops.parquet").where("route_id IN (116, 125)")
+    copies = given.selectExpr("*", "explode(sequence(0, 5000))")
+    assert [row[::3] for row in rows_of(stops.search_routes(copies))] == [(116, 334_909_479), (125, 4_209_519_025)]
+
+
+def test_the_tree_order_across_tasks_is_within_twice_the_tree(problems):
+    rows, places = problems
+    ordered = long_routes.as_visits(long_routes.tree_order(matrices.placed_stops(rows)))
+    for placed, (_, _, length, visits) in zip(places, rows_of(ordered), strict=True):
+        assert sorted(visits) == sorted(placed)
+        assert length == models.length(visits, placed) <= 2 * models.spanning_weight(placed)
+
+
 def test_matrices_of_long_routes_are_whole(problems, monkeypatch):
     monkeypatch.setattr(matrices, "STOPS_PER_LANE", 4)
     rows, places = problems

@@ -30,12 +30,20 @@ def test_detached_steps_write_no_files_of_their_own(spark):
     assert len(files.child_names(spark, folder)) <= before + 1
 
 
-def test_fixed_layout_restores_the_session_after_a_failure(spark):
-    before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), sizing.fixed_layout(spark, 11):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
-        raise ZeroDivisionError
-    assert spark.conf.getAll == before
+def test_released_tables_leave_no_files(spark):
+    parked, measured = lineage.park_and_measure(spark.range(4), size="count(*)")
+    written = parked.inputFiles()
+    lineage.release(parked)
+    assert measured["size"] == 4 and written and not any(files.exists(spark, path) for path in written)
+
+
+def test_a_loop_inherits_the_settings_and_leaves_the_session_alone(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "123456"}):
+        before = spark.conf.getAll
+        private = sizing.loop_session(spark, 11)
+        assert sizing.in_session(spark.range(50).selectExpr("id % 20"), private).distinct().rdd.getNumPartitions() == 11
+        assert private.conf.get("spark.sql.files.maxPartitionBytes") == "123456"
+        assert spark.conf.getAll == before
 
 
 def test_partitions_grow_with_the_data(spark):
