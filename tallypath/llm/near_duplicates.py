@@ -121,23 +121,24 @@ def _settle(suspects: DataFrame, labels: DataFrame, similarity: Similarity) -> D
     whole_sets = cut_and_sweep(_with_components(_whole_sets(suspects, similarity.words), labels))
     # A set that shares at most `rest` values can be similar only to sets of at most this size.
     reach = F.expr(f"(rest * {100 + percent} - size * {percent}) div {percent}")
-    saved = _inverted_lists(whole_sets, percent)
-    lists = saved.select("value", "node", "size", reach.alias("reach"))
+    superseded = [_inverted_lists(whole_sets, percent)]
+    lists = superseded[0].select("value", "node", "size", reach.alias("reach"))
     lists = lists.join(whole_sets.select("node", "parity"), "node")
     while True:
         members, most_outsiders = _still_open(_with_components(lists, labels))
-        release(saved)
+        release(*superseded)
         outsiders = members.where("component != largest")
-        tried = top_per_group(outsiders, ["value"], [F.expr("size - reach"), "node"], tries)
+        # Saved first, so that both sides of the join are shuffled and adaptive execution can split a long list.
+        tried = cut(top_per_group(outsiders, ["value"], [F.expr("size - reach"), "node"], tries))
         pairs = tried.alias("a").join(members.alias("b"), _may_link(percent))
         links = _confirmed(pairs.selectExpr("a.node AS src", "b.node AS dst"), suspects, similarity)
         if not links.isEmpty():
             labels = connected_components(links.union(labels))
         release(links)
         if tries >= most_outsiders:
-            release(members, whole_sets, suspects)
+            release(members, tried, whole_sets, suspects)
             return labels
-        saved, tries = members, tries * GROWTH
+        superseded, tries = [members, tried], tries * GROWTH
         lists = members.join(tried, ["value", "node"], "left_anti").select(*lists.columns)
 
 
