@@ -1,5 +1,6 @@
 """A Parquet table that is changed by adding folders, never by overwriting them."""
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -14,7 +15,9 @@ from tallypath.runtime import files
 
 COMMIT_MARKER = "_COMMITTED"
 MAX_MERGES = 8
-_FOLDER_NAME = re.compile(r"v(\d+)-(full|append|merge)-\w+")
+APPENDS_PER_FOLD = 8
+# A number after the kind says how many versions the folder holds, up to its own.
+_FOLDER_NAME = re.compile(r"v(\d+)-(full|append|merge)(\d*)-\w+")
 
 
 class _Commit(NamedTuple):
@@ -53,9 +56,20 @@ class VersionedTable:
         self._commit(rows.selectExpr(*self._casts), version, "full")
 
     def append(self, rows: DataFrame, version: int) -> None:
+        """Add `rows`. Every 8th version takes in the 7 before it, every 64th the 63, and so on.
+
+        Both the folders that a read opens and the copies made of a row grow with the logarithm of the versions.
+        """
         if self.key:
             raise ValueError("A table with a key is changed by merging.")
-        self._commit(rows.selectExpr(*self._casts), version, "append")
+        span = 1
+        while version and version % (span * APPENDS_PER_FOLD) == 0:
+            span *= APPENDS_PER_FOLD
+        rows = rows.selectExpr(*self._casts)
+        if folded := [c for c in self._commits() if c.kind == "append" and c.version > version - span]:
+            self._commit(self._assemble(folded).union(rows), version, f"append{span}")
+        else:
+            self._commit(rows, version, "append")
 
     def merge(self, changes: DataFrame, version: int, delete_if: str = "false") -> None:
         """Insert or update the rows of `changes`, one per key; delete the keys where `delete_if` holds."""
@@ -76,16 +90,19 @@ class VersionedTable:
 
     def _commits(self, version: int | None = None) -> list[_Commit]:
         """The last full copy up to `version` and the changes after it, oldest first."""
-        commits = []
+        commits, folded_from = [], math.inf
         for name in reversed(files.child_names(self.spark, self.path)):
             match = _FOLDER_NAME.fullmatch(name)
             if not match or (version is not None and int(match[1]) > version):
                 continue
+            if match[2] == "append" and int(match[1]) >= folded_from:
+                continue
             if name in self._complete or files.exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
                 self._complete.add(name)
                 commits.append(_Commit(int(match[1]), match[2], f"{self.path}/{name}"))
                 if match[2] == "full":
                     break
+                folded_from = int(match[1]) - int(match[3] or 1) + 1
         return commits[::-1]
 
     def _assemble(self, commits: list[_Commit], *pending: DataFrame) -> DataFrame:

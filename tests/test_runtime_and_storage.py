@@ -78,3 +78,15 @@ def test_replayed_and_half_written_versions_have_no_effect(spark, table, tmp_pat
     assert (stored.latest_version(), rows_of(stored.read())) == (1, [("a", 1)])
     stored.append(table([("b", 2)], SCHEMA), 2)
     assert rows_of(stored.read()) == [("a", 1), ("b", 2)]
+
+
+def test_appends_are_folded_and_earlier_versions_stay_readable(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_FOLD", 2)
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA)
+    stored.append(table([("replaced", 1)], SCHEMA), 1)
+    stored.replace(table([("a", 2)], SCHEMA), 2)
+    for version in (3, 4, 4, 5, 7, 8, 9):
+        stored.append(table([("a", version)], SCHEMA), version)
+    for version in (4, 7, 9):
+        assert rows_of(stored.read(version)) == [("a", n) for n in range(2, version + 1) if n != 6]
+    assert {path.split("/")[-2].split("-")[1] for path in stored.read().inputFiles()} == {"full", "append8", "append"}
