@@ -1,7 +1,10 @@
 """Ranks, running totals and ordered lists that never send a whole table or group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +62,7 @@ def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, **
 
     The rows are cut into ranges of equal size, whatever the sizes of the groups.
     """
-    sliced = cut(_in_slices(rows, groups, order))
+    sliced = cut(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
     so_far = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
         (F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
@@ -81,20 +84,28 @@ def in_blocks(rows: DataFrame, group: str, order: Sequence[str], size: int, name
 def concat_in_order(
     rows: DataFrame, group: str, order: Sequence[str], piece: Column, separator: str, name: str, **sums: Column
 ) -> DataFrame:
-    """Join each group's `piece` texts in order into the column `name`, and add up `sums`.
+    """Join each group's `piece` texts in order into the column `name`, and add up the integers `sums`.
 
-    Sorting and rendering happen in ranges of equal size. The task that finishes a group only appends
-    one ready text per range. The result is still a single value, so use `in_blocks` for lists that
-    could pass Spark's 2 GB limit.
+    Rows are shuffled once, into ranges of equal size, and joined batch by batch where they lie; a grouping
+    would shuffle them all again. The task that finishes a group only appends one ready text per batch. The
+    result is still a single value, so use `in_blocks` for lists that could pass Spark's 2 GB limit.
     """
-    totals = [F.sum(total).alias(total) for total in sums]
-    pieces = rows.select(group, *order, *(value.alias(total) for total, value in sums.items()))
-    parts = (
-        _in_slices(pieces, [group], order)
-        .groupBy(group, "_slice")
-        .agg(_joined(order, piece, separator).alias(name), *totals)
-    )
-    return parts.groupBy(group).agg(*totals, _joined(["_slice"], F.col(name), separator).alias(name))
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = np.append(0, pc.run_end_encode(batch[group]).run_ends)
+            texts = pa.ListArray.from_arrays(bounds, batch[name])
+            joined = pc.binary_join(texts, pa.scalar(separator, batch[name].type))
+            totals = [np.add.reduceat(values.fill_null(0).to_numpy(), bounds[:-1]) for values in batch.columns[3:]]
+            firsts = batch.select([group, "_place"]).take(bounds[:-1])
+            yield pa.record_batch([*firsts.columns, joined, *totals], schema=batch.schema)
+
+    in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    addends = (value.cast("bigint").alias(total) for total, value in sums.items())
+    pieces = in_order.select(group, F.monotonically_increasing_id().alias("_place"), piece.alias(name), *addends)
+    whole = F.concat_ws(separator, F.sort_array(F.collect_list(F.struct("_place", name)))[name])
+    parts = pieces.mapInArrow(join_runs, pieces.schema)
+    return parts.groupBy(group).agg(*(F.sum(total).alias(total) for total in sums), whole.alias(name))
 
 
 def with_preceding(
@@ -130,10 +141,6 @@ def with_preceding(
     )
 
 
-def _in_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    return rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-
-
 def _carried_totals(sliced: DataFrame, groups: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     """What a group has added up in earlier slices.
 
@@ -145,8 +152,3 @@ def _carried_totals(sliced: DataFrame, groups: Sequence[str], totals: dict[str,
     per_slice = sliced.groupBy(*groups, "_slice").agg(*(F.sum(value).alias(name) for name, value in carried.items()))
     before = per_slice.withColumns({name: F.sum(name).over(earlier) for name in carried})
     return F.broadcast(before.dropna(how="all", subset=list(carried)))
-
-
-def _joined(order: Sequence[str], piece: Column, separator: str) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(*order, piece.alias("_piece"))))
-    return F.concat_ws(separator, in_order["_piece"])

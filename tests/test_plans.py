@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallypath.operators.graph.distances import DISTANCE
 from tallypath.operators.graph.network import Network
+from tallypath.operators.text.index import index_lines
 from tallypath.plans import graph, routes, text
 from tallypath.runtime import sizing
 
@@ -32,6 +33,13 @@ def test_the_index_reads_two_columns_and_filters_before_it_shuffles(spark, data_
     assert "ReadSchema: struct<doc:string,text:string>" in before_shuffle
 
 
+def test_counted_postings_are_shuffled_once_before_they_are_rendered(table, plan_of, no_broadcast):
+    counts = table([("TCP", "a.txt", 2), ("TCP", "b.txt", 1)], "keyword string, doc string, n bigint")
+    rendered, postings = plan_of(index_lines(counts)).split("MapInArrow")
+    assert (rendered.count("Exchange"), postings.count("Exchange")) == (1, 1)
+    assert "rangepartitioning" in postings
+
+
 @pytest.mark.parametrize("query", [text.keyword_statistics, text.keyword_concordance, text.approx_frequent_phrases])
 def test_text_is_tokenized_once(spark, data_dir, plan_of, query):
     assert plan_of(query(spark, data_dir)).count("regexp_extract_all") == 1
