@@ -1,7 +1,7 @@
 """Routing problems with too many stops for one task. No task here sees more than a few blocks of stops.
 
-The results are exact, at the price of many Spark jobs and work that grows with the square of a route's
-stops. A route is a table of stops `(route_id, stop_no, x, y, position)`, with positions from 0.
+The results are exact, at the price of many Spark jobs and, for the spanning tree, of comparing all blocks.
+A route is a table of stops `(route_id, stop_no, x, y, position)`, with positions from 0.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +23,9 @@ STOPS_PER_BLOCK = 2_000
 # Rounding to millionths can break the triangle inequality by up to this much.
 ROUNDING_SLACK = 2
 
+# The bits of x and y in turn: sorted by this, stops that are neighbours in a table are mostly near one another.
+_Z_ORDER = """aggregate(
+    sequence(31, 0), 0L, (code, bit) -> shiftleft(code, 2) | bigint(2 * getbit(x, bit) + getbit(y, bit)))"""
 _ROUTE = "route_id bigint, stop_no bigint, x int, y int, position bigint"
 
 
@@ -81,8 +84,7 @@ def two_opt(route: DataFrame) -> DataFrame:
     """
     superseded = []
     while True:
-        legs = _legs(route).selectExpr("route_id", "position", "here.*", "next.x AS next_x", "next.y AS next_y")
-        moves = _per_block_pair(legs, _savings, "saving bigint, first bigint, second bigint")
+        moves = _per_block_pair(_blocks_in_reach(route), _savings, "saving bigint, first bigint, second bigint")
         # One long leg is the best partner of many others, but can serve only one of them.
         most_saving = [F.desc("saving"), "first", "second"]
         distinct = top_per_group(moves, ["route_id", "second"], most_saving, 1)
@@ -124,7 +126,7 @@ def _spanning_links(stops: DataFrame) -> DataFrame:
 
     A link that is not in the spanning tree of its own two blocks is not needed for the whole tree either.
     """
-    links = _per_block_pair(stops, _tree_links, "a bigint, b bigint, weight bigint")
+    links = _per_block_pair(_block_pairs(_blocks(stops)), _tree_links, "a bigint, b bigint, weight bigint")
     named = links.selectExpr("concat(route_id, ':', a) AS src", "concat(route_id, ':', b) AS dst", "weight")
     return spanning_forest(named).selectExpr("bigint(substring_index(src, ':', 1)) AS route_id", "*")
 
@@ -141,15 +143,40 @@ def _lengths(route: DataFrame) -> DataFrame:
     return _legs(route).groupBy("route_id").agg(F.expr("int(count(here)) AS stops"), length.alias("length_micro"))
 
 
-def _per_block_pair(rows: DataFrame, compare: Callable[[pa.Table, pa.Table], dict], results: str) -> DataFrame:
+def _blocks(rows: DataFrame) -> DataFrame:
+    return in_blocks(rows, "route_id", rows.columns[1:], STOPS_PER_BLOCK, "rows")
+
+
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    return matrix_cells(blocks.withColumnRenamed("block_no", "stop_no"), stops_per_lane=1).where("src <= dst")
+
+
+def _blocks_in_reach(route: DataFrame) -> DataFrame:
+    """The pairs of blocks of legs between which a reversal may save something.
+
+    It saves only if the two legs start closer together than their lengths add up to. A block holds nearby legs
+    of like length, and its box covers that length around each start, so blocks whose boxes are apart are skipped.
+    """
+    length = "hypot(double(next.x) - here.x, double(next.y) - here.y)"
+    reach = f"coalesce({length} + 1, {2**33}) AS reach"
+    legs = _legs(route).selectExpr("route_id", "position", "here.*", "next.x AS next_x", "next.y AS next_y", reach)
+    blocks = _blocks(legs.selectExpr("route_id", "int(log(16, reach)) AS scale", f"{_Z_ORDER} AS z", *legs.columns[1:]))
+    sides = [
+        f"array_{side}(transform(rows, leg -> coalesce(leg.{axis}, 0) {sign} leg.reach)) AS {side}_{axis}"
+        for axis in "xy"
+        for side, sign in (("min", "-"), ("max", "+"))
+    ]
+    overlap = " AND ".join(f"a.min_{axis} <= b.max_{axis} AND b.min_{axis} <= a.max_{axis}" for axis in "xy")
+    return _block_pairs(blocks.selectExpr("*", *sides)).where(overlap)
+
+
+def _per_block_pair(pairs: DataFrame, compare: Callable[[pa.Table, pa.Table], dict], results: str) -> DataFrame:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for route_id, *pair in zip(*batch.columns):
                 found = pa.record_batch(compare(*(pa.Table.from_struct_array(block.values) for block in pair)))
                 yield found.add_column(0, "route_id", pa.repeat(route_id, found.num_rows))
 
-    blocks = in_blocks(rows, "route_id", rows.columns[1:], STOPS_PER_BLOCK, "rows")
-    pairs = matrix_cells(blocks.withColumnRenamed("block_no", "stop_no"), stops_per_lane=1).where("src <= dst")
     return pairs.selectExpr("route_id", "a.rows AS a", "b.rows AS b").mapInArrow(per_batch, f"route_id long, {results}")
 
 
@@ -170,17 +197,18 @@ def _walk(near: pa.Table, window: int) -> pa.Table:
 
 
 def _savings(a: pa.Table, b: pa.Table) -> dict[str, np.ndarray]:
-    """For each leg of `a`, the later leg of `b` with which a reversal saves most, if any does."""
+    """For each leg of `a`, the leg of `b` with which a reversal saves most, if any does; the earlier is `first`."""
 
     def gaps(start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return gaps_micro(np.nan_to_num(start), np.nan_to_num(end)) * (np.isfinite(start) & np.isfinite(end))
 
     a_from, a_to, b_from, b_to = _points(a)[:, None], _points(a, "next_")[:, None], _points(b), _points(b, "next_")
-    first, second = a["position"].to_numpy(), b["position"].to_numpy()
+    in_a, in_b = a["position"].to_numpy(), b["position"].to_numpy()
     saving = gaps(a_from, a_to) + gaps(b_from, b_to) - gaps(a_from, b_from) - gaps(a_to, b_to)
-    saving[first[:, None] >= second] = 0
+    saving[in_a[:, None] == in_b] = 0
     most, saves = saving.max(axis=1), saving.max(axis=1) > 0
-    return {"saving": most[saves], "first": first[saves], "second": second[saving.argmax(axis=1)][saves]}
+    first, second = np.sort([in_a[saves], in_b[saving.argmax(axis=1)][saves]], axis=0)
+    return {"saving": most[saves], "first": first, "second": second}
 
 
 def _rearrange(pieces: pa.Table) -> pa.Table:

@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -309,6 +309,24 @@ def test_the_tree_order_across_tasks_is_within_twice_the_tree(problems):
         assert length == models.length(visits, placed) <= 2 * models.spanning_weight(placed)
 
 
+def test_distant_blocks_are_skipped_without_losing_a_reversal(table, monkeypatch):
+    monkeypatch.setattr(long_routes, "STOPS_PER_BLOCK", 5)
+    draw = random.Random(3)
+    places = {stop: (draw.randint(-4000, 4000), draw.randint(-500, 500)) for stop in range(400)}
+    visits = models.nearest_neighbour(places, 0)
+    route = table([(0, stop, *places[stop], at) for at, stop in enumerate(visits)], long_routes._ROUTE)
+    pairs = long_routes._blocks_in_reach(route).select("a.rows.position", "b.rows.position").collect()
+    compared = {(min(one, other), max(one, other)) for a, b in pairs for one in a for other in b}
+
+    def leg(start, end):
+        return models.gap(places[visits[start]], places[visits[end]]) if start >= 0 and end < len(visits) else 0
+
+    every = list(combinations(range(-1, len(visits)), 2))
+    saving = {(a, b) for a, b in every if leg(a, a + 1) + leg(b, b + 1) > leg(a, b) + leg(a + 1, b + 1)}
+    assert saving and saving <= compared
+    assert len(compared) < len(every) / 2
+
+
 def test_matrices_of_long_routes_are_whole(problems, monkeypatch):
     monkeypatch.setattr(matrices, "STOPS_PER_LANE", 4)
     rows, places = problems
