@@ -1,11 +1,11 @@
 """The join-and-aggregate loop that all graph searches share."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.runtime.lineage import cut, cut_and_measure, detach, release
@@ -14,6 +14,8 @@ from tallypath.sources.tables import local_table
 
 MIN_HUB_EDGES = 256
 LANES_PER_PARTITION = 2
+# Up to this many searches at one vertex are left to one task.
+MIN_CROWD = 256
 # Steps per checkpoint. Steps after the end are wasted, which matters more than a checkpoint once a
 # network is large.
 SMALL_NETWORK_STEPS = 6
@@ -37,6 +39,7 @@ class Network:
       partitions, which it reaches at no cost. There are fewer than two hubs per partition.
     - Every vertex has a free arc to itself, so one join both keeps its labels and passes them on.
       A step is therefore a single stage, and several steps share one job and one checkpoint.
+    - Where very many searches crowd at one vertex, they are dealt over copies of its arcs.
 
     Of parallel edges the least of each cost counts. A null cost closes the edge to labels that use it.
     """
@@ -92,13 +95,15 @@ class Network:
         keys: Sequence[str] = (),
         budget: int | None = None,
         steps_per_save: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Iterator[Progress]:
         """Frontier Bellman-Ford: lower labels along the edges until none improves.
 
         `labels` maps each integer column of `seeds` to the cost column that it adds up. Several labels
         are separate searches that share their rows, and `keys` tell further searches apart. With a single
         label, offers above `budget` are not made. `seeds` may say which rows are `active`; those that
-        are no vertex vanish.
+        are no vertex vanish. A state that has outgrown the edges passes through `narrow`, which may make
+        rows inactive whose offers nobody needs.
         """
         offer = f"least({', '.join(f'{label} + {cost}' for label, cost in labels.items())}, NULL)"
         is_made = f"{offer} IS NOT NULL" if budget is None else f"({offer} <= {budget} OR NOT is_edge)"
@@ -113,21 +118,30 @@ class Network:
 
         state = seeds if "active" in seeds.columns else seeds.selectExpr("*", "true AS active")
         saved, steps, rows, settled = None, 0, self.size, False
+        running = f"approx_count_distinct(if(active, xxhash64({', '.join(keys)}), NULL))" if keys else "max(1)"
+        searches = state.selectExpr(running).first()[0] if keys else 1
         while not settled:
             # Once the state outgrows its partitions, the edges move once to more of them, with room to spare.
             if rows > MAX_ROWS_PER_TASK * self._partitions or partitions_for(self.spark, rows) > 2 * self._partitions:
                 self._partitions = partitions_for(self.spark, 2 * rows)
                 self._loop_arcs = self._in_place(self._arcs)
             usual_steps = SMALL_NETWORK_STEPS if rows <= MAX_ROWS_PER_TASK else LARGE_NETWORK_STEPS
+            superseded = [] if saved is None else [saved]
             for step in range(steps_per_save or usual_steps):
-                offers = self._loop_arcs.join(detach(state) if step else state, along_arcs)
+                state = detach(state) if step else state
+                if searches > MIN_CROWD and (crowded := self._crowded_vertices(state, rows)) is not None:
+                    offers = self._join_in_lanes(state, crowded, keys, along_arcs)
+                    superseded.append(crowded)
+                else:
+                    offers = self._loop_arcs.join(state, along_arcs)
                 state, steps = offers.groupBy(*receiver).agg(*lowest).select(*outcome), steps + 1
-            state, measured = cut_and_measure(state, size="count(*)", active="count_if(active)")
-            if saved is not None:
-                release(saved)
+            state, measured = cut_and_measure(state, size="count(*)", active="count_if(active)", searches=running)
+            release(*superseded)
             saved, rows, settled = state, max(self.size, measured["size"]), measured["active"] == 0
-            shown = in_session(state, self.spark)
+            searches, shown = measured["searches"], in_session(state, self.spark)
             yield Progress(shown if settled else self._without_stand_ins(shown, keys, labels), steps, settled)
+            if narrow and not settled and rows > self.size:
+                state = narrow(shown)
 
     def accumulate(self, loads: DataFrame, gates: Mapping[str, str], depth: int) -> DataFrame:
         """Add each vertex's loads to every vertex up to `depth` edges downstream, once per path.
@@ -145,6 +159,33 @@ class Network:
         release(*waves[SMALL_NETWORK_STEPS::SMALL_NETWORK_STEPS])
         return in_session(summed, self.spark)
 
+    def _crowded_vertices(self, state: DataFrame, rows: int) -> DataFrame | None:
+        """`(vertex, lanes)` where many searches are about to make over half a partition of offers, if anywhere.
+
+        There are fewer than two such vertices per partition, so they can be broadcast.
+        """
+        visits = state.groupBy("vertex").agg(F.expr("count(*) AS searches"), F.expr("count_if(active) AS offering"))
+        fans = self._loop_arcs.groupBy(F.expr("tail AS vertex")).agg(F.expr("sum(moves) AS fan"))
+        popular = fans.join(visits.where(f"searches > {MIN_CROWD}"), "vertex")
+        loads, measured = cut_and_measure(
+            popular.selectExpr("vertex", "searches + offering * fan AS offers"), total="sum(offers)", most="max(offers)"
+        )
+        lane_offers = max(MIN_CROWD, (rows + (measured["total"] or 0)) // (LANES_PER_PARTITION * self._partitions))
+        needed = loads.selectExpr("vertex", f"ceil(offers / {lane_offers}) AS lanes").where("lanes > 1")
+        crowded = cut(needed) if (measured["most"] or 0) > lane_offers else None
+        release(loads)
+        return crowded
+
+    def _join_in_lanes(self, state: DataFrame, crowded: DataFrame, keys: Sequence[str], along: Column) -> DataFrame:
+        """Join `state` to the arcs. Only those of `crowded` vertices are copied and moved, once per lane."""
+        arcs, crowded = self._loop_arcs, F.broadcast(crowded)
+        copies = arcs.join(crowded.toDF("tail", "lanes"), "tail")
+        copies = copies.selectExpr(*arcs.columns, "explode(sequence(0, lanes - 1)) AS copy")
+        lane = f"pmod(xxhash64({', '.join(keys)}), lanes) AS lane"
+        dealt = state.join(crowded, "vertex").selectExpr(*state.columns, lane)
+        in_lanes = copies.join(dealt, along & F.expr("copy = lane")).drop("copy", "lane")
+        return arcs.join(state.join(crowded, "vertex", "left_anti"), along).unionByName(in_lanes)
+
     def _in_place(self, arcs: DataFrame) -> DataFrame:
         """The arcs, saved by their tail in a private session in which joins to them leave them there."""
         private = in_session(arcs, loop_session(self.spark, self._partitions))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallypath.jobs import graph as jobs
 from tallypath.operators.graph import centrality, components, cycles, distances, landmarks, network, paths
 from tallypath.operators.graph.network import Network
+from tallypath.plans import graph as queries
 from tallypath.sources import adjacency_files
 from tests import models
 from tests.support import in_order, rows_of, write_files
@@ -160,6 +161,31 @@ def test_request_paths_from_many_starts(request, table, large):
     assert rows_of(paths.request_paths(table(edges, EDGES), table(asked + asked[:9], "path_requests"))) == expected
 
 
+def test_searches_stop_beyond_their_dearest_end(table):
+    size = 48
+    ring = [(str(n), str((n + 1) % size), 1) for n in range(size)]
+    # The dear short cut reaches an end first, so its search must go on until the ring undercuts it.
+    roads = Network(table([*ring, ("9", "18", 11)], EDGES))
+    trips = [(str(n), end) for n in range(size) for end in (str((n + 2) % size), "unknown", None)] + [("9", "18")]
+    asked = table(trips, "start_vertex string, end_vertex string")
+    costs = {row[:2]: row[2] for row in paths.costs_from_starts(roads, paths.start_demand(asked), asked).collect()}
+    assert [costs[trip] for trip in trips[::3]] == [2] * size + [9]
+    assert len(costs) < size * size / 3
+
+
+def test_searches_that_crowd_at_one_vertex_are_dealt_over_lanes(table, split_hubs, monkeypatch):
+    monkeypatch.setattr(network, "MIN_CROWD", 10)
+    edges = [*((f"s{n}", "gate", n) for n in range(60)), *(("gate", f"e{n}", n) for n in range(5)), ("e0", "e4", 1)]
+    roads = Network(table(edges, EDGES))
+    seeds = table([(n, f"s{n}", 0) for n in range(60)], "search int, vertex string, distance bigint")
+    at_gate = seeds.selectExpr("search", "'gate' AS vertex", "true AS active")
+    offers = roads._join_in_lanes(at_gate, roads._crowded_vertices(at_gate, 0), ["search"], F.expr("tail = vertex"))
+    loads = [row[1] for row in offers.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 0.8 * sum(loads)
+    expected = [(n, *found) for n in range(60) for found in models.distances(edges, f"s{n}").items()]
+    assert rows_of(roads.search(seeds, distances.DISTANCE, keys=["search"])) == in_order(expected)
+
+
 def test_weak_components_of_a_long_chain(table, split_hubs):
     edges = [*tangle(6), *((f"c{n}", f"c{n + 1}", 1) for n in range(90)), ("only", "only", 1)]
     undirected = edges + [(dst, src, weight) for src, dst, weight in reversed(edges)]
@@ -240,3 +266,18 @@ def test_the_distance_model_beats_the_landmark_bound_on_held_out_requests(table,
     assert unseen.distance.between(unseen.lower, unseen.upper).all()
     errors = {name: (unseen[name] - unseen.distance).abs().mean() for name in ("predicted", "lower", "upper")}
     assert errors["predicted"] < 0.8 * min(errors["lower"], errors["upper"])
+
+
+def test_the_distance_model_beats_the_landmark_bound_on_the_road_network(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    edges = [tuple(edge) for edge in queries.roads(spark, data_dir).collect()]
+    asked = spark.read.parquet(f"{data_dir}/path_requests.parquet").distinct()
+    scored = queries.learned_distance_model(spark, data_dir).where("held_out AND predicted IS NOT NULL")
+    unseen = scored.join(asked, "request_id").collect()
+    every = {start: models.distances(edges, start) for start in {row.start_vertex for row in unseen}}
+    errors = {
+        name: statistics.mean(abs(row[name] - every[row.start_vertex][row.end_vertex]) for row in unseen)
+        for name in ("predicted", "lower", "upper")
+    }
+    assert len(unseen) > 100
+    assert errors["predicted"] < min(errors["lower"], errors["upper"])
