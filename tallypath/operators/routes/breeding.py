@@ -39,11 +39,11 @@ def select_parents(ranked: DataFrame, parents: int | str) -> DataFrame:
     return ranked.where(f"rank < {parents}")
 
 
-def pair_parents(parents: DataFrame, *keys: str) -> DataFrame:
+def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """`(pair_id, p1_id, p2_id, p1, p2)`: ranks 0 and 1 mate, then 2 and 3, and so on."""
     return (
         parents.withColumn("pair_id", F.expr("rank div 2"))
-        .repartition(shuffle_width(parents.sparkSession), "pair_id")
+        .repartition(partitions or shuffle_width(parents.sparkSession), "pair_id")
         .groupBy(*keys, "pair_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, tour_id, itinerary))) AS mates"))
         .selectExpr(
@@ -100,7 +100,8 @@ def replace_worst(ranked: DataFrame, children: DataFrame, survivors: int | str,
     """The next population: the best `survivors` take their rank as `tour_id`, and the children follow."""
     kept = ranked.where(f"rank < {survivors}").selectExpr("rank AS tour_id", "false AS is_child", "itinerary", *carried)
     born = children.selectExpr(f"child_id + {survivors} AS tour_id", "true AS is_child", "* EXCEPT (child_id)")
-    return kept.unionByName(born, allowMissingColumns=True)
+    # Both sides read `ranked`, so Spark rewrites the second. Only as the first do cached children match their cache.
+    return born.unionByName(kept, allowMissingColumns=True)
 
 
 def next_generation(

@@ -66,11 +66,18 @@ class Generation:
         counts = {at: breeding.parent_count(size, parents[at] if parents else None) for at, size in self.sizes.items()}
         survivors = _chosen_by("population", {at: self.sizes[at] - count for at, count in counts.items()})
         rate_pct = _chosen_by("population", dict(enumerate(rates_pct)))
-        pairs = breeding.pair_parents(breeding.select_parents(self.ranked, _chosen_by("population", counts)), *_KEYS)
+        selected = breeding.select_parents(self.ranked, _chosen_by("population", counts))
+        width = partitions_for(selected.sparkSession, sum(counts.values()))
+        pairs = breeding.pair_parents(selected, *_KEYS, partitions=width)
         children = breeding.greedy_crossover(pairs, self.cities, *_KEYS)
         children = tour_lengths(breeding.swap_mutation(children, "child_id", rate_pct, seed, "generation"), self.cities)
-        replaced = breeding.replace_worst(self.ranked, children, survivors, *_KEYS, "length_micro")
-        return self._superseded_by(replaced.withColumn("generation", F.expr("generation + 1")), self.number + 1)
+        # A range sort reads its input twice, first to sample it. The cache lets each child be bred only once.
+        children.persist()
+        try:
+            replaced = breeding.replace_worst(self.ranked, children, survivors, *_KEYS, "length_micro")
+            return self._superseded_by(replaced.withColumn("generation", F.expr("generation + 1")), self.number + 1)
+        finally:
+            children.unpersist()
 
     def migrate(self) -> "Generation":
         """Copy each population's best tour over the worst of the next, the last passing on to the first."""
