@@ -3,99 +3,141 @@
 See Jauhiainen et al., "HeLI, a word-based backoff method for language identification" (2016). Words are
 runs of letters in lower case. A known word scores its log frequency in each language. Any other scores the
 mean over its known n-grams of the greatest length that has any. The best total wins.
+
+The model keeps every word and n-gram that it has seen. A term's `gains` say how far its log frequency in each
+language lies above that of an unseen term. They are whole numbers, so sums do not depend on partitioning.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.llm.batches import SCATTER, arrow_schema, map_texts, run_bounds, split_words, text_slices
-from tallypath.llm.columns import text_or_empty
-from tallypath.runtime.lineage import park, release
+from tallypath.llm.batches import arrow_schema, map_texts, split_words, text_slices
+from tallypath.llm.columns import let, text_or_empty
+from tallypath.operators.joins import Lookup
+from tallypath.runtime.lineage import cut_and_sweep, park, release
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 # What a language has never shown counts as this share of one use in the largest language.
 UNSEEN_USES = 0.1
+GAINS_PER_NAT = 2**12
 # Words are counted over this many bytes of text before their counts are shuffled.
 COUNTING_BYTES = 8 * 1024**2
+# Longer words are always joined, which bounds the bytes of those that are broadcast.
+MAX_BROADCAST_WORD_BYTES = 64
 
 WORD_COUNTS = "lang string, term string, uses bigint"
-
-
-class Frequencies(NamedTuple):
-    """Words or n-grams of one length, with a row of log frequencies for each and a column per language."""
-
-    terms: pa.Array
-    logs: np.ndarray
+PARTIAL_SCORES = "n_words bigint, has_letter boolean, gains array<bigint>, rare array<struct<term string, uses bigint>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages by code point, the words, and the n-grams by their length."""
+    """The languages by code point, and tables `(term, gains)` of the words and of the n-grams of each length."""
 
     languages: list[str]
-    words: Frequencies
-    grams: dict[int, Frequencies]
+    words: DataFrame
+    grams: dict[int, Lookup]
 
     @classmethod
-    def fit(cls, docs: DataFrame, longest_gram: int = 4, max_entries: int = 500_000) -> "LanguageModel":
-        """Count the words and n-grams of all rows of `(text, lang)` that have a language; repeats count again.
-
-        Each table keeps as many of its most frequent terms as fit `max_entries`, one entry per term and
-        language, which bounds the model that tasks receive. Rarer words are scored by their n-grams.
-        """
-        words = park(_count_words(docs))
-        grams = park(_count_grams(words, longest_gram))
-        counts = words.withColumn("level", F.lit(0)).unionByName(grams)
-        most_totals = MAX_LANGUAGES * (longest_gram + 1)
-        totals = counts.groupBy("level", "lang").sum("uses").take(most_totals + 1)
-        languages = sorted({row.lang for row in totals})
+    def fit(cls, docs: DataFrame, longest_gram: int = 4) -> "LanguageModel":
+        """Count the words and n-grams of all rows of `(text, lang)` that have a language; repeats count again."""
+        word_counts = park(_count_words(docs))
+        languages = sorted(row.lang for row in word_counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-        sizes = np.ones((longest_gram + 1, len(languages)))
-        for level, lang, uses in totals:
-            sizes[level, languages.index(lang)] = uses
-        tables = _most_frequent(counts, languages, sizes, max_entries)
-        release(words, grams)
-        return cls(languages, tables[0], dict(enumerate(tables[1:], 1)))
-
-    def predict(self, docs: DataFrame) -> DataFrame:
+        gram_counts = park(_count_grams(word_counts, longest_gram))
+        words = park(_gains(word_counts, languages))
+        grams = {
+            size: Lookup(_gains(gram_counts.where(F.col("size") == size), languages), "term")
+            for size in range(1, longest_gram + 1)
+        }
+        release(word_counts, gram_counts)
+        return cls(languages, words, grams)
+
+    def predict(self, docs: DataFrame, broadcast_entries: int = 2_000_000) -> DataFrame:
         """`(doc_id, lang_pred, score)` for every row, from its whole text alone; other columns are ignored.
 
         `score` runs from 0 to 1, and a tie goes to the first language by code point. A text that is null or
         has no letter is `und` with score 0, and so is every text if no language was learned.
-        """
-        keyed = {size: (_gram_keys(table.terms, size)[::size], table.logs) for size, table in self.grams.items()}
-        shared = docs.sparkSession.sparkContext.broadcast((tuple(self.words), keyed))
-        names = np.array([*self.languages, UNDETERMINED], object)
-
-        def describe(texts: pa.Array) -> list:
-            if len(names) == 1:
-                return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-            words = split_words(_letters(texts))
-            totals = words.sum_per_text(_word_scores(words.vocabulary, *shared.value)[words.ids])
-            # Words are far from independent, so the evidence grows only with the root of their number.
-            evidence = totals / np.sqrt(np.maximum(np.diff(words.bounds), 1))[:, None]
-            confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            return [names[np.where(has_letter, totals.argmax(axis=1), -1)], confidence * has_letter]
 
+        The most frequent words, up to `broadcast_entries` of them times languages, are scored where the texts
+        lie. All others are joined to the model, so this number has no effect on the result.
+        """
+        if not self.languages:
+            return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        partial = park(self._partial_scores(docs, broadcast_entries).withColumn("row", F.monotonically_increasing_id()))
+        weighted = self._combined(lambda gain: F.sum(gain * F.col("uses")))
+        # A word comes once per text here. Adaptive execution splits one that is rare only in the model.
+        rare = cut_and_sweep(
+            partial.select("row", F.inline("rare"))
+            .join(self.words, "term", "left")
+            .groupBy("row", F.expr("if(gains IS NULL, term, NULL) AS unseen"))
+            .agg(weighted, F.sum("uses").alias("uses"))
+            .withColumn("word", F.monotonically_increasing_id())
+        )
+        unseen = rare.where("unseen IS NOT NULL").selectExpr("word", "row", "uses", "unseen AS term")
+        parts = [partial, rare, *self._backed_off(unseen)]
+        totals = reduce(DataFrame.union, (part.select("row", "gains") for part in parts))
+        totals = totals.groupBy("row").agg(self._combined(F.sum))
+        predicted = park(partial.drop("gains").join(totals, "row").select("doc_id", *self._verdict()))
+        release(*parts)
+        return predicted
+
+    def _partial_scores(self, docs: DataFrame, broadcast_entries: int) -> DataFrame:
+        """Each text's `gains` from the most frequent words, and its other words with their uses."""
+        frequent = _most_frequent(self.words, broadcast_entries // len(self.languages))
+        matrix = frequent["gains"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.languages))
+        # A last row of zeros serves the words that are not among them.
+        table = frequent["term"].combine_chunks(), np.pad(matrix, [(0, 1), (0, 0)])
+        shared = docs.sparkSession.sparkContext.broadcast(table)
         text = F.make_valid_utf8(text_or_empty())
-        return map_texts(docs, F.col("doc_id"), text, describe, "lang_pred string, score double")
+        return map_texts(docs, F.col("doc_id"), text, lambda texts: _score(texts, *shared.value), PARTIAL_SCORES)
+
+    def _backed_off(self, unseen: DataFrame) -> Iterator[DataFrame]:
+        """For each length, `(row, gains)` of the `unseen` words whose longest known n-grams have that length."""
+        mean = self._combined(lambda gain: F.floor(F.avg(gain)) * F.col("uses"))
+        for size in sorted(self.grams, reverse=True):
+            grams = unseen.withColumn("term", F.explode(_grams(size, size)))
+            scored = cut_and_sweep(self.grams[size].join(grams).groupBy("word", "row", "uses").agg(mean))
+            yield scored
+            unseen = unseen.join(scored, "word", "left_anti")
+
+    def _combined(self, aggregate: Callable[[Column], Column]) -> Column:
+        """Aggregate the column `gains` language by language."""
+        return F.array(*(aggregate(F.col("gains")[at]) for at in range(len(self.languages)))).alias("gains")
+
+    def _verdict(self) -> tuple[Column, Column]:
+        gains, has_letter = F.col("gains"), F.col("has_letter")
+        winner = F.element_at(F.lit(self.languages), F.array_position(gains, F.array_max(gains)).cast("int"))
+        # Words are far from independent, so the evidence grows only with the root of their number.
+        unit = GAINS_PER_NAT * F.sqrt(F.greatest("n_words", F.lit(1)))
+
+        def confidence(best: Column) -> Column:
+            return 1 / F.aggregate(gains, F.lit(0.0), lambda odds, gain: odds + F.exp((gain - best) / unit))
+
+        return (
+            F.when(has_letter, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(has_letter, let(F.array_max(gains), confidence)).otherwise(0.0).alias("score"),
+        )
 
 
 def _letters(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
 
 
+def _grams(shortest: int, longest: int) -> Column:
+    """The longest permitted n-gram at each position of `term` with a space at each end, in one pass over it."""
+    return F.regexp_extract_all(F.expr("concat(' ', term, ' ')"), F.lit(f"(?=(.{{{shortest},{longest}}}))."), 1)
+
+
 def _count_words(docs: DataFrame) -> DataFrame:
     fields = arrow_schema(WORD_COUNTS)
 
@@ -111,73 +153,51 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _count_grams(words: DataFrame, longest: int) -> DataFrame:
-    """N-grams of the words with a space at each end. Only the longest are cut from words; the rest are prefixes."""
+    """`(lang, size, term, uses)`. Only the longest n-grams are cut from words; the rest are their prefixes."""
     uses = F.sum("uses").alias("uses")
     return (
-        words.selectExpr("lang", "uses", "concat(' ', term, ' ') AS padded")
-        .selectExpr("*", "explode(sequence(1, length(padded))) AS start")
-        .groupBy("lang", F.expr(f"substring(padded, start, {longest}) AS gram"))
+        words.select("lang", "uses", F.explode(_grams(1, longest)).alias("gram"))
+        .groupBy("lang", "gram")
         .agg(uses)
-        .selectExpr("*", "explode(sequence(1, length(gram))) AS level")
-        .groupBy("lang", "level", F.expr("left(gram, level) AS term"))
+        .selectExpr("*", "explode(sequence(1, length(gram))) AS size")
+        .groupBy("lang", "size", F.expr("left(gram, size) AS term"))
         .agg(uses)
     )
 
 
-def _most_frequent(counts: DataFrame, languages: list[str], sizes: np.ndarray, max_entries: int) -> list[Frequencies]:
-    """One table per level. A histogram of each term's highest frequency in any language finds the cut-off."""
-    if not languages:
-        return [Frequencies(pa.array([], pa.string()), np.zeros((0, 0)))] * len(sizes)
-    column = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    size = F.lit(sizes.ravel())[F.col("level") * len(languages) + F.col("column")]
-    terms = park(
-        counts.withColumn("column", column)
-        .withColumn("log", F.log(F.col("uses") / size))
-        .groupBy("level", "term")
-        .agg(F.collect_list(F.struct("column", "log")).alias("entries"), F.floor(-8 * F.max("log")).alias("rarity"))
-    )
-    room, cut_offs = [max_entries // len(languages)] * len(sizes), [-1] * len(sizes)
-    for level, rarity, count in sorted(terms.groupBy("level", "rarity").count().collect()):
-        room[level] -= count
-        if room[level] >= 0:
-            cut_offs[level] = rarity
-    kept = terms.where(F.col("rarity") <= F.lit(cut_offs)[F.col("level")]).toArrow()
-    release(terms)
-    tables = []
-    for level, level_sizes in enumerate(sizes):
-        rows = kept.filter(pc.field("level") == level)
-        logs = np.full((len(rows), len(languages)), math.log(UNSEEN_USES / level_sizes.max()), np.float32)
-        entries = rows["entries"].combine_chunks()
-        columns, values = (field.to_numpy() for field in entries.flatten().flatten())
-        logs[entries.value_parent_indices().to_numpy(), columns] = values
-        tables.append(Frequencies(rows["term"].combine_chunks(), logs))
-    return tables
-
-
-def _gram_keys(terms: pa.Array, size: int) -> np.ndarray:
-    """A 64-bit key for the n-gram at each position of the terms laid end to end."""
-    points = np.frombuffer("".join(terms.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-    keys = np.zeros(max(0, len(points) - size + 1), np.uint64)
-    for offset in range(size):
-        keys = (keys ^ keys >> 32 ^ points[offset : offset + len(keys)]) * SCATTER
-    return keys
-
-
-def _word_scores(vocabulary: pa.Array, words: tuple, grams: dict[int, tuple]) -> np.ndarray:
-    """A row of scores for each word. Where nothing about it is known, all languages score zero."""
-    terms, logs = words
-    rows = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()
-    scores = np.zeros((len(rows), logs.shape[1]), np.float32)
-    scores[rows >= 0] = logs[rows[rows >= 0]]
-    unknown = np.flatnonzero(rows < 0)
-    for size, (keys, gram_logs) in sorted(grams.items(), reverse=True):
-        padded = pc.binary_join_element_wise(" ", vocabulary.take(unknown).cast(pa.string()), " ", "")
-        owners = np.repeat(unknown, pc.utf8_length(padded).to_numpy())
-        found = pd.Index(keys).get_indexer(_gram_keys(padded, size))
-        is_hit = (found >= 0) & (owners[: len(found)] == owners[size - 1 :])
-        owners = owners[: len(found)][is_hit]
-        bounds = run_bounds(owners)
-        scored = owners[bounds[:-1]]
-        scores[scored] = np.add.reduceat(gram_logs[found[is_hit]], bounds[:-1]) / np.diff(bounds)[:, None]
-        unknown = np.setdiff1d(unknown, scored, assume_unique=True)
-    return scores
+def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """`(term, gains)` from the counts `(lang, term, uses)`."""
+    sizes = dict(counts.groupBy("lang").sum("uses").collect())
+
+    def gain(lang: str) -> Column:
+        uses = F.max(F.when(F.col("lang") == lang, F.col("uses")))
+        nats = F.log(uses) + math.log(max(sizes.values()) / (UNSEEN_USES * sizes[lang]))
+        return F.coalesce((GAINS_PER_NAT * nats).cast("int"), F.lit(0))
+
+    return counts.groupBy("term").agg(F.array(*map(gain, languages)).cast("array<int>").alias("gains"))
+
+
+def _most_frequent(words: DataFrame, room: int) -> pa.Table:
+    """At most `room` words. A histogram of each word's highest gain in any language finds the cut-off."""
+    band, least = F.floor(8 * F.array_max("gains") / GAINS_PER_NAT), math.inf
+    for number, count in sorted(words.groupBy(band).count().collect(), reverse=True):
+        room -= count
+        if room >= 0:
+            least = number
+    return words.where(band >= least).where(F.octet_length("term") <= MAX_BROADCAST_WORD_BYTES).toArrow()
+
+
+def _score(texts: pa.Array, terms: pa.Array, gains: np.ndarray) -> list:
+    """The columns of `PARTIAL_SCORES`."""
+    words = split_words(_letters(texts))
+    sizes = np.diff(words.bounds)
+    found = pc.index_in(words.vocabulary, terms).fill_null(-1).to_numpy()[words.ids]
+    placed = np.repeat(np.arange(len(texts)), sizes) << 32 | words.ids
+    rare, uses = np.unique(placed[found < 0], return_counts=True)
+    entries = pa.StructArray.from_arrays([words.vocabulary.take(rare & 0xFFFFFFFF), uses], ["term", "uses"])
+    return [
+        sizes,
+        pc.match_substring_regex(texts, r"\pL"),
+        list(words.sum_per_text(gains[found]).astype(np.int64)),
+        pa.ListArray.from_arrays(np.searchsorted(rare >> 32, np.arange(len(texts) + 1)), entries),
+    ]

@@ -1,7 +1,10 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from tallypath.llm import queries
+from tallypath.llm import language, queries
 from tallypath.llm.language import LanguageModel
 from tests.llm.models import DOCS, prose
 from tests.support import rows_of
@@ -9,6 +12,52 @@ from tests.support import rows_of
 LABELLED = "text string, lang string"
 
 
+def terms_of(word, size):
+    """The word itself for size 0, else its n-grams."""
+    return [f" {word} "[at : at + size] for at in range(len(word) + 3 - size)] if size else [word]
+
+
+def brute_force(training, texts):
+    """`(language, score)` for texts of small letters and spaces, in floating point."""
+    languages = sorted({lang for _, lang in training})
+    counts = {size: {lang: Counter() for lang in languages} for size in (0, 4, 3, 2, 1)}
+    for text, lang in training:
+        for size, by_language in counts.items():
+            by_language[lang].update(term for word in text.split() for term in terms_of(word, size))
+
+    def logs(word):
+        for size, by_language in counts.items():
+            tables = list(by_language.values())
+            unseen = 0.1 / max(table.total() for table in tables)
+            if known := [term for term in terms_of(word, size) if any(term in table for table in tables)]:
+                return np.log([[table[term] / table.total() or unseen for table in tables] for term in known]).mean(0)
+        return np.zeros(len(languages))
+
+    for text in texts:
+        evidence = sum(map(logs, text.split())) / math.sqrt(len(text.split()))
+        yield languages[evidence.argmax()], 1 / np.exp(evidence - evidence.max()).sum()
+
+
+def test_scores_match_brute_force_whatever_is_broadcast(table, no_broadcast):
+    draw = np.random.default_rng(3)
+
+    def babble(letters, words):
+        return " ".join("".join(draw.choice(list(letters), draw.integers(1, 7))) for _ in range(words))
+
+    training = [(babble("aaabcde𐐨", 150), "x"), (babble("abcdeef", 90), "y"), (babble("bçç𐐨", 40), "z")]
+    texts = [babble("abcdefçq𐐨", 3) for _ in range(60)] + [f"{word} {word}" for word in training[1][0].split()]
+    model, docs = LanguageModel.fit(table(training, LABELLED)), table(list(enumerate(texts)), DOCS)
+    joined, mixed, broadcast = (rows_of(model.predict(docs, entries)) for entries in (0, 150, 10**6))
+    assert joined == mixed == broadcast
+    expected = [(lang, pytest.approx(score, abs=1e-3)) for lang, score in brute_force(training, texts)]
+    assert [row[1:] for row in joined] == expected
+
+
+def test_a_text_may_be_one_very_long_word(table):
+    model = LanguageModel.fit(table([("äb" * 300_000, "x"), ("cd", "y")], LABELLED))
+    assert rows_of(model.predict(table([(1, "bä" * 200_000)], DOCS)).drop("score")) == [(1, "x")]
+
+
 def test_words_come_first_and_then_ever_shorter_grams(table):
     training = [("abab ababab abba baba " * 5, "x"), ("Ab, çdçd dçdç dd!", "y"), ("abab", None), (None, "z")]
     model = LanguageModel.fit(table(training, LABELLED))
@@ -23,12 +72,12 @@ def test_a_tie_goes_to_the_first_language_for_every_repeated_row(table):
     assert rows_of(model.predict(table([(None, "same")] * 2, DOCS))) == [(None, "a", pytest.approx(0.5))] * 2
 
 
-def test_a_small_model_still_scores_every_text(table):
+def test_a_small_broadcast_still_scores_every_text(table):
     syllables = {"x": "ka lo mi ren tus".split(), "y": "ka mo li ner sut".split()}
     docs = table([(n, prose(n, 30, syllables["xy"[n % 2]]), "xy"[n % 2]) for n in range(80)], f"{DOCS}, lang string")
-    model = LanguageModel.fit(docs.where("doc_id < 40"), max_entries=60)
-    assert all(frequencies.logs.size <= 60 for frequencies in (model.words, *model.grams.values()))
-    assert all(row.lang_pred == "xy"[row.doc_id % 2] for row in model.predict(docs).collect())
+    model = LanguageModel.fit(docs.where("doc_id < 40"))
+    assert len(language._most_frequent(model.words, 30)) <= 30 < model.words.count()
+    assert all(row.lang_pred == "xy"[row.doc_id % 2] for row in model.predict(docs, broadcast_entries=60).collect())
 
 
 def test_nothing_to_learn_from(table):
