@@ -3,6 +3,7 @@
 Everything goes to the shared folder named by `spark.checkpoint.dir`.
 """
 
+import atexit
 import tempfile
 import uuid
 from typing import Any
@@ -20,7 +21,10 @@ _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset. It gets a new temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
@@ -30,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallypath-"))
+        own = tempfile.TemporaryDirectory(prefix="tallypath-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
