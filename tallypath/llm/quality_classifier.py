@@ -53,7 +53,7 @@ class QualityModel:
     def fit(
         cls, positives: DataFrame, unlabelled: DataFrame, prior: float | None = None, max_rows: int = 20_000
     ) -> "QualityModel":
-        """Minimise the non-negative risk over two tables with the column `features`.
+        """Minimise the non-negative risk over two tables of `(doc_id, features)`.
 
         The weights are fitted on at most `max_rows` of each, chosen by hash. The class `prior`, the share of
         good texts among the unlabelled ones, is estimated from all rows of both. Repeated rows count again.
@@ -129,7 +129,8 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
 
 
 def _sample(rows: DataFrame, max_rows: int) -> np.ndarray:
-    draw = F.shiftrightunsigned(F.xxhash64("features"), 11) / 2**53
+    """Copies of a text are drawn one by one, by their ids, so that a large group gets only its share."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 11) / 2**53
     thinned = rows.select("features").where(draw < 2 * max_rows / max(rows.count(), 1))
     return np.array(thinned.orderBy(draw).limit(max_rows).toArrow()["features"].to_pylist())
 

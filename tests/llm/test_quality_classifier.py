@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tallypath.llm import queries
+from tallypath.llm import quality_classifier, queries
 from tallypath.llm.quality_classifier import QualityModel, text_features
 from tallypath.runtime.lineage import park
 from tests.llm.models import DOCS, junk, prose
@@ -39,3 +39,9 @@ def test_held_out_accuracy_on_the_given_table(spark, data_root):
     rows = queries.quality_scores(spark, f"{data_root}/sf0.01").where("held_out").join(labels, "doc_id").collect()
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) >= 0.93
+
+
+def test_a_large_group_of_copies_gets_its_share_of_the_sample(spark):
+    rows = spark.range(9000).selectExpr("id AS doc_id", "array(double(if(id % 3 = 0, -1, id))) AS features")
+    sample = quality_classifier._sample(rows, 1500)
+    assert len(sample) == 1500 and 0.28 < (sample == -1).mean() < 0.39
