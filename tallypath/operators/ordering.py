@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut
 
 Order = Sequence[Column | str]
@@ -16,6 +17,8 @@ Order = Sequence[Column | str]
 POSITION_BITS = 33
 # Up to this limit on a rank, Spark applies it before the shuffle by itself.
 MAX_PUSHED_DOWN_LIMIT = 1_000
+# A quantile sketch misses the exact rank by at most one in this many rows.
+QUANTILE_ACCURACY = 10_000
 
 # How `with_preceding` aggregates rows, and how it combines two partial results that may be null.
 _AGGREGATES = {
@@ -57,6 +60,22 @@ def with_rank(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
     )
 
 
+def is_among_first(rows: DataFrame, order: Sequence[str], count: int, size: int) -> Column:
+    """A condition that exactly the first `count` of the `size` rows meet. The rows are read more than once.
+
+    `order` names numeric columns without nulls that tell all rows apart. A quantile sketch of the first one
+    brackets the cut-off, so only the few rows within the bracket are sorted.
+    """
+    if not 0 < count < size:
+        return F.lit(count > 0)
+    lead, slack = F.col(order[0]).cast("double"), 2 / QUANTILE_ACCURACY + 1 / size
+    shares = [max(0.0, count / size - slack), min(1.0, count / size + slack)]
+    low, high = rows.agg(F.percentile_approx(lead, shares, QUANTILE_ACCURACY)).first()[0]
+    bracket = with_rank(rows.where(lead.between(low, high)).select(*order), order, "_rank")
+    (last,) = bracket.where(F.col("_rank") == count - 1 - rows.where(lead < low).count()).collect()
+    return F.struct(*order) <= F.struct(*(F.lit(last[name]).alias(name) for name in order))
+
+
 def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, **totals: Column) -> DataFrame:
     """Add running sums of `totals`, each including its own row, along `order` within each group.
 
@@ -73,12 +92,17 @@ def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, **
 
 
 def in_blocks(rows: DataFrame, group: str, order: Sequence[str], size: int, name: str) -> DataFrame:
-    """Cut each group's sorted `order` tuples into arrays of `size`: `(group, block_no, name)`."""
+    """Cut each group's sorted `order` tuples into arrays of `size`: `(group, block_no, name)`.
+
+    Rows are numbered where the range sort leaves them. Only groups of several blocks look up their first rank.
+    """
     if size < 1:
         raise ValueError("A block must hold at least one entry.")
-    numbered = with_running_totals(rows.select(group, *order), [group], order, _number=F.lit(1))
-    block_no = F.expr(f"int((_number - 1) div {size})").alias("block_no")
-    return numbered.groupBy(group, block_no).agg(F.sort_array(F.collect_list(F.struct(*order))).alias(name))
+    ranked = with_rank(rows.select(group, *order), [group, *order], "_rank")
+    extents = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count("*").alias("_rows"))
+    numbered = Lookup(extents.where(f"_rows > {size}"), group).join(ranked, "left")
+    blocked = numbered.withColumn("block_no", F.expr(f"coalesce(int((_rank - _first) div {size}), 0)"))
+    return blocked.groupBy(group, "block_no").agg(F.sort_array(F.collect_list(F.struct(*order))).alias(name))
 
 
 def concat_in_order(

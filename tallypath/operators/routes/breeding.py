@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallypath.functions import itineraries, tour_arrays
 from tallypath.functions.itineraries import ALPHABET
+from tallypath.operators.ordering import is_among_first
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.scoring import neighbour_counts, rank_tours, tour_lengths
-from tallypath.runtime.lineage import cut_and_count, release
+from tallypath.operators.routes.scoring import SHORTEST_FIRST, neighbour_counts, rank_tours, tour_lengths
+from tallypath.runtime.lineage import cut_and_count
 from tallypath.runtime.sizing import shuffle_width
 
 DEFAULT_RATE_PCT = 5
@@ -27,12 +28,19 @@ def parent_count(population: int, wanted: int | None = None) -> int:
     return wanted
 
 
+def scored_population(tours: DataFrame, cities: CityMap) -> tuple[DataFrame, int]:
+    """`(tour_id, itinerary, length_micro)`, saved, and the number of tours."""
+    return cut_and_count(tour_lengths(tours.select("tour_id", "itinerary"), cities))
+
+
 def ranked_population(tours: DataFrame, cities: CityMap) -> tuple[DataFrame, int]:
     """`(tour_id, itinerary, length_micro, rank)` and the number of tours."""
-    scored, size = cut_and_count(tour_lengths(tours.select("tour_id", "itinerary"), cities))
-    ranked = rank_tours(scored)
-    release(scored)
-    return ranked, size
+    # The ranking saves its result, so a cache is enough to score the tours once for its sample and its sort.
+    scored = tour_lengths(tours.select("tour_id", "itinerary"), cities).persist()
+    try:
+        return rank_tours(scored), scored.count()
+    finally:
+        scored.unpersist()
 
 
 def select_parents(ranked: DataFrame, parents: int | str) -> DataFrame:
@@ -124,8 +132,8 @@ def next_generation(
 
 def leg_frequencies(tours: DataFrame, cities: CityMap) -> DataFrame:
     """`(city_a, city_b, parent_tours, other_tours)`: how often each two cities are neighbours, with zeros."""
-    ranked, size = ranked_population(tours, cities)
-    selected = ranked.withColumn("is_parent", F.col("rank") < parent_count(size))
+    scored, size = scored_population(tours, cities)
+    selected = scored.withColumn("is_parent", is_among_first(scored, SHORTEST_FIRST, parent_count(size), size))
     unused = tours.sparkSession.range(1, len(cities.alphabet), numPartitions=1).selectExpr(
         "false AS is_parent", "explode(sequence(0, int(id) - 1)) AS city_a", "int(id) AS city_b", "0L AS tours"
     )

@@ -1,5 +1,6 @@
 """Better tours without breeding: local search, and new populations drawn from what good tours share."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.functions import tour_arrays
-from tallypath.operators.routes.breeding import DEFAULT_SEED, ranked_population
+from tallypath.operators.ordering import is_among_first
+from tallypath.operators.routes.breeding import DEFAULT_SEED, scored_population
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.scoring import neighbour_counts
+from tallypath.operators.routes.scoring import SHORTEST_FIRST, neighbour_counts
 from tallypath.runtime.sizing import partitions_for
 
 # Few enough tours for the search's working arrays to stay in the processor's cache.
@@ -52,8 +54,9 @@ def learned_tour_seeds(
     prior count, larger for short legs, keeps every leg possible and decides where evidence is scarce.
     The counts are raised to the power `sharpness`: higher values give shorter but less varied tours.
     """
-    ranked, size = ranked_population(tours, cities)
-    best = ranked.where(F.col("rank") * LEARN_FROM_ONE_IN < size).select("itinerary").distinct()
+    scored, size = scored_population(tours, cities)
+    is_best = is_among_first(scored, SHORTEST_FIRST, math.ceil(size / LEARN_FROM_ONE_IN), size)
+    best = scored.where(is_best).select("itinerary").distinct()
     counts = PRIOR_COUNT * np.exp(-cities.matrix / max(cities.matrix.mean(), 1))
     for a, b, seen in neighbour_counts(best, cities.alphabet).collect():
         counts[[a, b], [b, a]] += seen

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tallypath.functions import itineraries, tour_arrays
 from tallypath.functions.itineraries import ALPHABET, city_number
 from tallypath.operators.graph.distances import depot_distances
-from tallypath.operators.ordering import with_rank
+from tallypath.operators.ordering import QUANTILE_ACCURACY, with_rank
 from tallypath.operators.routes.cities import CityMap
 
 SHORTEST_FIRST = ["length_micro", "tour_id"]
-QUANTILE_ACCURACY = 10_000
 
 
 def valid_tours(tours: DataFrame, alphabet: str = ALPHABET) -> DataFrame:

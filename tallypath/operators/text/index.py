@@ -12,6 +12,7 @@ from tallypath.sources.tables import local_table
 
 MAX_INLINE_KEYWORDS = 2_000
 POSTINGS_PER_BLOCK = 128
+POSTINGS_PER_LINE = 100_000
 
 
 class Keywords:
@@ -87,6 +88,11 @@ def index_lines(counts: DataFrame, **sums: Column) -> DataFrame:
     return concat_in_order(counts, "keyword", ["n", "doc"], F.concat_ws(" ", "doc", "n"), " ", "postings", **sums)
 
 
+def index_blocks(counts: DataFrame, postings_per_line: int = POSTINGS_PER_LINE) -> DataFrame:
+    """`(keyword, block_no, postings)`: the `index_lines` in bounded pieces, so that no task gathers a keyword."""
+    return format_postings(posting_lists(counts, block_size=postings_per_line))
+
+
 def inverted_index(lines: DataFrame, keywords: Keywords) -> DataFrame:
     """`(keyword, postings)` for each keyword that occurs."""
     return index_lines(keyword_counts(lines, keywords))

@@ -33,8 +33,8 @@ def keywords(spark: SparkSession, data_dir: str) -> Keywords:
 
 
 def keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each keyword, the documents that hold it and how often."""
-    return index.inverted_index(corpus(spark, data_dir), keywords(spark, data_dir))
+    """For each keyword, the documents that hold it and how often. A very common keyword takes several rows."""
+    return index.index_blocks(index.keyword_counts(corpus(spark, data_dir), keywords(spark, data_dir)))
 
 
 def write_index(spark: SparkSession, data_dir: str) -> DataFrame:

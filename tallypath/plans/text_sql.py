@@ -48,10 +48,12 @@ _POSTINGS = "string_agg(doc || ' ' || n, ' ' ORDER BY n, doc) AS postings"
 _POSTING_ARRAY = "list({'n': n, 'doc': doc} ORDER BY n, doc) AS postings"
 
 
-def _blocks(term: str, counts: str, postings: str) -> str:
+def _blocks(term: str, counts: str, postings: str, size: int = 128) -> str:
     return f"""{WITH_COUNTS}
 SELECT {term}, block_no, {postings}
-FROM (SELECT *, ((row_number() OVER (PARTITION BY {term} ORDER BY n, doc) - 1) // 128)::INT AS block_no FROM {counts})
+FROM (
+    SELECT *, ((row_number() OVER (PARTITION BY {term} ORDER BY n, doc) - 1) // {size})::INT AS block_no FROM {counts}
+)
 GROUP BY ALL
 """
 
@@ -61,6 +63,8 @@ KEYWORD_HITS = f"{WITH_COUNTS} SELECT * FROM hits"
 TERM_FREQUENCIES = f"{WITH_COUNTS} SELECT * FROM counts"
 LINE_KEYWORD_COUNTS = f"{WITH_COUNTS} SELECT keyword, folder, doc, line_id, count(*) AS n FROM hits GROUP BY ALL"
 KEYWORD_INDEX = f"{WITH_COUNTS} SELECT keyword, {_POSTINGS} FROM keyword_counts GROUP BY keyword"
+INDEX_BLOCKS = _blocks("keyword", "keyword_counts", _POSTINGS, 100_000)
+INDEX_FILE_LINES = f"SELECT keyword, postings FROM ({INDEX_BLOCKS})"
 POSTING_LISTS = _blocks("keyword", "keyword_counts", _POSTING_ARRAY)
 FORMATTED_POSTINGS = _blocks("keyword", "keyword_counts", _POSTINGS)
 FULL_POSTING_LISTS = _blocks("token", "counts", _POSTING_ARRAY)

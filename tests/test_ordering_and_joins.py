@@ -37,6 +37,21 @@ def test_ranks_are_gapless_across_partitions(values):
     assert rows_of(ordering.with_rank(values, [F.desc("value"), "key", "at"])) == in_order(expected)
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 100, len(ROWS) - 1, len(ROWS)])
+def test_a_cut_off_falls_exactly_between_tied_rows(table, count):
+    rows = [(value, number) for number, (_, _, value) in enumerate(ROWS)]
+    values = table(rows, "value bigint, number bigint")
+    is_first = ordering.is_among_first(values, ["value", "number"], count, len(rows))
+    assert rows_of(values.where(is_first)) == sorted(rows)[:count]
+
+
+def test_a_cut_off_is_exact_where_the_sketch_is_not(spark):
+    size, count = 200_003, 77_777
+    values = spark.range(size, numPartitions=7).selectExpr(f"{2**60} + id * 7919 % {size} AS value")
+    first = values.where(ordering.is_among_first(values, ["value"], count, size))
+    assert first.agg(F.count("*"), F.max("value")).first() == (count, 2**60 + count - 1)
+
+
 def test_running_totals_carry_over_slice_borders(values):
     expected = [(*row, total) for rows in by_group() for row, total in zip(rows, accumulate(r[2] for r in rows))]
     assert rows_of(ordering.with_running_totals(values, ["key"], ["at"], total=F.col("value"))) == expected

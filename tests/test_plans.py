@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallypath.operators.graph.distances import DISTANCE
 from tallypath.operators.graph.network import Network
-from tallypath.operators.text.index import index_lines
+from tallypath.operators.text.index import index_lines, inverted_index
 from tallypath.plans import graph, routes, text
 from tallypath.runtime import sizing
 
@@ -27,12 +27,19 @@ def plan_of(capsys):
 
 
 def test_the_index_reads_two_columns_and_filters_before_it_shuffles(spark, data_dir, plan_of):
-    _, before_shuffle = plan_of(text.keyword_index(spark, data_dir)).rsplit("Exchange hashpartitioning", 1)
+    whole = inverted_index(text.corpus(spark, data_dir), text.keywords(spark, data_dir))
+    _, before_shuffle = plan_of(whole).rsplit("Exchange hashpartitioning", 1)
     assert "partial_count" in before_shuffle
     assert "INSET" in before_shuffle
     assert "ReadSchema: struct<doc:string,text:string>" in before_shuffle
 
 
+def test_sorted_postings_are_shuffled_by_block_and_never_by_keyword_alone(spark, data_dir, plan_of):
+    plan = plan_of(text.keyword_index(spark, data_dir))
+    (by_keyword,) = (line for line in plan.splitlines() if "hashpartitioning(keyword" in line)
+    assert "block_no" in by_keyword
+
+
 def test_counted_postings_are_shuffled_once_before_they_are_rendered(table, plan_of, no_broadcast):
     counts = table([("TCP", "a.txt", 2), ("TCP", "b.txt", 1)], "keyword string, doc string, n bigint")
     rendered, postings = plan_of(index_lines(counts)).split("MapInArrow")
