@@ -14,7 +14,7 @@ from tallypath.operators.text.positions import FILE
 from tallypath.runtime import files
 from tallypath.runtime.lineage import cut
 from tallypath.sources import index_files
-from tallypath.sources.corpus_files import read_corpus, scan_lines
+from tallypath.sources.corpus_files import list_files, read_corpus, scan_lines
 from tallypath.sources.tables import SCHEMAS, write_table
 from tallypath.sources.versioned import VersionedTable
 
@@ -36,19 +36,20 @@ def index_folder(
         raise ValueError("Give at least one keyword.")
     _refuse_existing(spark, output_path)
     counts = index.keyword_counts(scan_lines(spark, input_path), wanted)
-    if postings_per_line is None:
-        lines = index.index_lines(counts)
-    else:
-        lines = index.format_postings(index.posting_lists(counts, block_size=postings_per_line))
+    lines = index.index_lines(counts) if postings_per_line is None else index.index_blocks(counts, postings_per_line)
     index_files.write_index(lines, output_path)
     return index_files.read_index(spark, output_path)
 
 
 def load_corpus(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
-    """Store the text files under `input_path` as a table of numbered lines; return a summary per file."""
+    """Store the text files under `input_path` as a table of numbered lines; return a summary per file.
+
+    An empty file has no lines in the table, and a summary of zeros.
+    """
     _refuse_existing(spark, table_path)
     lines = read_corpus(spark, input_path).to(StructType.fromDDL(SCHEMAS["corpus_lines"]))
-    return index.file_summaries(write_table(lines, table_path))
+    summaries = index.file_summaries(write_table(lines, table_path))
+    return list_files(spark, input_path).join(summaries, FILE, "full").fillna(0)
 
 
 def merge_archive(spark: SparkSession, archive_path: str, output_path: str, quarantine_path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -30,6 +30,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """`(uri)` for the files that Spark has listed for `scan`. The list stays in the JVM, which holds it anyway."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    # Like `qualified`, leave out an empty authority.
+    return DataFrame(listed.toDF(), spark).selectExpr("regexp_replace(value, '^([^/]*:)///', '$1/') AS uri")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -16,12 +16,11 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     in order by `(split_start, sequence)`. An empty file has no lines. As everywhere in Spark, a name such
     as `notes.gz` means a compressed file, and a name with a colon cannot be read.
     """
-    relative = F.substr(_decoded("_metadata.file_path"), F.lit(len(files.qualified(spark, path)) + 2))
     return (
         spark.read.text(path, recursiveFileLookup=True)
         .where("left(_metadata.file_name, 1) NOT IN ('_', '.')")
         .select(
-            F.regexp_extract(relative, "(?s)^(.*)/", 1).alias("folder"),
+            _folder("_metadata.file_path", files.qualified(spark, path)),
             _decoded("_metadata.file_name").alias("doc"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("sequence"),
@@ -30,6 +29,13 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`(folder, doc)` for every file under `path` as `scan_lines` names it, empty files included."""
+    listed = files.input_files(spark.read.text(path, recursiveFileLookup=True))
+    doc = _decoded("substring_index(uri, '/', -1)").alias("doc")
+    return listed.select(_folder("uri", files.qualified(spark, path)), doc).where("left(doc, 1) NOT IN ('_', '.')")
+
+
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Lines `(doc, folder, line_id, text)`, numbered from 0 within each file.
 
@@ -47,6 +53,10 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return Lookup(shifts, *split).join(lines).selectExpr("doc", "folder", "sequence + shift AS line_id", "text")
 
 
+def _folder(path: str, root: str) -> Column:
+    return F.regexp_extract(F.substr(_decoded(path), F.lit(len(root) + 2)), "(?s)^(.*)/", 1).alias("folder")
+
+
 def _decoded(path: str) -> Column:
     """Spark reports paths percent-encoded but leaves '+' alone, which url_decode would read as a space."""
     return F.expr(f"if(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})")

@@ -67,12 +67,21 @@ def test_loading_reports_each_file(spark, tmp_path):
         ("", "b.txt", 2, 0, 3, 10, "UDP"),
         ("", "blank.txt", 1, 1, 0, 0, None),
         ("", "e+f%.txt", 1, 0, 1, 3, "LAN"),
+        ("", "empty.txt", 0, 0, 0, 0, None),
         ("", "me\u0301mö.txt", 2, 1, 1, 4, "\t𝐀 b"),
         ("one", "c d.txt", 1, 0, 1, 3, "UDP"),
         ("one/t+w%20o", "c d.txt", 3, 2, 1, 3, "UDP"),
     ]
 
 
+def test_loading_reports_empty_files(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.txt": "x", "o+n e/%41.txt": "", "_skipped": "", ".hidden": ""})
+    assert rows_of(load_corpus(spark, folder, str(tmp_path / "lines"))) == [
+        ("", "a.txt", 1, 0, 1, 1, "x"),
+        ("o+n e", "%41.txt", 0, 0, 0, 0, None),
+    ]
+
+
 def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
     folder = write_files(tmp_path, {name: "".join(f"{n}\r\n" for n in range(900)) for name in ("x.txt", "y/x.txt")})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -250,3 +259,16 @@ def test_fewer_profiles_than_clusters(spark, corpus):
     x, y, z = rows_of(clusters.document_clusters(lines, Keywords.of(spark, ["A", "B"])))
     assert x[2] == y[2] != z[2]
     assert [x[3], y[3], z[3]] == pytest.approx([0, 0, 0], abs=1e-6)
+
+
+def test_related_documents_stay_close_to_the_best_when_blocks_are_a_small_share(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    passages = queries.corpus(spark, data_dir).selectExpr("concat(folder, doc, line_id div 4) AS doc", "text")
+    counted = profiles.keyword_profiles(passages, queries.keywords(spark, data_dir))
+    (whole,) = counted.toArrow().sort_by("doc").combine_chunks().to_batches()
+    assert len(whole) > 50 * 512
+    matrix, _ = profiles._count_matrix(whole)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    best = np.sort(matrix[::100] @ matrix.T, axis=1)[:, -6:-1].sum()
+    found = dict(profiles.related_documents(counted).groupBy("doc").sum("similarity").collect())
+    assert sum(found.get(doc, 0) for doc in whole["doc"].to_pylist()[::100]) >= 0.95 * best
