@@ -1,6 +1,9 @@
 """Queries over the raw graph in `adjacency_lines` and the road network in `graph_edges`."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallypath.jobs import graph as jobs
 from tallypath.operators.graph import centrality, components, cycles, distances, edges, landmarks, paths
@@ -14,6 +17,7 @@ LANDMARKS = DEPOTS[:8]
 CLOSURES = DEPOTS[1:4]
 SERVICE_BUDGET = 120
 MAX_EDGES = 4
+FORECAST_FROM = datetime(2025, 3, 22, tzinfo=UTC)
 
 
 def roads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +196,10 @@ def learned_distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted road distances for all requests, from a saved model of those that were answered exactly."""
     requests = read_table(spark, data_dir, "path_requests")
     return landmarks.learn_distances(roads(spark, data_dir), requests, scratch_folder(spark, "distance-model"))
+
+
+def trip_distance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted distances for all trips, learnt from the earlier ones. Later trips have too many starts to search."""
+    trips, folder = read_table(spark, data_dir, "trip_requests"), scratch_folder(spark, "trip-model")
+    is_later = F.col("requested_at") >= FORECAST_FROM
+    return landmarks.learn_distances(roads(spark, data_dir), trips, folder, held_out=is_later)

@@ -1,4 +1,4 @@
-"""Queries over `corpus_lines`, `index_keywords`, `saved_searches`, `doc_revisions` and `documents`."""
+"""Queries over `corpus_lines`, `index_keywords`, `saved_searches`, `doc_revisions`, `ticket_lines` and `documents`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +129,12 @@ def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.keyword_suggestions(corpus(spark, data_dir), keywords(spark, data_dir))
 
 
+def ticket_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other names that each keyword goes by in trouble tickets, which a search for it would miss."""
+    tickets = read_table(spark, data_dir, "ticket_lines", spread=True)
+    return vocabulary.keyword_suggestions(tickets, keywords(spark, data_dir))
+
+
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's keyword counts, merge the revisions into them, and show both states."""
     stored = StoredIndex(spark, scratch_folder(spark, "keyword-counts"), keywords(spark, data_dir))

@@ -24,7 +24,9 @@ SCHEMAS = {
     "path_requests": "request_id bigint, start_vertex string, end_vertex string, requested_at timestamp",
     "route_stops": "route_id bigint, stop_no bigint, x int, y int, vertex string",
     "saved_searches": "search_id bigint, terms string, without_terms string",
+    "ticket_lines": "line_id bigint, text string",
     "tours": "tour_id bigint, itinerary string, submitted_at timestamp",
+    "trip_requests": "request_id bigint, start_vertex string, end_vertex string, requested_at timestamp",
 }
 
 # Spark does not split a file into pieces smaller than this by default.

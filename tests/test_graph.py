@@ -268,11 +268,15 @@ def test_the_distance_model_beats_the_landmark_bound_on_held_out_requests(table,
     assert errors["predicted"] < 0.8 * min(errors["lower"], errors["upper"])
 
 
-def test_the_distance_model_beats_the_landmark_bound_on_the_road_network(spark, data_root):
+@pytest.mark.parametrize(
+    "query, requests",
+    [(queries.learned_distance_model, "path_requests"), (queries.trip_distance_forecast, "trip_requests")],
+)
+def test_the_distance_model_beats_the_landmark_bound_on_the_road_network(spark, data_root, query, requests):
     data_dir = f"{data_root}/sf0.01"
     edges = [tuple(edge) for edge in queries.roads(spark, data_dir).collect()]
-    asked = spark.read.parquet(f"{data_dir}/path_requests.parquet").distinct()
-    scored = queries.learned_distance_model(spark, data_dir).where("held_out AND predicted IS NOT NULL")
+    asked = spark.read.parquet(f"{data_dir}/{requests}.parquet").distinct()
+    scored = query(spark, data_dir).where("held_out AND predicted IS NOT NULL")
     unseen = scored.join(asked, "request_id").collect()
     every = {start: models.distances(edges, start) for start in {row.start_vertex for row in unseen}}
     errors = {

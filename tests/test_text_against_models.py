@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -98,3 +98,24 @@ def test_citations(spark, corpus):
     hops = models.distances([*links, (text.JOURNAL, text.JOURNAL, 0)], text.JOURNAL)
     expected = [(doc, cites[doc], cited_by[doc], hops.get(doc)) for doc in sorted(corpus.docs)]
     assert rows_of(text.citation_distances(spark, corpus.data_dir)) == expected
+
+
+def test_ticket_synonyms(spark, corpus):
+    pairs = Counter(pair for row in corpus.rows("ticket_lines") for pair in pairwise(tokens(row["text"])))
+    firsts, seconds, usage, total = Counter(), Counter(), defaultdict(dict), pairs.total()
+    for (first, second), n in pairs.items():
+        firsts[first] += n
+        seconds[second] += n
+    for (first, second), n in pairs.items():
+        if (lift := (n - 1) / firsts[first] * total / seconds[second] / 5) > 1:
+            usage[first][">", second] = usage[second]["<", first] = math.log(lift)
+    expected = []
+    for keyword in corpus.keywords & usage.keys():
+        own, cosines = usage[keyword], {}
+        for token, other in usage.items():
+            if token not in corpus.keywords and len(shared := own.keys() & other.keys()) >= 2:
+                product = sum(own[context] * other[context] for context in shared)
+                cosines[token] = product / math.hypot(*own.values()) / math.hypot(*other.values())
+        expected += [(keyword, token) for _, token, _ in leading(cosines, 10)]
+    found = text.ticket_synonyms(spark, corpus.data_dir)
+    assert expected and rows_of(found.select("keyword", "token")) == sorted(expected)
