@@ -34,7 +34,7 @@ def index_folder(
     wanted = keywords if isinstance(keywords, Keywords) else Keywords.of(spark, keywords)
     if wanted.is_empty:
         raise ValueError("Give at least one keyword.")
-    _refuse_existing(spark, output_path)
+    files.refuse_existing(spark, output_path)
     counts = index.keyword_counts(scan_lines(spark, input_path), wanted)
     lines = index.index_lines(counts) if postings_per_line is None else index.index_blocks(counts, postings_per_line)
     index_files.write_index(lines, output_path)
@@ -46,7 +46,7 @@ def load_corpus(spark: SparkSession, input_path: str, table_path: str) -> DataFr
 
     An empty file has no lines in the table, and a summary of zeros.
     """
-    _refuse_existing(spark, table_path)
+    files.refuse_existing(spark, table_path)
     lines = read_corpus(spark, input_path).to(StructType.fromDDL(SCHEMAS["corpus_lines"]))
     summaries = index.file_summaries(write_table(lines, table_path))
     return list_files(spark, input_path).join(summaries, FILE, "full").fillna(0)
@@ -58,7 +58,7 @@ def merge_archive(spark: SparkSession, archive_path: str, output_path: str, quar
     A line repeated within a run counts once. Lines that break the format go to `quarantine_path` with
     their run. Returns `(keyword, docs, hits, postings)`.
     """
-    _refuse_existing(spark, output_path)
+    files.refuse_existing(spark, output_path)
     lines = cut(index_files.read_archive(spark, archive_path).distinct())
     write_table(lines.where(~index_files.is_good_line("line")), quarantine_path)
     merged = cut(index.merge_postings(index_files.parse_postings(lines)))
@@ -115,8 +115,3 @@ class StoredIndex:
         after = self.counts.read().selectExpr("keyword", "doc", "0L AS old_n", "n AS new_n")
         totals = [F.sum(name).alias(name) for name in ("old_n", "new_n")]
         return before.union(after).groupBy("keyword", "doc").agg(*totals)
-
-
-def _refuse_existing(spark: SparkSession, path: str) -> None:
-    if files.exists(spark, path):
-        raise FileExistsError(f"The output folder {path} already exists.")

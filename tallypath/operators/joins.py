@@ -17,13 +17,14 @@ class Lookup:
     """A table with few rows per key, computed and measured once, to be joined to skewed facts.
 
     It is broadcast if its measured size is within `spark.sql.autoBroadcastJoinThreshold`, and joined
-    with `salted_join` otherwise.
+    with `salted_join` otherwise. The same pass evaluates the SQL aggregates in `metrics` into `measured`.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, /, *keys: str, **metrics: str):
         self.keys = list(keys)
-        self.rows, measured = cut_and_measure(rows, size=f"coalesce(sum({_row_bytes(rows)}), 0)")
-        self.is_small = measured["size"] <= broadcast_limit(rows.sparkSession)
+        self.rows, self.measured = cut_and_measure(rows, bytes=f"coalesce(sum({_row_bytes(rows)}), 0)", **metrics)
+        self.is_empty = self.measured["bytes"] == 0
+        self.is_small = self.measured["bytes"] <= broadcast_limit(rows.sparkSession)
 
     def renamed(self, *names: str) -> "Lookup":
         """The same saved rows under other column names, to be joined in another role."""

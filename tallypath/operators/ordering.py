@@ -1,6 +1,6 @@
 """Ranks, running totals and ordered lists that never send a whole table or group to one task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +48,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return top_per_group(rows, key, [F.desc(name) for name in recency], 1).drop("rank")
 
 
-def with_rank(rows: DataFrame, order: Order, name: str = "rank") -> DataFrame:
+def with_rank(
+    rows: DataFrame, order: Order, name: str = "rank", save: Callable[[DataFrame], DataFrame] = cut
+) -> DataFrame:
     """Number all rows from 0 in the given order: a range sort plus each partition's offset."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The checkpoint makes the counts and the rows see the same sampled range bounds.
-    sliced = cut(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    # Saving makes the counts and the rows see the same sampled range bounds.
+    sliced = save(in_order.withColumn("_id", F.monotonically_increasing_id()))
     sliced = sliced.withColumn("_slice", F.shiftright("_id", POSITION_BITS))
     position = F.col("_id").bitwiseAND(2**POSITION_BITS - 1)
     return sliced.join(_carried_totals(sliced, [], {name: F.lit(1)}), "_slice", "left").select(

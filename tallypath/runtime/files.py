@@ -1,9 +1,15 @@
 """Small questions to whichever file system a path names (HDFS, an object store or the local disk)."""
 
 import hashlib
+import re
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+# Hadoop's names for file systems that PyArrow knows by another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
@@ -22,6 +28,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(f"The output folder {path} already exists.")
+
+
+def arrow_uri(path: str) -> str:
+    """A `qualified` path as PyArrow spells it."""
+    scheme, authority, rest = re.fullmatch(r"([^:/]+):(//[^/]*)?(.*)", path, re.DOTALL).groups()
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{authority or '//'}{quote(rest)}"
+
+
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and name for a `qualified` path. Python tasks cannot reach Hadoop's."""
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -50,6 +72,25 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fail if it exists."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def claim(spark: SparkSession, folder: str, **settings) -> None:
     """Mark `folder` as belonging to a job with these settings; fail if it belongs to one with others."""
     marker = f"_SETTINGS-{hashlib.sha256(repr(sorted(settings.items())).encode()).hexdigest()}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallypath.runtime import files
+from tallypath.runtime.buckets import read_bucketed, write_bucketed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -98,6 +99,15 @@ def park_and_measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dic
     return park(observed), observation.get
 
 
+def park_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `park`, for rows that are joined or grouped by `key` several times and should stay in place."""
+    path = scratch_folder(rows.sparkSession, "bucketed")
+    write_bucketed(rows, path, key, buckets)
+    saved = read_bucketed(rows.sparkSession, path, rows.schema.toNullable().toDDL(), key, buckets)
+    _own_folders[saved] = path
+    return saved
+
+
 def release(*superseded: DataFrame) -> None:
     """Delete the files that `cut` or `park` wrote for results that nothing will read again."""
     for saved in superseded:
