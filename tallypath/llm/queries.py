@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypath.llm.columns import document_key
+from tallypath.llm.context_tree import ContextTree
+from tallypath.llm.filter_audit import FILTERS, audit_filters, filter_failures
 from tallypath.llm.language import LanguageModel
 from tallypath.llm.mixing import Mix, cyclic_weights, letter_share, with_sampling_keys
 from tallypath.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -11,15 +14,17 @@ from tallypath.llm.packing import pack_documents
 from tallypath.llm.quality_classifier import QualityModel, text_features
 from tallypath.llm.quality_rules import LabelModel, with_measures, with_verdicts
 from tallypath.llm.repeats import remove_repeats
+from tallypath.llm.unigrams import UnigramModel
 from tallypath.llm.url_filter import declared_links, filter_urls
 from tallypath.llm.warc import Archive
+from tallypath.llm.whitening import Whitening
 from tallypath.runtime.lineage import park, scratch_folder
 from tallypath.sources.tables import local_table, read_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<double>",
-    "labels": "doc_id bigint, quality bigint",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
 }
 
@@ -117,6 +122,39 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by context-tree weighting and by word counts, learned from six sevenths."""
+    docs, held_out = read(spark, data_dir, "documents").withColumn("key", document_key()), _fold(7) == 2
+    by_words = UnigramModel.fit(docs.where(~held_out)).score(docs, "key").withColumnRenamed("score", "base_score")
+    by_bytes = ContextTree.fit(docs.where(~held_out)).score(docs, "key").drop("doc_id").distinct()
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"]
+    return by_words.join(by_bytes, "key").select("doc_id", held_out.alias("held_out"), *measures)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates on the four leading components, one row each."""
+    embeddings = read(spark, data_dir, "embeddings")
+    model = Whitening.fit(embeddings, components=4)
+    coordinates = model.transform(embeddings).select("*", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what five filters remove at each step of each order in which they could run."""
+    docs = read(spark, data_dir, "documents").withColumn("part", F.coalesce("source", F.lit("")))
+    marks = [F.expr("max(quality = 1) AS good"), F.expr("max(toxic = 1) AS toxic")]
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    return audit_filters(filter_failures(docs, "part").join(labels, "doc_id", "left"), FILTERS, ["good", "toxic"])
+
+
 def _fold(count: int) -> Column:
     """A document's fold, from its id. A null id is in the first."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % count, F.lit(0))
