@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.operators.graph.edges import two_way, with_hop_costs
+from tallypath.operators.graph.edges import two_way
 from tallypath.operators.graph.network import Network
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut_and_count, park
@@ -21,19 +21,19 @@ class NegativeCycleError(ValueError):
 
 
 def settle(network: Network, seeds: DataFrame, first_check: int, budget: int | None = None) -> DataFrame:
-    """Least `cost` from the seeds in a network of `with_hop_costs` edges, or `NegativeCycleError`.
+    """Least `cost` from the seeds, with the fewest `hops` that achieve it, or `NegativeCycleError`.
 
     Waiting one step per vertex to prove a cycle is out of the question in a large graph. A search still
     running at step `first_check` is examined for one instead, and again each time its steps double.
     """
     next_check = first_check
-    for progress in network.searching(seeds, COST, budget=budget):
+    for progress in network.searching(seeds.selectExpr("*", "0L AS hops"), COST, budget=budget, count_hops=True):
         costs = progress.state.drop("active")
         if not progress.settled and progress.steps >= next_check:
             next_check = 2 * progress.steps
-            on_cycles, found = _on_cycles(_best_predecessors(network, costs))
+            looping, found = on_cycles(_best_predecessors(network, costs))
             if found:
-                raise NegativeCycleError(on_cycles)
+                raise NegativeCycleError(looping)
     return costs
 
 
@@ -43,7 +43,7 @@ def negative_cycle_starts(edges: DataFrame) -> DataFrame:
     A negative cycle can be entered at an edge from which its running weight stays below zero, so only
     such walks are followed. Whatever reaches a cycle found is set aside, until the rest settles.
     """
-    network = Network(two_way(with_hop_costs(edges), back_weight="0"))
+    network = Network(two_way(edges, back_weight="0"))
     entries = edges.where("weight < 0").selectExpr("src AS vertex", "0L AS cost").distinct()
     doomed = network.vertices.limit(0)
     while True:
@@ -56,17 +56,18 @@ def negative_cycle_starts(edges: DataFrame) -> DataFrame:
 
 
 def _best_predecessors(network: Network, costs: DataFrame) -> DataFrame:
-    """`(vertex, ancestor)`: a neighbour that can offer each vertex its cost or less.
+    """`(vertex, ancestor)`: a neighbour that can offer each vertex its cost and hops, or better.
 
-    Along a cycle of such links the weights add up to at most zero, and with hop costs to less.
+    Along a cycle of such links the hops cannot rise all the way, so the weights add up to less than zero.
     """
-    offer = F.expr("min(struct(cost + weight AS cost, vertex AS src))")
+    offer = F.expr("min(struct(cost + weight AS cost, hops + 1 AS hops, vertex AS src))")
     best = network.follow(costs).where("weight IS NOT NULL").groupBy("dst").agg(offer).toDF("vertex", "offer")
-    return best.join(costs, "vertex").where("offer.cost <= cost").selectExpr("vertex", "offer.src AS ancestor")
+    is_no_worse = "offer.cost < cost OR offer.cost = cost AND offer.hops <= hops"
+    return best.join(costs, "vertex").where(is_no_worse).selectExpr("vertex", "offer.src AS ancestor")
 
 
-def _on_cycles(links: DataFrame) -> tuple[DataFrame, int]:
-    """The vertices on cycles of `links`, and their number, by pointer doubling.
+def on_cycles(links: DataFrame) -> tuple[DataFrame, int]:
+    """The vertices on cycles of `links (vertex, ancestor)`, and their number, by pointer doubling.
 
     Each pass drops the vertices whose chain ends and those that no chain leads to.
     """

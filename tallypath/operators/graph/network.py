@@ -28,6 +28,7 @@ class Progress(NamedTuple):
     state: DataFrame
     steps: int
     settled: bool
+    reached: int
 
 
 class Network:
@@ -59,6 +60,14 @@ class Network:
         self._loop_arcs = self._in_place(self._lay_out(edges))
         self._arcs = in_session(self._loop_arcs, self.spark)
         self.vertices = self._arcs.where("moves = 0").selectExpr("tail AS vertex")
+        self.has_hubs = self._hubs is not None
+
+    @property
+    def edges(self) -> DataFrame:
+        """`(src, dst, from_hub, cost columns...)`, without parallel edges."""
+        owner = F.substring_index("tail", self._stand_in_mark, 1)
+        arcs = self._with_lanes(self._arcs.where("is_edge").withColumn("vertex", owner))
+        return arcs.selectExpr("vertex AS src", "head AS dst", "lanes > 1 AS from_hub", *self._cost_columns)
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Join `rows` to the edges that leave their `vertex`, adding `dst` and the cost columns."""
@@ -96,6 +105,7 @@ class Network:
         budget: int | None = None,
         steps_per_save: int | None = None,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
+        count_hops: bool = False,
     ) -> Iterator[Progress]:
         """Frontier Bellman-Ford: lower labels along the edges until none improves.
 
@@ -103,7 +113,8 @@ class Network:
         are separate searches that share their rows, and `keys` tell further searches apart. With a single
         label, offers above `budget` are not made. `seeds` may say which rows are `active`; those that
         are no vertex vanish. A state that has outgrown the edges passes through `narrow`, which may make
-        rows inactive whose offers nobody needs.
+        rows inactive whose offers nobody needs. With `count_hops`, the column `hops` counts the edges behind a
+        single label, and of equal offers the one with fewer is lower.
         """
         offer = f"least({', '.join(f'{label} + {cost}' for label, cost in labels.items())}, NULL)"
         is_made = f"{offer} IS NOT NULL" if budget is None else f"({offer} <= {budget} OR NOT is_edge)"
@@ -115,6 +126,11 @@ class Network:
         improved = f"greatest({', '.join(f'{label} & 1' for label in labels)}, 0) = 1 AS active"
         unmarked = (f"shiftright({label}, 1) AS {label}" for label in labels)
         outcome = [F.expr(sql) for sql in (*keys, "head AS vertex", *unmarked, improved)]
+        if count_hops:
+            (label,) = labels
+            lowest = [F.expr(f"min(struct({offer} AS {label}, hops + int(is_edge) AS hops, moves)) AS best")]
+            kept = (*keys, "head AS vertex", f"best.{label}", "best.hops", "best.moves = 1 AS active")
+            outcome = [F.expr(sql) for sql in kept]
 
         state = seeds if "active" in seeds.columns else seeds.selectExpr("*", "true AS active")
         saved, steps, rows, settled = None, 0, self.size, False
@@ -139,7 +155,8 @@ class Network:
             release(*superseded)
             saved, rows, settled = state, max(self.size, measured["size"]), measured["active"] == 0
             searches, shown = measured["searches"], in_session(state, self.spark)
-            yield Progress(shown if settled else self._without_stand_ins(shown, keys, labels), steps, settled)
+            visible = shown if settled else self._without_stand_ins(shown, keys, labels)
+            yield Progress(visible, steps, settled, measured["size"])
             if narrow and not settled and rows > self.size:
                 state = narrow(shown)
 
