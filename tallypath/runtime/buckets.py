@@ -1,11 +1,11 @@
-"""Parquet folders bucketed by one column.
+"""Parquet folders bucketed by key columns.
 
-Joins and groupings on that column leave the rows in place, and a filter on it reads only the buckets that can
-match. Spark keeps bucketing in its catalog, so a folder is entered there for a moment, as an external table.
+Joins and groupings on the key leave the rows in place, and a filter on a single one reads only the buckets that
+can match. Spark keeps bucketing in its catalog, so a folder is entered there for a moment, as an external table.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallypath.runtime import files
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
     """Write a new folder; fail if `path` exists. Each task writes one file for each bucket that it has rows of."""
     files.refuse_existing(rows.sparkSession, path)
     with _passing_table(rows.sparkSession) as name:
-        writer = rows.write.bucketBy(buckets, key).sortBy(key)
+        writer = rows.write.bucketBy(buckets, *key).sortBy(*key)
         writer.saveAsTable(name, "parquet", path=files.qualified(rows.sparkSession, path))
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int) -> DataFrame:
     """The rows that `write_bucketed` stored with the same `key` and number of `buckets`, in any session."""
     with _passing_table(spark) as name:
-        layout = f"USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        columns = ", ".join(key)
+        layout = f"USING parquet CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION :path", {"path": files.qualified(spark, path)})
         return spark.table(name)
 

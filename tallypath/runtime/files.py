@@ -4,7 +4,7 @@ import hashlib
 import re
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for file systems that PyArrow knows by another.
@@ -44,6 +44,16 @@ def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(arrow_uri(path))
 
 
+def opens_in_tasks(spark: SparkSession, path: str) -> bool:
+    """Whether PyArrow, with its own libraries and credentials, can reach the file system of `path`."""
+    try:
+        system, name = locate_in_task(qualified(spark, path))
+        system.get_file_info(name)
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, location = locate(spark, folder)

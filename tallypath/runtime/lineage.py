@@ -6,6 +6,8 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`.
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -46,6 +48,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new `scratch_folder`, which is deleted when the block ends."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        system, location = files.locate(spark, path)
+        system.delete(location, True)
+
+
 def cut(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -102,8 +115,8 @@ def park_and_measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dic
 def park_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like `park`, for rows that are joined or grouped by `key` several times and should stay in place."""
     path = scratch_folder(rows.sparkSession, "bucketed")
-    write_bucketed(rows, path, key, buckets)
-    saved = read_bucketed(rows.sparkSession, path, rows.schema.toNullable().toDDL(), key, buckets)
+    write_bucketed(rows, path, [key], buckets)
+    saved = read_bucketed(rows.sparkSession, path, rows.schema.toNullable().toDDL(), [key], buckets)
     _own_folders[saved] = path
     return saved
 

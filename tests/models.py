@@ -24,6 +24,20 @@ def distances(edges, source):
     return {vertex: found[0] for vertex, found in best_paths(edges, source).items()}
 
 
+def dijkstra(edges, source):
+    """`{vertex: (distance, hops)}` for weights that are not negative; quick enough for large graphs."""
+    leaving, best, queue = defaultdict(list), {}, [(0, 0, source)]
+    for src, dst, weight in edges:
+        leaving[src].append((dst, weight))
+    while queue:
+        distance, hops, vertex = heapq.heappop(queue)
+        if vertex not in best:
+            best[vertex] = distance, hops
+            for dst, weight in leaving[vertex]:
+                heapq.heappush(queue, (distance + weight, hops + 1, dst))
+    return best
+
+
 def vertices(edges):
     return {vertex for edge in edges for vertex in edge[:2]}
 

@@ -19,6 +19,31 @@ def settings(spark, wanted):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_shuffles(spark):
+    """Yields a list, which afterwards holds the number of shuffles that the block has set up."""
+    context, counted = spark.sparkContext._jsc.sc(), []
+    first = context.newShuffleId()
+    yield counted
+    counted.append(context.newShuffleId() - first - 1)
+
+
+def executed_plan(frame):
+    """The text of the physical plan, and the rows that each of its shuffles has written so far."""
+    shuffled, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    text = waiting[0].toString()
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting.extend(node.children().apply(at) for at in range(node.children().size()))
+    return text, shuffled
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples, in an order that `in_order` reproduces."""
     return in_order(tuple(row) for row in frame.collect())
