@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallypath.operators.graph.distances import DISTANCE, reached_distances, shortest_distance
 from tallypath.operators.graph.edges import IS_ROAD, cheapest_edges, road_edges, vertices_of
 from tallypath.operators.graph.network import Network
+from tallypath.operators.graph.regional import RegionalGraph
+from tallypath.operators.graph.regions import balanced_regions
 from tallypath.operators.graph.updates import IS_ACCEPTED, LINK, link_changes, repair_distances
+from tallypath.operators.joins import Lookup
 from tallypath.runtime import files
 from tallypath.runtime.lineage import cut, release
 from tallypath.sources import adjacency_files
@@ -57,6 +60,42 @@ def export_adjacency(
     return lines
 
 
+class StoredRegions:
+    """A network split into balanced regions under `path`: a table of vertices, and a folder of edges per region."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, edges: DataFrame, regions: int = 16) -> None:
+        """Split `edges` by `balanced_regions` and store all of them, repeated ones too. Fails if `path` exists."""
+        files.refuse_existing(self.spark, self.path)
+        vertices = write_table(balanced_regions(edges, regions), f"{self.path}/vertices", "vertex")
+        homes = Lookup(vertices.selectExpr("vertex AS src", "region AS src_region"), "src")
+        placed = homes.join(edges.selectExpr("src", "dst", "bigint(weight) AS weight"))
+        placed = homes.renamed("dst", "dst_region").join(placed).hint("rebalance", "src_region")
+        placed.write.partitionBy("src_region").parquet(f"{self.path}/edges")
+        release(homes.rows)
+
+    def vertices(self) -> DataFrame:
+        """The rows of `balanced_regions`."""
+        return self.spark.read.parquet(f"{self.path}/vertices")
+
+    def edges(self, region: int | None = None) -> DataFrame:
+        """All edges with the regions of both ends, or those that leave the vertices of one, from its folder alone."""
+        schema = "src string, dst string, weight bigint, dst_region int, src_region int"
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/edges")
+        return rows if region is None else rows.where(rows.src_region == region)
+
+    def distances(self, source: str) -> DataFrame:
+        """`(vertex, region, distance)` for every vertex. Regions too large for a task are cut along their `place`."""
+        places = self.vertices().selectExpr("vertex", "array(region, place) AS place")
+        regional = RegionalGraph(Network(self.edges().select("src", "dst", "weight")), places)
+        try:
+            return self.vertices().select("vertex", "region").join(regional.distances(source), "vertex", "left")
+        finally:
+            regional.release()
+
+
 class ResumableSearch:
     """Distances from one source, with progress saved under `path` so that a later run can continue.
 

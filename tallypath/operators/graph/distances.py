@@ -5,19 +5,25 @@ functions expect none.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.operators.graph.cycles import settle
-from tallypath.operators.graph.edges import two_way, vertices_of, with_hop_costs
-from tallypath.operators.graph.network import Network
+from tallypath.operators.graph.edges import two_way, vertices_of
+from tallypath.operators.graph.network import Network, Progress
+from tallypath.operators.graph.regional import RegionalGraph
+from tallypath.operators.graph.stepping import TooDeepError, distances_from, meet
+from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.joins import Lookup
-from tallypath.runtime.lineage import cut
+from tallypath.runtime.lineage import cut, passing_folder
+from tallypath.sources.tables import local_table
 
 DISTANCE = {"distance": "weight"}
-# Most searches have settled by this step and never pay for a cycle check.
-FIRST_CYCLE_CHECK = 30
+# A search that moves one edge a step gives way to regions after this many, which is about what they cost to find.
+MAX_PLAIN_STEPS = 36
+# From this step on, it does so at once if it spreads as slowly as on a map.
+MIN_PLAIN_STEPS = 12
 
 
 def init_distances(edges: DataFrame, source: str) -> DataFrame:
@@ -31,8 +37,14 @@ def active_frontier(state: DataFrame) -> DataFrame:
     return state.where("active")
 
 
-def relax_edges(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """Offers `(vertex, distance)`, one along each edge that leaves the frontier."""
+def relax_edges(frontier: DataFrame, edges: DataFrame | StoredEdges) -> DataFrame:
+    """Offers `(vertex, distance)`, one along each edge that leaves the frontier.
+
+    Stored edges are not shuffled, and a small frontier reads only its own buckets of them.
+    """
+    if isinstance(edges, StoredEdges):
+        followed = edges.follow(frontier.selectExpr("vertex", "true AS forwards", "distance"))
+        return followed.selectExpr("head AS vertex", "distance + weight AS distance")
     senders = Lookup(frontier.selectExpr("vertex AS src", "distance"), "src")
     return senders.join(edges).selectExpr("dst AS vertex", "distance + weight AS distance")
 
@@ -52,47 +64,56 @@ def lookup_distance(state: DataFrame, target: str) -> DataFrame:
     return state.where(F.col("vertex") == target).select("vertex", "distance")
 
 
-def hop_limited_distances(edges: DataFrame, source: str, max_edges: int) -> DataFrame:
+def hop_limited_distances(edges: DataFrame | StoredEdges, source: str, max_edges: int) -> DataFrame:
     """The state after `max_edges` steps: the cheapest walks of at most that many edges."""
-    state = init_distances(edges, source)
+    state = init_distances(_rows(edges), source)
     for _ in range(max_edges):
         state = cut(state)
         state = merge_distances(state, relax_edges(active_frontier(state), edges))
     return state
 
 
-def shortest_distances(edges: DataFrame, source: str) -> DataFrame:
+def shortest_distances(edges: DataFrame | StoredEdges, source: str) -> DataFrame:
     """`(vertex, distance)` for every vertex. Raises `NegativeCycleError` if the source reaches one.
 
-    Only a search that runs for long in a graph with negative weights is examined for such a cycle.
+    The search begins with one shuffle for each edge of a path, and goes over to a `RegionalGraph` if the graph
+    turns out to be deep. Stored edges without negative weights are searched where they lie, by delta-stepping.
     """
-    network, is_examined = Network(edges.select("src", "dst", "weight")), False
-    for progress in network.searching(network.seeds({"distance": source}), DISTANCE):
-        if not (progress.settled or is_examined) and progress.steps >= FIRST_CYCLE_CHECK:
-            is_examined = True
-            if not edges.where("weight < 0").isEmpty():
-                counting = Network(with_hop_costs(edges))
-                settle(counting, counting.seeds({"cost": source}), first_check=1)
-    return network.vertices.join(progress.state.drop("active"), "vertex", "left")
+    if isinstance(edges, StoredEdges):
+        return vertices_of(edges.edges).join(reached_distances(edges, source), "vertex", "left")
+    network = Network(edges.select("src", "dst", "weight"))
+    return network.vertices.join(_search(network, source), "vertex", "left")
 
 
-def shortest_distance(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """One row `(source, target, distance)`, or none if the target is no vertex."""
-    answer = lookup_distance(shortest_distances(edges, source), target)
+def shortest_distance(edges: DataFrame | StoredEdges, source: str, target: str) -> DataFrame:
+    """One row `(source, target, distance)`, or none if the target is no vertex.
+
+    Without negative weights, the search runs from both ends and stops where they meet, unless they are very many
+    edges apart. With them it covers all that the source reaches, since a negative cycle anywhere there is an error.
+    """
+    rows = _rows(edges)
+    with suppress(TooDeepError):
+        if isinstance(edges, StoredEdges) and not edges.has_negative:
+            return _from_both_ends(edges, source, target)
+        if rows.where("weight < 0").isEmpty():
+            with passing_folder(rows.sparkSession, "edges") as folder:
+                return _from_both_ends(StoredEdges.write(rows, folder), source, target)
+    answer = lookup_distance(shortest_distances(rows, source), target)
     return answer.select(F.lit(source).alias("source"), F.col("vertex").alias("target"), "distance")
 
 
-def reached_distances(edges: DataFrame, source: str) -> DataFrame:
-    """`(vertex, distance)` for only the vertices that the source reaches."""
-    network = Network(edges)
-    return network.search(network.seeds({"distance": source}), DISTANCE)
+def reached_distances(edges: DataFrame | StoredEdges, source: str) -> DataFrame:
+    """The rows of `shortest_distances` for only the vertices that the source reaches."""
+    if isinstance(edges, StoredEdges) and not edges.has_negative:
+        with suppress(TooDeepError):
+            return distances_from(edges, source, max_steps=2 * MAX_PLAIN_STEPS)
+    return _search(Network(_rows(edges).select("src", "dst", "weight")), source)
 
 
 def hop_counts(edges: DataFrame, source: str) -> DataFrame:
     """`(vertex, hops)` for every vertex: the fewest edges from the source, whatever they cost."""
-    network = Network(edges.selectExpr("src", "dst", "1 AS weight"))
-    reached = network.search(network.seeds({"distance": source}), DISTANCE)
-    return network.vertices.join(reached, "vertex", "left").selectExpr("vertex", "int(distance) AS hops")
+    counted = shortest_distances(edges.selectExpr("src", "dst", "1 AS weight"), source)
+    return counted.selectExpr("vertex", "int(distance) AS hops")
 
 
 def round_trip_distances(edges: DataFrame, depot: str) -> DataFrame:
@@ -153,3 +174,31 @@ def closure_impact(edges: DataFrame, source: str, closures: Sequence[str]) -> Da
         .where("vertex != closed AND new_distance IS DISTINCT FROM old_distance")
         .select("closed", "vertex", "old_distance", "new_distance")
     )
+
+
+def _rows(edges: DataFrame | StoredEdges) -> DataFrame:
+    return edges.edges if isinstance(edges, StoredEdges) else edges
+
+
+def _search(network: Network, source: str) -> DataFrame:
+    for progress in network.searching(network.seeds({"distance": source}), DISTANCE):
+        if not progress.settled and _is_deep(progress, network.size):
+            regional = RegionalGraph(network)
+            try:
+                return regional.distances(source)
+            finally:
+                regional.release()
+    return progress.state.drop("active")
+
+
+def _is_deep(progress: Progress, edges: int) -> bool:
+    """What a search has reached multiplies with every step in a shallow graph, and grows by a power on a map."""
+    is_slow = progress.reached < min(progress.steps**3, edges / 100)
+    return progress.steps >= (MIN_PLAIN_STEPS if is_slow else MAX_PLAIN_STEPS)
+
+
+def _from_both_ends(edges: StoredEdges, source: str, target: str) -> DataFrame:
+    known = edges.known([source, target])
+    distance = meet(edges, source, target, max_steps=MAX_PLAIN_STEPS).meeting if known == {source, target} else None
+    answers = [(source, target, distance)] if target in known else []
+    return local_table(edges.spark, answers, "source string, target string, distance bigint")

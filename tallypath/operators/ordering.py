@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut
+from tallypath.runtime.sizing import shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -48,6 +49,26 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return top_per_group(rows, key, [F.desc(name) for name in recency], 1).drop("rank")
 
 
+def within_quotas(rows: DataFrame, group: str, quotas: Sequence[int], order: Order, spread_by: str) -> DataFrame:
+    """Of each `group`, numbered from 0, exactly as many rows as its quota allows. The rows are read twice.
+
+    A group is dealt over lanes by `spread_by`. The lanes share its quota in proportion to their rows, and each
+    takes its first ones in `order`, so no task sorts a whole group.
+    """
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    lanes, size, quota = Window.partitionBy(group), F.col("count"), F.lit(list(quotas))[F.col(group)]
+    passed, total = F.sum(size).over(lanes.orderBy("_lane")), F.sum(size).over(lanes)
+
+    def granted(count: Column) -> Column:
+        return F.call_function("div", count.cast("decimal(19)") * quota, total)
+
+    share = (granted(passed) - granted(passed - size)).alias("_share")
+    shares = dealt.groupBy(group, "_lane").count().select(group, "_lane", share)
+    place = F.row_number().over(Window.partitionBy(group, "_lane").orderBy(*order))
+    placed = dealt.join(F.broadcast(shares), [group, "_lane"]).withColumn("_place", place)
+    return placed.where("_place <= _share").select(*rows.columns)
+
+
 def with_rank(
     rows: DataFrame, order: Order, name: str = "rank", save: Callable[[DataFrame], DataFrame] = cut
 ) -> DataFrame:
@@ -96,14 +117,17 @@ def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, **
 def in_blocks(rows: DataFrame, group: str, order: Sequence[str], size: int, name: str) -> DataFrame:
     """Cut each group's sorted `order` tuples into arrays of `size`: `(group, block_no, name)`.
 
-    Rows are numbered where the range sort leaves them. Only groups of several blocks look up their first rank.
+    Groups are counted first, and only those of several blocks are range-sorted and numbered.
     """
     if size < 1:
         raise ValueError("A block must hold at least one entry.")
-    ranked = with_rank(rows.select(group, *order), [group, *order], "_rank")
-    extents = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count("*").alias("_rows"))
-    numbered = Lookup(extents.where(f"_rows > {size}"), group).join(ranked, "left")
-    blocked = numbered.withColumn("block_no", F.expr(f"coalesce(int((_rank - _first) div {size}), 0)"))
+    blocked = cut(rows.select(group, *order, F.lit(0).alias("block_no")))
+    large = Lookup(blocked.groupBy(group).agg(F.count("*").alias("_rows")).where(f"_rows > {size}"), group)
+    if not large.is_empty:
+        ranked = with_rank(large.join(blocked, "left_semi"), [group, *order], "_rank")
+        numbered = Lookup(ranked.groupBy(group).agg(F.min("_rank").alias("_first")), group).join(ranked)
+        later = numbered.withColumn("block_no", F.expr(f"int((_rank - _first) div {size})"))
+        blocked = large.join(blocked, "left_anti").unionByName(later.select(*blocked.columns))
     return blocked.groupBy(group, "block_no").agg(F.sort_array(F.collect_list(F.struct(*order))).alias(name))
 
 
@@ -112,9 +136,21 @@ def concat_in_order(
 ) -> DataFrame:
     """Join each group's `piece` texts in order into the column `name`, and add up the integers `sums`.
 
+    The task that finishes a group only appends the ready texts of `runs_in_order`. The result is still a single
+    value, so use `in_blocks` for lists that could pass Spark's 2 GB limit.
+    """
+    whole = F.concat_ws(separator, F.sort_array(F.collect_list(F.struct("run_no", name)))[name])
+    runs = runs_in_order(rows, group, order, piece, separator, name, **sums)
+    return runs.groupBy(group).agg(*(F.sum(total).alias(total) for total in sums), whole.alias(name))
+
+
+def runs_in_order(
+    rows: DataFrame, group: str, order: Sequence[str], piece: Column, separator: str, name: str, **sums: Column
+) -> DataFrame:
+    """`(group, run_no, name, *sums)`: what `concat_in_order` gives, in runs of at most one batch by rising `run_no`.
+
     Rows are shuffled once, into ranges of equal size, and joined batch by batch where they lie; a grouping
-    would shuffle them all again. The task that finishes a group only appends one ready text per batch. The
-    result is still a single value, so use `in_blocks` for lists that could pass Spark's 2 GB limit.
+    would shuffle them all again.
     """
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +159,13 @@ def concat_in_order(
             texts = pa.ListArray.from_arrays(bounds, batch[name])
             joined = pc.binary_join(texts, pa.scalar(separator, batch[name].type))
             totals = [np.add.reduceat(values.fill_null(0).to_numpy(), bounds[:-1]) for values in batch.columns[3:]]
-            firsts = batch.select([group, "_place"]).take(bounds[:-1])
+            firsts = batch.select([group, "run_no"]).take(bounds[:-1])
             yield pa.record_batch([*firsts.columns, joined, *totals], schema=batch.schema)
 
     in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     addends = (value.cast("bigint").alias(total) for total, value in sums.items())
-    pieces = in_order.select(group, F.monotonically_increasing_id().alias("_place"), piece.alias(name), *addends)
-    whole = F.concat_ws(separator, F.sort_array(F.collect_list(F.struct("_place", name)))[name])
-    parts = pieces.mapInArrow(join_runs, pieces.schema)
-    return parts.groupBy(group).agg(*(F.sum(total).alias(total) for total in sums), whole.alias(name))
+    pieces = in_order.select(group, F.monotonically_increasing_id().alias("run_no"), piece.alias(name), *addends)
+    return pieces.mapInArrow(join_runs, pieces.schema)
 
 
 def with_preceding(

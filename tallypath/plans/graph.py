@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallypath.jobs import graph as jobs
 from tallypath.operators.graph import centrality, components, cycles, distances, edges, landmarks, paths
+from tallypath.operators.graph.stored import StoredEdges
 from tallypath.runtime.lineage import cut, scratch_folder
 from tallypath.sources.adjacency_files import parse_adjacency, well_formed_edges
 from tallypath.sources.tables import read_table, write_table
@@ -17,6 +18,8 @@ LANDMARKS = DEPOTS[:8]
 CLOSURES = DEPOTS[1:4]
 SERVICE_BUDGET = 120
 MAX_EDGES = 4
+REGIONS = 16
+ROAD_TARGET = "100"
 FORECAST_FROM = datetime(2025, 3, 22, tzinfo=UTC)
 
 
@@ -28,6 +31,16 @@ def raw_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut(well_formed_edges(parse_adjacency(read_table(spark, data_dir, "adjacency_lines", spread=True))))
 
 
+def stored_edges(rows: DataFrame) -> StoredEdges:
+    return StoredEdges.write(rows, scratch_folder(rows.sparkSession, "edges"))
+
+
+def stored_regions(spark: SparkSession, data_dir: str) -> jobs.StoredRegions:
+    split = jobs.StoredRegions(spark, scratch_folder(spark, "regions"))
+    split.write(roads(spark, data_dir), REGIONS)
+    return split
+
+
 def adjacency_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw adjacency lines as a typed edge table, with the malformed lines marked."""
     folder = scratch_folder(spark, "adjacency")
@@ -49,7 +62,8 @@ def init_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def relax_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distances that the main depot offers its neighbours in the raw graph."""
     graph = raw_edges(spark, data_dir)
-    return distances.relax_edges(distances.active_frontier(distances.init_distances(graph, MAIN_DEPOT)), graph)
+    frontier = distances.active_frontier(distances.init_distances(graph, MAIN_DEPOT))
+    return distances.relax_edges(frontier, stored_edges(graph))
 
 
 def merge_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +73,7 @@ def merge_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hop_limited_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest ways of at most four edges from the main depot in the raw graph."""
-    return distances.hop_limited_distances(raw_edges(spark, data_dir), MAIN_DEPOT, MAX_EDGES)
+    return distances.hop_limited_distances(stored_edges(raw_edges(spark, data_dir)), MAIN_DEPOT, MAX_EDGES)
 
 
 def active_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +108,26 @@ def shortest_distances_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.distances.read().join(saved, "vertex", "left").select("vertex", "saved_distance", "distance")
 
 
+def road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road distance from the main depot to every vertex, by delta-stepping over the stored network."""
+    return distances.shortest_distances(stored_edges(roads(spark, data_dir)), MAIN_DEPOT)
+
+
+def road_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road distance from the main depot to one vertex, searched from both ends."""
+    return distances.shortest_distance(roads(spark, data_dir), MAIN_DEPOT, ROAD_TARGET)
+
+
+def network_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road network stored as sixteen balanced regions, and how many neighbours of each vertex lie outside."""
+    return stored_regions(spark, data_dir).vertices().drop("place")
+
+
+def region_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road distance from the main depot to every vertex, found region by region in that stored split."""
+    return stored_regions(spark, data_dir).distances(MAIN_DEPOT).drop("region")
+
+
 def hop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest roads from the main depot to every vertex."""
     return distances.hop_counts(roads(spark, data_dir), MAIN_DEPOT)

@@ -103,6 +103,12 @@ SELECT vertex, distance FROM vertices LEFT JOIN {_search("edges")} USING (vertex
 
 LAST_DEPOT_DISTANCE = f"SELECT * FROM ({SHORTEST_DISTANCES}) WHERE vertex = '35'"
 
+ROAD_DISTANCES = f"""{WITH_ROADS}
+SELECT vertex, distance FROM vertices LEFT JOIN {_search("edges")} USING (vertex)
+"""
+
+ROAD_DISTANCE = f"SELECT '0' AS source, vertex AS target, distance FROM ({ROAD_DISTANCES}) WHERE vertex = '100'"
+
 HOP_COUNTS = f"""{WITH_ROADS}
 SELECT vertex, hops FROM vertices LEFT JOIN {_search("(SELECT src, dst, 1 AS weight FROM edges)")} USING (vertex)
 """
