@@ -51,7 +51,7 @@ class ResumableEvolution:
     """A genetic search whose generations are saved under `path`, so that a later run can continue it.
 
     A generation's number is its version in `generations`. Wherever runs stop, the outcome is that of one
-    unbroken run. A folder that holds a run with another map, rate or seed is refused.
+    unbroken run. A folder that holds a run with another map, rate, seed or number of `parents` is refused.
     """
 
     def __init__(
@@ -61,9 +61,12 @@ class ResumableEvolution:
         cities: CityMap,
         rate_pct: int = DEFAULT_RATE_PCT,
         seed: int = DEFAULT_SEED,
+        parents: int | None = None,
     ):
-        files.claim(spark, path, map=(cities.alphabet, cities.matrix.tolist()), rate=rate_pct, seed=seed)
-        self.cities, self.rate_pct, self.seed = cities, rate_pct, seed
+        # Folders of runs with the default number of parents carry no mark of it.
+        chosen = {} if parents is None else {"parents": parents}
+        files.claim(spark, path, map=(cities.alphabet, cities.matrix.tolist()), rate=rate_pct, seed=seed, **chosen)
+        self.cities, self.rate_pct, self.seed, self.parents = cities, rate_pct, seed, parents
         self.generations = VersionedTable(spark, path, "tour_id bigint, itinerary string, length_micro bigint")
 
     def run(self, tours: DataFrame, until_generation: int, save_every: int = 10) -> DataFrame:
@@ -75,7 +78,7 @@ class ResumableEvolution:
             current = Generation.of(self.generations.read() if saved >= 0 else tours, self.cities, max(saved, 0))
             while saved < until_generation:
                 for _ in range(min(save_every, until_generation - current.number)):
-                    current = current.breed([self.rate_pct], self.seed)
+                    current = current.breed([self.rate_pct], self.seed, [self.parents])
                 self.generations.replace(current.ranked, current.number)
                 saved = current.number
             current.release()

@@ -16,6 +16,12 @@ def placed_stops(stops: DataFrame) -> DataFrame:
     return stops.select("route_id", "stop_no", "x", "y").dropna().distinct()
 
 
+def listed_tours(stops: DataFrame) -> DataFrame:
+    """`(route_id, tour_id, tour)`: each route's placed stops in the order in which they were listed, as tour 0."""
+    listed = F.sort_array(F.collect_list("stop_no")).alias("tour")
+    return placed_stops(stops).groupBy("route_id").agg(F.lit(0).alias("tour_id"), listed)
+
+
 def matrix_cells(stops: DataFrame, stops_per_lane: int | None = None) -> DataFrame:
     """`(route_id, src, dst, a, b)`: the cells of each route's matrix, with the two stops' rows as `a` and `b`.
 

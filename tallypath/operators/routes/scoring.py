@@ -1,7 +1,8 @@
 """Lengths and rankings of a population of tours `(tour_id, itinerary)`.
 
 A tour is an open route, and its length is the sum of its legs in millionths. Except for `valid_tours`,
-the functions expect valid itineraries.
+the functions expect valid itineraries. With a `DistanceTable` in place of the map, `tour_lengths` and `tour_legs`
+take arrays `tour` of any number of cities instead.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from tallypath.functions.itineraries import ALPHABET, city_number
 from tallypath.operators.graph.distances import depot_distances
 from tallypath.operators.ordering import QUANTILE_ACCURACY, with_rank
 from tallypath.operators.routes.cities import CityMap
+from tallypath.operators.routes.distance_tables import DistanceTable
 
 SHORTEST_FIRST = ["length_micro", "tour_id"]
 
@@ -35,11 +37,13 @@ def decode_tours(tours: DataFrame, alphabet: str = ALPHABET) -> DataFrame:
     return tours.withColumn("itinerary", itineraries.decode("tour", alphabet)).drop("tour")
 
 
-def tour_lengths(tours: DataFrame, cities: CityMap, name: str = "length_micro") -> DataFrame:
-    """Add each tour's length, without a shuffle.
+def tour_lengths(tours: DataFrame, cities: CityMap | DistanceTable, name: str = "length_micro") -> DataFrame:
+    """Add each tour's length: by a join to a table, or over a small map without a shuffle.
 
     Spark would interpret a fold over the legs row by row; one array lookup per batch is far quicker.
     """
+    if isinstance(cities, DistanceTable):
+        return cities.lengths(tours, name)
 
     @F.arrow_udf("bigint")
     def length(itinerary: pa.Array) -> pa.Array:
@@ -48,8 +52,10 @@ def tour_lengths(tours: DataFrame, cities: CityMap, name: str = "length_micro")
     return tours.withColumn(name, length("itinerary"))
 
 
-def tour_legs(tours: DataFrame, cities: CityMap) -> DataFrame:
+def tour_legs(tours: DataFrame, cities: CityMap | DistanceTable) -> DataFrame:
     """`(tour_id, leg, src, dst, dist_micro, total_micro)`: every leg, with the distance covered so far."""
+    if isinstance(cities, DistanceTable):
+        return cities.legs(tours)
     size = len(cities.alphabet)
     matrix, tour, leg, totals = F.lit(cities.matrix.ravel()), F.col("tour"), F.col("leg"), F.col("totals")
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallypath.jobs.routes import ResumableEvolution
 from tallypath.operators.routes import breeding, depots, evolution, improving, matrices, scoring, stops
 from tallypath.operators.routes.cities import CityMap
+from tallypath.operators.routes.distance_tables import DistanceTable
 from tallypath.plans.graph import DEPOTS, roads
-from tallypath.runtime.lineage import scratch_folder
+from tallypath.runtime.lineage import cut, scratch_folder
 from tallypath.sources.tables import read_table
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -23,6 +24,13 @@ def city_map(spark: SparkSession, data_dir: str) -> CityMap:
     return CityMap.of(read_table(spark, data_dir, "cities"))
 
 
+def listed_routes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DistanceTable]:
+    """Every routing problem's stops as listed, and a stored table of the distances between them."""
+    given = read_table(spark, data_dir, "route_stops")
+    tours, places = cut(matrices.listed_tours(given)), matrices.placed_stops(given).withColumnRenamed("stop_no", "city")
+    return tours, DistanceTable.along(tours, places, ["route_id"]).write(scratch_folder(spark, "distances"))
+
+
 def encode_tours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid tour as a list of city numbers."""
     return scoring.encode_tours(population(spark, data_dir, spread=True))
@@ -161,6 +169,16 @@ def distance_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices.distance_matrices(read_table(spark, data_dir, "route_stops"))
 
 
+def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg of every routing problem as listed, with the distance covered so far."""
+    return scoring.tour_legs(*listed_routes(spark, data_dir)).drop("tour_id")
+
+
+def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every routing problem's stops as listed, with the length of that route."""
+    return scoring.tour_lengths(*listed_routes(spark, data_dir)).drop("tour_id")
+
+
 def nearest_neighbour_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick first route for every routing problem."""
     return stops.nearest_neighbour_routes(read_table(spark, data_dir, "route_stops"))

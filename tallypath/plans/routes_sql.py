@@ -109,3 +109,22 @@ DISTANCE_MATRICES = f"""
 WITH stops AS (SELECT DISTINCT * FROM route_stops WHERE x IS NOT NULL AND y IS NOT NULL)
 SELECT route_id, a.stop_no AS src, b.stop_no AS dst, {_DISTANCE} FROM stops a JOIN stops b USING (route_id)
 """
+
+_WITH_LISTED_LEGS = f"""
+WITH listed AS (
+    SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY stop_no)::INT - 1 AS place
+    FROM (SELECT DISTINCT * FROM route_stops WHERE x IS NOT NULL AND y IS NOT NULL)
+), legs AS (
+    SELECT a.route_id, a.place AS leg, a.stop_no AS src, b.stop_no AS dst, {_DISTANCE}
+    FROM listed a LEFT JOIN listed b ON a.route_id = b.route_id AND a.place + 1 = b.place
+)"""
+
+ROUTE_LEGS = f"""{_WITH_LISTED_LEGS}
+SELECT *, sum(dist_micro) OVER (PARTITION BY route_id ORDER BY leg)::BIGINT AS total_micro
+FROM legs WHERE dst IS NOT NULL
+"""
+
+ROUTE_LENGTHS = f"""{_WITH_LISTED_LEGS}
+SELECT route_id, list(src ORDER BY leg) AS tour, coalesce(sum(dist_micro), 0)::BIGINT AS length_micro
+FROM legs GROUP BY route_id
+"""
