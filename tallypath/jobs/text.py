@@ -28,16 +28,16 @@ def index_folder(
 ) -> DataFrame:
     """Index the text files under `input_path` into the new folder `output_path`; return what was written.
 
-    Each keyword gets one line. Where that line would be unmanageably long, `postings_per_line` spreads
-    the keyword over several.
+    Each keyword gets one line, of any length. For readers that could not take such a line, `postings_per_line`
+    spreads the keyword over consecutive ones.
     """
     wanted = keywords if isinstance(keywords, Keywords) else Keywords.of(spark, keywords)
     if wanted.is_empty:
         raise ValueError("Give at least one keyword.")
     files.refuse_existing(spark, output_path)
     counts = index.keyword_counts(scan_lines(spark, input_path), wanted)
-    lines = index.index_lines(counts) if postings_per_line is None else index.index_blocks(counts, postings_per_line)
-    index_files.write_index(lines, output_path)
+    blocks = index.index_runs(counts) if postings_per_line is None else index.index_blocks(counts, postings_per_line)
+    index_files.write_index(blocks, output_path, line_per_block=postings_per_line is not None)
     return index_files.read_index(spark, output_path)
 
 

@@ -1,13 +1,16 @@
 """From lines of text to counts and posting lists. Lines with the same `doc` form one document."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypath.functions.tokens import tokens
+from tallypath.operators.bloom import BloomFilter
 from tallypath.operators.joins import Lookup
-from tallypath.operators.ordering import concat_in_order, in_blocks
+from tallypath.operators.ordering import concat_in_order, in_blocks, runs_in_order
+from tallypath.runtime.lineage import cut
 from tallypath.sources.tables import local_table
 
 MAX_INLINE_KEYWORDS = 2_000
@@ -18,7 +21,8 @@ POSTINGS_PER_LINE = 100_000
 class Keywords:
     """The words to look for: the distinct non-null values of a one-column table, matched exactly.
 
-    A short list becomes a hash-set test inside the scan. A longer one is joined.
+    A short list becomes a hash-set test inside the scan. A longer one is joined: by broadcast if it is small
+    enough, and otherwise behind a Bloom filter, so that nearly all other tokens are dropped before any shuffle.
     """
 
     def __init__(self, words: DataFrame):
@@ -42,9 +46,22 @@ class Keywords:
         """The rows whose `column` is a keyword."""
         if self._inline is not None:
             return rows.where(self.may_hold(column))
+        listed = self._lookup.renamed(column)
+        if listed.is_small:
+            return listed.join(rows, "left_semi")
+        candidates = rows.where(self._bloom.may_hold(F.col(column)))
         if rows.isStreaming:
-            return rows.join(self.table.toDF(column), column, "left_semi")
-        return Lookup(self.table.toDF(column), column).join(rows, "left_semi")
+            return candidates.join(listed.rows, column, "left_semi")
+        # The salted join reads its rows twice. Saving the few candidates spares a second pass over the text.
+        return listed.join(cut(candidates), "left_semi")
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.table, "keyword", size="count(*)")
+
+    @cached_property
+    def _bloom(self) -> BloomFilter:
+        return BloomFilter(self._lookup.rows, self._lookup.measured["size"])
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -88,6 +105,12 @@ def index_lines(counts: DataFrame, **sums: Column) -> DataFrame:
     return concat_in_order(counts, "keyword", ["n", "doc"], F.concat_ws(" ", "doc", "n"), " ", "postings", **sums)
 
 
+def index_runs(counts: DataFrame) -> DataFrame:
+    """`(keyword, block_no, postings)`: the cheapest pieces of the `index_lines`, of any size and numbered with gaps."""
+    runs = runs_in_order(counts, "keyword", ["n", "doc"], F.concat_ws(" ", "doc", "n"), " ", "postings")
+    return runs.withColumnRenamed("run_no", "block_no")
+
+
 def index_blocks(counts: DataFrame, postings_per_line: int = POSTINGS_PER_LINE) -> DataFrame:
     """`(keyword, block_no, postings)`: the `index_lines` in bounded pieces, so that no task gathers a keyword."""
     return format_postings(posting_lists(counts, block_size=postings_per_line))

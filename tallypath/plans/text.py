@@ -38,7 +38,7 @@ def keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That index, written as text files."""
+    """That index, written as text files with one line for each keyword."""
     folder = scratch_folder(spark, "index")
     index_files.write_index(keyword_index(spark, data_dir), folder)
     return index_files.read_index(spark, folder)
@@ -61,6 +61,12 @@ def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.filter_keywords(tokenize(spark, data_dir), keywords(spark, data_dir))
 
 
+def ticket_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document uses each word of the trouble tickets: a keyword list that grows with the data."""
+    words = index.tokenize(read_table(spark, data_dir, "ticket_lines", spread=True)).select("token")
+    return index.keyword_counts(corpus(spark, data_dir), Keywords(words))
+
+
 def line_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword counts per line, to point readers at the matching lines."""
     return index.line_keyword_counts(corpus(spark, data_dir), keywords(spark, data_dir))

@@ -64,7 +64,9 @@ TERM_FREQUENCIES = f"{WITH_COUNTS} SELECT * FROM counts"
 LINE_KEYWORD_COUNTS = f"{WITH_COUNTS} SELECT keyword, folder, doc, line_id, count(*) AS n FROM hits GROUP BY ALL"
 KEYWORD_INDEX = f"{WITH_COUNTS} SELECT keyword, {_POSTINGS} FROM keyword_counts GROUP BY keyword"
 INDEX_BLOCKS = _blocks("keyword", "keyword_counts", _POSTINGS, 100_000)
-INDEX_FILE_LINES = f"SELECT keyword, postings FROM ({INDEX_BLOCKS})"
+TICKET_WORD_COUNTS = f"""{WITH_COUNTS}
+SELECT token AS keyword, doc, n FROM counts WHERE token IN (SELECT unnest({tokens_of("text")}) FROM ticket_lines)
+"""
 POSTING_LISTS = _blocks("keyword", "keyword_counts", _POSTING_ARRAY)
 FORMATTED_POSTINGS = _blocks("keyword", "keyword_counts", _POSTINGS)
 FULL_POSTING_LISTS = _blocks("token", "counts", _POSTING_ARRAY)

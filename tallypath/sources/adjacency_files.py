@@ -1,10 +1,12 @@
 """Adjacency text: lines of the form `vertex=neighbour,weight;neighbour,weight`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import concat_in_order, in_blocks
-from tallypath.sources.corpus_files import scan_lines
+from tallypath.runtime.lineage import cut, cut_and_measure, release
+from tallypath.sources.long_lines import RANGE_BYTES, scan_pieces
 
 WEIGHT_PATTERN = r"\A[^,]*,([+-]?[0-9]+)(?:,|\z)"
 RESERVED_PATTERN = r"[=;,\r\n]"
@@ -42,9 +44,21 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
-    """`parse_adjacency` over a file or folder tree; each row names its `folder` and `file`."""
-    return parse_adjacency(scan_lines(spark, path).selectExpr("folder", "doc AS file", "text AS line"))
+def read_adjacency(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """`parse_adjacency` over a file or folder tree; each row names its `folder` and `file`.
+
+    A line longer than `range_bytes` is parsed in pieces by several tasks, with the same edges and numbers. One bad
+    weight still voids all of it, but its `malformed` row quotes only the vertex and the first faulty piece.
+    """
+    lines, pieces = scan_pieces(spark, path, ";", range_bytes)
+    whole = ["folder", "doc AS file", "text AS line"]
+    if pieces is None:
+        return parse_adjacency(lines.selectExpr(*whole))
+    pieces, measured = cut_and_measure(pieces, partial="count_if(NOT (starts AND ends))")
+    parsed = parse_adjacency(lines.selectExpr(*whole).union(pieces.where("starts AND ends").selectExpr(*whole)))
+    if not measured["partial"]:
+        return parsed
+    return parsed.unionByName(_parse_pieces(pieces.where("NOT (starts AND ends)").withColumnRenamed("doc", "file")))
 
 
 def well_formed_edges(parsed: DataFrame) -> DataFrame:
@@ -71,3 +85,31 @@ def format_adjacency(edges: DataFrame, neighbours_per_line: int | None = None) -
             "concat_ws(';', transform(entries, e -> concat(e.dst, ',', e.weight))) AS line",
         )
     return lists.withColumn("line", F.concat_ws("=", "src", "line"))
+
+
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Parse lines that `scan_pieces` has cut. The windows see one short row per piece, never its text or its edges."""
+    piece, line = ["folder", "file", "range_no", "starts"], ["folder", "file", "begins"]
+    in_file, in_line = Window.partitionBy("folder", "file").orderBy("range_no", "starts"), Window.partitionBy(*line)
+    outline = Lookup(
+        pieces.selectExpr(*piece, "contains(text, '=') AS has_equals")
+        .withColumn("begins", F.max(F.expr("if(starts, range_no, NULL)")).over(in_file))
+        .withColumn("named_in", F.min(F.expr("if(has_equals, range_no, NULL)")).over(in_line)),
+        *piece,
+    )
+    placed = outline.join(pieces)
+    # A vertex's name may hold the separator of entries, and so be cut as well.
+    name = F.expr("concat_ws('', sort_array(collect_list(struct(range_no, substring_index(text, '=', 1) AS part))).part)")
+    names = Lookup(placed.where("range_no <= named_in").groupBy(*line).agg(name.alias("name")), *line)
+    entries = "if(range_no = named_in, substr(text, instr(text, '=') + 1), text)"
+    named = names.join(placed.where("named_in IS NULL OR range_no >= named_in"), "left")
+    parsed = cut(parse_adjacency(named.selectExpr(*line, "range_no", f"coalesce(name || '=' || {entries}, text) AS line")))
+
+    tallies = parsed.groupBy(*line, "range_no").agg(F.count("*").alias("size"), F.max("malformed").alias("is_bad"))
+    earlier = F.sum("size").over(in_line.orderBy("range_no")) - F.col("size")
+    first_bad = F.min(F.expr("if(is_bad, range_no, NULL)")).over(in_line)
+    verdicts = tallies.select(*line, "range_no", earlier.alias("earlier"), first_bad.alias("first_bad"))
+    judged = Lookup(verdicts, *line, "range_no").join(parsed).where("first_bad IS NULL OR range_no = first_bad")
+    release(outline.rows, names.rows)
+    numbered = judged.withColumn("entry_no", F.expr("if(malformed, 0, int(earlier + entry_no))"))
+    return numbered.drop("begins", "range_no", "earlier", "first_bad")

@@ -8,20 +8,21 @@ from tallypath.runtime import files
 from tallypath.runtime.lineage import cut
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, of_files: Column | str = "true") -> DataFrame:
     """Every line of the file or folder tree `path`: `(folder, doc, split_start, sequence, text)`.
 
     Lines end at LF, CR or CRLF. `doc` is the base name and `folder` is relative to `path`; names that
     start with `_` or `.` are skipped. Large files are read in parallel splits, and a file's lines are
     in order by `(split_start, sequence)`. An empty file has no lines. As everywhere in Spark, a name such
-    as `notes.gz` means a compressed file, and a name with a colon cannot be read.
+    as `notes.gz` means a compressed file, and a name with a colon cannot be read. Files whose `_metadata` fails
+    the condition `of_files` are not opened.
     """
     return (
         spark.read.text(path, recursiveFileLookup=True)
         .where("left(_metadata.file_name, 1) NOT IN ('_', '.')")
+        .where(of_files)
         .select(
-            _folder("_metadata.file_path", files.qualified(spark, path)),
-            _decoded("_metadata.file_name").alias("doc"),
+            *file_name(spark, path),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("text"),
@@ -29,6 +30,11 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_name(spark: SparkSession, path: str) -> tuple[Column, Column]:
+    """The columns `folder` and `doc` for a scan of the files under `path`."""
+    return _folder("_metadata.file_path", files.qualified(spark, path)), _decoded("_metadata.file_name").alias("doc")
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """`(folder, doc)` for every file under `path` as `scan_lines` names it, empty files included."""
     listed = files.input_files(spark.read.text(path, recursiveFileLookup=True))

@@ -3,15 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypath.runtime import files
 from tallypath.sources.corpus_files import scan_lines
+from tallypath.sources.index_sink import IndexSink
 
 # Possessive quantifiers keep the match iterative, so a line of any length fits on the stack.
 GOOD_LINE = r"\A\S++\t\S++ [0-9]{1,9}+(?: \S++ [0-9]{1,9}+)*+\z"
 
 
-def write_index(index: DataFrame, path: str) -> None:
-    """Write `(keyword, postings)` rows as text, each file sorted by keyword. Fails if `path` exists."""
-    index.sortWithinPartitions("keyword").select(F.concat_ws("\t", "keyword", "postings")).write.text(path)
+def write_index(index: DataFrame, path: str, line_per_block: bool = False) -> None:
+    """Write `(keyword, postings)` rows as text, each file sorted by keyword. Fails if `path` exists.
+
+    A keyword may come in several rows with a `block_no`. They are streamed in that order into one line of any
+    length, or with `line_per_block` into consecutive lines. On a file system that only Spark can open, a line has to
+    be assembled first and must stay under 2 GB.
+    """
+    spark = index.sparkSession
+    files.refuse_existing(spark, path)
+    if "block_no" not in index.columns:
+        _write_lines(index.sortWithinPartitions("keyword"), path)
+        return
+    in_order = index.repartition("keyword").sortWithinPartitions("keyword", "block_no").select("keyword", "postings")
+    if line_per_block:
+        _write_lines(in_order, path)
+    elif files.opens_in_tasks(spark, path):
+        spark.dataSource.register(IndexSink)
+        in_order.write.save(files.qualified(spark, path), IndexSink.name(), "append")
+    else:
+        whole = F.expr("concat_ws(' ', sort_array(collect_list(struct(block_no, postings))).postings) AS postings")
+        write_index(index.groupBy("keyword").agg(whole), path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -39,3 +59,7 @@ def parse_postings(lines: DataFrame) -> DataFrame:
         .select("fields", F.explode(F.sequence(F.lit(1), F.size(fields) - 1, F.lit(2))).alias("at"))
         .selectExpr("fields[0] AS keyword", "fields[at] AS doc", "bigint(fields[at + 1]) AS n")
     )
+
+
+def _write_lines(rows: DataFrame, path: str) -> None:
+    rows.select(F.concat_ws("\t", "keyword", "postings")).write.text(path)
