@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.llm.batches import arrow_schema, map_texts, split_words, text_slices
+from tallypath.llm.batches import arrow_schema, split_words, text_slices
 from tallypath.llm.columns import let, text_or_empty
+from tallypath.llm.shards import Csr, Shard, Shards
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut_and_sweep, park, release
 
@@ -31,16 +32,22 @@ UNSEEN_USES = 0.1
 GAINS_PER_NAT = 2**12
 # Words are counted over this many bytes of text before their counts are shuffled.
 COUNTING_BYTES = 8 * 1024**2
+# With more languages than this, texts are scored in shards that are smaller in proportion.
+LANGUAGES_PER_SHARD = 16
+# Only words that make up this share of all words are broadcast. Unlike a fixed number of words, that covers the
+# same part of the texts at any size of the corpus, so the lookups for the rest grow in proportion to it.
+MIN_BROADCAST_SHARE = 2e-7
 # Longer words are always joined, which bounds the bytes of those that are broadcast.
 MAX_BROADCAST_WORD_BYTES = 64
 
 WORD_COUNTS = "lang string, term string, uses bigint"
-PARTIAL_SCORES = "n_words bigint, has_letter boolean, gains array<bigint>, rare array<struct<term string, uses bigint>>"
+SHARD_SCORES = "n_words array<bigint>, has_letter array<boolean>, gains array<bigint>, rare binary, terms array<string>"
+TEXT_SCORES = "n_words bigint, has_letter boolean, gains array<bigint>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages by code point, and tables `(term, gains)` of the words and of the n-grams of each length."""
+    """The languages by code point, and tables `(term, gains)` of the words, with their `uses`, and of the n-grams."""
 
     languages: list[str]
     words: DataFrame
@@ -48,15 +55,18 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, longest_gram: int = 4) -> "LanguageModel":
-        """Count the words and n-grams of all rows of `(text, lang)` that have a language; repeats count again."""
-        word_counts = park(_count_words(docs))
+        """Count the words and n-grams of all rows of `(text, lang)` that have a language; repeats count again.
+
+        A language without any term of some length gains nothing at that length.
+        """
+        word_counts = cut_and_sweep(_count_words(docs))
         languages = sorted(row.lang for row in word_counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
         gram_counts = park(_count_grams(word_counts, longest_gram))
         words = park(_gains(word_counts, languages))
         grams = {
-            size: Lookup(_gains(gram_counts.where(F.col("size") == size), languages), "term")
+            size: Lookup(_gains(gram_counts.where(F.col("size") == size), languages).drop("uses"), "term")
             for size in range(1, longest_gram + 1)
         }
         release(word_counts, gram_counts)
@@ -68,47 +78,38 @@ class LanguageModel:
         `score` runs from 0 to 1, and a tie goes to the first language by code point. A text that is null or
         has no letter is `und` with score 0, and so is every text if no language was learned.
 
-        The most frequent words, up to `broadcast_entries` of them times languages, are scored where the texts
-        lie. All others are joined to the model, so this number has no effect on the result.
+        A text of any length is scored whole, repeated rows fare alike, and an empty table gives no rows.
+
+        Frequent words, up to `broadcast_entries` of them times languages, are scored where the texts lie. Each
+        other word is looked up once per shard of texts, so this number has no effect on the result.
         """
-        if not self.languages:
+        count = len(self.languages)
+        if not count:
             return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        partial = park(self._partial_scores(docs, broadcast_entries).withColumn("row", F.monotonically_increasing_id()))
-        weighted = self._combined(lambda gain: F.sum(gain * F.col("uses")))
-        # A word comes once per text here. Adaptive execution splits one that is rare only in the model.
-        rare = cut_and_sweep(
-            partial.select("row", F.inline("rare"))
-            .join(self.words, "term", "left")
-            .groupBy("row", F.expr("if(gains IS NULL, term, NULL) AS unseen"))
-            .agg(weighted, F.sum("uses").alias("uses"))
-            .withColumn("word", F.monotonically_increasing_id())
-        )
-        unseen = rare.where("unseen IS NOT NULL").selectExpr("word", "row", "uses", "unseen AS term")
-        parts = [partial, rare, *self._backed_off(unseen)]
-        totals = reduce(DataFrame.union, (part.select("row", "gains") for part in parts))
-        totals = totals.groupBy("row").agg(self._combined(F.sum))
-        predicted = park(partial.drop("gains").join(totals, "row").select("doc_id", *self._verdict()))
-        release(*parts)
-        return predicted
-
-    def _partial_scores(self, docs: DataFrame, broadcast_entries: int) -> DataFrame:
-        """Each text's `gains` from the most frequent words, and its other words with their uses."""
-        frequent = _most_frequent(self.words, broadcast_entries // len(self.languages))
-        matrix = frequent["gains"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.languages))
-        # A last row of zeros serves the words that are not among them.
-        table = frequent["term"].combine_chunks(), np.pad(matrix, [(0, 1), (0, 0)])
-        shared = docs.sparkSession.sparkContext.broadcast(table)
-        text = F.make_valid_utf8(text_or_empty())
-        return map_texts(docs, F.col("doc_id"), text, lambda texts: _score(texts, *shared.value), PARTIAL_SCORES)
+        frequent = _most_frequent(self.words, broadcast_entries // count).combine_chunks()
+        shared = docs.sparkSession.sparkContext.broadcast(frequent)
+        shard_bytes = COUNTING_BYTES // math.ceil(count / LANGUAGES_PER_SHARD)
+        shards = Shards(docs, [], lambda texts: _score_frequent(texts, shared.value, count), SHARD_SCORES, shard_bytes)
+
+        unseen = cut_and_sweep(shards.terms.select("term").join(self.words, "term", "left_anti").distinct())
+        guessed = list(self._backed_off(unseen))
+        answers = shards.terms.join(reduce(DataFrame.union, guessed, self.words.drop("uses")), "term").drop("term")
+        scored = shards.per_text(answers, lambda shard, own: _add_rare(shard, own, count), TEXT_SCORES)
+        release(unseen, *guessed)
+        return scored.select("doc_id", *self._verdict())
 
     def _backed_off(self, unseen: DataFrame) -> Iterator[DataFrame]:
-        """For each length, `(row, gains)` of the `unseen` words whose longest known n-grams have that length."""
-        mean = self._combined(lambda gain: F.floor(F.avg(gain)) * F.col("uses"))
+        """For each length, `(term, gains)` of the `unseen` words whose longest known n-grams have that length."""
+        mean = self._combined(lambda gain: F.floor(F.avg(gain)).cast("int"))
+        # A word goes by a number, or a very long one would be copied for each of its n-grams.
+        left = numbered = park(unseen.withColumn("word", F.monotonically_increasing_id()))
         for size in sorted(self.grams, reverse=True):
-            grams = unseen.withColumn("term", F.explode(_grams(size, size)))
-            scored = cut_and_sweep(self.grams[size].join(grams).groupBy("word", "row", "uses").agg(mean))
+            grams = left.withColumn("term", F.explode(_grams(size, size)))
+            means = self.grams[size].join(grams).groupBy("word").agg(mean)
+            scored = cut_and_sweep(left.join(means, "word").select("term", "gains"))
             yield scored
-            unseen = unseen.join(scored, "word", "left_anti")
+            left = left.join(scored, "term", "left_anti")
+        release(numbered)
 
     def _combined(self, aggregate: Callable[[Column], Column]) -> Column:
         """Aggregate the column `gains` language by language."""
@@ -166,38 +167,51 @@ def _count_grams(words: DataFrame, longest: int) -> DataFrame:
 
 
 def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
-    """`(term, gains)` from the counts `(lang, term, uses)`."""
+    """`(term, gains, uses)` from the counts `(lang, term, uses)`."""
     sizes = dict(counts.groupBy("lang").sum("uses").collect())
 
     def gain(lang: str) -> Column:
+        if lang not in sizes:
+            return F.lit(0)
         uses = F.max(F.when(F.col("lang") == lang, F.col("uses")))
         nats = F.log(uses) + math.log(max(sizes.values()) / (UNSEEN_USES * sizes[lang]))
         return F.coalesce((GAINS_PER_NAT * nats).cast("int"), F.lit(0))
 
-    return counts.groupBy("term").agg(F.array(*map(gain, languages)).cast("array<int>").alias("gains"))
+    gains = F.array(*map(gain, languages)).cast("array<int>")
+    return counts.groupBy("term").agg(gains.alias("gains"), F.sum("uses").alias("uses"))
 
 
 def _most_frequent(words: DataFrame, room: int) -> pa.Table:
-    """At most `room` words. A histogram of each word's highest gain in any language finds the cut-off."""
-    band, least = F.floor(8 * F.array_max("gains") / GAINS_PER_NAT), math.inf
-    for number, count in sorted(words.groupBy(band).count().collect(), reverse=True):
+    """The words of at least `MIN_BROADCAST_SHARE`, but at most `room`. A histogram of their uses finds the cut-off."""
+    bands = words.groupBy(F.floor(8 * F.log("uses"))).agg(F.min("uses"), F.count("*"), F.sum("uses")).collect()
+    total, least = sum(band[-1] for band in bands), math.inf
+    for _, uses, count, _ in sorted(bands, reverse=True):
         room -= count
-        if room >= 0:
-            least = number
-    return words.where(band >= least).where(F.octet_length("term") <= MAX_BROADCAST_WORD_BYTES).toArrow()
-
-
-def _score(texts: pa.Array, terms: pa.Array, gains: np.ndarray) -> list:
-    """The columns of `PARTIAL_SCORES`."""
-    words = split_words(_letters(texts))
-    sizes = np.diff(words.bounds)
-    found = pc.index_in(words.vocabulary, terms).fill_null(-1).to_numpy()[words.ids]
-    placed = np.repeat(np.arange(len(texts)), sizes) << 32 | words.ids
-    rare, uses = np.unique(placed[found < 0], return_counts=True)
-    entries = pa.StructArray.from_arrays([words.vocabulary.take(rare & 0xFFFFFFFF), uses], ["term", "uses"])
-    return [
-        sizes,
-        pc.match_substring_regex(texts, r"\pL"),
-        list(words.sum_per_text(gains[found]).astype(np.int64)),
-        pa.ListArray.from_arrays(np.searchsorted(rare >> 32, np.arange(len(texts) + 1)), entries),
-    ]
+        if room >= 0 and uses >= MIN_BROADCAST_SHARE * total:
+            least = uses
+    is_frequent = (F.col("uses") >= least) & (F.octet_length("term") <= MAX_BROADCAST_WORD_BYTES)
+    return words.where(is_frequent).select("term", "gains").toArrow()
+
+
+def _score_frequent(texts: pa.Array, frequent: pa.Table, languages: int) -> list:
+    """The columns of `SHARD_SCORES`: the gains from the `frequent` words, and a matrix of the texts' other words."""
+    vocabulary, ids, bounds = split_words(_letters(texts))
+    matrix, found = Csr.of(ids, bounds), pc.index_in(vocabulary, frequent["term"]).fill_null(-1).to_numpy()
+    gains = _summed_gains(matrix, found, frequent, languages).ravel()
+    has_letter, is_rare = pc.match_substring_regex(texts, r"\pL"), found < 0
+    return [np.diff(bounds), has_letter, gains, matrix.only(is_rare).packed(), vocabulary.filter(is_rare)]
+
+
+def _add_rare(shard: Shard, answers: pa.Table, languages: int) -> list:
+    """The columns of `TEXT_SCORES`, given `(place, gains)` for those of the shard's other words that score at all."""
+    matrix = Csr.unpacked(shard["rare"])
+    found = np.full(matrix.indices.max(initial=0) + 1, -1)
+    found[answers["place"].to_numpy()] = np.arange(len(answers))
+    gains = shard["gains"].values.to_numpy().reshape(-1, languages) + _summed_gains(matrix, found, answers, languages)
+    return [shard["n_words"].values, shard["has_letter"].values, list(gains)]
+
+
+def _summed_gains(matrix: Csr, found: np.ndarray, terms: pa.Table, languages: int) -> np.ndarray:
+    """Texts by languages. `found` gives the row of `terms` for each column of `matrix`, or -1 for none."""
+    by_language = pc.list_flatten(terms["gains"]).to_numpy().reshape(-1, languages).T
+    return np.column_stack([matrix.dot(np.append(gains.astype(np.int64), 0)[found]) for gains in by_language])

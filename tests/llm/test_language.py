@@ -80,6 +80,20 @@ def test_a_small_broadcast_still_scores_every_text(table):
     assert all(row.lang_pred == "xy"[row.doc_id % 2] for row in model.predict(docs, broadcast_entries=60).collect())
 
 
+def test_a_language_of_one_letter_words_and_an_empty_table(table):
+    model = LanguageModel.fit(table([("好", "zh"), ("longer words", "en")], LABELLED))
+    docs = table([(1, "好"), (2, "好好好"), (3, "wordsmith")], DOCS)
+    assert rows_of(model.predict(docs).drop("score")) == [(1, "zh"), (2, "zh"), (3, "en")]
+    assert model.predict(table([], DOCS)).collect() == []
+
+
+def test_the_broadcast_words_depend_on_their_share_and_not_on_the_size_of_the_corpus(spark):
+    for scale in (1, 1000):
+        uses = f"{scale}L * (100000000 div (id * id)) AS uses"
+        words = spark.range(1, 5000).selectExpr("string(id) AS term", "array(1) AS gains", uses)
+        assert 1600 < len(language._most_frequent(words, 10**6)) < 1750
+
+
 def test_nothing_to_learn_from(table):
     model = LanguageModel.fit(table([], LABELLED))
     assert rows_of(model.predict(table([(1, "word")], DOCS))) == [(1, "und", 0.0)]
