@@ -1,9 +1,9 @@
 """Measures of the whole vocabulary, used to choose what to index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.functions.tokens import tokens
+from tallypath.functions.tokens import fold, tokens
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import top_per_group, with_running_totals
 from tallypath.operators.text.index import Keywords, term_frequencies, tokenize
@@ -18,6 +18,8 @@ SKETCH_MERGERS = 256
 # A pairing describes a token only if it is this many times more common than by chance. That leaves out
 # the very common words, which stand beside everything.
 MIN_LIFT = 5
+# Synonyms are told from chance likeness at the emptiest band of this many percent that starts within this range.
+GAP_PCT, GAP_STARTS = 10, range(30, 81)
 
 
 def vocabulary_ranks(lines: DataFrame) -> DataFrame:
@@ -88,8 +90,34 @@ def keyword_suggestions(lines: DataFrame, keywords: Keywords, top: int = 10, min
     pointwise mutual information; `similarity` is the cosine of two descriptions. A pairing seen only
     once is no evidence, and a suggestion must share at least `min_shared` contexts.
     """
+    usage, listed = _usage(_neighbours(lines)), Lookup(keywords.table.toDF("token"), "token")
+    scores = _similarities(listed.join(usage, "left_semi"), listed.join(usage, "left_anti"), min_shared)
+    best = top_per_group(scores, ["keyword"], [F.desc("similarity"), "token"], top)
+    return best.select("keyword", "rank", "token", "similarity", "shared_contexts")
+
+
+def keyword_synonyms(lines: DataFrame, keywords: Keywords, min_shared: int = 3) -> DataFrame:
+    """`(keyword, rank, token, similarity, shared_contexts)`: the other names of each keyword, however many or few.
+
+    Words are compared as in `keyword_suggestions`, but regardless of case and attached punctuation, so no spelling
+    of a keyword is its synonym. A repeated line counts once. Names of one thing score far higher than words that
+    share some contexts by chance, and the cut-off is learnt from the gap between the two over all keywords.
+    """
+    folded = F.array_remove(F.transform(tokens("text"), lambda word: fold(word)), "")
+    usage = _usage(_neighbours(lines.select("text").distinct(), folded))
+    spellings = Lookup(keywords.table.select(fold("keyword").alias("token"), F.col("keyword").alias("given")), "token")
+    scores = cut(_similarities(spellings.join(usage, "left_semi"), usage, min_shared).where("keyword != token"))
+    counts = dict(scores.groupBy(F.floor(100 * F.col("similarity"))).count().collect())
+    gap = min(GAP_STARTS, key=lambda start: sum(counts.get(start + step, 0) for step in range(GAP_PCT)))
+    named = spellings.renamed("keyword", "given").join(scores.where(f"100 * similarity >= {gap + GAP_PCT / 2}"))
+    rank = "row_number() OVER (PARTITION BY given ORDER BY similarity DESC, token) AS rank"
+    return named.selectExpr("given AS keyword", rank, "token", "similarity", "shared_contexts")
+
+
+def _usage(neighbours: DataFrame) -> DataFrame:
+    """`(token, context, weight)`: each token's description, as a vector of length one."""
     pairs, measured = cut_and_measure(
-        _neighbours(lines).groupBy("first", "second").agg(F.count("*").alias("n")), total="coalesce(sum(n), 1)"
+        neighbours.groupBy("first", "second").agg(F.count("*").alias("n")), total="coalesce(sum(n), 1)"
     )
     repeated = pairs.where("n > 1")
     for side in ("first", "second"):
@@ -102,23 +130,24 @@ def keyword_suggestions(lines: DataFrame, keywords: Keywords, top: int = 10, min
         .selectExpr("stack(2, first, concat('>', second), second, concat('<', first)) AS (token, context)", "weight")
     )
     norms = Lookup(usage.groupBy("token").agg(F.expr("sqrt(sum(weight * weight)) AS norm")), "token")
-    unit = norms.join(usage).selectExpr("token", "context", "weight / norm AS weight")
-    listed = Lookup(keywords.table.toDF("token"), "token")
-    scores = (
-        Lookup(listed.join(unit, "left_semi").toDF("keyword", "context", "keyword_weight"), "context")
-        .join(listed.join(unit, "left_anti"))
+    return norms.join(usage).selectExpr("token", "context", "weight / norm AS weight")
+
+
+def _similarities(of_keywords: DataFrame, of_tokens: DataFrame, min_shared: int) -> DataFrame:
+    """`(keyword, token, similarity, shared_contexts)` between two parts of the `_usage`."""
+    return (
+        Lookup(of_keywords.toDF("keyword", "context", "keyword_weight"), "context")
+        .join(of_tokens)
         .groupBy("keyword", "token")
         .agg(F.expr("round(sum(weight * keyword_weight), 6) AS similarity"), F.count("*").alias("shared_contexts"))
         .where(F.col("shared_contexts") >= min_shared)
     )
-    best = top_per_group(scores, ["keyword"], [F.desc("similarity"), "token"], top)
-    return best.select("keyword", "rank", "token", "similarity", "shared_contexts")
 
 
-def _neighbours(lines: DataFrame) -> DataFrame:
-    """`(first, second)` for each two consecutive tokens of a line."""
+def _neighbours(lines: DataFrame, words: Column | None = None) -> DataFrame:
+    """`(first, second)` for each two consecutive `words` of a line, by default its tokens."""
     return (
-        lines.select(tokens("text").alias("words"))
+        lines.select((tokens("text") if words is None else words).alias("words"))
         .select("words", F.posexplode_outer("words").alias("position", "second"))
         .where("position > 0")
         .selectExpr("words[position - 1] AS first", "second")

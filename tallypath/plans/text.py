@@ -138,7 +138,7 @@ def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other names that each keyword goes by in trouble tickets, which a search for it would miss."""
     tickets = read_table(spark, data_dir, "ticket_lines", spread=True)
-    return vocabulary.keyword_suggestions(tickets, keywords(spark, data_dir))
+    return vocabulary.keyword_synonyms(tickets, keywords(spark, data_dir))
 
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

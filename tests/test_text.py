@@ -272,3 +272,21 @@ def test_related_documents_stay_close_to_the_best_when_blocks_are_a_small_share(
     best = np.sort(matrix[::100] @ matrix.T, axis=1)[:, -6:-1].sum()
     found = dict(profiles.related_documents(counted).groupBy("doc").sum("similarity").collect())
     assert sum(found.get(doc, 0) for doc in whole["doc"].to_pylist()[::100]) >= 0.95 * best
+
+
+def test_planted_synonyms_are_found_and_nothing_else(spark, table):
+    draw = random.Random(7)
+    names = {f"K{n}": [f"name{n}x{other}" for other in range(n % 4)] for n in range(80)}
+    contexts = {keyword: [draw.sample(range(60), 5) for _ in "<>"] for keyword in names}
+
+    def ticket():
+        keyword = draw.choice(list(names))
+        before, after = (draw.choice(side) if draw.random() < 0.9 else draw.randrange(60) for side in contexts[keyword])
+        spelled = draw.choice([str.upper, str.lower, "({}),".format])(draw.choice([keyword, *names[keyword]]))
+        return f"left{before} {spelled} right{after} #{draw.random()}"
+
+    lines = table([(ticket(),) for _ in range(16_000)] + [("left1 K0 right1",)] * 900 + [(None,)], "text string")
+    found = set(rows_of(vocabulary.keyword_synonyms(lines, Keywords.of(spark, names)).select("keyword", "token")))
+    planted = {(keyword, name) for keyword, others in names.items() for name in others}
+    assert len(found & planted) >= 0.95 * max(len(found), len(planted))
+    assert all(names[keyword] for keyword, _ in found)

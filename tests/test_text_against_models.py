@@ -8,7 +8,9 @@ from itertools import accumulate, pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from tallypath.operators.text import vocabulary
 from tallypath.plans import text
+from tallypath.sources.tables import read_table
 from tests import models
 from tests.support import rows_of
 
@@ -100,7 +102,7 @@ def test_citations(spark, corpus):
     assert rows_of(text.citation_distances(spark, corpus.data_dir)) == expected
 
 
-def test_ticket_synonyms(spark, corpus):
+def test_suggestions_from_tickets(spark, corpus):
     pairs = Counter(pair for row in corpus.rows("ticket_lines") for pair in pairwise(tokens(row["text"])))
     firsts, seconds, usage, total = Counter(), Counter(), defaultdict(dict), pairs.total()
     for (first, second), n in pairs.items():
@@ -117,5 +119,6 @@ def test_ticket_synonyms(spark, corpus):
                 product = sum(own[context] * other[context] for context in shared)
                 cosines[token] = product / math.hypot(*own.values()) / math.hypot(*other.values())
         expected += [(keyword, token) for _, token, _ in leading(cosines, 10)]
-    found = text.ticket_synonyms(spark, corpus.data_dir)
+    tickets = read_table(spark, corpus.data_dir, "ticket_lines")
+    found = vocabulary.keyword_suggestions(tickets, text.keywords(spark, corpus.data_dir))
     assert expected and rows_of(found.select("keyword", "token")) == sorted(expected)
