@@ -5,17 +5,20 @@ prior Garg et al., "Mixture proportion estimation and PU learning" (2021).
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.llm.batches import map_texts, run_bounds, split_words
+from tallypath.llm.batches import SCATTER, Words, map_texts, run_bounds, split_words
 from tallypath.llm.columns import text_or_empty
+from tallypath.runtime.lineage import passing_folder
 
 # Kinds of words, in any language. The share of a text's words of each kind is a feature.
 WORD_KINDS = {
@@ -28,61 +31,117 @@ WORD_KINDS = {
     "ending a clause": r"[,;:]$",
     "ending in several marks": r"[\pP\pS]{2}$",
 }
+# Words, and the n-grams of each of these numbers of bytes, are hashed into 256 buckets each.
+GRAM_BYTES, BUCKETS = (2, 3), 256
+CONTENT_SIZE = BUCKETS * (1 + len(GRAM_BYTES))
 # Features are cut off at this many standard deviations from the typical positive.
 MAX_DEVIATION = 4.0
-STEPS, LEARNING_RATE, WEIGHT_DECAY = 200, 0.05, 2e-3
+# All buckets together vary as much as four measures, which keeps their number from drowning the measures out.
+CONTENT_SCALE = math.sqrt(4 / CONTENT_SIZE)
+# A bucket counts only as far as the positives differ in it by more than this many standard errors. Otherwise the
+# many buckets would learn a few positives by heart, and all other texts would look bad.
+MIN_EVIDENCE = 3
+STEPS, LEARNING_RATE, MOMENTUM, WEIGHT_DECAY = 20, 0.3, 0.5, 2e-3
 SCORE_BINS = 1000
+# Tasks multiply this many rows at a time.
+BLOCK_ROWS = 1024
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """`(doc_id, features)` for every row, from its whole text alone. Without words all features are zero."""
+    """`(doc_id, features, content)` for every row, from its whole text alone, however long; other columns are ignored.
+
+    `features` measure the text's shape. `content` has a byte for each bucket of hashed words and n-grams: the root
+    of its share, from 0 to 255. For a text that is null or has no words all are zero. An empty table
+    gives no rows.
+    """
+
+    def describe(texts: pa.Array) -> list:
+        words = split_words(texts)
+        return [list(_measures(texts, words)), list(map(bytes, _content(texts, words)))]
+
     text = F.make_valid_utf8(text_or_empty())
-    return map_texts(docs, F.col("doc_id"), text, lambda texts: [list(_describe(texts))], "features array<double>")
+    return map_texts(docs, F.col("doc_id"), text, describe, "features array<double>, content binary")
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic in how far each feature lies above and below that of the typical positive."""
+    """Logistic in the content, and in how far each measure lies above and below that of the typical positive.
+
+    `centre` and `spread` standardise the measures and buckets, and `emphasis` scales each bucket by its evidence.
+    """
 
     centre: np.ndarray
     spread: np.ndarray
+    emphasis: np.ndarray
     weights: np.ndarray
     prior: float
 
     @classmethod
     def fit(
-        cls, positives: DataFrame, unlabelled: DataFrame, prior: float | None = None, max_rows: int = 20_000
+        cls,
+        positives: DataFrame,
+        unlabelled: DataFrame,
+        prior: float | None = None,
+        max_rows: int = 20_000,
+        batch_rows: int = 10_000,
     ) -> "QualityModel":
-        """Minimise the non-negative risk over two tables of `(doc_id, features)`.
+        """Minimise the non-negative risk over two tables of `text_features`.
 
-        The weights are fitted on at most `max_rows` of each, chosen by hash. The class `prior`, the share of
-        good texts among the unlabelled ones, is estimated from all rows of both. Repeated rows count again.
-        If either table is empty there is nothing to learn, and every text scores one half.
+        The risk sees at most `max_rows` of the labelled positives, chosen by hash, and every unlabelled row: each
+        step sums the gradient of one mini-batch of at least `batch_rows` in Spark, and the batches cover them all.
+        The class `prior`, the share of good texts among the unlabelled ones, is estimated from all rows of both.
+        Repeated rows count again. If either table is empty there is nothing to learn, and every text scores one half.
         """
-        trusted, mixed = _sample(positives, max_rows), _sample(unlabelled, max_rows)
-        if not len(trusted) or not len(mixed):
-            return cls(np.zeros(0), np.zeros(0), np.zeros(1), 0.5 if prior is None else prior)
-        spread = mixed.std(axis=0)
-        model = cls(np.median(trusted, axis=0), np.where(spread > 1e-9, spread, 1), np.zeros(2 * len(spread) + 1), 0.5)
-        trusted, mixed = model._design(trusted), model._design(mixed)
-        # With a prior of one half, the risk ranks texts by how much likelier they are among the positives.
-        model = replace(model, weights=_descend(_risk_gradient(trusted, mixed, 0.5), model.weights))
-        prior = model._estimate_prior(positives, unlabelled) if prior is None else prior
-        return replace(model, weights=_descend(_risk_gradient(trusted, mixed, prior), model.weights), prior=prior)
+        trusted, size = _sample(positives, max_rows), unlabelled.count()
+        if not len(trusted) or not size:
+            return cls(*[np.zeros(0)] * 4, 0.5 if prior is None else prior)
+        trusted = _matrix(*(trusted[name].combine_chunks() for name in ("features", "content")))
+        centre = np.append(np.median(trusted[:, :-CONTENT_SIZE], axis=0), trusted[:, -CONTENT_SIZE:].mean(axis=0))
+        offset, square = _summed(unlabelled, lambda rows: _moments(rows - centre)).reshape(2, -1) / size
+        variance = np.where(square - offset**2 > 1e-12, square - offset**2, 1)
+        evidence = (len(trusted) * offset**2 / variance)[-CONTENT_SIZE:]
+        emphasis = CONTENT_SCALE * (1 - MIN_EVIDENCE**2 / evidence.clip(MIN_EVIDENCE**2))
+        model = cls(centre, np.sqrt(variance, dtype=np.float32), emphasis.astype(np.float32), np.zeros(0), 0.5)
+        trusted = np.concatenate(list(map(model._design, np.array_split(trusted, len(trusted) // BLOCK_ROWS + 1))))
+
+        count = min(max(size // batch_rows, 1), STEPS)
+        dealt = unlabelled.withColumn("batch", F.pmod(F.xxhash64("doc_id", "features"), F.lit(count)))
+        with passing_folder(unlabelled.sparkSession, "batches") as folder:
+            dealt.write.partitionBy("batch").parquet(folder)
+            saved = unlabelled.sparkSession.read.schema(dealt.schema).parquet(folder)
+            batches = [saved.where(saved.batch == number) for number in range(count)]
+            # With a prior of one half, the risk ranks texts by how much likelier they are among the positives.
+            model = replace(model, weights=np.zeros(trusted.shape[1]))._descended(trusted, batches)
+            prior = model._estimate_prior(positives, unlabelled) if prior is None else prior
+            return replace(model, prior=prior)._descended(trusted, batches)
 
     def score(self) -> Column:
-        """From 0 to 1 for the column `features`: how likely the text is good."""
-        logit = F.lit(float(self.weights[-1]))
-        above, below = self.weights[:-1].reshape(2, -1).tolist()
-        for number, (centre, spread) in enumerate(zip(self.centre.tolist(), self.spread.tolist())):
-            deviation = (F.col("features")[number] - centre) / spread
-            slope = F.when(deviation > 0, above[number]).otherwise(below[number])
-            logit += slope * F.least(F.abs(deviation), F.lit(MAX_DEVIATION))
-        return 1 / (1 + F.exp(-logit))
-
-    def _design(self, features: np.ndarray) -> np.ndarray:
-        deviations = (features - self.centre) / self.spread
-        return np.hstack([deviations, -deviations, np.ones((len(features), 1))]).clip(0, MAX_DEVIATION)
+        """From 0 to 1 for the columns of `text_features`: how likely the text is good. Equal texts tie exactly."""
+        if not len(self.weights):
+            return F.lit(0.5)
+
+        @F.arrow_udf("double")
+        def score(features: pa.Array, content: pa.Array) -> pa.Array:
+            logits = [(self._design(rows) * self.weights).sum(axis=1) for rows in _blocks(features, content)]
+            return pa.array(_sigmoid(np.concatenate(logits)))
+
+        return score("features", "content")
+
+    def _design(self, rows: np.ndarray) -> np.ndarray:
+        deviations = ((rows - self.centre) / self.spread).clip(-MAX_DEVIATION, MAX_DEVIATION)
+        measures, content = deviations[:, :-CONTENT_SIZE], deviations[:, -CONTENT_SIZE:]
+        columns = [measures.clip(0), (-measures).clip(0), self.emphasis * content, np.ones((len(rows), 1))]
+        return np.hstack(columns, dtype=np.float32)
+
+    def _descended(self, trusted: np.ndarray, batches: list[DataFrame]) -> "QualityModel":
+        def accepted(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return _acceptance(self._design(rows), weights)
+
+        def gradient(weights: np.ndarray, step: int) -> np.ndarray:
+            mixed = _summed(batches[step % len(batches)], partial(accepted, weights))
+            return _risk_gradient(_acceptance(trusted, weights), mixed, self.prior) if len(mixed) else 0 * weights
+
+        return replace(self, weights=_descend(gradient, self.weights))
 
     def _estimate_prior(self, positives: DataFrame, unlabelled: DataFrame) -> float:
         """The ratio of unlabelled to positive texts above a score, where its upper confidence bound is least."""
@@ -98,45 +157,90 @@ class QualityModel:
         return float(min(1, mixed[best] / trusted[best]))
 
 
-def _risk_gradient(trusted: np.ndarray, mixed: np.ndarray, prior: float) -> Callable[[np.ndarray], np.ndarray]:
-    """The gradient of the sigmoid loss on the positives plus the loss on the negatives, kept from going negative.
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
 
-    The loss on the negatives is that on the unlabelled texts less the part that the positives among them
-    account for. Below zero it is a sign of overfitting, and the step then only undoes that.
-    """
 
-    def acceptance(design: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        accepted = (1 + np.tanh(design @ weights / 2)) / 2
-        return accepted.mean(), accepted * (1 - accepted) @ design / len(design)
+def _acceptance(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of rows, the sum of their scores, and the gradient of that sum."""
+    accepted = _sigmoid(design @ weights.astype(design.dtype))
+    return np.concatenate([[len(design), accepted.sum()], accepted * (1 - accepted) @ design], dtype=np.float64)
+
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        (of_trusted, trusted_slope), (of_mixed, mixed_slope) = acceptance(trusted, weights), acceptance(mixed, weights)
-        negative_slope = mixed_slope - prior * trusted_slope
-        return -negative_slope if of_mixed < prior * of_trusted else negative_slope - prior * trusted_slope
+def _risk_gradient(trusted: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+    """From each side's `_acceptance`, the gradient of the sigmoid loss on the positives plus that on the negatives.
 
-    return gradient
+    The loss on the negatives is that on the unlabelled texts less the part that the positives among them
+    account for. Below zero it is a sign of overfitting, and the step then only undoes that.
+    """
+    positive = prior * trusted[1:] / trusted[0]
+    negative = mixed[1:] / mixed[0] - positive
+    return -negative[1:] if negative[0] < 0 else negative[1:] - positive[1:]
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray, int], np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Adam with weight decay and a learning rate that falls to zero."""
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        slope = gradient(weights) + WEIGHT_DECAY * np.append(weights[:-1], 0)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction
+        slope = gradient(weights, step) + WEIGHT_DECAY * np.append(weights[:-1], 0)
+        mean, square = MOMENTUM * mean + (1 - MOMENTUM) * slope, 0.999 * square + 0.001 * slope**2
+        direction = mean / (1 - MOMENTUM**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        weights = weights - LEARNING_RATE * (1 - (step - 1) / STEPS) * direction
     return weights
 
 
-def _sample(rows: DataFrame, max_rows: int) -> np.ndarray:
+def _summed(rows: DataFrame, of_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of one vector for each block of `rows`, of which only the total reaches the driver. Empty without rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(of_block(block) for batch in batches for block in _blocks(*batch.columns))
+        if np.ndim(total):
+            yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+
+    parts = rows.select("features", "content").mapInArrow(add_up, "place bigint, value double")
+    return parts.groupBy("place").sum("value").toArrow().sort_by("place")[1].to_numpy()
+
+
+def _moments(offsets: np.ndarray) -> np.ndarray:
+    return np.hstack([offsets, np.square(offsets, dtype=np.float64)]).sum(axis=0)
+
+
+def _blocks(features: pa.Array, content: pa.Array) -> Iterator[np.ndarray]:
+    for at in range(0, len(features), BLOCK_ROWS):
+        yield _matrix(features[at : at + BLOCK_ROWS], content[at : at + BLOCK_ROWS])
+
+
+def _matrix(features: pa.Array, content: pa.Array) -> np.ndarray:
+    columns = features.flatten().to_numpy(), np.frombuffer(b"".join(content.to_pylist()), np.uint8)
+    return np.hstack([values.reshape(len(features), -1) for values in columns], dtype=np.float32)
+
+
+def _sample(rows: DataFrame, max_rows: int) -> pa.Table:
     """Copies of a text are drawn one by one, by their ids, so that a large group gets only its share."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 11) / 2**53
-    thinned = rows.select("features").where(draw < 2 * max_rows / max(rows.count(), 1))
-    return np.array(thinned.orderBy(draw).limit(max_rows).toArrow()["features"].to_pylist())
+    return rows.where(draw < 2 * max_rows / max(rows.count(), 1)).orderBy(draw).limit(max_rows).toArrow()
+
+
+def _content(texts: pa.Array, words: Words) -> np.ndarray:
+    """One row of `CONTENT_SIZE` bytes for each text. Case is ignored in A-Z."""
+    numbers, folded = np.arange(len(texts)), pc.ascii_lower(pc.ascii_trim_whitespace(texts)).cast(pa.binary()).to_pylist()
+    spelled = pc.ascii_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+    def profile(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        cells = owners * BUCKETS + (hashes >> 56).astype(np.uint8)
+        counts = np.bincount(cells, minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS)
+        return np.rint(255 * np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(1))).astype(np.uint8)
+
+    profiles = [profile(np.repeat(numbers, np.diff(words.bounds)), pd.util.hash_array(spelled, categorize=False)[words.ids])]
+    owners, stream = np.repeat(numbers, list(map(len, folded))), b"".join([*folded, bytes(8)])
+    following = np.ndarray(len(owners), "<u8", stream, strides=(1,))
+    for size in GRAM_BYTES:
+        within = np.flatnonzero(owners[size - 1 :] == owners[: 1 - size])
+        profiles.append(profile(owners[within], (following[within] & 256**size - 1) * SCATTER))
+    return np.hstack(profiles)
 
 
-def _describe(texts: pa.Array) -> np.ndarray:
-    words = split_words(texts)
+def _measures(texts: pa.Array, words: Words) -> np.ndarray:
     counts = np.diff(words.bounds)
     kinds = [pc.match_substring_regex(words.vocabulary, pattern) for pattern in WORD_KINDS.values()]
     per_word = [column.to_numpy(zero_copy_only=False) for column in (pc.utf8_length(words.vocabulary), *kinds)]

@@ -1,7 +1,13 @@
+import random
+import string
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallypath.llm import quality_classifier, queries
+from tallypath.llm.batches import SCATTER, split_words
 from tallypath.llm.quality_classifier import QualityModel, text_features
 from tallypath.runtime.lineage import park
 from tests.llm.models import DOCS, junk, prose
@@ -43,5 +49,59 @@ def test_held_out_accuracy_on_the_given_table(spark, data_root):
 
 def test_a_large_group_of_copies_gets_its_share_of_the_sample(spark):
     rows = spark.range(9000).selectExpr("id AS doc_id", "array(double(if(id % 3 = 0, -1, id))) AS features")
-    sample = quality_classifier._sample(rows, 1500)
+    sample = np.array(quality_classifier._sample(rows, 1500)["features"].to_pylist())
     assert len(sample) == 1500 and 0.28 < (sample == -1).mean() < 0.39
+
+
+def test_scrambled_text_is_rejected_and_every_unlabelled_row_is_in_a_batch(table, monkeypatch):
+    def scrambled(seed):
+        """Prose with its letters swapped for the test, which leaves every measure of its shape as it was."""
+        letters = "".join(random.Random(seed).sample(string.ascii_lowercase, 26))
+        return prose(seed, 120).translate(str.maketrans(string.ascii_letters, letters + letters.upper()))
+
+    def counting(trusted, mixed, prior):
+        batch_sizes.append(mixed[0])
+        return gradient(trusted, mixed, prior)
+
+    batch_sizes, gradient = [], quality_classifier._risk_gradient
+    monkeypatch.setattr(quality_classifier, "_risk_gradient", counting)
+    described = park(text_features(table([(n, prose(n, 120) if n % 4 else scrambled(n)) for n in range(900)], DOCS)))
+    training = described.where("doc_id < 600")
+    model = QualityModel.fit(training.where("doc_id % 4 = 1"), training, max_rows=140, batch_rows=200)
+    assert sum(batch_sizes[:3]) == 600 and max(batch_sizes) < 300
+    scores = described.where("doc_id >= 600").select("doc_id", model.score()).collect()
+    assert np.mean([(score >= 0.5) == (doc_id % 4 > 0) for doc_id, score in scores]) >= 0.97
+
+
+@pytest.mark.parametrize(("shift", "is_negative"), [(0, False), (-9, True)])
+def test_the_gradient_matches_finite_differences(shift, is_negative):
+    draw, prior = np.random.default_rng(5), 0.6
+    trusted, mixed, weights = draw.normal(size=(30, 4)), draw.normal(size=(50, 4)) + shift, draw.uniform(0.1, 0.3, 4)
+
+    def objective(at):
+        def loss(rows, label):
+            return np.mean([1 / (1 + np.exp(label * row @ at)) for row in rows])
+
+        on_negatives = loss(mixed, -1) - prior * loss(trusted, -1)
+        assert (on_negatives < 0) == is_negative
+        return -on_negatives if is_negative else prior * loss(trusted, 1) + on_negatives
+
+    expected = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    sides = (quality_classifier._acceptance(rows, weights) for rows in (trusted, mixed))
+    assert quality_classifier._risk_gradient(*sides, prior) == pytest.approx(expected, abs=1e-8)
+
+
+def test_hashed_grams_equal_a_plain_count():
+    texts = pa.array(["", "a", "Abab é", prose(1, 300), "xy"])
+    content = quality_classifier._content(texts, split_words(texts)).reshape(len(texts), 3, 256)
+    for data, profiles in zip((text.encode().lower() for text in texts.to_pylist()), content):
+        for size in (2, 3):
+            grams = [int.from_bytes(data[at : at + size], "little") for at in range(len(data) - size + 1)]
+            counts = Counter(gram * SCATTER % 2**64 >> 56 for gram in grams)
+            assert list(profiles[size - 1]) == [round(255 * (counts[n] / max(len(grams), 1)) ** 0.5) for n in range(256)]
+
+
+def test_null_labels_are_no_positives(spark, table, tmp_path):
+    table([(0, "a b", None, None, None)], queries.SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    table([(0, None, None), (None, 1, 0)], queries.SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows_of(queries.quality_scores(spark, str(tmp_path)).drop("held_out")) == [(0, 0.5, 1)]
