@@ -6,7 +6,8 @@ error, so only vectors whose bound reaches the best scores found are multiplied
 
 Tables have the columns `vec_id` and `embedding`; others are ignored. A row takes no part if its id or vector
 is null, or the vector is zero or holds a null or non-finite value. Of rows that share an id, the least
-vector counts. A shorter vector counts as padded with zeros.
+vector counts. A shorter vector counts as padded with zeros, and one longer than `MAX_WIDTH` takes no part. An empty
+table of vectors or of queries gives no rows.
 """
 
 import math
@@ -22,6 +23,8 @@ from tallypath.llm.batches import arrow_schema
 from tallypath.operators.ordering import top_per_group
 from tallypath.runtime.lineage import park, park_and_measure, release
 
+# This bounds the rotation, which the driver draws and every task holds.
+MAX_WIDTH = 4096
 WORD_BITS = 64
 QUERY_BITS = 4
 # The vectors with the best estimates, this many per neighbour wanted, set the score that the others must reach.
@@ -138,7 +141,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return top_per_group(usable, ["vec_id"], ["vector"], 1).drop("rank")
+    return top_per_group(usable.where(F.size("vector") <= MAX_WIDTH), ["vec_id"], ["vector"], 1).drop("rank")
 
 
 def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):

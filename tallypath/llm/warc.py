@@ -17,7 +17,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from tallypath.llm.batches import arrow_schema
 from tallypath.llm.columns import LAST_ID, text_or_empty
 from tallypath.operators.joins import Lookup
 from tallypath.runtime import files
+from tallypath.runtime.files import locate_in_task
 from tallypath.runtime.sizing import shuffle_width
 
 # The magic numbers and layouts of the Zstandard seekable format.
@@ -49,7 +49,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, files.qualified(spark, folder)
-        self._bundles = files.locate(spark, f"{self.folder}/bundles")[1].toUri().toString()
+        self._bundles = f"{self.folder}/bundles"
 
     def write(
         self,
@@ -64,7 +64,8 @@ class Archive:
         Of pages with equal payloads of at least `min_revisit_bytes`, those with the smallest id are responses
         and the others revisit one of them; a null id comes last. A null html is an empty payload, a null url
         is `about:blank`, and characters that no URI may hold are percent-encoded. Repeated rows give equal
-        records with one identifier. Other columns are ignored.
+        records with one identifier. A very long payload stays whole in a larger frame, an empty table gives an
+        archive without records, and other columns are ignored.
 
         Bundles are named after their content and the index lists only those of tasks that finished, so a
         task may be run again at any time.
@@ -94,7 +95,7 @@ class Archive:
         location, fields = self._bundles, arrow_schema(RECORDS)
 
         def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = FileSystem.from_uri(location)
+            system, folder = locate_in_task(location)
             rows = (row for batch in batches for row in batch.to_pylist())
             for name, in_bundle in groupby(rows, itemgetter("bundle")):
                 with system.open_input_file(f"{folder}/{name}") as bundle:
@@ -163,7 +164,7 @@ def _write_bundle(location: str, frames: list[tuple[bytes, int, list[dict]]]) ->
     """Write the frames and their seek table, and return their rows of the index."""
     table = b"".join(struct.pack(TABLE_ENTRY, len(data), size) for data, size, _ in frames)
     table += struct.pack(TABLE_FOOTER, len(frames), 0, SEEKABLE_MAGIC)
-    system, folder = FileSystem.from_uri(location)
+    system, folder = locate_in_task(location)
     system.create_dir(folder)
     unfinished, digest = f"{folder}/_{uuid.uuid4().hex}", hashlib.sha256()
     with system.open_output_stream(unfinished, compression=None) as bundle:

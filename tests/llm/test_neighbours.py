@@ -55,3 +55,8 @@ def test_odd_rows_take_no_part(table):
 
 def test_empty_table(table):
     assert CodeIndex.build(table([], VECTORS)).search(table([(1, [1.0])], VECTORS), k=5).collect() == []
+
+
+def test_a_stray_very_long_vector_takes_no_part(table):
+    stored = table([(1, [1.0, 2.0]), (2, [3.0, 1.0]), (3, [9.0] * 200_000)], VECTORS)
+    assert rows_of(CodeIndex.build(stored).search(stored, k=5)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]

@@ -61,3 +61,10 @@ def test_empty_table(spark, table, tmp_path):
 def test_query_matches_sql(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     assert_matches_sql(queries.archived_pages(spark, data_dir), queries_sql.ARCHIVED_PAGES, data_dir)
+
+
+def test_exactly_repeated_rows_give_equal_records(spark, table, tmp_path):
+    archive = Archive(spark, str(tmp_path / "100% archive"))
+    archive.write(table([(n, "http://made.up/", "x" * 100) for n in (1, 1, 2, 2)], PAGES))
+    first, again, revisit, revisit_again = rows_of(archive.read().select("page_id", "record_type", "record_id"))
+    assert (first, revisit) == (again, revisit_again) and (first[1], revisit[1]) == ("response", "revisit")
