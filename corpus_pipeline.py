@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the last return
-the columns of `documents`; any others are dropped. An empty table passes through as an empty table.
+the columns of `documents`; any others are dropped. An empty table passes through as an empty table. Every stage
+works on whole texts, however long; only packing cuts one, into pieces that add up to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 100 bytes, and drop the documents that this leaves without a word."""
+    """Cut out every repeat of 100 bytes, and drop the documents that this leaves without a word.
+
+    Null and empty texts stay as they are. Repeated rows are one document, and fare alike.
+    """
     trimmed = remove_repeats(docs.select(COLUMNS))
     is_whole = F.size("spans") == 0
     kept = trimmed.where(is_whole | F.col("text").rlike(r"\S"))

@@ -48,6 +48,7 @@ class Mix:
     `keyed` has the columns `source`, `size` and `sampling_key`, and is read more than once. The sources share
     `share` times all words by the table `weights (source, weight)`. None gives more than `max_epochs` times
     its size, and what it cannot give is shared out again. A source without a positive weight gives nothing.
+    A document of any length is taken whole or not at all, and an empty table gives an empty mix.
     """
 
     def __init__(self, keyed: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 1):

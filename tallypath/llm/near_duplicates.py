@@ -59,6 +59,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A document without words is a group of its own. `kept` says that the row's id is that of its group, which
     holds for all rows that repeat this id. A group with only null ids has a null name. Other columns are ignored.
+    All shingles of a text count, however long it is, and an empty table gives no rows.
     """
     doc_id, first_id = F.col("key.id"), F.col("first.id")
     return _with_first_of_group(docs, similarity).select(

@@ -37,7 +37,8 @@ def pack_documents(docs: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS,
     """`(sequence_id, capacity, offset, doc_id, copy, piece, n_tokens, text)`: where each piece of text goes.
 
     Every token of every row is placed once, so a repeated row is packed again under the next `copy` number.
-    Rows without tokens are not placed, a null id stays null, and other columns are ignored.
+    Rows without tokens are not placed, a null id stays null, and other columns are ignored. A text beyond the
+    longest length is placed in several pieces, and an empty table gives no rows.
     """
     pieces = split_documents(docs, max(costs))
     item = F.md5(F.concat_ws(":", text_or_empty("doc_id"), "piece", "text"))

@@ -61,7 +61,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, sharding: Sharding = Shar
     `spans` lists the maximal removed byte ranges `(start, end)` of the original text, and `kept_bytes` is
     exactly what remains. `text` also loses the characters that a span cuts in half; a null text stays null.
     Windows are judged on the input and may overlap. Rows equal in id and text are one document and get the
-    same result. Documents that share an id are ordered by a hash of their text.
+    same result. Documents that share an id are ordered by a hash of their text. A very long text is searched
+    whole, in overlapping blocks, and an empty table gives no rows.
     """
     if length < WORD_BYTES:
         raise ValueError(f"Windows must have at least {WORD_BYTES} bytes.")

@@ -37,7 +37,10 @@ def url_path(url: Column) -> Column:
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """`(src, dst)` for the canonical links and refresh redirects in the pages `(url, html)`, made absolute."""
+    """`(src, dst)` for the canonical links and refresh redirects in the pages `(url, html)`, made absolute.
+
+    The whole html is searched, however long. A page with a null url or html has no links.
+    """
     fields = arrow_schema(LINKS)
 
     def resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +62,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     are URLs, from `declared_links` or a crawler's redirects, and need not be those of pages. Scheme and
     fragment do not tell addresses apart. `blocked_by` is the rule behind a block that came through an alias.
 
-    A URL that is null or has no `://` has an empty host and path and no aliases, and is allowed.
+    A URL that is null or has no `://` has an empty host and path and no aliases, and is allowed. Repeated rows
+    fare alike, and an empty table gives no rows.
     """
     wrapped = wrap(pages, address=_address("url"))
     links = links.select(_address("src").alias("src"), _address("dst").alias("dst"))

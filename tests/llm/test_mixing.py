@@ -1,6 +1,8 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallypath.llm import queries
@@ -57,6 +59,27 @@ def test_better_documents_are_sampled_more_often(table):
     assert len(taken) == 300 and counts[2] == 0 and 2.6 < counts[1] / counts[0] < 5
 
 
+def test_the_chosen_documents_equal_a_plain_weighted_sample(table, many_partitions):
+    docs = [(n, prose(n, 100_000 if n == 7 else 5 + n * 7 % 4000), "ab"[n % 2], 0.1 + n % 5) for n in range(120)]
+    sizes = {source: sum(len(doc[1].split()) for doc in docs if doc[2] == source) for source in "ab"}
+
+    def key(doc):
+        digest = 42
+        for value in (bytes(4), doc[0].to_bytes(8, "little"), doc[1].encode()):
+            digest = xxhash.xxh64_intdigest(value, digest)
+        return -math.log(((digest >> 12) + 0.5) / 2**52) / doc[3]
+
+    expected = {}
+    for source, target in models.targets(sizes, {"a": 2, "b": 1}, 0.5, 2).items():
+        epochs, left = divmod(target, sizes[source])
+        for doc_id, text, *_ in sorted((doc for doc in docs if doc[2] == source), key=key):
+            expected[doc_id], left = epochs + (len(text.split()) / 2 < left), left - len(text.split())
+    keyed = park(with_sampling_keys(table(docs, f"{SOURCED}, quality double"), F.col("quality")))
+    mix = Mix(keyed, table([("a", 2.0), ("b", 1.0)], WEIGHTS), share=0.5, max_epochs=2)
+    assert dict(mix.with_copies(keyed).select("doc_id", "copies").collect()) == expected
+    assert set(expected.values()) == {0, 1, 2}
+
+
 def test_empty_table(table):
     keyed = with_sampling_keys(table([], SOURCED), letter_share())
     assert queries.production_mix(keyed).repeated(keyed).collect() == []

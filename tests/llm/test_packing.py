@@ -2,6 +2,8 @@ from collections import defaultdict
 from itertools import accumulate
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallypath.llm import queries
 from tallypath.llm.packing import DEFAULT_COSTS, best_fit, pack_documents, pack_items
@@ -32,6 +34,29 @@ def test_best_fit_by_hand():
     assert best_fit([6, 6], {6: 7, 10: 10}) == ([0, 1], [0, 0], [6, 6])
 
 
+@given(st.lists(st.integers(1, 32), max_size=40), st.tuples(*[st.integers(1, 50)] * 3))
+def test_best_fit_equals_a_scan_of_all_bins(sizes, prices):
+    sizes, costs, bins, places = sorted(sizes, reverse=True), dict(zip((8, 16, 32), prices)), [], []
+    for at, size in enumerate(sizes):
+        rooms = {number: length - sum(held) for number, (length, held) in enumerate(bins) if length - sum(held) >= size}
+        if not rooms:
+            lengths = [length for length in costs if length >= size]
+            bins.append((min(lengths, key=lambda length: costs[length] / min(length, sum(sizes[at:]))), []))
+        number = min(rooms, key=rooms.get, default=len(bins) - 1)
+        places.append((number, sum(bins[number][1])))
+        bins[number][1].append(size)
+    *placed, capacities = best_fit(sizes, costs)
+    assert list(zip(*placed)) == places
+    assert capacities == [min((length for length in costs if length >= sum(held)), key=costs.get) for _, held in bins]
+
+
+def test_a_very_long_text_at_the_real_lengths(table):
+    text = prose(1, 100_000)
+    rows = pack_documents(table([(1, text)], DOCS)).orderBy("piece").collect()
+    assert_valid(rows, DEFAULT_COSTS)
+    assert len(rows) == 13 and "".join(row.text for row in rows) == text
+
+
 def test_every_token_is_placed_once(table, no_broadcast):
     docs = [(n, prose(n, 1 + n % 19)) for n in range(60)] + [(None, " a\tb \n"), (61, f"\n {prose(1, 1000)} ")]
     odd = [(70, None), (71, ""), (72, " \n"), *[(5, docs[5][1])] * 30]

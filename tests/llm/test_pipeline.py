@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallypath.llm.queries import SCHEMAS
 from tallypath.runtime.lineage import park
@@ -33,3 +35,28 @@ def test_each_stage_takes_effect(spark, table):
 def test_an_empty_table_passes_through(spark, table, tmp_path):
     table([], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.filter_quality, [3, 3, 4, None]),
+        (corpus_pipeline.deduplicate_documents, [1, 2, 3, 4, None]),
+        (corpus_pipeline.deduplicate_passages, [1, 2, 3, 3, 4, None]),
+        (corpus_pipeline.mix_sources, [1, 2, 3, 3, 4, None]),
+        (corpus_pipeline.pack_sequences, [3, 3, *[4] * 8, None]),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_a_stage_alone_on_awkward_rows(spark, table, stage, expected):
+    texts = {1: None, 2: "", 3: prose(3, 80), 4: prose(4, 60_000).replace(". ", ".\n"), None: prose(5, 80)}
+    rows = [(n, texts[n], None, None, None, 1, 2, 3, 4, 5) for n in [*texts, 3]]
+    docs = table(rows, f"{SCHEMAS['documents']}, key int, row int, spans int, size int, item int")
+    result = stage(spark, docs, "unused")
+    found = Counter((row.doc_id, row.text) for row in result.collect())
+    if stage is corpus_pipeline.pack_sequences:
+        assert Counter(doc_id for doc_id, _ in found.elements()) == Counter(expected)
+    else:
+        once = Counter((doc_id, texts[doc_id]) for doc_id in expected)
+        assert result.columns == corpus_pipeline.COLUMNS
+        assert once <= found <= (once + once if stage is corpus_pipeline.mix_sources else once)

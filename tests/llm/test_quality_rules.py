@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tallypath.llm import queries
+from tallypath.llm import quality_rules, queries
 from tallypath.llm.quality_rules import LabelModel, Rule, with_measures, with_verdicts
 from tallypath.runtime.lineage import park
 from tests.llm.models import DOCS, base_measures, junk, prose
@@ -43,6 +44,28 @@ def test_junk_goes_and_one_weak_objection_does_not_reject(table, n_junk):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(206))
 
 
+def test_the_fit_equals_expectation_maximisation_over_single_documents(table):
+    draw, weight = np.random.default_rng(4), quality_rules.PRIOR_WEIGHT
+    votes = draw.choice([1, 1, -1], (400, 1)) * draw.choice([1, 0, -1], (400, 3), p=[0.7, 0.2, 0.1])
+    priors = quality_rules.PRIOR_GOOD_SHARE, quality_rules.PRIOR_ON_GOOD, quality_rules.PRIOR_ON_BAD
+    share, on_good, on_bad = priors
+    for _ in range(2000):
+        if_good = share * (on_good ** (votes > 0) * (1 - on_good) ** (votes < 0)).prod(axis=1)
+        if_bad = (1 - share) * (on_bad ** (votes < 0) * (1 - on_bad) ** (votes > 0)).prod(axis=1)
+        good, bad = if_good / (if_good + if_bad), if_bad / (if_good + if_bad)
+        tallies = (good.sum(), 400), (good @ (votes > 0), good @ abs(votes)), (bad @ (votes < 0), bad @ abs(votes))
+        share, on_good, on_bad = ((hit + weight * prior) / (n + weight) for (hit, n), prior in zip(tallies, priors))
+    voted = table(votes.tolist(), "a int, b int, c int")
+    model = LabelModel.fit(voted, [Rule(name, f"{name} < 0", f"{name} > 0") for name in "abc"])
+    assert [model.good_share, *model.on_good, *model.on_bad] == pytest.approx([share, *on_good, *on_bad], abs=1e-4)
+    assert [row[0] for row in voted.select(model.probability()).collect()] == pytest.approx(good, abs=1e-4)
+
+
+def test_a_posterior_of_exactly_one_half_is_kept(table):
+    measured = with_measures(table([(1, prose(1, 80))], DOCS))
+    assert rows_of(with_verdicts(measured, LabelModel([], 0.5, [], [])).select("quality", "kept")) == [(0.5, True)]
+
+
 def test_empty_table_and_no_python_in_the_plan(spark, table):
     measured = with_measures(table([], DOCS))
     model = LabelModel.fit(measured)

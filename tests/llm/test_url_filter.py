@@ -1,7 +1,9 @@
+import random
 import re
 
 from tallypath.llm import queries
 from tallypath.llm.url_filter import LINKS, declared_links, filter_urls
+from tests.llm.models import components
 from tests.support import in_order, rows_of
 
 # All addresses and pages here are made up for the tests.
@@ -57,6 +59,28 @@ def test_links_that_pages_declare(table):
     assert rows_of(found) == [("http://a.org/x/y", "http://a.org/z?a=1&b=2"), ("http://b.org/", "http://c.org/d/e")]
 
 
+def test_propagation_equals_brute_force_on_random_links(table):
+    draw = random.Random(3)
+    urls = [f"http://h{n}.{draw.choice(['com/', 'com/', 'net/fr/', 'net/es/', *['org/'] * 12])}" for n in range(300)]
+    links, ruled = [draw.sample(urls, 2) for _ in range(170)], {url: by_rules_alone(url)[2:] for url in urls}
+    group = components(urls, [link for link in links if all(ruled[url][0] != "com/" for url in link)])
+
+    def expected(url):
+        causes = [rule for other, (rule, verdict) in ruled.items() if verdict == "block" and group[other] == group[url]]
+        return (url, "block", min(causes)) if causes and not ruled[url][0] else (url, ruled[url][1], None)
+
+    judged = filter_urls(table(zip(urls), "url string"), table(queries.URL_RULES, RULES), table(links, LINKS))
+    assert rows_of(judged.select("url", "verdict", "blocked_by")) == in_order(map(expected, urls))
+
+
+def test_allow_wins_a_tie_and_a_link_is_found_at_the_end_of_a_very_long_page(table):
+    html = "<p>text</p><!-- x -->" * 200_000 + "<link rel=canonical href=http://bad.org/>"
+    pages = table([("http://a.org/", html), ("http://tie.org/", None)], "url string, html string")
+    rules = table([("tie.org", "/", "block"), ("tie.org", "/", "allow"), ("bad.org", "/", "block")], RULES)
+    judged = filter_urls(pages, rules, declared_links(pages))
+    assert rows_of(judged.select("url", "verdict")) == [("http://a.org/", "block"), ("http://tie.org/", "allow")]
+
+
 def test_empty_tables(table):
     assert filter_urls(table([], "url string"), table([], RULES), table([], LINKS)).collect() == []
 
