@@ -1,18 +1,37 @@
-"""The sparse document-term matrix of a corpus, as one global dictionary and shards of compressed sparse rows."""
+"""The sparse document-term matrix of a corpus, as one global dictionary and shards of compressed sparse rows.
 
+Each shard first sorts and numbers its own words. The dictionary is cut into sections of the alphabet, and each
+numbers the words that it receives and answers. Words and numbers travel as one packed row per shard and section.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from tallypath.llm.batches import split_words
 from tallypath.llm.columns import unwrap
 from tallypath.llm.shards import SHARD_BYTES, Csr, Shard, Shards
-from tallypath.operators.ordering import with_rank
-from tallypath.runtime.lineage import cut_and_sweep, park, release
+from tallypath.operators.joins import Lookup
+from tallypath.operators.ordering import with_preceding, with_rank
+from tallypath.runtime.lineage import cut_and_count, park, release
+from tallypath.runtime.sizing import shuffle_width
+
+# A section of the dictionary receives about this many words from all shards together, or fewer to busy all tasks.
+SECTION_WORDS = 2_000_000
+# The borders of the sections are found from the beginnings of one in so many of each shard's words.
+BORDER_STRIDE, BORDER_LENGTH = 512, 64
+# Words are joined by spaces, and `numbers` are their places in the section.
+QUESTIONS = "shard bigint, section bigint, words string"
+ANSWERS = "shard bigint, section bigint, numbers binary, words string, size bigint"
 
 
 @dataclass(frozen=True)
@@ -20,47 +39,133 @@ class TermMatrix:
     """`dictionary (term, term_id)` numbers all words from 0 by code point; these are the matrix's columns.
 
     `shards (rows, indptr, indices, counts)` hold its rows. The document `rows[i]` has the ascending term ids
-    `indices[indptr[i] : indptr[i + 1]]`, each as often as `counts` says.
+    `indices[indptr[i] : indptr[i + 1]]`, each as often as `counts` says. Those two are the raw bytes of 64-bit and
+    32-bit integers.
     """
 
     dictionary: DataFrame
     shards: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, *carried: str, shard_bytes: int = SHARD_BYTES) -> "TermMatrix":
+    def build(
+        cls, docs: DataFrame, *carried: str, shard_bytes: int = SHARD_BYTES, section_words: int = SECTION_WORDS
+    ) -> "TermMatrix":
         """Encode the words of every whole `text`, case and all, reading the texts once.
 
         Every row of `docs`, repeated or not, is a row of the matrix, named by its `doc_id` and `carried` columns.
         A null or empty text is a row of zeros, a very long one makes its shard larger, and an empty table has
-        no shards.
+        no shards. Other columns are ignored.
         """
         local = Shards(docs, carried, _local_matrix, "matrix binary, terms array<string>", shard_bytes)
-        terms = cut_and_sweep(local.terms.select("term").distinct())
-        dictionary = with_rank(terms, ["term"], "term_id", save=park)
-        release(terms)
-        columns = local.terms.join(dictionary, "term").select("shard", "term_id")
-        schema = "indptr array<int>, indices array<bigint>, counts array<int>"
-        return cls(dictionary, local.per_shard(columns, _global_matrix, schema))
+        width = shuffle_width(docs.sparkSession)
+        borders = _borders(local.terms.where("place > 0"), section_words, width)
+        vocabularies = local.terms.where("place = 0 AND term != ''").select("shard", "term")
+        dealt = vocabularies.mapInArrow(partial(_questions, borders), QUESTIONS).repartition(width, "section")
+        encoded = park(dealt.groupBy("section").applyInArrow(_answers, ANSWERS))
+
+        sizes = encoded.where("shard IS NULL").select("section", "size")
+        earlier = with_preceding(sizes, [], "section", "sum", "size", "first_id", block_bits=[16])
+        encoded = Lookup(earlier.drop("size").fillna(0), "section").join(encoded)
+        words = encoded.where("shard IS NULL").selectExpr("first_id", "posexplode(split(words, ' ')) AS (number, term)")
+        answers = encoded.where("shard IS NOT NULL").select("shard", "first_id", "numbers")
+        shards = local.per_shard(answers, _global_matrix, "indptr array<int>, indices binary, counts binary")
+        return cls(words.selectExpr("term", "first_id + number AS term_id"), shards)
 
     def row_totals(self) -> DataFrame:
         """Each document with its row's sum, `n_words`, and its number of nonzero entries, `n_distinct`."""
-        totals = """inline(transform(rows, (row, i) -> struct(
-            row,
-            aggregate(slice(counts, indptr[i] + 1, indptr[i + 1] - indptr[i]), 0L, (sum, n) -> sum + n) AS n_words,
-            bigint(indptr[i + 1] - indptr[i]) AS n_distinct
-        )))"""
-        return unwrap(self.shards.selectExpr(totals), n_words=F.col("n_words"), n_distinct=F.col("n_distinct"))
+
+        def totals(shard: Shard) -> list:
+            indptr, counts = shard["indptr"].values.to_numpy(), _numbers(shard["counts"])
+            return [shard["rows"].values, np.diff(np.append(0, counts.cumsum())[indptr]), np.diff(indptr)]
+
+        return self._unpacked(totals, "n_words bigint, n_distinct bigint", unused="indices")
+
+    def cells(self) -> DataFrame:
+        """Each document once for each `term_id` that it has, with its `count`."""
+
+        def entries(shard: Shard) -> list:
+            rows, sizes = shard["rows"].values, np.diff(shard["indptr"].values.to_numpy())
+            owners = rows.take(np.repeat(np.arange(len(rows)), sizes))
+            return [owners, _numbers(shard["indices"], np.int64), _numbers(shard["counts"])]
+
+        return self._unpacked(entries, "term_id bigint, count int")
+
+    def _unpacked(self, unpack: Callable[[Shard], list], schema: str, unused: str = "") -> DataFrame:
+        row = StructField("row", self.shards.schema["rows"].dataType.elementType)
+        result = StructType([row, *StructType.fromDDL(schema)])
+        fields = to_arrow_schema(result)
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (pa.record_batch(unpack(shard), schema=fields) for shard in batch.to_struct_array())
+
+        rows = self.shards.drop(unused).mapInArrow(unpacked, result)
+        return unwrap(rows, **{name: F.col(name) for name in result.names[1:]})
 
 
 def _local_matrix(texts: pa.Array) -> tuple:
-    """The shard's matrix over its own words, which are in the dictionary's order."""
+    """The shard's matrix over its own sorted words; and these as one text, followed by a few of them singly."""
     vocabulary, ids, bounds = split_words(texts)
-    order = pc.sort_indices(vocabulary).to_numpy()
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
-    return Csr.of(places[ids], bounds).packed(), vocabulary.take(order)
+    words, places = _sorted(vocabulary)
+    terms = pa.concat_arrays([_joined(words, [0, len(words)]), words[::BORDER_STRIDE]])
+    return Csr.of(places[ids], bounds).packed(), terms
+
+
+def _borders(marks: DataFrame, section_words: int, width: int) -> np.ndarray:
+    """One short text for each section but the first, below all of its words. They affect only the balance."""
+    marks, size = cut_and_count(marks.selectExpr(f"left(term, {BORDER_LENGTH}) AS term"))
+    step = max(1, min(section_words // BORDER_STRIDE, math.ceil(size / width)))
+    chosen = with_rank(marks, ["term"]).where(f"rank > 0 AND rank % {step} = 0").collect()
+    release(marks)
+    return np.array(sorted(row.term.encode() for row in chosen), object)
+
+
+def _questions(borders: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, vocabulary in zip(batch["shard"], batch["term"]):
+            words = pc.split_pattern(vocabulary, " ").values
+            starts = np.append(0, np.searchsorted(words.cast(pa.binary()).to_numpy(zero_copy_only=False), borders))
+            sections = np.flatnonzero(np.diff(starts, append=len(words)))
+            joined = _joined(words, np.append(starts[sections], len(words)))
+            yield pa.record_batch({"shard": pa.repeat(shard, len(sections)), "section": sections, "words": joined})
+
+
+def _answers(questions: pa.Table) -> pa.Table:
+    """A row for each shard, and a last one without a shard that lists the section's words by code point."""
+    asked = pc.split_pattern(questions["words"].combine_chunks(), " ")
+    encoded = asked.flatten().dictionary_encode()
+    words, places = _sorted(encoded.dictionary)
+    numbers = _packed(places[encoded.indices.to_numpy()], asked.offsets.to_numpy())
+    listed = {"words": _joined(words, [0, len(words)]), "size": [len(words)]}
+    answered = questions.drop("words").append_column("numbers", numbers)
+    last = pa.table({"section": questions["section"][:1], **listed})
+    return pa.concat_tables([answered, last], promote_options="permissive")
+
+
+def _global_matrix(shard: Shard, answers: pa.Table) -> tuple:
+    matrix, answers = Csr.unpacked(shard["matrix"]), answers.sort_by("first_id")
+    numbers = np.frombuffer(b"".join(answers["numbers"].to_pylist()), np.int32)
+    sizes = pc.binary_length(answers["numbers"]).to_numpy() // numbers.itemsize
+    term_ids = numbers + np.repeat(answers["first_id"].to_numpy(), sizes)
+    return matrix.indptr, term_ids[matrix.indices].tobytes(), matrix.counts.tobytes()
+
+
+def _sorted(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words by code point, and where each has gone."""
+    order, places = pc.sort_indices(words).to_numpy(), np.empty(len(words), np.int32)
+    places[order] = np.arange(len(words))
+    return words.take(order), places
+
+
+def _joined(words: pa.Array, bounds: np.ndarray | list[int]) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The raw bytes of each stretch of `values`."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _global_matrix(shard: Shard, columns: pa.Table) -> Csr:
-    matrix = Csr.unpacked(shard["matrix"])
-    return matrix._replace(indices=np.sort(columns["term_id"].to_numpy())[matrix.indices])
+def _numbers(packed: pa.BinaryScalar, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), kind)

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 
 from tallypath.llm import queries, queries_sql
@@ -33,12 +34,14 @@ def test_the_matrix_holds_every_word_under_one_global_number(table, many_partiti
     assert rows_of(matrix.dictionary) == list(zip(words, range(len(words))))
     shards = matrix.shards.collect()
     found = [
-        (row.doc_id, [(words[term], n) for term, n in zip(shard.indices[start:end], shard.counts[start:end])])
+        (row.doc_id, [(words[term], n) for term, n in zip(indices[start:end], counts[start:end])])
         for shard in shards
+        for indices, counts in [(np.frombuffer(shard.indices, np.int64), np.frombuffer(shard.counts, np.int32))]
         for row, (start, end) in zip(shard.rows, pairwise(shard.indptr), strict=True)
     ]
     assert len(shards) > 10
     assert in_order(found) == in_order((doc_id, sorted(Counter(words_of(text)).items())) for doc_id, text in ODD_DOCS)
+    assert rows_of(matrix.cells()) == in_order((doc_id, words.index(word), n) for doc_id, row in found for word, n in row)
 
 
 def test_shards_stay_in_place_while_their_words_are_numbered(table, capsys):
