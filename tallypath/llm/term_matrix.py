@@ -5,7 +5,7 @@ numbers the words that it receives and answers. Words and numbers travel as one
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,15 +32,16 @@ BORDER_STRIDE, BORDER_LENGTH = 512, 64
 # Words are joined by spaces, and `numbers` are their places in the section.
 QUESTIONS = "shard bigint, section bigint, words string"
 ANSWERS = "shard bigint, section bigint, numbers binary, words string, size bigint"
+MATRIX_COLUMNS = "indptr array<int>, indices binary, counts binary, sums array<bigint>"
 
 
 @dataclass(frozen=True)
 class TermMatrix:
     """`dictionary (term, term_id)` numbers all words from 0 by code point; these are the matrix's columns.
 
-    `shards (rows, indptr, indices, counts)` hold its rows. The document `rows[i]` has the ascending term ids
-    `indices[indptr[i] : indptr[i + 1]]`, each as often as `counts` says. Those two are the raw bytes of 64-bit and
-    32-bit integers.
+    `shards (rows, indptr, indices, counts, sums)` hold its rows. The document `rows[i]` has the ascending term ids
+    `indices[indptr[i] : indptr[i + 1]]`, each as often as `counts` says, which add up to `sums[i]`. Indices and
+    counts are the raw bytes of 64-bit and 32-bit integers.
     """
 
     dictionary: DataFrame
@@ -68,39 +69,29 @@ class TermMatrix:
         encoded = Lookup(earlier.drop("size").fillna(0), "section").join(encoded)
         words = encoded.where("shard IS NULL").selectExpr("first_id", "posexplode(split(words, ' ')) AS (number, term)")
         answers = encoded.where("shard IS NOT NULL").select("shard", "first_id", "numbers")
-        shards = local.per_shard(answers, _global_matrix, "indptr array<int>, indices binary, counts binary")
+        shards = local.per_shard(answers, _global_matrix, MATRIX_COLUMNS)
         return cls(words.selectExpr("term", "first_id + number AS term_id"), shards)
 
     def row_totals(self) -> DataFrame:
         """Each document with its row's sum, `n_words`, and its number of nonzero entries, `n_distinct`."""
-
-        def totals(shard: Shard) -> list:
-            indptr, counts = shard["indptr"].values.to_numpy(), _numbers(shard["counts"])
-            return [shard["rows"].values, np.diff(np.append(0, counts.cumsum())[indptr]), np.diff(indptr)]
-
-        return self._unpacked(totals, "n_words bigint, n_distinct bigint", unused="indices")
+        totals = "struct(row, sums[i] AS n_words, bigint(indptr[i + 1] - indptr[i]) AS n_distinct)"
+        rows = self.shards.selectExpr(f"inline(transform(rows, (row, i) -> {totals}))")
+        return unwrap(rows, n_words=F.col("n_words"), n_distinct=F.col("n_distinct"))
 
     def cells(self) -> DataFrame:
         """Each document once for each `term_id` that it has, with its `count`."""
-
-        def entries(shard: Shard) -> list:
-            rows, sizes = shard["rows"].values, np.diff(shard["indptr"].values.to_numpy())
-            owners = rows.take(np.repeat(np.arange(len(rows)), sizes))
-            return [owners, _numbers(shard["indices"], np.int64), _numbers(shard["counts"])]
-
-        return self._unpacked(entries, "term_id bigint, count int")
-
-    def _unpacked(self, unpack: Callable[[Shard], list], schema: str, unused: str = "") -> DataFrame:
         row = StructField("row", self.shards.schema["rows"].dataType.elementType)
-        result = StructType([row, *StructType.fromDDL(schema)])
+        result = StructType([row, *StructType.fromDDL("term_id bigint, count int")])
         fields = to_arrow_schema(result)
 
         def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (pa.record_batch(unpack(shard), schema=fields) for shard in batch.to_struct_array())
+            for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+                rows, sizes = shard["rows"].values, np.diff(shard["indptr"].values.to_numpy())
+                indices = np.frombuffer(shard["indices"].as_buffer(), np.int64)
+                counts = np.frombuffer(shard["counts"].as_buffer(), np.int32)
+                yield pa.record_batch([rows.take(np.arange(len(rows)).repeat(sizes)), indices, counts], schema=fields)
 
-        rows = self.shards.drop(unused).mapInArrow(unpacked, result)
-        return unwrap(rows, **{name: F.col(name) for name in result.names[1:]})
+        return unwrap(self.shards.mapInArrow(unpacked, result), term_id=F.col("term_id"), count=F.col("count"))
 
 
 def _local_matrix(texts: pa.Array) -> tuple:
@@ -147,7 +138,8 @@ def _global_matrix(shard: Shard, answers: pa.Table) -> tuple:
     numbers = np.frombuffer(b"".join(answers["numbers"].to_pylist()), np.int32)
     sizes = pc.binary_length(answers["numbers"]).to_numpy() // numbers.itemsize
     term_ids = numbers + np.repeat(answers["first_id"].to_numpy(), sizes)
-    return matrix.indptr, term_ids[matrix.indices].tobytes(), matrix.counts.tobytes()
+    sums = matrix.dot(np.ones_like(term_ids))
+    return matrix.indptr, term_ids[matrix.indices].tobytes(), matrix.counts.tobytes(), sums
 
 
 def _sorted(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -165,7 +157,3 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of each stretch of `values`."""
     offsets = (bounds * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _numbers(packed: pa.BinaryScalar, kind: type = np.int32) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), kind)
