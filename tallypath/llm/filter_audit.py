@@ -33,11 +33,12 @@ def filter_failures(
     smallest id, as repeated rows do, all pass E. Other columns are ignored, and an empty table gives no rows.
     """
     text = text_or_empty()
+    capitals = F.octet_length(F.regexp_replace(text, "[^A-Z]+", ""))
     flagged = docs.select(
         "doc_id",
         "text",
         F.struct("doc_id", *carried).alias("given"),
-        (F.regexp_count(text, F.lit("[A-Z]")) * 100.0 > F.length(text) * float(max_capitals_pct)).alias("is_shouted"),
+        (capitals * 100.0 > F.length(text) * float(max_capitals_pct)).alias("is_shouted"),
         text.rlike(symbols).alias("has_symbol"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
