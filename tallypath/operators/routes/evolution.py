@@ -12,7 +12,7 @@ from tallypath.operators.routes import breeding
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
 from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
-from tallypath.runtime.lineage import cut, cut_and_count, release
+from tallypath.runtime.lineage import cut_and_measure, release
 from tallypath.runtime.sizing import in_session, loop_session, partitions_for
 from tallypath.sources.tables import local_table
 
@@ -32,22 +32,26 @@ class Generation:
     `bests` hold each population's number of tours and its shortest one.
     """
 
-    def __init__(self, scored: DataFrame, cities: CityMap, number: int):
-        self.cities, self.number = cities, number
+    def __init__(self, scored: DataFrame, cities: CityMap, number: int, populations: int, ranges: int):
+        self.cities, self.number, self._layout = cities, number, (populations, ranges)
         order = ["population", *SHORTEST_FIRST]
-        in_order = scored.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order = scored.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
         columns = [*_KEYS, "tour_id", "itinerary", "length_micro"]
-        self._saved = cut(in_order.selectExpr(*columns, "monotonically_increasing_id() AS place"))
-
-        # One row per range and population in it gives the offsets that turn places into ranks.
-        part = f"int(shiftright(place, {POSITION_BITS}))"
-        summary = F.expr("count(*)"), F.expr("min(struct(length_micro, tour_id, itinerary))")
-        parts = self._saved.groupBy("population", F.expr(part)).agg(*summary).collect()
-        self.sizes, self.bests, part_sizes = Counter(), {}, Counter()
-        for population, at, size, best in sorted(parts):
-            self.sizes[population] += size
-            self.bests.setdefault(population, best)
-            part_sizes[at] += size
+
+        # The pass that saves the tours also counts them by range and population, which turns places into ranks.
+        # The sketch has room for all these stretches, so it is exact.
+        part, stretches = f"int(shiftright(place, {POSITION_BITS}))", ranges + populations
+        best = "min(if(population = {}, struct(length_micro, tour_id, itinerary), NULL))"
+        self._saved, measured = cut_and_measure(
+            in_order.selectExpr(*columns, "monotonically_increasing_id() AS place"),
+            counts=f"approx_top_k({part} * {populations}L + population, {stretches}, {2 * stretches + 8})",
+            bests=f"array({', '.join(map(best.format, range(populations)))})",
+        )
+        self.bests = {population: best for population, best in enumerate(measured["bests"]) if best}
+        self.sizes, part_sizes = Counter(), Counter()
+        for stretch, size in sorted(measured["counts"]):
+            self.sizes[stretch % populations] += size
+            part_sizes[stretch // populations] += size
         shift = f"{_chosen_by(part, _preceding(part_sizes))} - {_chosen_by('population', _preceding(self.sizes))}"
         self.ranked = self._saved.selectExpr(*columns, f"(place & {2**POSITION_BITS - 1}) + {shift} AS rank")
 
@@ -55,9 +59,9 @@ class Generation:
     def of(cls, tours: DataFrame, cities: CityMap, number: int = 0, population: str = "0") -> "Generation":
         """Score and rank `tours`. The SQL expression `population` deals them into populations numbered from 0."""
         dealt = tours.selectExpr(f"int({population}) AS population", f"{number} AS generation", "tour_id", "itinerary")
-        scored, size = cut_and_count(tour_lengths(dealt, cities))
-        session = loop_session(tours.sparkSession, partitions_for(tours.sparkSession, size))
-        first = cls(in_session(scored, session), cities, number)
+        scored, measured = cut_and_measure(tour_lengths(dealt, cities), size="count(*)", last="max(population)")
+        populations, ranges = (measured["last"] or 0) + 1, partitions_for(tours.sparkSession, measured["size"])
+        first = cls(in_session(scored, loop_session(tours.sparkSession, ranges)), cities, number, populations, ranges)
         release(scored)
         return first
 
@@ -94,7 +98,7 @@ class Generation:
         release(self._saved)
 
     def _superseded_by(self, scored: DataFrame, number: int) -> "Generation":
-        following = Generation(scored, self.cities, number)
+        following = Generation(scored, self.cities, number, *self._layout)
         self.release()
         return following
 

@@ -201,6 +201,16 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, population, cities, tmp_pat
         jobs.ResumableEvolution(spark, f"{tmp_path}/stopped", cities, rate_pct=50, seed=4)
 
 
+def test_a_resumable_run_keeps_its_number_of_parents(spark, population, cities, tmp_path):
+    tours = population(with_copies(30))
+    expected = breeding.next_generation(breeding.next_generation(tours, cities, 0, parents=6), cities, 0, parents=6)
+    for generation in (1, 2):
+        found = jobs.ResumableEvolution(spark, str(tmp_path), cities, rate_pct=0, parents=6).run(tours, generation)
+    assert itineraries_of(found) == itineraries_of(expected)
+    with pytest.raises(ValueError, match="or parents"):
+        jobs.ResumableEvolution(spark, str(tmp_path), cities, rate_pct=0, parents=8)
+
+
 def test_rate_sweep(population, cities, many_slices):
     tours = with_copies(70)
     report = rows_of(evolution.mutation_rate_sweep(population(tours), cities, [0, 100], breedings=3))
