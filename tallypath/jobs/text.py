@@ -12,12 +12,15 @@ from tallypath.operators.text import index
 from tallypath.operators.text.index import Keywords
 from tallypath.operators.text.positions import FILE
 from tallypath.runtime import files
-from tallypath.runtime.lineage import cut
+from tallypath.runtime.lineage import cut, cut_and_measure, release
 from tallypath.sources import index_files
 from tallypath.sources.corpus_files import list_files, read_corpus, scan_lines
 from tallypath.sources.tables import SCHEMAS, write_table
 from tallypath.sources.versioned import VersionedTable
 
+# An index up to this size has its lines assembled in memory, which is quicker than starting the streaming writer.
+MAX_ASSEMBLED_BYTES = 32 * 1024**2
+
 
 def index_folder(
     spark: SparkSession,
@@ -36,8 +39,13 @@ def index_folder(
         raise ValueError("Give at least one keyword.")
     files.refuse_existing(spark, output_path)
     counts = index.keyword_counts(scan_lines(spark, input_path), wanted)
-    blocks = index.index_runs(counts) if postings_per_line is None else index.index_blocks(counts, postings_per_line)
-    index_files.write_index(blocks, output_path, line_per_block=postings_per_line is not None)
+    if postings_per_line is None:
+        runs, measured = cut_and_measure(index.index_runs(counts), size="coalesce(sum(octet_length(postings)), 0)")
+        is_small = measured["size"] <= MAX_ASSEMBLED_BYTES
+        index_files.write_index(index_files.whole_lines(runs) if is_small else runs, output_path)
+        release(runs)
+    else:
+        index_files.write_index(index.index_blocks(counts, postings_per_line), output_path, line_per_block=True)
     return index_files.read_index(spark, output_path)
 
 

@@ -30,8 +30,13 @@ def write_index(index: DataFrame, path: str, line_per_block: bool = False) -> No
         spark.dataSource.register(IndexSink)
         in_order.write.save(files.qualified(spark, path), IndexSink.name(), "append")
     else:
-        whole = F.expr("concat_ws(' ', sort_array(collect_list(struct(block_no, postings))).postings) AS postings")
-        write_index(index.groupBy("keyword").agg(whole), path)
+        write_index(whole_lines(index), path)
+
+
+def whole_lines(blocks: DataFrame) -> DataFrame:
+    """`(keyword, postings)` with each keyword's blocks joined into one value."""
+    whole = F.expr("concat_ws(' ', sort_array(collect_list(struct(block_no, postings))).postings) AS postings")
+    return blocks.groupBy("keyword").agg(whole)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

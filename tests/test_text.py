@@ -43,7 +43,9 @@ def any_list_length(request, monkeypatch):
         request.getfixturevalue("no_broadcast")
 
 
-def test_index_of_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("assembled_bytes", [0, 10**6], ids=["streamed", "assembled"])
+def test_index_of_a_folder(spark, tmp_path, monkeypatch, assembled_bytes):
+    monkeypatch.setattr("tallypath.jobs.text.MAX_ASSEMBLED_BYTES", assembled_bytes)
     folder, output = write_files(tmp_path / "in put", FILES), tmp_path / "index"
     written = index_folder(spark, folder, str(output), ["TCP", "UDP", "LAN", "PPP", "TCP"])
     assert rows_of(written) == [("LAN", "e+f%.txt 1"), ("TCP", "b.txt 1 a.txt 3"), ("UDP", "a.txt 1 b.txt 1 c d.txt 2")]
