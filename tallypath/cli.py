@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 
 from tallypath.functions.geometry import MICRO
 from tallypath.functions.itineraries import ALPHABET
-from tallypath.jobs.graph import distance_in_file
+from tallypath.jobs.graph import distance_in_file, store_graph
 from tallypath.jobs.routes import evolve_files
 from tallypath.jobs.text import index_folder, merge_archive
+from tallypath.operators.graph.distances import shortest_distance
+from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.evolution import DEFAULT_GENERATIONS
 from tallypath.runtime.session import build_session
@@ -32,8 +34,15 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     merge_archive(spark, options.archive, options.output, options.quarantine)
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    store_graph(spark, options.graph, options.output, options.quarantine)
+
+
 def _distance(spark: SparkSession, options: argparse.Namespace) -> None:
-    answer = distance_in_file(spark, options.graph, options.start, options.end, options.quarantine).first()
+    if options.stored:
+        answer = shortest_distance(StoredEdges(spark, options.graph), options.start, options.end).first()
+    else:
+        answer = distance_in_file(spark, options.graph, options.start, options.end, options.quarantine).first()
     if answer is None:
         raise ValueError(f"{options.end!r} is no vertex of the graph.")
     print("unreachable" if answer.distance is None else answer.distance)
@@ -63,11 +72,18 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--quarantine", required=True, help="new folder for the bad lines")
     merge.set_defaults(run=_merge)
 
+    store = jobs.add_parser("store", help="parse a graph once into a table for many distance searches")
+    store.add_argument("graph", help="adjacency text file or folder")
+    store.add_argument("output", help="new folder for the stored graph")
+    store.add_argument("--quarantine", help="new folder for malformed lines; without it they fail the job")
+    store.set_defaults(run=_store)
+
     distance = jobs.add_parser("distance", help="print the shortest distance between two vertices")
     distance.add_argument("graph", help="adjacency text file or folder")
     distance.add_argument("start")
     distance.add_argument("end")
     distance.add_argument("--quarantine", help="new folder for malformed lines; without it they fail the job")
+    distance.add_argument("--stored", action="store_true", help="the graph is a folder that the job store wrote")
     distance.set_defaults(run=_distance)
 
     evolve = jobs.add_parser("evolve", help="search for a short route and print each improvement")

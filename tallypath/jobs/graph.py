@@ -7,6 +7,7 @@ from tallypath.operators.graph.edges import IS_ROAD, cheapest_edges, road_edges,
 from tallypath.operators.graph.network import Network
 from tallypath.operators.graph.regional import RegionalGraph
 from tallypath.operators.graph.regions import balanced_regions
+from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.graph.updates import IS_ACCEPTED, LINK, link_changes, repair_distances
 from tallypath.operators.joins import Lookup
 from tallypath.runtime import files
@@ -16,13 +17,10 @@ from tallypath.sources.tables import SCHEMAS, write_table
 from tallypath.sources.versioned import VersionedTable
 
 
-def distance_in_file(
-    spark: SparkSession, graph_path: str, start: str, end: str, quarantine_path: str | None = None
-) -> DataFrame:
-    """The shortest distance `(source, target, distance)` in a graph stored as adjacency text.
+def edges_in_file(spark: SparkSession, graph_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """The edges `(src, dst, weight)` of a graph stored as adjacency text.
 
-    Malformed lines go to `quarantine_path`. Without one the job is strict: it fails and quotes such a
-    line. It raises `NegativeCycleError` if `start` reaches a cycle of negative weight.
+    Malformed lines go to `quarantine_path`. Without one the job is strict: it fails and quotes such a line.
     """
     parsed = cut(adjacency_files.read_adjacency(spark, graph_path))
     malformed = parsed.where("malformed").select("folder", "file", "line")
@@ -30,7 +28,23 @@ def distance_in_file(
         write_table(malformed, quarantine_path)
     elif bad := malformed.first():
         raise ValueError(f"Malformed adjacency line in {bad.file}: {bad.line!r}")
-    return shortest_distance(adjacency_files.well_formed_edges(parsed), start, end)
+    return adjacency_files.well_formed_edges(parsed)
+
+
+def distance_in_file(
+    spark: SparkSession, graph_path: str, start: str, end: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """The shortest distance `(source, target, distance)` over the `edges_in_file`.
+
+    It raises `NegativeCycleError` if `start` reaches a cycle of negative weight.
+    """
+    return shortest_distance(edges_in_file(spark, graph_path, quarantine_path), start, end)
+
+
+def store_graph(spark: SparkSession, graph_path: str, path: str, quarantine_path: str | None = None) -> StoredEdges:
+    """Parse adjacency text once into the new folder `path`, for many later searches."""
+    files.refuse_existing(spark, path)
+    return StoredEdges.write(edges_in_file(spark, graph_path, quarantine_path), path)
 
 
 def load_adjacency(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

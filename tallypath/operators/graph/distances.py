@@ -185,7 +185,7 @@ def _search(network: Network, source: str) -> DataFrame:
         if not progress.settled and _is_deep(progress, network.size):
             regional = RegionalGraph(network)
             try:
-                return regional.distances(source)
+                return regional.finish(progress.state)
             finally:
                 regional.release()
     return progress.state.drop("active")

@@ -155,7 +155,7 @@ class Network:
             release(*superseded)
             saved, rows, settled = state, max(self.size, measured["size"]), measured["active"] == 0
             searches, shown = measured["searches"], in_session(state, self.spark)
-            visible = shown if settled else self._without_stand_ins(shown, keys, labels)
+            visible = shown if settled else self._without_stand_ins(shown, keys, labels, count_hops)
             yield Progress(visible, steps, settled, measured["size"])
             if narrow and not settled and rows > self.size:
                 state = narrow(shown)
@@ -208,12 +208,13 @@ class Network:
         private = in_session(arcs, loop_session(self.spark, self._partitions))
         return cut(private.repartition(self._partitions, "tail").sortWithinPartitions("tail"))
 
-    def _without_stand_ins(self, state: DataFrame, keys: Sequence[str], labels: Iterable[str]) -> DataFrame:
+    def _without_stand_ins(self, state: DataFrame, keys: Sequence[str], labels: Iterable[str], hops: bool) -> DataFrame:
         """Merge stand-ins into their hub, which stays active until they have passed its labels on."""
         if self._hubs is None:
             return state
         owner = F.substring_index("vertex", self._stand_in_mark, 1).alias("vertex")
-        least = (F.expr(f"min({label}) AS {label}") for label in labels)
+        least = [F.expr(f"min({label}) AS {label}") for label in labels]
+        least += [F.expr(f"min(struct({label}, hops)).hops AS hops") for label in labels if hops]
         return state.groupBy(*keys, owner).agg(*least, F.expr("max(active) AS active"))
 
     def _lay_out(self, edges: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tallypath.operators.graph.regions import neighbourly_order
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut, cut_and_measure, park_in_buckets, release
 from tallypath.runtime.sizing import in_session, loop_session, partitions_for
+from tallypath.sources.tables import local_table
 
 # Regions are balanced by counting edges in units of this many.
 EDGES_PER_ROW = 4
@@ -30,7 +31,8 @@ EDGES_PER_ROW = 4
 MARGIN_WIDTH, MARGIN_DEGREE = 5, 12
 # A region's nodes are its own vertices and the vertices of other regions that its edges lead to.
 REGION_COLUMNS = (
-    "region int, names array<string>, homes array<int>, starts array<bigint>, heads array<bigint>, weights array<bigint>"
+    "region int, names array<string>, homes array<int>,"
+    " starts array<bigint>, heads array<bigint>, weights array<bigint>"
 )
 # An active entry is an offer to the region. Once accepted it has a `node` number, which others name as their `via`.
 ENTRY_COLUMNS = "region int, vertex string, distance bigint, active boolean, node bigint, via bigint"
@@ -74,8 +76,13 @@ class RegionalGraph:
 
     def distances(self, source: str) -> DataFrame:
         """`(vertex, distance)` for the vertices reached. Raises `NegativeCycleError` if the source reaches one."""
-        start = self._homes.rows.where(F.col("vertex") == source)
-        seed = start.selectExpr("region", "vertex", "0L AS distance", "true AS active", "-1L AS node", "-1L AS via")
+        start = local_table(self.spark, [(source, 0, True)], "vertex string, distance bigint, active boolean")
+        return self.finish(start)
+
+    def finish(self, reached: DataFrame) -> DataFrame:
+        """The `distances` of a search that has `reached` the state `(vertex, distance, active)` by other means."""
+        placed = reached.join(self._homes.rows, "vertex")
+        seed = placed.selectExpr("region", "vertex", "distance", "active", "bigint(NULL) AS node", "-1L AS via")
         entries, superseded = in_session(seed, self._regions.sparkSession), []
         for steps in count():
             state, measured = cut_and_measure(
@@ -89,7 +96,7 @@ class RegionalGraph:
                 break
             if self._has_negative and steps >= 8 and steps.bit_count() == 1:
                 self._refuse_cycles(state)
-            is_busy = F.col("region").isin(measured["busy"])
+            is_busy = F.expr(f"region IN ({', '.join(map(str, measured['busy']))})")
             advanced = _meet(self._regions.where(is_busy), state.where(is_busy), _advance, ENTRY_COLUMNS)
             entries = advanced.union(state.where(~is_busy).coalesce(self.count))
         found = _meet(self._regions, state, _fill_in, "vertex string, distance bigint")
@@ -103,7 +110,7 @@ class RegionalGraph:
 
     def _refuse_cycles(self, state: DataFrame) -> None:
         """An entry's `via` changes only when its distance falls, so these links close only around a negative cycle."""
-        accepted = in_session(state.where("NOT active"), self.spark)
+        accepted = in_session(state.where("NOT active AND node IS NOT NULL"), self.spark)
         nodes, found = on_cycles(accepted.selectExpr("node AS vertex", "via AS ancestor"))
         if found:
             raise NegativeCycleError(accepted.join(nodes.toDF("node"), "node").select("vertex").distinct())

@@ -81,8 +81,9 @@ def balanced_regions(edges: DataFrame, regions: int = 16, slack_pct: int = 10, r
     places = with_rank(neighbourly_order(network, regions), ["place", "vertex"]).select("vertex", "rank")
     size = places.count()
     capacity = -(-size * (100 + slack_pct) // (100 * regions))
+    by_rank = f"int(rank * {regions} div {size}) AS region"
     cuts = (
-        _measured(network, ranked.selectExpr("vertex", f"int(rank * {regions} div {size}) AS region"), regions, capacity)
+        _measured(network, ranked.selectExpr("vertex", by_rank), regions, capacity)
         for ranked in (places, with_rank(network.vertices, ["vertex"]))
     )
     split, worse = sorted(cuts, key=lambda cut: cut.outside)

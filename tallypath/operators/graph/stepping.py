@@ -45,12 +45,11 @@ class Wave:
         self.settled: list[DataFrame] = []
         self._settled_rows: list[int] = []
         self.steps = 0
-        rows = [
-            (vertex, *(value for start in starts.values() for value in ((0, True) if start == vertex else (None, False))))
-            for vertex in sorted(set(starts.values()))
-        ]
-        schema = ", ".join(["vertex string", *(f"{side} bigint, {side}_active boolean" for side in starts)])
+        vertices = sorted(set(starts.values()))
+        rows = [(vertex, *(0 if start == vertex else None for start in starts.values())) for vertex in vertices]
+        schema = ", ".join(["vertex string", *(f"{side} bigint" for side in starts)])
         seeds = local_table(loop_session(edges.spark, edges.buckets), rows, schema)
+        seeds = seeds.selectExpr("*", *(f"{side} IS NOT NULL AS {side}_active" for side in starts))
         self._save(seeds.repartition(edges.buckets, "vertex"), 0)
 
     @property
@@ -97,7 +96,8 @@ class Wave:
         release(self.open, *self.settled)
 
     def _save(self, rows: DataFrame, radius: int) -> None:
-        first, radii = self._sides[0], {f"{side}_radius": f"min(if({side}_active, {side}, NULL))" for side in self._sides}
+        first = self._sides[0]
+        radii = {f"{side}_radius": f"min(if({side}_active, {side}, NULL))" for side in self._sides}
         self.open, self._measured = cut_and_measure(
             rows,
             size="count(*)",
@@ -128,7 +128,9 @@ class Wave:
         return self.open.where(~is_final)
 
 
-def distances_from(edges: StoredEdges, source: str, delta: int | None = None, max_steps: int | None = None) -> DataFrame:
+def distances_from(
+    edges: StoredEdges, source: str, delta: int | None = None, max_steps: int | None = None
+) -> DataFrame:
     """`(vertex, distance)` for the vertices that `source` reaches; none if it is no vertex.
 
     `delta` changes the work, never the result. After `max_steps` the search raises `TooDeepError`.

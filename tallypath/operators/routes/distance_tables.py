@@ -21,7 +21,7 @@ from tallypath.runtime.sizing import shuffle_width
 
 @dataclass(frozen=True)
 class DistanceTable:
-    """The `cells (*keys, src, dst, dist_micro)`. They may be sparse or asymmetric; of repeated ones the least counts."""
+    """The `cells (*keys, src, dst, dist_micro)`, which may be sparse or one-way. Of repeated ones the least counts."""
 
     cells: DataFrame
     keys: Sequence[str] = ()
@@ -75,12 +75,13 @@ class DistanceTable:
     def _measured(self, tours: DataFrame) -> DataFrame:
         priced = Lookup(self.used_by(tours), *self.keys, "src", "dst").join(_legs(tours, self.keys), "left")
         missing = F.raise_error(F.format_string("There is no distance from city %s to city %s.", "src", "dst"))
-        return priced.select(*self.keys, "tour_id", "leg", "src", "dst", F.coalesce("dist_micro", missing).alias("dist_micro"))
+        distance = F.coalesce("dist_micro", missing).alias("dist_micro")
+        return priced.select(*self.keys, "tour_id", "leg", "src", "dst", distance)
 
 
 def complete_tours(tours: DataFrame, cities: int) -> DataFrame:
     """The tours that visit each city from 0 to `cities` - 1 exactly once."""
-    return tours.where(f"size(tour) = {cities} AND forall(transform(sort_array(tour), (city, at) -> city = at), ok -> ok)")
+    return tours.where(f"size(tour) = {cities} AND sort_array(tour) = transform(tour, (city, at) -> at)")
 
 
 def _legs(tours: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -99,11 +99,13 @@ def _parse_pieces(pieces: DataFrame) -> DataFrame:
     )
     placed = outline.join(pieces)
     # A vertex's name may hold the separator of entries, and so be cut as well.
-    name = F.expr("concat_ws('', sort_array(collect_list(struct(range_no, substring_index(text, '=', 1) AS part))).part)")
+    parts = F.expr("sort_array(collect_list(struct(range_no, substring_index(text, '=', 1) AS part)))")
+    name = F.concat_ws("", parts["part"])
     names = Lookup(placed.where("range_no <= named_in").groupBy(*line).agg(name.alias("name")), *line)
     entries = "if(range_no = named_in, substr(text, instr(text, '=') + 1), text)"
     named = names.join(placed.where("named_in IS NULL OR range_no >= named_in"), "left")
-    parsed = cut(parse_adjacency(named.selectExpr(*line, "range_no", f"coalesce(name || '=' || {entries}, text) AS line")))
+    as_lines = named.selectExpr(*line, "range_no", f"coalesce(name || '=' || {entries}, text) AS line")
+    parsed = cut(parse_adjacency(as_lines))
 
     tallies = parsed.groupBy(*line, "range_no").agg(F.count("*").alias("size"), F.max("malformed").alias("is_bad"))
     earlier = F.sum("size").over(in_line.orderBy("range_no")) - F.col("size")

@@ -28,3 +28,10 @@ def test_evolve(tmp_path, capsys):
     options = ["--quarantine", f"{tmp_path}/bad", "--alphabet", "ABC", "--generations", "2"]
     main(["evolve", f"{tmp_path}/tours", f"{tmp_path}/cities", *options])
     assert capsys.readouterr().out == "0\t10.000000\tABC\n"
+
+
+def test_distances_in_a_stored_graph(spark, tmp_path, capsys):
+    main(["store", write_files(tmp_path / "text", {"graph.txt": "a=b,4;c,1\nc=b,2\n"}), f"{tmp_path}/stored"])
+    for start, end in ("ab", "ba"):
+        main(["distance", "--stored", f"{tmp_path}/stored", start, end])
+    assert capsys.readouterr().out == "3\nunreachable\n"

@@ -63,13 +63,13 @@ def test_several_tasks_parse_a_line_of_millions_and_one_bad_weight_voids_another
 
 
 @pytest.mark.parametrize("opens_in_tasks", [True, False])
-def test_the_blocks_of_a_keyword_become_one_ascending_line(table, tmp_path, monkeypatch, many_partitions, opens_in_tasks):
+def test_several_blocks_become_one_ascending_line(table, tmp_path, monkeypatch, many_partitions, opens_in_tasks):
     monkeypatch.setattr(files, "opens_in_tasks", lambda *_: opens_in_tasks)
-    counts = [(keyword, f"d {n}", n % 13) for keyword, docs in (("TCP", 900), ("é", 4), ("LAN", 1)) for n in range(docs)]
+    counts = [(word, f"d {n}", n % 13) for word, docs in (("TCP", 900), ("é", 4), ("LAN", 1)) for n in range(docs)]
     blocks = index.index_blocks(table(counts, "keyword string, doc string, n bigint"), postings_per_line=3)
     index_files.write_index(blocks, f"{tmp_path}/in dex%")
     in_order = sorted(counts, key=lambda row: (row[2], row[1]))
-    expected = [f"{k}\t" + " ".join(f"{doc} {n}" for word, doc, n in in_order if word == k) for k in ("LAN", "TCP", "é")]
+    expected = [f"{k}\t" + " ".join(f"{doc} {n}" for w, doc, n in in_order if w == k) for k in ("LAN", "TCP", "é")]
     assert sorted(line for part in lines_in(tmp_path / "in dex%") for line in part) == expected
     assert [path.name for path in tmp_path.iterdir()] == ["in dex%"] and (tmp_path / "in dex%" / "_SUCCESS").exists()
 

@@ -72,7 +72,8 @@ def test_a_hub_is_spread_over_buckets(spark, tmp_path):
 @pytest.mark.parametrize("delta", [1, None, 2**40])
 def test_delta_stepping_equals_brute_force_at_any_width(stored_tangle, monkeypatch, delta):
     monkeypatch.setattr(stepping, "MIN_SETTLED_ROWS", 2)
-    assert rows_of(stepping.distances_from(stored_tangle, "0", delta)) == sorted(models.distances(tangle(5), "0").items())
+    found = stepping.distances_from(stored_tangle, "0", delta)
+    assert rows_of(found) == sorted(models.distances(tangle(5), "0").items())
 
 
 def test_the_rows_of_a_step_follow_the_frontier_and_not_what_is_reached(spark, tmp_path, monkeypatch):
@@ -97,7 +98,8 @@ def test_the_rows_of_a_step_follow_the_frontier_and_not_what_is_reached(spark, t
 
 @pytest.mark.parametrize(
     ("source", "target"),
-    [("0", "farther"), ("7", "01"), ("", "1 "), ("i", "j"), ("0", "i"), ("far", "far"), ("x", "0"), ("0", "x"), ("x", "x")],
+    [("0", "farther"), ("7", "01"), ("", "1 "), ("i", "j"), ("0", "i"), ("far", "far")]
+    + [("x", "0"), ("0", "x"), ("x", "x")],
 )
 def test_searching_from_both_ends_equals_brute_force(stored_tangle, source, target):
     expected = [(source, target, models.distances(tangle(5), source).get(target))] if target != "x" else []
@@ -132,4 +134,5 @@ def test_negative_weights_keep_the_full_search_and_its_cycle_check(table, tmp_pa
 
 def test_a_graph_without_edges_can_be_stored_and_searched(table, tmp_path):
     edges = StoredEdges.write(table([], EDGES), f"{tmp_path}/edges")
-    assert distances.shortest_distances(edges, "a").collect() == distances.shortest_distance(edges, "a", "a").collect() == []
+    assert distances.shortest_distances(edges, "a").collect() == []
+    assert distances.shortest_distance(edges, "a", "a").collect() == []
