@@ -190,7 +190,7 @@ def _descend(gradient: Callable[[np.ndarray, int], np.ndarray], weights: np.ndar
 
 
 def _summed(rows: DataFrame, of_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of one vector for each block of `rows`, of which only the total reaches the driver. Empty without rows."""
+    """Add up one vector for each block of `rows` in Spark. Without rows the sum is empty."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(of_block(block) for batch in batches for block in _blocks(*batch.columns))
@@ -223,7 +223,8 @@ def _sample(rows: DataFrame, max_rows: int) -> pa.Table:
 
 def _content(texts: pa.Array, words: Words) -> np.ndarray:
     """One row of `CONTENT_SIZE` bytes for each text. Case is ignored in A-Z."""
-    numbers, folded = np.arange(len(texts)), pc.ascii_lower(pc.ascii_trim_whitespace(texts)).cast(pa.binary()).to_pylist()
+    numbers = np.arange(len(texts))
+    folded = pc.ascii_lower(pc.ascii_trim_whitespace(texts)).cast(pa.binary()).to_pylist()
     spelled = pc.ascii_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
 
     def profile(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -231,7 +232,8 @@ def _content(texts: pa.Array, words: Words) -> np.ndarray:
         counts = np.bincount(cells, minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS)
         return np.rint(255 * np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(1))).astype(np.uint8)
 
-    profiles = [profile(np.repeat(numbers, np.diff(words.bounds)), pd.util.hash_array(spelled, categorize=False)[words.ids])]
+    word_hashes = pd.util.hash_array(spelled, categorize=False)[words.ids]
+    profiles = [profile(np.repeat(numbers, np.diff(words.bounds)), word_hashes)]
     owners, stream = np.repeat(numbers, list(map(len, folded))), b"".join([*folded, bytes(8)])
     following = np.ndarray(len(owners), "<u8", stream, strides=(1,))
     for size in GRAM_BYTES:

@@ -41,7 +41,8 @@ def test_the_matrix_holds_every_word_under_one_global_number(table, many_partiti
     ]
     assert len(shards) > 10
     assert in_order(found) == in_order((doc_id, sorted(Counter(words_of(text)).items())) for doc_id, text in ODD_DOCS)
-    assert rows_of(matrix.cells()) == in_order((doc_id, words.index(word), n) for doc_id, row in found for word, n in row)
+    cells = in_order((doc_id, words.index(word), n) for doc_id, row in found for word, n in row)
+    assert rows_of(matrix.cells()) == cells
 
 
 def test_shards_stay_in_place_while_their_words_are_numbered(table, capsys):

@@ -98,7 +98,8 @@ def test_hashed_grams_equal_a_plain_count():
         for size in (2, 3):
             grams = [int.from_bytes(data[at : at + size], "little") for at in range(len(data) - size + 1)]
             counts = Counter(gram * SCATTER % 2**64 >> 56 for gram in grams)
-            assert list(profiles[size - 1]) == [round(255 * (counts[n] / max(len(grams), 1)) ** 0.5) for n in range(256)]
+            shares = [counts[bucket] / max(len(grams), 1) for bucket in range(256)]
+            assert list(profiles[size - 1]) == [round(255 * share**0.5) for share in shares]
 
 
 def test_null_labels_are_no_positives(spark, table, tmp_path):
