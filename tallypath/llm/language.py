@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallypath.llm.batches import arrow_schema, split_words, text_slices
 from tallypath.llm.columns import let, text_or_empty
-from tallypath.llm.shards import Csr, Shard, Shards
+from tallypath.llm.shards import Csr, Shard, Shards, frequent_terms
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut_and_sweep, park, release
 
@@ -34,11 +34,6 @@ GAINS_PER_NAT = 2**12
 COUNTING_BYTES = 8 * 1024**2
 # With more languages than this, texts are scored in shards that are smaller in proportion.
 LANGUAGES_PER_SHARD = 16
-# Only words that make up this share of all words are broadcast. Unlike a fixed number of words, that covers the
-# same part of the texts at any size of the corpus, so the lookups for the rest grow in proportion to it.
-MIN_BROADCAST_SHARE = 2e-7
-# Longer words are always joined, which bounds the bytes of those that are broadcast.
-MAX_BROADCAST_WORD_BYTES = 64
 
 WORD_COUNTS = "lang string, term string, uses bigint"
 SHARD_SCORES = "n_words array<bigint>, has_letter array<boolean>, gains array<bigint>, rare binary, terms array<string>"
@@ -86,7 +81,7 @@ class LanguageModel:
         count = len(self.languages)
         if not count:
             return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        frequent = _most_frequent(self.words, broadcast_entries // count).combine_chunks()
+        frequent = frequent_terms(self.words, broadcast_entries // count).drop("uses")
         shared = docs.sparkSession.sparkContext.broadcast(frequent)
         shard_bytes = COUNTING_BYTES // math.ceil(count / LANGUAGES_PER_SHARD)
         shards = Shards(docs, [], lambda texts: _score_frequent(texts, shared.value, count), SHARD_SCORES, shard_bytes)
@@ -181,18 +176,6 @@ def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
     return counts.groupBy("term").agg(gains.alias("gains"), F.sum("uses").alias("uses"))
 
 
-def _most_frequent(words: DataFrame, room: int) -> pa.Table:
-    """The words of at least `MIN_BROADCAST_SHARE`, but at most `room`. A histogram of their uses finds the cut-off."""
-    bands = words.groupBy(F.floor(8 * F.log("uses"))).agg(F.min("uses"), F.count("*"), F.sum("uses")).collect()
-    total, least = sum(band[-1] for band in bands), math.inf
-    for _, uses, count, _ in sorted(bands, reverse=True):
-        room -= count
-        if room >= 0 and uses >= MIN_BROADCAST_SHARE * total:
-            least = uses
-    is_frequent = (F.col("uses") >= least) & (F.octet_length("term") <= MAX_BROADCAST_WORD_BYTES)
-    return words.where(is_frequent).select("term", "gains").toArrow()
-
-
 def _score_frequent(texts: pa.Array, frequent: pa.Table, languages: int) -> list:
     """The columns of `SHARD_SCORES`: the gains from the `frequent` words, and a matrix of the texts' other words."""
     vocabulary, ids, bounds = split_words(_letters(texts))

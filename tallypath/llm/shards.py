@@ -4,6 +4,7 @@ Texts are digested where they lie, a few megabytes to a shard. Only each shard's
 table, and only the answers travel back. However common a term is, it is asked for once per shard.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,11 @@ from tallypath.runtime.lineage import cut_and_sweep, park_in_buckets, release
 from tallypath.runtime.sizing import shuffle_width
 
 SHARD_BYTES = 12 * 1024**2
+# Only terms that make up this share of all uses are broadcast. Unlike a fixed number of terms, that covers the
+# same part of the texts at any size of the corpus, so the lookups for the rest grow in proportion to it.
+MIN_BROADCAST_SHARE = 2e-7
+# Longer terms are always looked up, which bounds the bytes of those that are broadcast.
+MAX_BROADCAST_TERM_BYTES = 64
 
 # A saved shard, by column name.
 Shard = Mapping[str, pa.Scalar]
@@ -135,6 +141,18 @@ def count_terms(docs: DataFrame, count: Callable[[pa.Array], Sequence], term_typ
     return cut_and_sweep(partial.groupBy("term").agg(F.sum("uses").alias("uses")))
 
 
+def frequent_terms(terms: DataFrame, room: int) -> pa.Table:
+    """The rows `(term, uses, ...)` that are worth broadcasting, `room` at most. A histogram finds the cut-off."""
+    bands = terms.groupBy(F.floor(8 * F.log("uses"))).agg(F.min("uses"), F.count("*"), F.sum("uses")).collect()
+    total, least = sum(band[-1] for band in bands), math.inf
+    for _, uses, count, _ in sorted(bands, reverse=True):
+        room -= count
+        if room >= 0 and uses >= MIN_BROADCAST_SHARE * total:
+            least = uses
+    is_frequent = (F.col("uses") >= least) & (F.octet_length("term") <= MAX_BROADCAST_TERM_BYTES)
+    return terms.where(is_frequent).toArrow().combine_chunks()
+
+
 def by_place(answers: pa.Table, name: str, size: int) -> np.ndarray:
     """The column `name` in the order of a shard's `size` terms, with zero where a term has no answer."""
     given = answers[name].to_numpy()

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.llm.batches import Words, split_words
-from tallypath.llm.shards import SHARD_BYTES, Csr, Shard, Shards, by_place, count_terms
+from tallypath.llm.shards import SHARD_BYTES, Csr, Shard, Shards, by_place, count_terms, frequent_terms
 
 # No word is empty, so this can stand for the end of a text.
 END = ""
+# At most this many frequent tokens are scored where the texts lie. The others are looked up once per shard.
+MAX_BROADCAST_TOKENS = 500_000
+
+SHARD_SCORES = "n_tokens array<bigint>, n_known array<bigint>, logs array<double>, rare binary, terms array<string>"
 
 
 @dataclass(frozen=True)
@@ -40,24 +44,32 @@ class UnigramModel:
         unknown tokens. A null text has only its end, equal texts tie, and an empty table gives no rows.
         """
         total, distinct = self.counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
-        fold_case = self.fold_case
+        fold_case, outcomes = self.fold_case, total + distinct + 1
+        frequent = docs.sparkSession.sparkContext.broadcast(frequent_terms(self.counts, MAX_BROADCAST_TOKENS))
 
         def digest(texts: pa.Array) -> tuple:
-            tokens = _tokens(texts, fold_case)
-            return Csr.of(tokens.ids, tokens.bounds).packed(), tokens.vocabulary
+            vocabulary, ids, bounds = _tokens(texts, fold_case)
+            uses = frequent.value["uses"].take(pc.index_in(vocabulary, frequent.value["term"])).fill_null(0).to_numpy()
+            matrix, is_rare = Csr.of(ids, bounds), uses == 0
+            return np.diff(bounds), *_evidence(matrix, uses), matrix.only(is_rare).packed(), vocabulary.filter(is_rare)
 
         def add_up(shard: Shard, known: pa.Table) -> tuple:
-            matrix = Csr.unpacked(shard["matrix"])
-            uses = by_place(known, "uses", matrix.indices.max() + 1)
-            logs = np.log10(uses + 1) - math.log10(total + distinct + 1)
-            return matrix.dot(np.ones_like(uses)), matrix.dot(np.sign(uses)), matrix.dot(logs)
+            matrix = Csr.unpacked(shard["rare"])
+            more_known, more_logs = _evidence(matrix, by_place(known, "uses", matrix.indices.max(initial=0) + 1))
+            n_tokens, n_known, logs = (shard[name].values.to_numpy() for name in ("n_tokens", "n_known", "logs"))
+            return n_tokens, n_known + more_known, logs + more_logs - n_tokens * math.log10(outcomes)
 
-        shards = Shards(docs, carried, digest, "matrix binary, terms array<string>", shard_bytes)
+        shards = Shards(docs, carried, digest, SHARD_SCORES, shard_bytes)
         known = shards.terms.join(self.counts, "term").drop("term")
         scored = shards.per_text(known, add_up, "n_tokens bigint, n_known bigint, score double")
         return scored.withColumn("train_tokens", F.lit(total).cast("bigint"))
 
 
+def _evidence(matrix: Csr, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, its tokens that have `uses`, and the sum of the logarithms of one more than these."""
+    return matrix.dot(np.sign(uses)), matrix.dot(np.log10(uses + 1))
+
+
 def _tokens(texts: pa.Array, fold_case: bool) -> Words:
     vocabulary, ids, bounds = split_words(pc.ascii_lower(texts) if fold_case else texts)
     with_end = pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)])

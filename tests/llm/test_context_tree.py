@@ -95,7 +95,9 @@ def test_empty_tables(table):
         ContextTree.fit(one, depth=7)
 
 
-def test_word_scores_equal_plain_counting(table, no_broadcast):
+@pytest.mark.parametrize("room", [0, 20, 10**6])
+def test_word_scores_equal_plain_counting(table, no_broadcast, monkeypatch, room):
+    monkeypatch.setattr("tallypath.llm.unigrams.MAX_BROADCAST_TOKENS", room)
     uses = Counter(token for text in TRAINING for token in [*words_of(text), None])
 
     def scored(doc_id, text):

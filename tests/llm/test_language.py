@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallypath.llm import language, queries
+from tallypath.llm import queries
 from tallypath.llm.language import LanguageModel
+from tallypath.llm.shards import frequent_terms
 from tests.llm.models import DOCS, prose
 from tests.support import rows_of
 
@@ -76,7 +77,7 @@ def test_a_small_broadcast_still_scores_every_text(table):
     syllables = {"x": "ka lo mi ren tus".split(), "y": "ka mo li ner sut".split()}
     docs = table([(n, prose(n, 30, syllables["xy"[n % 2]]), "xy"[n % 2]) for n in range(80)], f"{DOCS}, lang string")
     model = LanguageModel.fit(docs.where("doc_id < 40"))
-    assert len(language._most_frequent(model.words, 30)) <= 30 < model.words.count()
+    assert len(frequent_terms(model.words, 30)) <= 30 < model.words.count()
     assert all(row.lang_pred == "xy"[row.doc_id % 2] for row in model.predict(docs, broadcast_entries=60).collect())
 
 
@@ -91,7 +92,7 @@ def test_the_broadcast_words_depend_on_their_share_and_not_on_the_size_of_the_co
     for scale in (1, 1000):
         uses = f"{scale}L * (100000000 div (id * id)) AS uses"
         words = spark.range(1, 5000).selectExpr("string(id) AS term", "array(1) AS gains", uses)
-        assert 1600 < len(language._most_frequent(words, 10**6)) < 1750
+        assert 1600 < len(frequent_terms(words, 10**6)) < 1750
 
 
 def test_nothing_to_learn_from(table):
