@@ -66,7 +66,7 @@ class RegionalGraph:
         if network.has_hubs:
             forwarded = kept.where("region != src_home").selectExpr("src_home", "src", "region").distinct()
             parts.append(forwarded.selectExpr("src_home", "src", "src_home", "src", "region", "0L"))
-        margins = _margins(placed.where("NOT from_hub"), network.size // regions)
+        margins = _margins(placed.where("NOT from_hub"), regions, network.size // regions)
         parts += [margin.join(placed.where("NOT from_hub")).select(*parts[0].columns) for margin in margins[-1:]]
         arcs = reduce(DataFrame.union, parts).repartition(regions, "region")
         packed = arcs.groupBy("region").applyInArrow(_pack, REGION_COLUMNS)
@@ -143,17 +143,19 @@ def _cut_evenly(places: DataFrame, edges: DataFrame, regions: int) -> DataFrame:
     return lined_up.where("edge = 1").select("vertex", "region", "load")
 
 
-def _margins(placed: DataFrame, region_edges: int) -> list[Lookup]:
+def _margins(placed: DataFrame, regions: int, region_edges: int) -> list[Lookup]:
     """Ever wider margins `(region, src)`: the vertices beyond a region's border whose edges it gets copies of.
 
     Copies only save steps. The margins stop growing before they could double any region, so a graph in which
     everything is near a border gets none.
     """
     margins, reaching = [], placed.withColumn("region", F.col("src_home"))
+    # The sketch finds a region that stands out. Where none of very many does, the mean tells their size.
+    most = f"greatest(get(approx_top_k(region, 1), 0).count, count(*) div {regions})"
     for _ in range(MARGIN_WIDTH):
         edges = reduce(DataFrame.unionByName, (margin.join(placed) for margin in margins[-1:]), reaching)
         beyond = edges.where(f"dst_home != region AND dst_load <= {MARGIN_DEGREE}").selectExpr("region", "dst AS src")
-        wider = Lookup(beyond.distinct(), "src", most="coalesce(get(approx_top_k(region, 1), 0).count, 0)")
+        wider = Lookup(beyond.distinct(), "src", most=most)
         if wider.is_empty or wider.measured["most"] * MARGIN_DEGREE > region_edges:
             release(wider.rows)
             break
