@@ -6,8 +6,9 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`.
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -21,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder that this run wrote for each saved DataFrame. `release` deletes nothing else.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The folders written so far for the innermost `park_alone`, if one is under way.
+_steps: ContextVar[list[str]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,16 +58,14 @@ def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = files.locate(spark, path)
-        system.delete(location, True)
+        _delete(spark, path)
 
 
 def cut(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    _own_folders[saved] = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    return saved
+    return _owned(saved, saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
 
 
 def cut_and_sweep(rows: DataFrame) -> DataFrame:
@@ -101,8 +102,20 @@ def park(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "parked")
     rows.write.parquet(path)
-    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _own_folders[saved] = path
+    return _owned(rows.sparkSession.read.schema(rows.schema).parquet(path), path)
+
+
+def park_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`park` what `build` returns, and then delete all that it saved on the way with `cut` or `park`."""
+    folders = []
+    enclosing = _steps.set(folders)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(enclosing)
+    saved = park(rows)
+    for folder in folders:
+        _delete(rows.sparkSession, folder)
     return saved
 
 
@@ -117,8 +130,7 @@ def park_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "bucketed")
     write_bucketed(rows, path, [key], buckets)
     saved = read_bucketed(rows.sparkSession, path, rows.schema.toNullable().toDDL(), [key], buckets)
-    _own_folders[saved] = path
-    return saved
+    return _owned(saved, path)
 
 
 def release(*superseded: DataFrame) -> None:
@@ -126,8 +138,18 @@ def release(*superseded: DataFrame) -> None:
     for saved in superseded:
         if saved not in _own_folders:
             raise ValueError("Only what `cut` or `park` made in this run can be released.")
-        system, location = files.locate(saved.sparkSession, _own_folders.pop(saved))
-        system.delete(location, True)
+        _delete(saved.sparkSession, _own_folders.pop(saved))
+
+
+def _owned(saved: DataFrame, folder: str) -> DataFrame:
+    _own_folders[saved] = folder
+    _steps.get([]).append(folder)
+    return saved
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
 
 
 def _observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
