@@ -1,8 +1,11 @@
 """Largest inner products from randomly rotated one-bit codes.
 
-See Gao and Long, "RaBitQ" (2024). A vector's offset from the mean is rotated at random and only its signs
-are kept. With three scalars, the signs give an unbiased estimate of any inner product and a bound on the
-error, so only vectors whose bound reaches the best scores found are multiplied out.
+See Gao and Long, "RaBitQ" (2024). Every vector belongs to a coarse cell. Its offset from the cell's centre is
+rotated at random and only its signs are kept. With three scalars, the signs give an unbiased estimate of any
+inner product and a bound on the error.
+
+A query first visits its most promising cells, which sets a bar, and then the cells that can still reach this
+bar. A visit meets codes only. Vectors are fetched afterwards, for the codes whose bound reaches the bar.
 
 Tables have the columns `vec_id` and `embedding`; others are ignored. A row takes no part if its id or vector
 is null, or the vector is zero or holds a null or non-finite value. Of rows that share an id, the least
@@ -12,32 +15,41 @@ table of vectors or of queries gives no rows.
 
 import math
 from dataclasses import dataclass
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallypath.llm.batches import arrow_schema
+from tallypath.llm.cells import Cells, directions, extents, fit_centres, in_slices, nearest_centres
 from tallypath.operators.ordering import top_per_group
-from tallypath.runtime.lineage import park, park_and_measure, release
+from tallypath.runtime.lineage import park, park_alone, park_and_measure, release
 
 # This bounds the rotation, which the driver draws and every task holds.
 MAX_WIDTH = 4096
 WORD_BITS = 64
-QUERY_BITS = 4
-# The vectors with the best estimates, this many per neighbour wanted, set the score that the others must reach.
-SEEDS_PER_NEIGHBOUR = 4
+SAMPLE_ROWS_PER_CELL = 64
+FIRST_CELLS = 3
+QUERIES_AT_ONCE = 128
 # Relative room for rounding in the estimates.
 ROUNDING = 1e-9
 
-CODE_COLUMNS = "code array<bigint>, scale double, shift double, error double"
+TILE = ["cell", "block", "lane"]
+CODE_COLUMNS = "cell int, digest binary, code array<bigint>, scale double, shift double, error double"
+EXTENT_COLUMNS = "radius double, angle double, norm double"
+# A query with one bit for each code of the tile, or a vector to fetch with the position of its bit.
+SHORTLIST_COLUMNS = (
+    "cell int, block int, lane int, query_id bigint, query array<double>, bar double, marks binary,"
+    " vec_id bigint, position bigint"
+)
 HIT_COLUMNS = "query_id bigint, vec_id bigint, score double"
 
 
 class Codes(NamedTuple):
-    """Packed signs, one row per 64 bits and one column per vector, and each vector's correction scalars."""
+    """Each vector's signs, packed into a row of 64-bit words, and its correction scalars."""
 
     words: np.ndarray
     scale: np.ndarray
@@ -46,7 +58,7 @@ class Codes(NamedTuple):
 
 
 class Quantizer(NamedTuple):
-    """The mean vector, and a random rotation with one orthonormal row per dimension and one column per bit."""
+    """A centre, and a random rotation with one orthonormal row per dimension and one column per bit."""
 
     centre: np.ndarray
     rotation: np.ndarray
@@ -58,127 +70,212 @@ class Quantizer(NamedTuple):
         return cls(centre, basis.T)
 
     def encode(self, vectors: np.ndarray) -> Codes:
+        """The codes of `vectors`. The centre may have a row for each of them."""
         bits = self.rotation.shape[1]
         offsets = vectors - self.centre
         rotated = offsets @ self.rotation
         squared_norm, magnitude = (offsets**2).sum(axis=1), np.abs(rotated).sum(axis=1)
         scale = np.divide(squared_norm, magnitude, out=np.zeros(len(vectors)), where=magnitude > 0)
         error = np.sqrt(np.maximum(bits * scale**2 - squared_norm, 0) / (bits - 1))
-        return Codes(_packed(rotated > 0).T, scale, offsets @ self.centre, error)
-
-    def estimate(self, codes: Codes, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inner products of all coded vectors with `query`, and their standard errors.
+        return Codes(np.packbits(rotated > 0, axis=1).view(np.int64), scale, (offsets * self.centre).sum(axis=1), error)
 
-        The rotated query is rounded to a few planes of signs, so that all products are counts of differing bits.
-        """
-        bits, top_level = self.rotation.shape[1], 2**QUERY_BITS - 1
-        rotated = (query - self.centre) @ self.rotation
-        unit = np.abs(rotated).max() / top_level
-        levels = np.rint((rotated / (unit or 1) + top_level) / 2).astype(np.uint8)
-        differing = np.zeros(len(codes.scale), np.int32)
-        for plane in range(QUERY_BITS):
-            signs = _packed(levels >> plane & 1)[:, None]
-            differing += np.bitwise_count(codes.words ^ signs).sum(axis=0, dtype=np.int32) << plane
-        estimates = codes.scale * (unit * (top_level * bits - 2 * differing)) + codes.shift + query @ self.centre
-        return estimates, codes.error * np.linalg.norm(rotated) + codes.scale * (unit * math.sqrt(bits / 3))
+    def estimate(self, codes: Codes, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inner products of one query, or a row for each, with all coded vectors, and their standard errors."""
+        signs = np.unpackbits(codes.words.view(np.uint8), axis=1) * np.float32(2) - 1
+        offsets = queries - self.centre
+        lengths = np.linalg.norm(offsets, axis=-1, keepdims=True)
+        estimates = ((directions(offsets) @ self.rotation).astype(np.float32) @ signs.T) * codes.scale
+        estimates *= lengths
+        estimates += codes.shift
+        estimates += (queries @ self.centre)[..., None]
+        return estimates, lengths * codes.error
 
 
 @dataclass(frozen=True)
 class CodeIndex:
-    """Every vector with its code: `(vec_id, vector, code, scale, shift, error)`."""
+    """Every vector with its cell and code, in a table whose vectors and codes are read apart."""
 
     rows: DataFrame
-    size: int
-    quantizer: Quantizer
+    cells: Cells
+    rotation: np.ndarray
 
     @classmethod
-    def build(cls, embeddings: DataFrame, min_bits: int = 256, seed: int = 0) -> "CodeIndex":
-        """Code all vectors with one bit per dimension. Short ones are padded to `min_bits`, for tighter bounds."""
+    def build(
+        cls, embeddings: DataFrame, min_bits: int = 256, seed: int = 0, sample_values: int = 2**22
+    ) -> "CodeIndex":
+        """Code all vectors with one bit per dimension. Short ones are padded to `min_bits`, for tighter bounds.
+
+        The centres are fitted on a sample of at most `sample_values` numbers. The cells' bounds cover every row.
+        """
         vectors, measured = park_and_measure(_usable(embeddings), size="count(*)", width="max(size(vector))")
-        centre = np.zeros(measured["width"] or 1)
-        for position, total in vectors.select(F.posexplode("vector")).groupBy("pos").sum("col").collect():
-            centre[position] = total / measured["size"]
-        quantizer = Quantizer.random(centre, min_bits, seed)
-        schema = f"{vectors.schema.toDDL()}, {CODE_COLUMNS}"
-        names = arrow_schema(schema).names
+        centres = _sampled_centres(vectors, measured["size"], measured["width"] or 1, sample_values, seed)
+        rotation = Quantizer.random(centres[0], min_bits, seed).rotation
+        schema = f"vec_id bigint, vector array<double>, {CODE_COLUMNS}, {EXTENT_COLUMNS}"
+        fields = arrow_schema(schema)
 
         def encoded(batches):
             for batch in batches:
-                words, *scalars = quantizer.encode(_matrix(batch["vector"], len(centre)))
-                code = pa.array(list(words.T.view(np.int64)), pa.list_(pa.int64()))
-                yield pa.record_batch([*batch.columns, code, *scalars], names=names)
+                matrix = _matrix(batch["vector"], len(rotation))
+                cells = nearest_centres(matrix, centres)
+                words, *scalars = Quantizer(centres[cells], rotation).encode(matrix)
+                digests = [blake2b(vector.tobytes(), digest_size=16).digest() for vector in matrix]
+                coded = [cells, digests, list(words), *scalars, *extents(matrix, centres[cells])]
+                yield pa.record_batch([*batch.columns, *coded], schema=fields)
 
         rows = park(vectors.mapInArrow(encoded, schema))
         release(vectors)
-        return cls(rows, measured["size"], quantizer)
+        greatest = np.zeros((len(centres), 3))
+        for cell, *extent in rows.groupBy("cell").max("radius", "angle", "norm").collect():
+            greatest[cell] = extent
+        return cls(rows, Cells(centres, *greatest.T), rotation)
 
     def search(self, queries: DataFrame, k: int, confidence: float = 3.0, block_values: int = 2**20) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: each query's `k` largest exact inner products, ties to the smaller id.
 
-        A query never finds the row with its own id. A vector is passed over only if its estimate lies more
-        than `confidence` standard errors below `k` exact scores. Blocks of queries meet blocks of vectors,
-        both dealt by id and holding about `block_values` numbers, so copies of one vector never pile up.
+        A query never finds the row with its own id. A cell is passed over only if none of its vectors can be among
+        the best, and a vector only if its estimate misses them by `confidence` standard errors; with `math.inf` the
+        search is exact. A large cell is dealt into blocks and a popular cell's queries into lanes, both of about
+        `block_values` numbers.
         """
-        quantizer, fields = self.quantizer, arrow_schema(HIT_COLUMNS)
-        queries, measured = park_and_measure(_usable(queries), size="count(*)")
-        block_rows = max(1, block_values // len(quantizer.centre))
-        blocks = max(1, math.ceil(self.size / block_rows))
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        query_blocks = max(math.ceil(measured["size"] / block_rows), math.ceil(2 * cores / blocks))
-
-        def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            hits = list(_tile_hits(quantizer, asked, stored, k, confidence)) if stored.num_rows else []
-            return pa.table(list(map(np.concatenate, zip(*hits))), schema=fields) if hits else fields.empty_table()
-
-        asked = _tiled(queries, "query_block", query_blocks, "block", blocks)
-        stored = _tiled(self.rows, "block", blocks, "query_block", query_blocks)
-        hits = asked.cogroup(stored).applyInArrow(search_tile, HIT_COLUMNS)
-        best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+        if k < 1 or not confidence > 0:
+            raise ValueError("The number of neighbours and the confidence must be positive.")
+        block_rows = max(1, block_values // len(self.rotation))
+        return park_alone(lambda: _Search(self, k, confidence, block_rows).run(_usable(queries)))
+
+
+class _Search:
+    """One search. A tile is one block of a cell's codes with one lane of the queries that visit the cell."""
+
+    def __init__(self, index: CodeIndex, k: int, confidence: float, block_rows: int):
+        self.index, self.k, self.confidence, self.block_rows = index, k, confidence, block_rows
+        # Equal vectors tie, so only their first ids can be found, and one of these may be the query's own.
+        codes = index.rows.select("vec_id", *arrow_schema(CODE_COLUMNS).names)
+        self.codes = park(top_per_group(codes, ["digest"], ["vec_id"], k + 1).drop("digest", "rank"))
+        self.blocks = self._parts_per_cell(self.codes)
+
+    def run(self, queries: DataFrame) -> DataFrame:
+        cells, width = self.index.cells, len(self.index.rotation)
+
+        @F.arrow_udf("array<int>")
+        def most_promising(query: pa.Array) -> pa.Array:
+            ranked = (np.argsort(-rows @ cells.centres.T, axis=1) for rows in in_slices(_matrix(query, width)))
+            return pa.array([row for rows in ranked for row in rows[:, :FIRST_CELLS].tolist()], pa.list_(pa.int32()))
+
+        @F.arrow_udf("array<int>")
+        def within_reach(query: pa.Array, bar: pa.Array) -> pa.Array:
+            slices = zip(in_slices(_matrix(query, width)), in_slices(bar.to_numpy()[:, None]))
+            reached = (cells.ceilings(rows) >= bars for rows, bars in slices)
+            return pa.array([np.flatnonzero(row) for rows in reached for row in rows], pa.list_(pa.int32()))
+
+        asked = park(queries.toDF("query_id", "query").withColumn("cells", most_promising("query")))
+        first = park(self._best(self._visit(asked.withColumn("bar", F.lit(-math.inf)))))
+        bars = first.where(F.col("rank") == self.k).select("query_id", "score")
+        barred = asked.join(bars, "query_id", "left").withColumn("bar", F.coalesce("score", F.lit(-math.inf)))
+        further = park(barred.withColumn("cells", F.array_except(within_reach("query", "bar"), "cells")))
+        return self._best(self._visit(further).unionByName(first.drop("rank")))
+
+    def _visit(self, asked: DataFrame) -> DataFrame:
+        """The best exact hits that reach each query's `bar`, from every tile of its `cells`."""
+        centres, rotation, k, confidence = self.index.cells.centres, self.index.rotation, self.k, self.confidence
+        shortlist_fields, hit_fields = arrow_schema(SHORTLIST_COLUMNS), arrow_schema(HIT_COLUMNS)
+
+        def shortlist(tile: tuple, queries: pa.Table, codes: pa.Table) -> pa.Table:
+            parts = [shortlist_fields.empty_table()]
+            if queries.num_rows and codes.num_rows:
+                for part in _shortlist(Quantizer(centres[tile[0].as_py()], rotation), queries, codes, k, confidence):
+                    parts.append(part.cast(pa.schema(map(shortlist_fields.field, part.column_names))))
+            return pa.concat_tables(parts, promote_options="default")
+
+        def rerank(queries: pa.Table, fetched: pa.Table) -> pa.Table:
+            columns = zip(*_exact_hits(queries, fetched, len(rotation), k))
+            return pa.table(list(map(np.concatenate, columns)), schema=hit_fields)
+
+        visits = asked.select("query_id", "query", "bar", F.explode("cells").alias("cell"))
+        lanes = self._parts_per_cell(visits)
+        tiles = _tiled(visits, "query_id", "lane", lanes, "block", self.blocks).cogroup(
+            _tiled(self.codes, "vec_id", "block", self.blocks, "lane", lanes)
+        )
+        listed = park(tiles.applyInArrow(shortlist, SHORTLIST_COLUMNS))
+        marked = listed.where("query_id IS NOT NULL").drop("vec_id", "position")
+        wanted = listed.where("vec_id IS NOT NULL").select(*(F.col(n).alias(n) for n in [*TILE, "vec_id", "position"]))
+        fetched = wanted.join(self.index.rows.select("vec_id", "vector"), "vec_id")
+        return marked.groupBy(*TILE).cogroup(fetched.groupBy(*TILE)).applyInArrow(rerank, HIT_COLUMNS)
+
+    def _best(self, hits: DataFrame) -> DataFrame:
+        best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], self.k)
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def _parts_per_cell(self, rows: DataFrame) -> Column:
+        """Into how many parts the `rows` of the column `cell` must be dealt."""
+        parts = np.ones(len(self.index.cells.centres), np.int32)
+        for cell, size in rows.groupBy("cell").count().collect():
+            parts[cell] = math.ceil(size / self.block_rows)
+        return F.lit(parts)[F.col("cell")]
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
+    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return top_per_group(usable.where(F.size("vector") <= MAX_WIDTH), ["vec_id"], ["vector"], 1).drop("rank")
 
 
-def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-    """Put each row into one block of its `own` side, and copy it for every block of the `other`."""
-    placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_blocks)))
-    copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-    return copied.groupBy("block", "query_block")
-
-
-def _tile_hits(quantizer: Quantizer, asked: pa.Table, stored: pa.Table, k: int, confidence: float):
-    """For each query, the columns of its `k` best hits in one block of vectors."""
-    width = len(quantizer.centre)
-    ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vector"].combine_chunks(), width)
-    words = stored["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-    codes = Codes(words.T.copy(), *(stored[name].to_numpy() for name in Codes._fields[1:]))
-    for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks(), width)):
-        estimates, errors = quantizer.estimate(codes, query)
-        chosen = np.flatnonzero(ids != query_id)
-        if len(chosen) > SEEDS_PER_NEIGHBOUR * k:
-            seeds = chosen[np.argpartition(-estimates[chosen], SEEDS_PER_NEIGHBOUR * k)[: SEEDS_PER_NEIGHBOUR * k]]
-            bar = np.sort(vectors[seeds] @ query)[-k]
-            may_reach = estimates + confidence * errors >= bar - ROUNDING * abs(bar)
-            may_reach[seeds] = True
-            chosen = chosen[may_reach[chosen]]
+def _sampled_centres(vectors: DataFrame, size: int, width: int, sample_values: int, seed: int) -> np.ndarray:
+    """Centres whose number grows with the root of `size`, as far as the sample supports them."""
+    wanted = SAMPLE_ROWS_PER_CELL * math.ceil(math.sqrt(size) / 4)
+    rows = max(1, min(wanted, sample_values // width))
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(1, size))) < rows)
+    sample = drawn.orderBy(F.xxhash64("vec_id")).limit(rows).toArrow()
+    return fit_centres(_matrix(sample["vector"], width), math.ceil(rows / SAMPLE_ROWS_PER_CELL), seed)
+
+
+def _tiled(rows: DataFrame, key: str, own: str, own_parts: Column, other: str, other_parts: Column) -> GroupedData:
+    """Put each row into one part of its `own` side of its cell, and copy it for every part of the `other`."""
+    placed = rows.withColumn(own, F.pmod(F.hash(key), own_parts))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1))).groupBy(*TILE)
+
+
+def _shortlist(quantizer: Quantizer, asked: pa.Table, stored: pa.Table, k: int, confidence: float) -> list[pa.Table]:
+    """The queries of a tile with `marks` on the codes that may be among their best, and these codes' places."""
+    ids = stored["vec_id"].to_numpy()
+    words = stored["code"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    codes = Codes(words, *(stored[name].to_numpy() for name in Codes._fields[1:]))
+    columns = asked["query_id"].to_numpy(), _matrix(asked["query"], len(quantizer.centre)), asked["bar"].to_numpy()
+    marks = []
+    for query_ids, queries, bars in zip(*(in_slices(column, QUERIES_AT_ONCE) for column in columns)):
+        is_marked = query_ids[:, None] != ids
+        if confidence < math.inf:
+            estimates, margins = quantizer.estimate(codes, queries)
+            margins *= confidence
+            if len(ids) > k:
+                bars = np.maximum(bars, np.partition(estimates - margins, -k - 1, axis=1)[:, -k - 1])
+            is_marked &= estimates + margins >= (bars - ROUNDING * np.abs(bars))[:, None]
+        marks.append(np.packbits(is_marked, axis=1))
+    marks = np.concatenate(marks)
+    positions = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(marks)))
+    return [
+        asked.append_column("marks", pa.array(map(bytes, marks), pa.binary())).filter(marks.any(axis=1)),
+        stored.select([*TILE, "vec_id"]).take(positions).append_column("position", pa.array(positions)),
+    ]
+
+
+def _exact_hits(asked: pa.Table, fetched: pa.Table, width: int, k: int):
+    """For each query, the columns of its `k` best hits among the vectors that it marked."""
+    ids, positions = fetched["vec_id"].to_numpy(), fetched["position"].to_numpy()
+    vectors, others = _matrix(fetched["vector"], width), asked.select(["query_id", "bar", "marks"]).to_pydict()
+    for query, query_id, bar, marks in zip(_matrix(asked["query"], width), *others.values()):
+        chosen = np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8))[positions])
         # Unlike a matrix product, this gives equal vectors exactly equal scores.
         scores = (vectors[chosen] * query).sum(axis=1)
-        best = np.lexsort((ids[chosen], -scores))[:k]
+        best = np.lexsort((ids[chosen], -scores))[: min(k, np.count_nonzero(scores >= bar))]
         yield np.full(len(best), query_id), ids[chosen[best]], scores[best]
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of doubles, padded with zeros or cut to `width`."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix[:, :width]
-
-
-def _packed(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=-1).view(np.uint64)

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from tallypath.llm import queries
+from tallypath.llm import neighbours, queries
+from tallypath.llm.cells import Cells, extents, fit_centres, nearest_centres
 from tallypath.llm.neighbours import CodeIndex, Quantizer
 from tests.support import rows_of
 
@@ -60,3 +61,47 @@ def test_empty_table(table):
 def test_a_stray_very_long_vector_takes_no_part(table):
     stored = table([(1, [1.0, 2.0]), (2, [3.0, 1.0]), (3, [9.0] * 200_000)], VECTORS)
     assert rows_of(CodeIndex.build(stored).search(stored, k=5)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
+
+
+@pytest.mark.parametrize("width", [1, 2, 30])
+def test_no_vector_exceeds_the_ceiling_of_its_cell(width):
+    rng = np.random.default_rng(width)
+    vectors, asked = (rng.standard_normal((size, width)) * rng.lognormal(size=(size, 1)) for size in (900, 200))
+    centres = fit_centres(vectors[:300], 12, seed=0)
+    cells = nearest_centres(vectors, centres)
+    greatest = np.zeros((len(centres), 3))
+    np.maximum.at(greatest, cells, np.column_stack(extents(vectors, centres[cells])))
+    assert (asked @ vectors.T <= Cells(centres, *greatest.T).ceilings(asked)[:, cells]).all()
+
+
+def test_the_exact_setting_equals_brute_force_with_a_tiny_sample(table, no_broadcast):
+    matrix = np.random.default_rng(4).integers(1, 5, (400, 6)) * np.array([1.0, -1.0] * 3)
+    stored = table(enumerate(matrix.tolist()), VECTORS)
+    index = CodeIndex.build(stored, min_bits=64, sample_values=6 * 200)
+    found = index.search(stored.where("vec_id % 5 = 0"), k=7, confidence=math.inf, block_values=6 * 30)
+    assert rows_of(found) == list(brute_force(dict(enumerate(matrix)), range(0, 400, 5), 7))
+
+
+def test_queries_skip_distant_cells_and_meet_only_codes(table, monkeypatch):
+    rng, tiled, tile = np.random.default_rng(5), [], neighbours._tiled
+    matrix = np.rint(rng.standard_normal((16, 24)) * 50)[np.arange(4096) % 16] + rng.integers(-5, 6, (4096, 24))
+    stored = table(enumerate(matrix.tolist()), VECTORS)
+
+    def counted(rows, key, *parts):
+        tiled.append((key, rows.columns, rows.count()))
+        return tile(rows, key, *parts)
+
+    monkeypatch.setattr(neighbours, "_tiled", counted)
+    index = CodeIndex.build(stored)
+    found = index.search(stored.where("vec_id < 64"), k=5, confidence=5)
+    assert rows_of(found) == list(brute_force(dict(enumerate(matrix)), range(64), 5))
+    assert sum(size for key, _, size in tiled if key == "query_id") <= 64 * len(index.cells.centres) / 4
+    assert not any("vector" in columns for _, columns, _ in tiled)
+
+
+def test_a_table_of_nothing_but_copies_and_no_queries(table):
+    stored = table([(vec_id, [1.0, 2.0]) for vec_id in range(300)], VECTORS)
+    index = CodeIndex.build(stored)
+    found = index.search(stored.where("vec_id IN (1, 299)"), k=2)
+    assert rows_of(found) == [(1, 1, 0, 5.0), (1, 2, 2, 5.0), (299, 1, 0, 5.0), (299, 2, 1, 5.0)]
+    assert index.search(table([], VECTORS), k=2).collect() == []
