@@ -11,20 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypath.operators.graph.edges import two_way, vertices_of
-from tallypath.operators.graph.network import Network, Progress
-from tallypath.operators.graph.regional import RegionalGraph
+from tallypath.operators.graph.network import Network
+from tallypath.operators.graph.regional import DISTANCE, MAX_PLAIN_STEPS, search_any_depth
 from tallypath.operators.graph.stepping import TooDeepError, distances_from, meet
 from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut, passing_folder
 from tallypath.sources.tables import local_table
 
-DISTANCE = {"distance": "weight"}
-# A search that moves one edge a step gives way to regions after this many, which is about what they cost to find.
-MAX_PLAIN_STEPS = 36
-# From this step on, it does so at once if it spreads as slowly as on a map.
-MIN_PLAIN_STEPS = 12
-
 
 def init_distances(edges: DataFrame, source: str) -> DataFrame:
     """The state `(vertex, distance, active)` before the first step: only the source is reached."""
@@ -120,7 +114,7 @@ def round_trip_distances(edges: DataFrame, depot: str) -> DataFrame:
     """`(vertex, outbound, inbound, round_trip)`: from the depot to every vertex, back, and both."""
     network = Network(two_way(edges))
     seeds = network.seeds({"outbound": depot, "inbound": depot})
-    reached = network.search(seeds, {"outbound": "weight", "inbound": "back_weight"})
+    reached = search_any_depth(network, seeds, {"outbound": "weight", "inbound": "back_weight"})
     return network.vertices.join(reached, "vertex", "left").selectExpr("*", "outbound + inbound AS round_trip")
 
 
@@ -132,7 +126,7 @@ def nearest_depot(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
     count = len(depots)
     network = Network(edges.selectExpr("src", "dst", f"bigint(weight) * {count} AS weight"))
     seeds = network.spark.range(1).select(F.posexplode(F.lit(list(depots))).alias("label", "vertex"))
-    return network.vertices.join(network.search(seeds, {"label": "weight"}), "vertex", "left").select(
+    return network.vertices.join(search_any_depth(network, seeds, {"label": "weight"}), "vertex", "left").select(
         "vertex",
         F.get(F.lit(list(depots)), F.expr(f"int(label % {count})")).alias("depot"),
         F.expr(f"label div {count} AS distance"),
@@ -143,7 +137,7 @@ def depot_distances(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
     """`(vertex, distances)` for the vertices that any depot reaches, with one array element per depot."""
     network = Network(edges)
     starts = {f"from_{number}": depot for number, depot in enumerate(depots)}
-    reached = network.search(network.seeds(starts), dict.fromkeys(starts, "weight"))
+    reached = search_any_depth(network, network.seeds(starts), dict.fromkeys(starts, "weight"))
     return reached.selectExpr("vertex", f"array({', '.join(starts)}) AS distances")
 
 
@@ -169,7 +163,7 @@ def closure_impact(edges: DataFrame, source: str, closures: Sequence[str]) -> Da
     labels = {"old_distance": "weight", **dict(zip(cases, detours))}
     outcomes = F.arrays_zip(F.lit(list(closures)).alias("closed"), F.array(*cases).alias("new_distance"))
     return (
-        network.search(network.seeds(dict.fromkeys(labels, source)), labels)
+        search_any_depth(network, network.seeds(dict.fromkeys(labels, source)), labels)
         .select("vertex", "old_distance", F.inline(outcomes))
         .where("vertex != closed AND new_distance IS DISTINCT FROM old_distance")
         .select("closed", "vertex", "old_distance", "new_distance")
@@ -181,20 +175,7 @@ def _rows(edges: DataFrame | StoredEdges) -> DataFrame:
 
 
 def _search(network: Network, source: str) -> DataFrame:
-    for progress in network.searching(network.seeds({"distance": source}), DISTANCE):
-        if not progress.settled and _is_deep(progress, network.size):
-            regional = RegionalGraph(network)
-            try:
-                return regional.finish(progress.state)
-            finally:
-                regional.release()
-    return progress.state.drop("active")
-
-
-def _is_deep(progress: Progress, edges: int) -> bool:
-    """What a search has reached multiplies with every step in a shallow graph, and grows by a power on a map."""
-    is_slow = progress.reached < min(progress.steps**3, edges / 100)
-    return progress.steps >= (MIN_PLAIN_STEPS if is_slow else MAX_PLAIN_STEPS)
+    return search_any_depth(network, network.seeds({"distance": source}), DISTANCE)
 
 
 def _from_both_ends(edges: StoredEdges, source: str, target: str) -> DataFrame:

@@ -47,7 +47,7 @@ class Network:
 
     def __init__(self, edges: DataFrame):
         self.spark = edges.sparkSession
-        self._cost_columns = [name for name in edges.columns if name not in ("src", "dst")]
+        self.cost_columns = [name for name in edges.columns if name not in ("src", "dst")]
         self._stand_in_mark = f"#{uuid.uuid4().hex}#"
 
         degrees = edges.groupBy(F.col("src").alias("vertex")).count()
@@ -67,7 +67,7 @@ class Network:
         """`(src, dst, from_hub, cost columns...)`, without parallel edges."""
         owner = F.substring_index("tail", self._stand_in_mark, 1)
         arcs = self._with_lanes(self._arcs.where("is_edge").withColumn("vertex", owner))
-        return arcs.selectExpr("vertex AS src", "head AS dst", "lanes > 1 AS from_hub", *self._cost_columns)
+        return arcs.selectExpr("vertex AS src", "head AS dst", "lanes > 1 AS from_hub", *self.cost_columns)
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Join `rows` to the edges that leave their `vertex`, adding `dst` and the cost columns."""
@@ -80,7 +80,7 @@ class Network:
             tails = self._with_lanes(rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
             leaves = f"tail = {self._lane_owner()}"
         joined = arcs.join(tails, F.expr(f"is_edge AND {leaves}"))
-        return joined.selectExpr(*rows.columns, "head AS dst", *self._cost_columns)
+        return joined.selectExpr(*rows.columns, "head AS dst", *self.cost_columns)
 
     def seeds(self, starts: Mapping[str, str]) -> DataFrame:
         """Rows that start each label at 0 on the vertex that `starts` gives for it."""
@@ -220,12 +220,12 @@ class Network:
     def _lay_out(self, edges: DataFrame) -> DataFrame:
         """Arcs `(tail, head, moves, is_edge, costs...)`: edges, free self-arcs, and hubs to their stand-ins."""
         arcs = ["owner, dst, 1, true", "vertex, vertex, 0, false", "dst, dst, 0, false", "vertex, owner, 1, false"]
-        costs = [f"min(if(is_edge, bigint({name}), 0)) AS {name}" for name in self._cost_columns]
+        costs = [f"min(if(is_edge, bigint({name}), 0)) AS {name}" for name in self.cost_columns]
         return (
             self._with_lanes(edges.withColumnRenamed("src", "vertex"))
             .selectExpr("*", "pmod(xxhash64(dst), lanes) AS lane")
             .selectExpr("*", f"{self._lane_owner()} AS owner")
-            .selectExpr(f"stack(4, {', '.join(arcs)}) AS (tail, head, moves, is_edge)", *self._cost_columns)
+            .selectExpr(f"stack(4, {', '.join(arcs)}) AS (tail, head, moves, is_edge)", *self.cost_columns)
             .where("is_edge OR moves = 0 OR tail != head")
             .groupBy("tail", "head", "moves", "is_edge")
             .agg(*map(F.expr, costs))

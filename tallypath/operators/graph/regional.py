@@ -3,10 +3,11 @@
 The graph is cut into regions that each fit a task. In one step, every region that has received a better offer
 relaxes its edges to a fixed point and makes offers across its border. The steps therefore count the borders that
 a shortest path crosses, not its edges, and they shuffle only border vertices. Regions overlap by a thin margin, or a
-path that runs along a border would cross it again and again.
+path that runs along a border would cross it again and again. Several searches, each by its own cost, share the steps.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -18,35 +19,39 @@ from pyspark.sql import functions as F
 
 from tallypath.functions.edge_arrays import UNREACHED, EdgeArrays
 from tallypath.operators.graph.cycles import NegativeCycleError, on_cycles
-from tallypath.operators.graph.network import Network
+from tallypath.operators.graph.network import Network, Progress
 from tallypath.operators.graph.regions import neighbourly_order
 from tallypath.operators.joins import Lookup
 from tallypath.runtime.lineage import cut, cut_and_measure, park_in_buckets, release
 from tallypath.runtime.sizing import in_session, loop_session, partitions_for
 from tallypath.sources.tables import local_table
 
+DISTANCE = {"distance": "weight"}
+# A search that moves one edge a step gives way to regions after this many, which is about what they cost to find.
+MAX_PLAIN_STEPS = 36
+# From this step on, it does so at once if it spreads as slowly as on a map.
+MIN_PLAIN_STEPS = 12
+# A task holds its region's distances for all searches, so more than this many get smaller regions.
+SEARCHES_PER_REGION = 8
 # Regions are balanced by counting edges in units of this many.
 EDGES_PER_ROW = 4
 # A margin is this many edges wide, and takes in only vertices with fewer than so many edges.
 MARGIN_WIDTH, MARGIN_DEGREE = 5, 12
 # A region's nodes are its own vertices and the vertices of other regions that its edges lead to.
-REGION_COLUMNS = (
-    "region int, names array<string>, homes array<int>,"
-    " starts array<bigint>, heads array<bigint>, weights array<bigint>"
-)
+REGION_COLUMNS = "region int, names array<string>, homes array<int>, starts array<bigint>, heads array<bigint>"
 # An active entry is an offer to the region. Once accepted it has a `node` number, which others name as their `via`.
-ENTRY_COLUMNS = "region int, vertex string, distance bigint, active boolean, node bigint, via bigint"
+ENTRY_COLUMNS = "region int, search int, vertex string, distance bigint, active boolean, node bigint, via bigint"
 
 
 class RegionalGraph:
-    """The edges of `network`, with any `weight`, saved by region for any number of searches.
+    """The edges of `network`, with all its costs, saved by region for any number of searches.
 
     The regions are stretches of `places (vertex, place)` with equally many edges, by default of the
     `neighbourly_order`. A hub's edges lie with their heads, and the hub offers its distance once to each region.
     """
 
     def __init__(self, network: Network, places: DataFrame | None = None, regions: int | None = None):
-        self.spark = network.spark
+        self.spark, costs = network.spark, network.cost_columns
         self.count = regions = regions or partitions_for(self.spark, network.size)
         places = neighbourly_order(network, regions) if places is None else places
         edges = network.edges.withColumn("keeper", F.expr("if(from_hub, dst, src)"))
@@ -54,22 +59,24 @@ class RegionalGraph:
 
         placed = self._homes.renamed("src", "src_home", "src_load").join(edges)
         placed, measured = cut_and_measure(
-            self._homes.renamed("dst", "dst_home", "dst_load").join(placed), negative="count_if(weight < 0)"
+            self._homes.renamed("dst", "dst_home", "dst_load").join(placed),
+            negative=f"count_if(least({', '.join(costs)}, 0) < 0)",
         )
         self._has_negative = measured["negative"] > 0
-        kept = placed.withColumn("region", F.expr("if(from_hub, dst_home, src_home)"))
+        kept, free = placed.withColumn("region", F.expr("if(from_hub, dst_home, src_home)")), ["0L"] * len(costs)
         parts = [
-            kept.selectExpr("region", "src", "region AS src_home", "dst", "dst_home", "weight"),
+            kept.selectExpr("region", "src", "region AS src_home", "dst", "dst_home", *costs),
             # A free loop makes even a vertex without edges of its own a node of its region.
-            self._homes.rows.selectExpr("region", "vertex", "region", "vertex", "region", "0L"),
+            self._homes.rows.selectExpr("region", "vertex", "region", "vertex", "region", *free),
         ]
         if network.has_hubs:
             forwarded = kept.where("region != src_home").selectExpr("src_home", "src", "region").distinct()
-            parts.append(forwarded.selectExpr("src_home", "src", "src_home", "src", "region", "0L"))
+            parts.append(forwarded.selectExpr("src_home", "src", "src_home", "src", "region", *free))
         margins = _margins(placed.where("NOT from_hub"), regions, network.size // regions)
         parts += [margin.join(placed.where("NOT from_hub")).select(*parts[0].columns) for margin in margins[-1:]]
         arcs = reduce(DataFrame.union, parts).repartition(regions, "region")
-        packed = arcs.groupBy("region").applyInArrow(_pack, REGION_COLUMNS)
+        schema = ", ".join([REGION_COLUMNS, *(f"{cost} array<bigint>" for cost in costs)])
+        packed = arcs.groupBy("region").applyInArrow(lambda rows: _pack(rows, costs), schema)
         self._saved = park_in_buckets(packed, "region", regions)
         self._regions = in_session(self._saved, loop_session(self.spark, regions))
         release(placed, *(margin.rows for margin in margins))
@@ -79,10 +86,16 @@ class RegionalGraph:
         start = local_table(self.spark, [(source, 0, True)], "vertex string, distance bigint, active boolean")
         return self.finish(start)
 
-    def finish(self, reached: DataFrame) -> DataFrame:
-        """The `distances` of a search that has `reached` the state `(vertex, distance, active)` by other means."""
-        placed = reached.join(self._homes.rows, "vertex")
-        seed = placed.selectExpr("region", "vertex", "distance", "active", "bigint(NULL) AS node", "-1L AS via")
+    def finish(self, reached: DataFrame, labels: Mapping[str, str] = DISTANCE) -> DataFrame:
+        """The final `(vertex, *labels)` of searches that have `reached` the state `(vertex, *labels, active)`.
+
+        `labels` maps each search's column to the cost that it adds up. A null cost closes the edge to that search.
+        """
+        costs, searches = list(labels.values()), f"posexplode(array({', '.join(labels)})) AS (search, distance)"
+        placed = reached.join(self._homes.rows, "vertex").selectExpr("region", "vertex", "active", searches)
+        seed = placed.where("distance IS NOT NULL").selectExpr(
+            "region", "search", "vertex", "distance", "active", "bigint(NULL) AS node", "-1L AS via"
+        )
         entries, superseded = in_session(seed, self._regions.sparkSession), []
         for steps in count():
             state, measured = cut_and_measure(
@@ -95,12 +108,14 @@ class RegionalGraph:
             if not measured["busy"]:
                 break
             if self._has_negative and steps >= 8 and steps.bit_count() == 1:
-                self._refuse_cycles(state)
+                for search in range(len(labels)):
+                    self._refuse_cycles(state.where(F.col("search") == search))
             is_busy = F.expr(f"region IN ({', '.join(map(str, measured['busy']))})")
-            advanced = _meet(self._regions.where(is_busy), state.where(is_busy), _advance, ENTRY_COLUMNS)
+            advanced = _meet(self._regions.where(is_busy), state.where(is_busy), _advance, costs, ENTRY_COLUMNS)
             entries = advanced.union(state.where(~is_busy).coalesce(self.count))
-        found = _meet(self._regions, state, _fill_in, "vertex string, distance bigint")
-        found = cut(found.groupBy("vertex").agg(F.min("distance").alias("distance")))
+        schema = ", ".join(["vertex string", *(f"search_{search} bigint" for search in range(len(labels)))])
+        least = (F.min(f"search_{search}").alias(label) for search, label in enumerate(labels))
+        found = cut(_meet(self._regions, state, _fill_in, costs, schema).groupBy("vertex").agg(*least))
         release(state)
         return in_session(found, self.spark)
 
@@ -116,13 +131,34 @@ class RegionalGraph:
             raise NegativeCycleError(accepted.join(nodes.toDF("node"), "node").select("vertex").distinct())
 
 
+def search_any_depth(network: Network, seeds: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """What `network.search` returns. If the graph turns out to be deep, regions finish the search."""
+    for progress in network.searching(seeds, labels):
+        if is_deep(progress, network.size):
+            load = network.size * math.ceil(len(labels) / SEARCHES_PER_REGION)
+            regional = RegionalGraph(network, regions=partitions_for(network.spark, load))
+            try:
+                return regional.finish(progress.state, labels)
+            finally:
+                regional.release()
+    return progress.state.drop("active")
+
+
+def is_deep(progress: Progress, edges: int) -> bool:
+    """What a search has reached multiplies with every step in a shallow graph, and grows by a power on a map."""
+    is_slow = progress.reached < min(progress.steps**3, edges / 100)
+    return not progress.settled and progress.steps >= (MIN_PLAIN_STEPS if is_slow else MAX_PLAIN_STEPS)
+
+
 class _Visit:
-    """One region during one step: its arrays, and the best of the `entries` for each node that has any."""
+    """One search in one region: the edges open to it, and the best of its `entries` for each node that has any."""
 
-    def __init__(self, packed: pa.Table, entries: pa.Table):
-        self.region, self.names = packed["region"][0].as_py(), packed["names"][0].values
-        self.homes, *arrays = (packed[name][0].values.to_numpy() for name in ("homes", *EdgeArrays._fields))
-        self.edges = EdgeArrays(*arrays)
+    def __init__(self, packed: pa.Table, entries: pa.Table, search: int, cost: str):
+        self.search, self.region, self.names = search, packed["region"][0].as_py(), packed["names"][0].values
+        self.homes, starts, heads = (packed[name][0].values.to_numpy() for name in ("homes", "starts", "heads"))
+        weights = packed[cost][0].values
+        is_open = weights.is_valid().to_numpy(zero_copy_only=False)
+        self.edges = EdgeArrays(np.append(0, is_open.cumsum())[starts], heads[is_open], weights.drop_null().to_numpy())
         own = np.flatnonzero(self.homes == self.region)
         nodes = own[pc.index_in(entries["vertex"], self.names.take(own)).to_numpy()]
         offered, is_active, via = (entries[name].to_numpy() for name in ("distance", "active", "via"))
@@ -163,13 +199,14 @@ def _margins(placed: DataFrame, regions: int, region_edges: int) -> list[Lookup]
     return margins
 
 
-def _meet(regions: DataFrame, entries: DataFrame, visit: Callable, schema: str) -> DataFrame:
+def _meet(regions: DataFrame, entries: DataFrame, work: Callable, costs: Sequence[str], schema: str) -> DataFrame:
     """Bring the entries to their regions, which stay in place."""
     renamed = entries.select(*(F.col(name).alias(name) for name in entries.columns))
-    return regions.groupBy("region").cogroup(renamed.groupBy("region")).applyInArrow(visit, schema)
+    together = regions.groupBy("region").cogroup(renamed.groupBy("region"))
+    return together.applyInArrow(lambda packed, arrived: work(packed, arrived, costs), schema)
 
 
-def _pack(arcs: pa.Table) -> pa.Table:
+def _pack(arcs: pa.Table, costs: Sequence[str]) -> pa.Table:
     """One row of `REGION_COLUMNS`. A node is a name in a home region, so each region has its own copy of a hub."""
     names = pa.concat_arrays([*arcs["src"].chunks, *arcs["dst"].chunks]).dictionary_encode()
     homes = np.concatenate([arcs["src_home"], arcs["dst_home"]], dtype=np.int64)
@@ -181,15 +218,23 @@ def _pack(arcs: pa.Table) -> pa.Table:
         "homes": (nodes >> 32).astype(np.int32),
         "starts": np.searchsorted(tails[order], np.arange(len(nodes) + 1)),
         "heads": heads[order],
-        "weights": arcs["weight"].to_numpy()[order],
+        **{cost: arcs[cost].combine_chunks().take(order) for cost in costs},
     }
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
     return pa.table({"region": arcs["region"][:1], **lists})
 
 
-def _advance(packed: pa.Table, entries: pa.Table) -> pa.Table:
+def _visits(packed: pa.Table, entries: pa.Table, costs: Sequence[str]) -> Iterator[_Visit]:
+    for search, cost in enumerate(costs):
+        yield _Visit(packed, entries.filter(pc.equal(entries["search"], search)), search, cost)
+
+
+def _advance(packed: pa.Table, entries: pa.Table, costs: Sequence[str]) -> pa.Table:
+    return pa.concat_tables(map(_next_entries, _visits(packed, entries, costs)))
+
+
+def _next_entries(visit: _Visit) -> pa.Table:
     """The region's accepted entries and its offers to others, or the nodes of a negative cycle without distances."""
-    visit = _Visit(packed, entries)
     origins, on_cycle = visit.edges.relax(visit.distances, visit.entered[visit.is_fresh])
     via = visit.region << 32 | origins
     via[visit.entered] = np.where(origins[visit.entered] == visit.entered, visit.via, via[visit.entered])
@@ -198,6 +243,7 @@ def _advance(packed: pa.Table, entries: pa.Table) -> pa.Table:
     return pa.table(
         {
             "region": visit.homes[told],
+            "search": np.full(len(told), visit.search, np.int32),
             "vertex": visit.names.take(told),
             "distance": pa.array(visit.distances[told], mask=on_cycle[told]),
             "active": is_abroad[told],
@@ -207,9 +253,11 @@ def _advance(packed: pa.Table, entries: pa.Table) -> pa.Table:
     )
 
 
-def _fill_in(packed: pa.Table, entries: pa.Table) -> pa.Table:
-    """The distances of all the region's vertices, from the final ones of its entries."""
-    visit = _Visit(packed, entries)
-    visit.edges.relax(visit.distances, visit.entered)
-    reached = np.flatnonzero((visit.homes == visit.region) & (visit.distances < UNREACHED))
-    return pa.table({"vertex": visit.names.take(reached), "distance": visit.distances[reached]})
+def _fill_in(packed: pa.Table, entries: pa.Table, costs: Sequence[str]) -> pa.Table:
+    """Each search's distances of all the region's vertices, from the final ones of its entries."""
+    own, found = np.flatnonzero(packed["homes"][0].values.to_numpy() == packed["region"][0].as_py()), {}
+    for visit in _visits(packed, entries, costs):
+        visit.edges.relax(visit.distances, visit.entered)
+        found[f"search_{visit.search}"] = pa.array(visit.distances[own], mask=visit.distances[own] == UNREACHED)
+    is_reached = reduce(pc.or_, map(pc.is_valid, found.values()))
+    return pa.table({"vertex": packed["names"][0].values.take(own), **found}).filter(is_reached)
