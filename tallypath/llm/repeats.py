@@ -8,14 +8,14 @@ in a document with a smaller id or in the same document, is a repeat. They are f
    shard of the section where its anchor first occurs, so that the copies of a passage travel in one piece.
 2. Each shard builds a suffix array with common prefixes, in which equal windows are neighbours.
 3. The text of a frequent anchor is dealt over many shards. Each of them passes on its first occurrences as
-   sorted runs, and the runs of different shards are merged by binary search.
+   sorted runs, and the runs of different shards are merged by binary search, in a tree of fixed fan-in.
 
 Hashes only route text; whether two windows are equal is always decided on their bytes.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,16 +34,18 @@ MAX_ANCHOR_BYTES = 32
 # Anchors are computed for this many windows at a time, which keeps the arrays in the processor's cache.
 WINDOWS_AT_ONCE = 2**14
 BLOCKS_PER_TASK = 16
+FINDINGS_PER_BATCH = 64
+# Each shard of a frequent anchor brings windows of its own, so it adds up to this many buckets to the merge.
+BUCKETS_PER_LANE = 8
 
 DOCUMENT = ["ordinal", "variant"]
 ANCHORS = "anchor bigint, section bigint, copies bigint"
 PIECES = "home bigint, lanes bigint, ordinal bigint, variant bigint, start bigint, text binary"
-# A shard's repeats, which have `sizes`, or one of its runs, which has `windows`.
+# From one `branch` of the tree: repeats, which have `sizes`, or a run, whose windows start at `offsets` of `text`.
 FINDINGS = (
-    "bucket bigint, ordinals array<bigint>, variants array<bigint>, starts array<bigint>, sizes array<bigint>,"
-    " windows binary"
+    "bucket bigint, branch bigint, ordinals array<bigint>, variants array<bigint>, starts array<bigint>,"
+    " sizes array<bigint>, offsets array<int>, text binary"
 )
-SPANS = "ordinal bigint, variant bigint, start bigint, size bigint"
 
 
 class Sharding(NamedTuple):
@@ -53,6 +55,7 @@ class Sharding(NamedTuple):
     section_bytes: int = 2048
     input_bytes_per_shard: int = 512 * 1024
     copies_per_shard: int = 512
+    fan_in: int = 4096
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
@@ -66,6 +69,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, sharding: Sharding = Shar
     """
     if length < WORD_BYTES:
         raise ValueError(f"Windows must have at least {WORD_BYTES} bytes.")
+    if sharding.fan_in < 2:
+        raise ValueError("A merge must take at least two runs.")
     key = document_key()
     wrapped = wrap(docs, ordinal=key["ordinal"], variant=key["variant"])
     texts = wrapped.select(*DOCUMENT, text_or_empty("row.text").cast("binary").alias("text"))
@@ -80,20 +85,33 @@ def remove_repeats(docs: DataFrame, length: int = 100, sharding: Sharding = Shar
 
 
 def _repeats(texts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
-    """Overlapping `SPANS` that cover exactly the repeats."""
+    """Overlapping spans `(ordinal, variant, start, size)` that cover exactly the repeats."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    findings, spans = arrow_schema(FINDINGS), arrow_schema(SPANS)
+    fields, branches = arrow_schema(FINDINGS), math.ceil(total / sharding.input_bytes_per_shard)
     lane = F.pmod(F.xxhash64("variant", "start"), "lanes")
-    shard = F.pmod(F.xxhash64("home", "lanes", lane), F.lit(math.ceil(total / sharding.input_bytes_per_shard)))
-    return (
+    findings = (
         _pieces(texts, total, length, sharding)
-        .withColumn("shard", shard)
+        .withColumn("shard", F.pmod(F.xxhash64("home", "lanes", lane), F.lit(branches)))
         .groupBy("shard")
-        .applyInArrow(lambda pieces: pa.Table.from_pylist(list(_search_shard(pieces, length)), findings), FINDINGS)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(lambda rows: (pa.record_batch(found, schema=spans) for found in _merge(rows, length)), SPANS)
+        .applyInArrow(lambda pieces: pa.Table.from_pylist(list(_search_shard(pieces, length)), fields), FINDINGS)
     )
+    while (branches := math.ceil(branches / sharding.fan_in)) > 1:
+        findings = _merged_into(branches, findings, length)
+    spans = _merged_into(1, findings, length).select(F.inline(F.arrays_zip("ordinals", "variants", "starts", "sizes")))
+    return spans.toDF(*DOCUMENT, "start", "size")
+
+
+def _merged_into(branches: int, findings: DataFrame, length: int) -> DataFrame:
+    """One level of the tree: the repeats so far, and for each bucket one run per branch unless this is the root."""
+    fields = arrow_schema(FINDINGS)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _merge(batches, length, passes_runs_on=branches > 1)
+        while some := list(islice(found, FINDINGS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, fields)
+
+    joined = findings.withColumn("branch", F.col("branch") % branches)
+    return joined.repartition("bucket", "branch").sortWithinPartitions("bucket", "branch").mapInArrow(merged, FINDINGS)
 
 
 def _pieces(texts: DataFrame, total: int, length: int, sharding: Sharding) -> DataFrame:
@@ -223,56 +241,74 @@ def _search_shard(pieces: pa.Table, length: int) -> Iterator[dict]:
     is_repeat = np.zeros(len(texts.data) + 1, bool)
     is_repeat[order[~is_first]] = True
     starts, ends = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
-    yield _finding(rows["shard"][0].as_py(), texts.places(starts), sizes=ends - starts + length - 1)
+    shard = rows["shard"][0].as_py()
+    yield _finding(shard, shard, texts.places(starts), sizes=ends - starts + length - 1)
 
     passed_on = is_first & (rows["lanes"].to_numpy() > 1)[owners]
     if passed_on.any():
-        yield from _runs(texts, order[passed_on], owners[passed_on], length)
+        yield from _runs(shard, texts, order[passed_on], owners[passed_on], length)
 
 
-def _runs(texts: _Texts, positions: np.ndarray, owners: np.ndarray, length: int) -> Iterator[dict]:
-    """Deal the windows at `positions` into as many buckets as their anchor has shards, keeping their order."""
+def _runs(shard: int, texts: _Texts, positions: np.ndarray, owners: np.ndarray, length: int) -> Iterator[dict]:
+    """Deal the windows at `positions` by content into the buckets of their anchor, keeping their order."""
     words, content = words_at(texts.data), np.zeros(len(positions), np.uint64)
     for offset in (*range(0, length - WORD_BYTES, WORD_BYTES), length - WORD_BYTES):
         content = (content ^ content >> 32 ^ words[positions + offset]) * SCATTER
     homes, lanes = (texts.rows[name].to_numpy().view(np.uint64)[owners] for name in ("home", "lanes"))
-    buckets = (homes * SCATTER + lanes + (content >> 32) % lanes).view(np.int64)
+    spread = lanes * np.minimum(lanes, BUCKETS_PER_LANE)
+    buckets = (homes * SCATTER + spread + (content >> 32) % spread).view(np.int64)
     by_bucket = np.argsort(buckets, kind="stable")
     buckets, positions = buckets[by_bucket], positions[by_bucket]
-    windows, places = np.lib.stride_tricks.sliding_window_view(texts.data, length), np.array(texts.places(positions))
+    places = np.array(texts.places(positions))
     for start, end in pairwise(run_bounds(buckets)):
-        yield _finding(buckets[start], places[:, start:end], windows=windows[positions[start:end]].tobytes())
+        excerpt = _excerpt(texts.data, positions[start:end], length)
+        yield _finding(buckets[start], shard, places[:, start:end], **excerpt)
+
+
+def _excerpt(data: np.ndarray, positions: np.ndarray, length: int) -> dict:
+    """The `text` that the windows at `positions` cover, with overlaps written once, and their `offsets` in it."""
+    ascending = np.sort(positions)
+    sizes = np.minimum(np.diff(ascending, append=ascending[-1] + length), length)
+    offsets = np.cumsum(sizes) - sizes
+    text = data[np.repeat(ascending - offsets, sizes) + np.arange(offsets[-1] + length)]
+    return {"offsets": offsets[np.searchsorted(ascending, positions)].astype(np.int32), "text": text.tobytes()}
 
 
-def _finding(bucket: int, places, **content) -> dict:
-    return {"bucket": bucket, **dict(zip(("ordinals", "variants", "starts"), places)), **content}
+def _finding(bucket: int, branch: int, places, **content) -> dict:
+    return {"bucket": bucket, "branch": branch, **dict(zip(("ordinals", "variants", "starts"), places)), **content}
 
 
-def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list]:
-    """The columns of `SPANS`: the shards' own repeats, and those found by merging each bucket's runs.
+def _merge(batches: Iterator[pa.RecordBatch], length: int, passes_runs_on: bool) -> Iterator[dict]:
+    """The `FINDINGS` that remain when the runs of each bucket and branch are merged.
 
     Runs of like size are merged as they arrive, so memory follows the distinct windows, not their copies.
     """
 
-    def merge_last_two() -> Iterator[list]:
+    def merge_last_two() -> Iterator[dict]:
         merged, later = merge_runs(waiting.pop(), waiting.pop())
         waiting.append(merged)
         if len(later):
-            yield [*later.T, np.full(len(later), length)]
+            yield _finding(*key, later.T.copy(), sizes=np.full(len(later), length))
 
-    findings = (row for batch in batches for row in zip(batch["bucket"].to_numpy(), *batch.columns[1:]))
-    for _, bucket in groupby(findings, key=lambda row: row[0]):
+    findings = (row for batch in batches for row in zip(batch[0].to_numpy(), batch[1].to_numpy(), *batch.columns[2:]))
+    for key, rows in groupby(findings, key=lambda row: row[:2]):
         waiting = []
-        for _, *columns, sizes, windows in bucket:
+        for _, _, *columns, sizes, offsets, text in rows:
             places = [column.values.to_numpy() for column in columns]
             if sizes.is_valid:
-                yield [*places, sizes.values]
+                yield _finding(*key, places, sizes=sizes.values.to_numpy())
                 continue
-            waiting.append(Run(np.frombuffer(windows.as_py(), f"S{length}"), np.column_stack(places)))
+            data = text.as_py()
+            windows = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
+            waiting.append(Run(windows[offsets.values.to_numpy()], np.column_stack(places)))
             while len(waiting) > 1 and len(waiting[-2].windows) <= 2 * len(waiting[-1].windows):
                 yield from merge_last_two()
         while len(waiting) > 1:
             yield from merge_last_two()
+        if waiting and passes_runs_on:
+            windows, places = waiting[0]
+            offsets = length * np.arange(len(windows), dtype=np.int32)
+            yield _finding(*key, places.T.copy(), offsets=offsets, text=windows.tobytes())
 
 
 def _maximal(spans: DataFrame) -> DataFrame:

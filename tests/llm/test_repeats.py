@@ -16,6 +16,7 @@ from tests.support import rows_of
 
 PARTS = [b"a", b"b", b"\0", b"\xff", b"ab" * 12]
 TINY_SHARDS = Sharding(block_bytes=3000, section_bytes=64, input_bytes_per_shard=1500, copies_per_shard=1)
+TALL_TREE = TINY_SHARDS._replace(fan_in=3)
 
 
 def results(trimmed):
@@ -42,7 +43,9 @@ def test_merging_keeps_the_earlier_place():
     assert merged.places.tolist() == [[1, 4], [7, 7], [2, 0], [3, 3], [8, 8]] and later.tolist() == [[1, 5], [9, 0]]
 
 
-@pytest.mark.parametrize(("length", "sharding"), [(100, Sharding()), (100, TINY_SHARDS), (9, TINY_SHARDS)])
+@pytest.mark.parametrize(
+    ("length", "sharding"), [(100, Sharding()), (100, TINY_SHARDS), (9, TINY_SHARDS), (100, TALL_TREE)]
+)
 def test_equals_brute_force(table, length, sharding):
     rng, passage = random.Random(length), prose(0, 60)
     texts = [f"{prose(n, 30)} {passage[rng.randrange(90) :]} {prose(-n, 20)}" for n in range(1, 25)]
