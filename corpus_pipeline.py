@@ -5,6 +5,8 @@ the columns of `documents`; any others are dropped. An empty table passes throug
 works on whole texts, however long; only packing cuts one, into pieces that add up to it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tallypath.llm.packing import pack_documents
 from tallypath.llm.quality_rules import LabelModel, with_measures, with_verdicts
 from tallypath.llm.queries import production_mix, read
 from tallypath.llm.repeats import remove_repeats
-from tallypath.runtime.lineage import park, release
+from tallypath.runtime.lineage import park, park_alone, release
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,10 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    Once it is written, the stage's intermediate files and the result before it are deleted.
+    """
     docs, superseded = read(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = park(stage(spark, docs, sf_dir))
+        docs = park_alone(partial(stage, spark, docs, sf_dir))
         release(*superseded)
         superseded = [docs]
     return docs
