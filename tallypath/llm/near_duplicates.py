@@ -7,13 +7,15 @@ similarity, and the real shingles confirm it. Groups are the connected component
 
 No list is expanded into all its pairs. Equal sets count once, and each list is first compared with one
 central member, which unites a group of near copies in linear work. Lists that still span several groups
-are then settled exactly, comparing only members that are in different groups and can still be similar.
+are then settled, comparing only members that are in different groups and can still be similar. Where
+very many such members crowd a list, it gives way to the shorter lists of their `Bands`.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,17 +24,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypath.llm.bands import Bands
 from tallypath.llm.batches import SCATTER, map_texts, run_bounds, split_words
 from tallypath.llm.columns import document_key, text_or_empty, unwrap, wrap
 from tallypath.llm.components import connected_components
 from tallypath.operators.ordering import top_per_group
-from tallypath.runtime.lineage import cut, cut_and_measure, cut_and_sweep, park, release
+from tallypath.runtime.lineage import cut, cut_and_measure, cut_and_sweep, park, park_alone, release
+from tallypath.runtime.sizing import partitions_for
 
 # An estimate rules a pair out only if it lies this many standard errors below the threshold.
 STANDARD_ERRORS = 6
 # The first pass over the unsettled lists tries this many members of each, and every later one so many times more.
 FIRST_TRIES, GROWTH = 16, 64
 PARITY_WORDS = 16
+# A list is crowded if it has more members than this outside its largest group.
+MIN_CROWD = 256
+# One more entry in a list costs about as much as this many comparisons.
+COMPARISONS_PER_ENTRY = 100
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,14 @@ class Similarity:
         return max(0, int(self.percent - STANDARD_ERRORS * error))
 
 
+class _OpenLists(NamedTuple):
+    """The `members` that may have a partner in another group of their list, with what comparing them all takes."""
+
+    members: DataFrame
+    most_outsiders: int
+    comparisons: float
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """`(doc_id, n_shingles, component_id, kept)` for every row; a group is named after its smallest id.
 
@@ -62,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     All shingles of a text count, however long it is, and an empty table gives no rows.
     """
     doc_id, first_id = F.col("key.id"), F.col("first.id")
-    return _with_first_of_group(docs, similarity).select(
+    return park_alone(lambda: _with_first_of_group(docs, similarity)).select(
         doc_id.alias("doc_id"),
         F.col("size").alias("n_shingles"),
         first_id.alias("component_id"),
@@ -72,7 +88,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest id."""
-    later = cut_and_sweep(_with_first_of_group(docs, similarity).where("key != first").select("key").distinct())
+    later = park_alone(lambda: _with_first_of_group(docs, similarity).where("key != first").select("key").distinct())
     distinct = top_per_group(wrap(docs, key=document_key()), ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
     return unwrap(distinct.join(later, "key", "left_anti"))
 
@@ -124,35 +140,64 @@ def _settle(suspects: DataFrame, labels: DataFrame, similarity: Similarity) -> D
     reach = F.expr(f"(rest * {100 + percent} - size * {percent}) div {percent}")
     superseded = [_inverted_lists(whole_sets, percent)]
     lists = superseded[0].select("value", "node", "size", reach.alias("reach"))
-    lists = lists.join(whole_sets.select("node", "parity"), "node")
+    parities = whole_sets.select("node", "parity")
     while True:
-        members, most_outsiders = _still_open(_with_components(lists, labels))
+        open_lists = _still_open(_with_components(lists, labels))
         release(*superseded)
+        if tries == FIRST_TRIES * GROWTH and open_lists.most_outsiders > MIN_CROWD:
+            open_lists = _without_crowds(open_lists, whole_sets, percent)
+        members = open_lists.members
         outsiders = members.where("component != largest")
         # Saved first, so that both sides of the join are shuffled and adaptive execution can split a long list.
         tried = cut(top_per_group(outsiders, ["value"], [F.expr("size - reach"), "node"], tries))
-        pairs = tried.alias("a").join(members.alias("b"), _may_link(percent))
+        one, other = (side.join(parities, "node") for side in (tried, members))
+        pairs = one.alias("a").join(other.alias("b"), _may_link(percent))
         links = _confirmed(pairs.selectExpr("a.node AS src", "b.node AS dst"), suspects, similarity)
         if not links.isEmpty():
             labels = connected_components(links.union(labels))
         release(links)
-        if tries >= most_outsiders:
+        if tries >= open_lists.most_outsiders:
             release(members, tried, whole_sets, suspects)
             return labels
         superseded, tries = [members, tried], tries * GROWTH
         lists = members.join(tried, ["value", "node"], "left_anti").select(*lists.columns)
 
 
-def _still_open(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members that may have a partner in another group of their list, with the list's `largest` group.
-
-    Also returns the most members that any list has outside that group.
-    """
+def _without_crowds(open_lists: _OpenLists, whole_sets: DataFrame, percent: int) -> _OpenLists:
+    """Replace all crowded lists by one set of band lists over their members, if that saves comparisons."""
+    members, is_crowded = open_lists.members, F.col("outsiders") > MIN_CROWD
+    crowd, measured = cut_and_measure(
+        members.where(is_crowded).groupBy("node", "component").agg(F.sum("outsiders").alias("comparisons")),
+        size="count(*)",
+        comparisons="coalesce(sum(double(comparisons)), 0)",
+    )
+    bands, choices = Bands.for_crowd(measured["size"], percent), [open_lists]
+    entries = bands.keys * measured["size"]
+
+    @F.arrow_udf("array<bigint>")
+    def band_keys(sets: pa.Array) -> pa.Array:
+        return pa.array(bands.keys_of(hashes.values.to_numpy() for hashes in sets), pa.list_(pa.int64()))
+
+    if measured["comparisons"] > COMPARISONS_PER_ENTRY * entries:
+        sets = crowd.join(whole_sets.drop("component"), "node")
+        sets = sets.repartition(partitions_for(crowd.sparkSession, entries), "node")
+        keyed = cut(sets.select("node", "component", "size", band_keys("sketch").alias("keys")))
+        banded = keyed.selectExpr("* EXCEPT (keys)", f"size * 100 div {percent} AS reach", "explode(keys) AS value")
+        choices.append(_still_open(banded.union(members.where(~is_crowded).select(*banded.columns))))
+        release(keyed)
+    cheapest, *others = sorted(choices, key=lambda choice: choice.comparisons)
+    release(crowd, *(other.members for other in others))
+    return cheapest
+
+
+def _still_open(members: DataFrame) -> _OpenLists:
+    """Drop the members without a possible partner, and give the rest their list's `largest` group and `outsiders`."""
     groups = members.groupBy("value", "component").agg(F.count("*"), F.min("size"), F.max("reach"))
     summaries, measured = cut_and_measure(
         groups.toDF("value", "component", "members", "size", "reach")
         .groupBy("value")
         .agg(
+            F.sum("members").alias("length"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
             F.max(F.struct("members", "component"))["component"].alias("largest"),
             F.min("size").alias("least_size"),
@@ -160,11 +205,12 @@ def _still_open(members: DataFrame) -> tuple[DataFrame, int]:
         )
         .where("outsiders > 0 AND least_size <= most_reach"),
         most="coalesce(max(outsiders), 0)",
+        comparisons="coalesce(sum(double(outsiders) * length), 0)",
     )
     in_reach = members.join(summaries, "value").where("least_size <= reach AND size <= most_reach")
-    still_open = cut(in_reach.select(*members.columns, "largest"))
+    still_open = cut(in_reach.select(*members.columns, "largest", "outsiders"))
     release(summaries)
-    return still_open, measured["most"]
+    return _OpenLists(still_open, measured["most"], measured["comparisons"])
 
 
 def _may_link(percent: int) -> Column:

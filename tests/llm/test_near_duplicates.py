@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
-from tallypath.llm import queries, queries_sql
+from tallypath.llm import near_duplicates, queries, queries_sql
+from tallypath.llm.bands import MISS_CHANCE, Bands
 from tallypath.llm.components import connected_components
 from tallypath.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import models
@@ -42,6 +44,36 @@ def test_equals_brute_force_on_chains_boilerplate_and_crowds(table, no_broadcast
     assert rows_of(found) == models.near_duplicate_groups(docs, 4)
 
 
+@pytest.mark.parametrize("members", [10, 40_000, 10**7])
+def test_sets_at_the_threshold_share_as_many_keys_as_planned(members):
+    bands, rng = Bands.for_crowd(members, 80), np.random.default_rng(members)
+    unions = rng.integers(-(2**63), 2**63, (200, 100))
+    keys = zip(bands.keys_of(unions[:, :90]), bands.keys_of(unions[:, 10:]))
+    shared = [np.count_nonzero(one == other) for one, other in keys]
+    assert (1 - 0.8**bands.rows) ** bands.keys <= MISS_CHANCE
+    assert min(shared) > 0 and np.mean(shared) == pytest.approx(bands.keys * 0.8**bands.rows, rel=0.06)
+    assert np.var(shared) < 1.3 * np.mean(shared)
+
+
+def test_a_crowd_from_one_template_is_split_and_loses_no_link(table, monkeypatch):
+    rng, comparisons, without_crowds = random.Random(3), [], near_duplicates._without_crowds
+
+    def counted(open_lists, *others):
+        chosen = without_crowds(open_lists, *others)
+        comparisons.extend([open_lists.comparisons, chosen.comparisons])
+        return chosen
+
+    lowered = {"MIN_CROWD": 20, "COMPARISONS_PER_ENTRY": 1, "FIRST_TRIES": 1, "GROWTH": 512, "_without_crowds": counted}
+    for name, value in lowered.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    monkeypatch.setattr("tallypath.llm.bands.SMALL_CROWD", 8)
+    words = [[f"w{at}" if at % 10 != 5 else f"w{at}{rng.choice('abc')}" for at in range(140)] for _ in range(700)]
+    docs = list(enumerate(map(" ".join, words)))
+    expected = models.near_duplicate_groups(docs, 4)
+    assert rows_of(near_duplicate_groups(table(docs, DOCS), Similarity(words=4))) == expected
+    assert 20 < sum(not kept for *_, kept in expected) < 200 and comparisons[1] < comparisons[0] / 2
+
+
 def test_null_ids_repeated_rows_and_other_columns(table):
     one, two = prose(1, 80), prose(2, 80)
     docs = [(None, one), (7, f"{one} more"), (7, f"{one} more"), (9, one), (None, two), (3, None), (4, None)]
