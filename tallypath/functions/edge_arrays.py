@@ -22,11 +22,12 @@ class EdgeArrays(NamedTuple):
     heads: np.ndarray
     weights: np.ndarray
 
-    def relax(self, distances: np.ndarray, frontier: np.ndarray) -> Relaxed:
+    def relax(self, distances: np.ndarray, frontier: np.ndarray, budget: int = UNREACHED) -> Relaxed:
         """Lower `distances` in place from the nodes of `frontier`, to a fixed point or until a negative cycle shows.
 
         A node remembers the neighbour that last lowered it. These links can only close around a negative cycle,
-        and sooner or later they do, so they are examined whenever the number of passes has doubled.
+        and sooner or later they do, so they are examined whenever the number of passes has doubled. Offers above
+        `budget` are not made.
         """
         before, passes, next_check = np.full(len(distances), -1), 0, 64
         while len(frontier):
@@ -36,8 +37,8 @@ class EdgeArrays(NamedTuple):
             heads, offers = self.heads[edges], distances[tails] + self.weights[edges]
             if np.abs(offers).max(initial=0) >= MAX_DISTANCE:
                 raise OverflowError("A distance needs more than 62 bits.")
-            is_lower = offers < distances[heads]
-            np.minimum.at(distances, heads, offers)
+            is_lower = (offers < distances[heads]) & (offers <= budget)
+            np.minimum.at(distances, heads[is_lower], offers[is_lower])
             won = is_lower & (offers == distances[heads])
             before[heads[won]] = tails[won]
             frontier, passes = np.unique(heads[won]), passes + 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallypath.operators.graph.edges import two_way, vertex_degrees, vertices_of
 from tallypath.operators.graph.network import Network
+from tallypath.operators.graph.regional import search_any_depth
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import with_rank
 from tallypath.runtime.lineage import cut, park, release
@@ -26,14 +27,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each vertex learns the foremost vertex that reaches it and the foremost that it reaches. Where the
     two agree, they name its component. Edges between vertices that learnt different things lie on no
     cycle, and the search repeats without them. Busy vertices come first, so the giant component is
-    found at once.
+    found at once. Where that takes many steps, regions finish the search.
     """
     found = []
     remaining = edges.where("src != dst").select("src", "dst")
     while not remaining.isEmpty():
         order = [F.expr("double(in_neighbours) * out_neighbours").desc(), F.xxhash64("vertex"), "vertex"]
         seeds = with_rank(vertex_degrees(remaining), order).selectExpr("vertex", "rank AS above", "rank AS below")
-        labels = Network(two_way(remaining, "0", "0")).search(seeds, {"above": "weight", "below": "back_weight"})
+        network = Network(two_way(remaining, "0", "0"))
+        labels = search_any_depth(network, seeds, {"above": "weight", "below": "back_weight"})
         found.append(labels.where("above = below").selectExpr("vertex", f"concat({len(found)}, ':', above) AS label"))
         undecided = labels.where("above != below").selectExpr("vertex", "struct(above, below) AS label")
         remaining = park(_with_end_labels(remaining, undecided).where("src_label = dst_label").select("src", "dst"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallypath.operators.graph.edges import two_way, vertices_of
 from tallypath.operators.graph.network import Network
-from tallypath.operators.graph.regional import DISTANCE, MAX_PLAIN_STEPS, search_any_depth
+from tallypath.operators.graph.regional import DISTANCE, MAX_PLAIN_STEPS, AnyDepth, search_any_depth
 from tallypath.operators.graph.stepping import TooDeepError, distances_from, meet
 from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.joins import Lookup
@@ -143,9 +143,8 @@ def depot_distances(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
 
 def service_areas(edges: DataFrame, depots: Sequence[str], budget: int) -> DataFrame:
     """`(depot, vertex, distance, depots)`: what each depot reaches within `budget`, and how many depots do."""
-    network = Network(edges)
-    seeds = network.vertices.where(F.col("vertex").isin(*depots)).selectExpr("vertex AS depot", "*", "0L AS distance")
-    areas = network.search(seeds, DISTANCE, keys=["depot"], budget=budget)
+    with AnyDepth(Network(edges)) as searches:
+        areas = searches.areas(depots, budget).withColumnRenamed("start", "depot")
     return areas.selectExpr("*", "int(count(*) OVER (PARTITION BY vertex)) AS depots")
 
 

@@ -8,7 +8,7 @@ path that runs along a border would cross it again and again. Several searches,
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -86,11 +86,13 @@ class RegionalGraph:
         start = local_table(self.spark, [(source, 0, True)], "vertex string, distance bigint, active boolean")
         return self.finish(start)
 
-    def finish(self, reached: DataFrame, labels: Mapping[str, str] = DISTANCE) -> DataFrame:
+    def finish(self, reached: DataFrame, labels: Mapping[str, str] = DISTANCE, budget: int = UNREACHED) -> DataFrame:
         """The final `(vertex, *labels)` of searches that have `reached` the state `(vertex, *labels, active)`.
 
         `labels` maps each search's column to the cost that it adds up. A null cost closes the edge to that search.
+        No search goes beyond `budget`.
         """
+        advance, fill_in = partial(_advance, budget=budget), partial(_fill_in, budget=budget)
         costs, searches = list(labels.values()), f"posexplode(array({', '.join(labels)})) AS (search, distance)"
         placed = reached.join(self._homes.rows, "vertex").selectExpr("region", "vertex", "active", searches)
         seed = placed.where("distance IS NOT NULL").selectExpr(
@@ -111,11 +113,11 @@ class RegionalGraph:
                 for search in range(len(labels)):
                     self._refuse_cycles(state.where(F.col("search") == search))
             is_busy = F.expr(f"region IN ({', '.join(map(str, measured['busy']))})")
-            advanced = _meet(self._regions.where(is_busy), state.where(is_busy), _advance, costs, ENTRY_COLUMNS)
+            advanced = _meet(self._regions.where(is_busy), state.where(is_busy), advance, costs, ENTRY_COLUMNS)
             entries = advanced.union(state.where(~is_busy).coalesce(self.count))
         schema = ", ".join(["vertex string", *(f"search_{search} bigint" for search in range(len(labels)))])
         least = (F.min(f"search_{search}").alias(label) for search, label in enumerate(labels))
-        found = cut(_meet(self._regions, state, _fill_in, costs, schema).groupBy("vertex").agg(*least))
+        found = cut(_meet(self._regions, state, fill_in, costs, schema).groupBy("vertex").agg(*least))
         release(state)
         return in_session(found, self.spark)
 
@@ -131,17 +133,62 @@ class RegionalGraph:
             raise NegativeCycleError(accepted.join(nodes.toDF("node"), "node").select("vertex").distinct())
 
 
+class AnyDepth:
+    """A block of searches over `network`. Once one of them proves it deep, regions finish that one and all later ones.
+
+    The regions are found at most once, and are deleted when the block ends. Results stay readable.
+    """
+
+    def __init__(self, network: Network):
+        self.network, self._regional = network, None
+
+    def __enter__(self) -> "AnyDepth":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._regional:
+            self._regional.release()
+
+    def search(self, seeds: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+        """What `network.search` returns."""
+        for progress in self.network.searching(seeds, labels):
+            if is_deep(progress, self.network.size) or self._regional and not progress.settled:
+                return self._regions_for(labels).finish(progress.state, labels)
+        return progress.state.drop("active")
+
+    def areas(self, starts: Sequence[str], budget: int) -> DataFrame:
+        """`(start, vertex, distance)` for what each of `starts` reaches within `budget`.
+
+        An area occupies only the rows that it reaches, and it is small by design, so only its steps show it to be
+        deep. The areas that are still growing then become the searches of one regional run.
+        """
+        known = self.network.vertices.where(F.col("vertex").isin(*starts))
+        seeds = known.selectExpr("vertex AS start", "vertex", "0L AS distance")
+        for progress in self.network.searching(seeds, DISTANCE, keys=["start"], budget=budget):
+            state = progress.state
+            if progress.settled:
+                return state.drop("active")
+            if progress.steps >= MAX_PLAIN_STEPS:
+                break
+        growing = [row.start for row in state.where("active").select("start").distinct().collect()]
+        labels, is_growing = {f"from_{at}": "weight" for at in range(len(growing))}, F.col("start").isin(growing)
+        own = (F.min(F.when(F.col("start") == start, F.col("distance"))) for start in growing)
+        wide = state.where(is_growing).groupBy("vertex").agg(F.max("active"), *own).toDF("vertex", "active", *labels)
+        each = F.inline(F.arrays_zip(F.lit(growing).alias("start"), F.array(*labels).alias("distance")))
+        grown = self._regions_for(labels).finish(wide, labels, budget).select("vertex", each)
+        return state.where(~is_growing).drop("active").unionByName(grown.where("distance IS NOT NULL"))
+
+    def _regions_for(self, labels: Mapping[str, str]) -> RegionalGraph:
+        if not self._regional:
+            load = self.network.size * math.ceil(len(labels) / SEARCHES_PER_REGION)
+            self._regional = RegionalGraph(self.network, regions=partitions_for(self.network.spark, load))
+        return self._regional
+
+
 def search_any_depth(network: Network, seeds: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """What `network.search` returns. If the graph turns out to be deep, regions finish the search."""
-    for progress in network.searching(seeds, labels):
-        if is_deep(progress, network.size):
-            load = network.size * math.ceil(len(labels) / SEARCHES_PER_REGION)
-            regional = RegionalGraph(network, regions=partitions_for(network.spark, load))
-            try:
-                return regional.finish(progress.state, labels)
-            finally:
-                regional.release()
-    return progress.state.drop("active")
+    with AnyDepth(network) as searches:
+        return searches.search(seeds, labels)
 
 
 def is_deep(progress: Progress, edges: int) -> bool:
@@ -229,13 +276,13 @@ def _visits(packed: pa.Table, entries: pa.Table, costs: Sequence[str]) -> Iterat
         yield _Visit(packed, entries.filter(pc.equal(entries["search"], search)), search, cost)
 
 
-def _advance(packed: pa.Table, entries: pa.Table, costs: Sequence[str]) -> pa.Table:
-    return pa.concat_tables(map(_next_entries, _visits(packed, entries, costs)))
+def _advance(packed: pa.Table, entries: pa.Table, costs: Sequence[str], budget: int) -> pa.Table:
+    return pa.concat_tables(_next_entries(visit, budget) for visit in _visits(packed, entries, costs))
 
 
-def _next_entries(visit: _Visit) -> pa.Table:
+def _next_entries(visit: _Visit, budget: int) -> pa.Table:
     """The region's accepted entries and its offers to others, or the nodes of a negative cycle without distances."""
-    origins, on_cycle = visit.edges.relax(visit.distances, visit.entered[visit.is_fresh])
+    origins, on_cycle = visit.edges.relax(visit.distances, visit.entered[visit.is_fresh], budget)
     via = visit.region << 32 | origins
     via[visit.entered] = np.where(origins[visit.entered] == visit.entered, visit.via, via[visit.entered])
     is_abroad = visit.homes != visit.region
@@ -253,11 +300,11 @@ def _next_entries(visit: _Visit) -> pa.Table:
     )
 
 
-def _fill_in(packed: pa.Table, entries: pa.Table, costs: Sequence[str]) -> pa.Table:
+def _fill_in(packed: pa.Table, entries: pa.Table, costs: Sequence[str], budget: int) -> pa.Table:
     """Each search's distances of all the region's vertices, from the final ones of its entries."""
     own, found = np.flatnonzero(packed["homes"][0].values.to_numpy() == packed["region"][0].as_py()), {}
     for visit in _visits(packed, entries, costs):
-        visit.edges.relax(visit.distances, visit.entered)
+        visit.edges.relax(visit.distances, visit.entered, budget)
         found[f"search_{visit.search}"] = pa.array(visit.distances[own], mask=visit.distances[own] == UNREACHED)
     is_reached = reduce(pc.or_, map(pc.is_valid, found.values()))
     return pa.table({"vertex": packed["names"][0].values.take(own), **found}).filter(is_reached)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallypath.operators.graph.distances import DISTANCE
 from tallypath.operators.graph.edges import vertices_of
 from tallypath.operators.graph.network import Network
+from tallypath.operators.graph.regional import AnyDepth
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import latest_per_key
 
@@ -49,10 +50,11 @@ def repair_distances(distances: DataFrame, new_edges: DataFrame, changes: DataFr
     marks = distances.join(broken.distinct(), "vertex", "left").selectExpr(
         "vertex", "2 * distance + if(active, 0, 1) AS mark", "coalesce(active, false) AS active"
     )
-    marked = network.search(marks, {"mark": "doubled_old_weight"})
-    doubted = Lookup(marked.where("mark % 2 = 0").selectExpr("vertex AS dst"), "dst")
-    senders = doubted.join(new_edges, "left_semi").select("src").union(changes.where("weight >= 0").select("src"))
-    trusted = marked.where("mark % 2 = 1").join(senders.distinct(), F.expr("vertex = src"), "left")
-    seeds = trusted.selectExpr("vertex", "mark div 2 AS distance", "src IS NOT NULL AS active")
-    start = network.seeds({"distance": source}).selectExpr("*", "true AS active")
-    return network.search(seeds.union(start), DISTANCE)
+    with AnyDepth(network) as searches:
+        marked = searches.search(marks, {"mark": "doubled_old_weight"})
+        doubted = Lookup(marked.where("mark % 2 = 0").selectExpr("vertex AS dst"), "dst")
+        senders = doubted.join(new_edges, "left_semi").select("src").union(changes.where("weight >= 0").select("src"))
+        trusted = marked.where("mark % 2 = 1").join(senders.distinct(), F.expr("vertex = src"), "left")
+        seeds = trusted.selectExpr("vertex", "mark div 2 AS distance", "src IS NOT NULL AS active")
+        start = network.seeds({"distance": source}).selectExpr("*", "true AS active")
+        return searches.search(seeds.union(start), DISTANCE)

@@ -1,8 +1,10 @@
 """Searches with several starts or costs on graphs whose paths have hundreds of edges."""
 
 import random
+from itertools import pairwise
 
-from tallypath.operators.graph import distances, network, paths
+from tallypath.operators.graph import components, distances, network, paths, updates
+from tallypath.operators.graph.ancestors import paths_from_roots
 from tallypath.operators.graph.network import Network
 from tallypath.operators.graph.regional import RegionalGraph
 from tests import models
@@ -54,3 +56,60 @@ def test_requests_from_several_bundles_of_starts(spark, table):
         found = rows_of(paths.request_distances(table(edges, EDGES), requests))
     assert [row[-1] for row in found] == [best[start].get(end, [None])[0] for start, end in trips]
     assert shuffles[0] < RUNGS / 10
+
+
+def test_wide_service_areas_stop_at_their_budget(spark, table):
+    edges, depots, budget = ladder(), ["a0", "a900", "end", "nowhere"], 4000
+    reached = [(depot, *found) for depot in depots[:3] for found in models.dijkstra(edges, depot).items()]
+    with counting_shuffles(spark) as shuffles:
+        found = rows_of(distances.service_areas(table(edges, EDGES), depots, budget))
+    assert [row[:3] for row in found] == sorted((depot, at, cost) for depot, at, (cost, _) in reached if cost <= budget)
+    assert {row[3] for row in found} == {1, 2, 3}
+    assert shuffles[0] < max(hops for _, _, (cost, hops) in reached if cost <= budget) / 5
+
+
+def test_strong_components_of_a_ladder_with_a_broken_rail(spark, table):
+    edges = [edge for edge in ladder() if edge[:2] != ("b1990", "b1989")]
+    with counting_shuffles(spark) as shuffles:
+        found = rows_of(components.strong_components(table(edges, EDGES)))
+    groups = [[f"{rail}{at}" for rail in "ab" for at in rungs] for rungs in (range(1990), range(1990, RUNGS))]
+    assert found == sorted((vertex, group[0], len(group)) for group in [*groups, ["end"]] for vertex in group)
+    assert shuffles[0] < RUNGS / 10
+
+
+def test_a_repair_near_the_source_reaches_the_far_end(spark, table):
+    edges = ladder()
+    old = {(src, dst): weight for src, dst, weight in edges}
+    changed = {("a3", "a4"): 500, ("a700", "end"): None, ("a1500", "a1600"): 1}
+    new_edges = [(*link, weight) for link, weight in (old | changed).items() if weight is not None]
+    before = [(vertex, cost) for vertex, (cost, _) in models.dijkstra(edges, "a0").items()]
+    changes = table([(*link, weight, old.get(link)) for link, weight in changed.items()], f"{EDGES}, old_weight bigint")
+    with counting_shuffles(spark) as shuffles:
+        stored = table(before, "vertex string, distance bigint")
+        found = rows_of(updates.repair_distances(stored, table(new_edges, EDGES), changes, "a0"))
+    assert found == sorted((vertex, cost) for vertex, (cost, _) in models.dijkstra(new_edges, "a0").items())
+    assert shuffles[0] < RUNGS / 10
+
+
+def test_long_paths_are_spelt_out_in_jumps(spark, table):
+    edges, ends = ladder(), ["a0", "a1", "b1023", "a1024", "end", "end", f"b{RUNGS - 1}"]
+    weights, best = {(src, dst): weight for src, dst, weight in edges}, models.dijkstra(edges, "a0")
+    requests = table([(number, "a0", end, None) for number, end in enumerate([*ends, "nowhere"])], "path_requests")
+    with counting_shuffles(spark) as shuffles:
+        found = rows_of(paths.request_paths(table(edges, EDGES), requests))
+    assert [(path[0], path[-1], cost, len(path) - 1) for _, cost, path in found] == [("a0", e, *best[e]) for e in ends]
+    assert all(sum(map(weights.get, pairwise(path))) == cost for _, cost, path in found)
+    assert shuffles[0] < RUNGS / 10
+
+
+def test_paths_from_roots_equal_a_plain_walk(table, no_broadcast):
+    draw, walks = random.Random(3), {}
+    for tree in (0, 1):
+        walks[tree, "0"] = ["0"]
+        for at in range(1, 25):
+            walks[tree, str(at)] = [*walks[tree, str(draw.randrange(max(0, at - 3), at))], str(at)]
+    rows = [(*place, len(walk) - 1, [None, *walk][-2]) for place, walk in walks.items()]
+    trees = table(rows, "tree int, vertex string, hops int, predecessor string")
+    ends = table([*walks, (0, "7"), (0, None), (2, "0")], "tree int, vertex string")
+    assert rows_of(paths_from_roots(trees, ends, ["tree"])) == sorted((*place, walk) for place, walk in walks.items())
+    assert paths_from_roots(trees, ends.limit(0), ["tree"]).collect() == []
