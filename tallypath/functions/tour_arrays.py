@@ -14,6 +14,14 @@ def crossover(first: np.ndarray, second: np.ndarray, matrix: np.ndarray) -> np.n
     It starts where `first` does, prefers `first` on a tie, and when both successors are visited goes on
     with the earliest unvisited city of `first`. A parent's last city is followed by its first.
     """
+    closed_legs = (matrix[parent, np.roll(parent, -1, axis=1)] for parent in (first, second))
+    return crossover_by_legs(first, second, *closed_legs)
+
+
+def crossover_by_legs(
+    first: np.ndarray, second: np.ndarray, first_legs: np.ndarray, second_legs: np.ndarray
+) -> np.ndarray:
+    """`crossover` from just the distance of each city to its successor in either parent."""
     if not len(first):
         return first
     # Cities are addressed by their cell in `first`, so each has a fixed first and second choice.
@@ -24,8 +32,8 @@ def crossover(first: np.ndarray, second: np.ndarray, matrix: np.ndarray) -> np.n
     second_cells = cell_of_city[row_start + second]
     in_first, in_second = np.roll(cells, -1, axis=1).ravel(), np.empty(first.size, np.intp)
     in_second[second_cells] = np.roll(second_cells, -1, axis=1)
-    city = first.ravel()
-    second_wins = matrix[city, city[in_second]] < matrix[city, city[in_first]]
+    city, second_wins = first.ravel(), np.empty(first.size, bool)
+    second_wins[second_cells] = second_legs < first_legs.take(second_cells)
     nearer, farther = np.where(second_wins, in_second, in_first), np.where(second_wins, in_first, in_second)
 
     unvisited = np.ones(first.size, bool)

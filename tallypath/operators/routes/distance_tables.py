@@ -72,6 +72,10 @@ class DistanceTable:
         summed = tours.join(sums, identity, "left").select(*tours.columns, "_length")
         return summed.withColumn(name, F.coalesce("_length", F.lit(0))).drop("_length")
 
+    def closed_legs(self, tours: DataFrame) -> DataFrame:
+        """`(*keys, tour_id, tour, legs)`: the distance from each city to the next, and from the last to the first."""
+        return _as_arrays(self._measured(tours.withColumn("tour", F.expr("tour || slice(tour, 1, 1)"))), self.keys)
+
     def _measured(self, tours: DataFrame) -> DataFrame:
         priced = Lookup(self.used_by(tours), *self.keys, "src", "dst").join(_legs(tours, self.keys), "left")
         missing = F.raise_error(F.format_string("There is no distance from city %s to city %s.", "src", "dst"))
@@ -79,11 +83,35 @@ class DistanceTable:
         return priced.select(*self.keys, "tour_id", "leg", "src", "dst", distance)
 
 
+class PlaceTable:
+    """A map of straight lines between `places (*keys, city, x, y)`, which needs no distances stored at all."""
+
+    def __init__(self, places: DataFrame, keys: Sequence[str] = ()):
+        placed = places.where("x IS NOT NULL AND y IS NOT NULL").groupBy(*keys, "city")
+        self.keys, self._positions = keys, Lookup(placed.agg(F.min(F.struct("x", "y")).alias("here")), *keys, "city")
+
+    def closed_legs(self, tours: DataFrame) -> DataFrame:
+        """As `DistanceTable.closed_legs`. A city without a position is an error; of several the least counts."""
+        visits = tours.selectExpr(*self.keys, "tour_id", "posexplode(tour) AS (leg, city)")
+        missing = F.raise_error(F.format_string("City %s has no position.", "city"))
+        placed = self._positions.join(visits, "left").withColumn("here", F.coalesce("here", missing))
+        in_order = Window.partitionBy(*self.keys, "tour_id").orderBy("leg")
+        legs = placed.withColumn("there", F.coalesce(F.lead("here").over(in_order), F.first("here").over(in_order)))
+        measured = legs.withColumns({"src": F.col("city"), "dist_micro": distance_micro("here", "there")})
+        return _as_arrays(measured, self.keys)
+
+
 def complete_tours(tours: DataFrame, cities: int) -> DataFrame:
     """The tours that visit each city from 0 to `cities` - 1 exactly once."""
     return tours.where(f"size(tour) = {cities} AND sort_array(tour) = transform(tour, (city, at) -> at)")
 
 
+def _as_arrays(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(leg, src, bigint(dist_micro) AS dist_micro))) AS legs")
+    listed = legs.groupBy(*keys, "tour_id").agg(in_order)
+    return listed.selectExpr(*keys, "tour_id", "legs.src AS tour", "legs.dist_micro AS legs")
+
+
 def _legs(tours: DataFrame, keys: Sequence[str]) -> DataFrame:
     ends = "transform(slice(tour, 2, size(tour)), (city, at) -> struct(at AS leg, tour[at] AS src, city AS dst))"
     return tours.selectExpr(*keys, "tour_id", f"inline({ends})")

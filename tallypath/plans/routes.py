@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypath.jobs.routes import ResumableEvolution
-from tallypath.operators.routes import breeding, depots, evolution, improving, matrices, scoring, stops
+from tallypath.operators.routes import breeding, depots, evolution, improving, matrices, populations, scoring, stops
 from tallypath.operators.routes.cities import CityMap
-from tallypath.operators.routes.distance_tables import DistanceTable
+from tallypath.operators.routes.distance_tables import DistanceTable, PlaceTable
 from tallypath.plans.graph import DEPOTS, roads
 from tallypath.runtime.lineage import cut, scratch_folder
 from tallypath.sources.tables import read_table
@@ -14,6 +14,7 @@ QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 SWEPT_RATES_PCT = (0, 5, 50)
 SWEPT_PARENT_PCTS = (25, 50, 75)
 TRIAL_BREEDINGS = 9
+TOURS_PER_ROUTE = 24
 
 
 def population(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -179,6 +180,14 @@ def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.tour_lengths(*listed_routes(spark, data_dir)).drop("tour_id")
 
 
+def route_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every routing problem's improvements over ten generations, bred from its listed order and shuffles of that."""
+    given, keys = read_table(spark, data_dir, "route_stops"), ["route_id"]
+    places = PlaceTable(matrices.placed_stops(given).withColumnRenamed("stop_no", "city"), keys)
+    tours = populations.shuffled_tours(matrices.listed_tours(given), TOURS_PER_ROUTE, keys)
+    return populations.evolve(tours, places, TRIAL_BREEDINGS + 1).withColumnRenamed("tour", "visits")
+
+
 def nearest_neighbour_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick first route for every routing problem."""
     return stops.nearest_neighbour_routes(read_table(spark, data_dir, "route_stops"))
