@@ -1,6 +1,7 @@
 """Breeding tours of any number of cities, against plain Python and against breeding itineraries."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
@@ -61,3 +62,22 @@ def test_no_tours_unplaced_cities_and_mates_that_differ(table):
     unequal = park(populations.scored(table([(0, 0, [0, 1, 2]), (0, 1, [0, 1, 2, 3])], TOURS), square))
     with pytest.raises(PythonException, match="must visit the same cities"):
         populations.breed(unequal, square, parent_pct=100)
+
+
+def test_a_single_map_needs_no_keys(table):
+    square = PlaceTable(table(SQUARE, PLACES).drop("map_id"))
+    tours = populations.shuffled_tours(table([([0, 2, 1, 3],)], "tour array<int>"), size=40)
+    assert rows_of(populations.evolve(tours, square, generations=2))[-1][1] == 10_000_000
+
+
+def test_every_routing_problem_logs_whole_routes_that_get_shorter(spark, data_root):
+    data_dir, positions, logs = f"{data_root}/sf0.01", defaultdict(dict), defaultdict(list)
+    for stop in read_table(spark, data_dir, "route_stops").dropna(subset=["x", "y"]).collect():
+        positions[stop.route_id][stop.stop_no] = stop.x, stop.y
+    for route_id, _, length, visits in rows_of(queries.route_evolution(spark, data_dir)):
+        assert sorted(visits) == sorted(positions[route_id]) and length == models.length(visits, positions[route_id])
+        logs[route_id].append(length)
+    listed = {route_id: models.length(sorted(places), places) for route_id, places in positions.items()}
+    assert logs.keys() == listed.keys()
+    assert all(log == sorted(set(log), reverse=True) and log[0] <= listed[route_id] for route_id, log in logs.items())
+    assert sum(log[-1] for log in logs.values()) < 0.75 * sum(log[0] for log in logs.values())
