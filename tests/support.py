@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -28,6 +29,37 @@ def counting_shuffles(spark):
     counted.append(context.newShuffleId() - first - 1)
 
 
+@contextmanager
+def measuring_shuffles(spark):
+    """Yields a dict, which afterwards holds the rows that the block shuffled, its tasks and their results' bytes."""
+    context, measured = spark.sparkContext._jsc.sc(), {}
+    tracker, group = spark.sparkContext.statusTracker(), f"measured-{time.time_ns()}"
+    context.addJobTag(group)
+    try:
+        yield measured
+    finally:
+        context.removeJobTag(group)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(group)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    measured["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    measured["tasks"] = sum(stage.numCompleteTasks() for stage in stages)
+    measured["result_bytes"] = sum(stage.resultSize() for stage in stages)
+
+
+def shuffle_files(spark, at_most=None, besides=frozenset()):
+    """The shuffles that have files on disk. Deleting takes a moment, so this waits briefly for `at_most` of them."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    for _ in range(30):
+        names = (path.name for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data"))
+        found = {name.split("_")[1] for name in names} - besides
+        if at_most is None or len(found) <= at_most:
+            break
+        time.sleep(0.1)
+    return found
+
+
 def executed_plan(frame):
     """The text of the physical plan, and the rows that each of its shuffles has written so far."""
     shuffled, waiting = [], [frame._jdf.queryExecution().executedPlan()]
