@@ -47,6 +47,17 @@ def crossover_by_legs(
     return city[np.stack(walk, axis=1)]
 
 
+def swapped(tours: np.ndarray, hashes: np.ndarray, rate_pct: int) -> np.ndarray:
+    """Swap two positions in the share of the tours that their `hashes` choose. The positions may coincide."""
+    size = tours.shape[1]
+    draws = hashes % (100 * size * size)
+    rows = np.flatnonzero(draws % 100 < rate_pct)
+    second, first = np.divmod(draws[rows] // 100, size)
+    mutated = tours.copy()
+    mutated[rows, first], mutated[rows, second] = tours[rows, second], tours[rows, first]
+    return mutated
+
+
 def steepest_two_opt(tours: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reverse the stretch that saves most, the earliest on a tie, until none saves; also count the moves."""
     count, size = tours.shape

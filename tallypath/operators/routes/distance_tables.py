@@ -90,6 +90,13 @@ class PlaceTable:
         placed = places.where("x IS NOT NULL AND y IS NOT NULL").groupBy(*keys, "city")
         self.keys, self._positions = keys, Lookup(placed.agg(F.min(F.struct("x", "y")).alias("here")), *keys, "city")
 
+    def located(self, maps: DataFrame) -> DataFrame:
+        """Add `places (city, x, y)` to the rows whose sorted `cities` all differ and have a position."""
+        visits = maps.selectExpr(*maps.drop("cities").columns, "size(cities) AS size", "explode(cities) AS city")
+        places = F.expr("sort_array(collect_set(struct(city, double(here.x) AS x, double(here.y) AS y))) AS places")
+        listed = self._positions.join(visits).groupBy(*visits.drop("city").columns).agg(places)
+        return listed.where("size(places) = size").drop("size")
+
     def closed_legs(self, tours: DataFrame) -> DataFrame:
         """As `DistanceTable.closed_legs`. A city without a position is an error; of several the least counts."""
         visits = tours.selectExpr(*self.keys, "tour_id", "posexplode(tour) AS (leg, city)")

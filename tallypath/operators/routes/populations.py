@@ -3,9 +3,11 @@
 Tours are rows `(*keys, tour_id, tour)`, and all tours of a map visit the same cities once each. A scored tour carries
 the lengths of its own legs. Crossover only ever compares legs of the two parents, so no task needs a matrix, and only
 the children are looked up in the map. On the same cities, ids and seed, a generation equals that of `breeding`.
+
+A small population on straight lines is shuffled once and passes all its generations in a task, beside many others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypath.functions import tour_arrays
+from tallypath.functions.geometry import gaps_micro
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import top_per_group, with_running_totals
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
@@ -24,6 +27,10 @@ from tallypath.runtime.lineage import cut, park, park_alone, release
 from tallypath.runtime.sizing import shuffle_width
 
 DEFAULT_PARENT_PCT = 50
+# A population is small if its tours' cities and its random draws for all generations are at most this many.
+MAX_SMALL_POPULATION = 50_000
+# A task evolves small populations with about this many cities in their tours at a time.
+CITIES_PER_PASS = 500_000
 UNEQUAL_MATES = "All tours of a map must visit the same cities, once each."
 
 Map = DistanceTable | PlaceTable
@@ -60,10 +67,7 @@ def breed(
     The shortest `parent_pct` percent of a map's tours, rounded down to an even number, mate in rank order. Ranks are
     running counts over ranges, so the population of one map may be larger than any task.
     """
-    if not 0 <= parent_pct <= 100:
-        raise ValueError("The share of parents must be from 0 to 100 percent.")
-    keys, group = distances.keys, [*distances.keys, "generation"]
-    parents = f"2 * (count * {parent_pct} div 200)"
+    keys, group, parents = distances.keys, [*distances.keys, "generation"], _parents(parent_pct)
     counts = population.groupBy(*group).count()
     shares = Lookup(counts.selectExpr(*group, f"{parents} AS parents", f"count - {parents} AS survivors"), *group)
     counted = with_running_totals(population, keys, SHORTEST_FIRST, passed=F.lit(1))
@@ -85,6 +89,100 @@ def evolve(
     """Each map's improvement log `(*keys, generation, length_micro, tour)`, whose last row is its best route."""
     if generations < 1:
         raise ValueError("A search takes at least one generation.")
+    settings = generations, rate_pct, seed, parent_pct
+    if not isinstance(distances, PlaceTable):
+        return _evolve_across_tasks(tours, distances, *settings)
+
+    def by_size() -> DataFrame:
+        # The constant stands in for the keys of a single map.
+        group = [*distances.keys, "_map"]
+        given = park(tours.where("size(tour) > 0").selectExpr(*distances.keys, "0 AS _map", "tour_id", "tour"))
+        cities = F.sort_array("tour")
+        maps = given.groupBy(*group).agg(F.count("*").alias("count"), F.min(cities).alias("cities"), F.max(cities))
+        is_small = f"cities = others AND count * (size(cities) + {generations}) <= {MAX_SMALL_POPULATION}"
+        small = park(distances.located(maps.toDF(*group, "count", "cities", "others").where(is_small).drop("others")))
+        if small.selectExpr("coalesce(sum(count), 0)").first()[0] == given.count():
+            return _evolve_within_tasks(given, small, distances.keys, *settings)
+        sorted_out = park(Lookup(small.select(*group, "count"), *group).join(given, "left"))
+        within = _evolve_within_tasks(sorted_out.where("count > 0").drop("count"), small, distances.keys, *settings)
+        return within.unionByName(_evolve_across_tasks(sorted_out.where("count IS NULL"), distances, *settings))
+
+    return park_alone(by_size)
+
+
+def _parents(parent_pct: int) -> str:
+    """SQL for the number of parents among `count` tours."""
+    if not 0 <= parent_pct <= 100:
+        raise ValueError("The share of parents must be from 0 to 100 percent.")
+    return f"2 * (count * {parent_pct} div 200)"
+
+
+def _evolve_within_tasks(
+    tours: DataFrame, maps: DataFrame, keys: Sequence[str], generations: int, rate_pct: int, seed: int, parent_pct: int
+) -> DataFrame:
+    """`evolve` for the small populations of `maps (*keys, _map, count, places)`, each of which becomes one row."""
+
+    def logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes = np.column_stack([batch["count"], batch["parents"], pc.list_value_length(batch["cities"])])
+            for count, parents, size in np.unique(shapes, axis=0):
+                alike = np.flatnonzero((shapes == (count, parents, size)).all(axis=1))
+                for rows in np.array_split(alike, min(len(alike), -(-len(alike) * count * size // CITIES_PER_PASS))):
+                    yield from _logs(batch.take(rows), keys, generations, rate_pct)
+
+    group, width = [*keys, "_map"], shuffle_width(tours.sparkSession)
+    in_order = F.expr("flatten(sort_array(collect_list(struct(tour_id, tour))).tour) AS tours")
+    gathered = tours.repartition(width, *group).groupBy(*group).agg(in_order).join(maps, group)
+    inputs = ", ".join([f"{seed}L", "at div parents", "at % parents", *(f"map.{key}" for key in keys)])
+    hashes = f"transform(array_repeat(0, int({generations - 1} * parents)), (zero, at) -> xxhash64({inputs})) AS hashes"
+    counted = gathered.selectExpr("*", f"{_parents(parent_pct)} AS parents", f"struct({', '.join(group)}) AS map")
+    places = ("places.city AS cities", "places.x AS xs", "places.y AS ys")
+    packed = counted.selectExpr(*keys, "count", "parents", "tours", *places, hashes)
+    log = packed.selectExpr(*keys, "int(NULL) AS generation", "bigint(NULL) AS length_micro", "cities AS tour")
+    found = packed.mapInArrow(logs, log.schema.toNullable())
+    return found.withColumn("tour", F.col("tour").cast(dict(tours.dtypes)["tour"]))
+
+
+def _logs(maps: pa.RecordBatch, keys: Sequence[str], generations: int, rate_pct: int) -> Iterator[pa.RecordBatch]:
+    """The improvements of maps that have equally many tours and cities, one batch for each generation."""
+    count, parents, size = maps["count"][0].as_py(), maps["parents"][0].as_py(), len(maps["cities"][0])
+    lists = ("tours", "cities", "xs", "ys", "hashes")
+    given, cities, xs, ys, hashes = (maps[name].flatten().to_numpy() for name in lists)
+    each, points = np.arange(len(maps)), xs + 1j * ys
+    hashes = hashes.reshape(len(maps), generations - 1, parents)
+
+    def closed_legs(numbered: np.ndarray) -> np.ndarray:
+        visited = points[numbered + size * each[:, None, None]]
+        return gaps_micro(visited, np.roll(visited, -1, axis=2))
+
+    tours = given.reshape(len(maps), count, size).argsort(axis=2).argsort(axis=2)
+    legs, record = closed_legs(tours), np.full(len(maps), np.iinfo(np.int64).max)
+    for generation in range(generations):
+        if generation and parents:
+            mates = (values[:, mate:parents:2].reshape(-1, size) for values in (tours, legs) for mate in (0, 1))
+            child = tour_arrays.crossover_by_legs(*mates)
+            twins = np.hstack([child, size - 1 - child]).reshape(-1, size)
+            born = tour_arrays.swapped(twins, hashes[:, generation - 1].ravel(), rate_pct).reshape(-1, parents, size)
+            tours[:, -parents:], legs[:, -parents:] = born, closed_legs(born)
+        lengths = legs[:, :, :-1].sum(axis=2)
+        ranked = each[:, None], lengths.argsort(axis=1, kind="stable")
+        tours, legs, best = tours[ranked], legs[ranked], lengths.min(axis=1)
+        better, record = np.flatnonzero(best < record), np.minimum(best, record)
+        routes = cities[tours[better, 0] + size * better[:, None]].ravel()
+        yield pa.record_batch(
+            {
+                **{key: maps[key].take(better) for key in keys},
+                "generation": np.full(len(better), generation, np.int32),
+                "length_micro": best[better],
+                "tour": pa.ListArray.from_arrays(size * np.arange(len(better) + 1, dtype=np.int32), routes),
+            }
+        )
+
+
+def _evolve_across_tasks(
+    tours: DataFrame, distances: Map, generations: int, rate_pct: int, seed: int, parent_pct: int
+) -> DataFrame:
+    """`evolve` for populations of any size, each generation of which is ranked and bred by shuffles."""
     keys = distances.keys
 
     def bests(population: DataFrame) -> DataFrame:

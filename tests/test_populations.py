@@ -13,7 +13,7 @@ from tallypath.plans import routes as queries
 from tallypath.runtime.lineage import park
 from tallypath.sources.tables import read_table
 from tests import models
-from tests.support import rows_of
+from tests.support import counting_shuffles, rows_of
 
 TOURS, PLACES = "map_id int, tour_id bigint, tour array<int>", "map_id int, city int, x int, y int"
 SQUARE = [(0, 0, 0, 0), (0, 1, 0, 3), (0, 2, 4, 3), (0, 3, 4, 0), (0, 3, 4, 0), (0, 4, None, 1)]
@@ -81,3 +81,18 @@ def test_every_routing_problem_logs_whole_routes_that_get_shorter(spark, data_ro
     assert logs.keys() == listed.keys()
     assert all(log == sorted(set(log), reverse=True) and log[0] <= listed[route_id] for route_id, log in logs.items())
     assert sum(log[-1] for log in logs.values()) < 0.75 * sum(log[0] for log in logs.values())
+
+
+def test_small_populations_evolve_as_large_ones_without_a_shuffle_per_generation(spark, table, monkeypatch):
+    draw, sizes = random.Random(8), [1, 2, 6, 6, 9, 40]
+    places = [(at, 2 * n, draw.randrange(9), draw.randrange(9)) for at, size in enumerate(sizes) for n in range(size)]
+    listed = table([(at, 0, list(range(0, 2 * size, 2))) for at, size in enumerate(sizes)], TOURS)
+    tours = park(populations.shuffled_tours(listed, 11, ["map_id"]))
+    maps = PlaceTable(table(places, PLACES), ["map_id"])
+    with counting_shuffles(spark) as shuffles:
+        longer = rows_of(populations.evolve(tours, maps, generations=30, rate_pct=60))
+    assert shuffles[0] < 15
+    # Only the first two maps stay small.
+    monkeypatch.setattr(populations, "MAX_SMALL_POPULATION", 70)
+    mixed = rows_of(populations.evolve(tours, maps, generations=4, rate_pct=60))
+    assert mixed == [row for row in longer if row[1] < 4] and len(mixed) > len(sizes) + 3
