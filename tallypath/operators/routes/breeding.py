@@ -3,6 +3,9 @@
 Where several populations share a table, `keys` tell them apart, and counts and rates may be SQL expressions.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +50,15 @@ def select_parents(ranked: DataFrame, parents: int | str) -> DataFrame:
     return ranked.where(f"rank < {parents}")
 
 
-def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
-    """`(pair_id, p1_id, p2_id, p1, p2)`: ranks 0 and 1 mate, then 2 and 3, and so on."""
+def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None, apart: str | None = None) -> DataFrame:
+    """`(pair_id, p1_id, p2_id, p1, p2)`: ranks 0 and 1 mate, then 2 and 3, and so on.
+
+    If the parents lie in order of `keys` and rank, the SQL condition `apart` can name those whose mate is in
+    another partition. Only they are then shuffled.
+    """
+    if apart is not None:
+        adjoining = _pair_in_place(parents.where(f"NOT ({apart})"), keys)
+        return adjoining.union(pair_parents(parents.where(apart), *keys, partitions=1))
     return (
         parents.withColumn("pair_id", F.expr("rank div 2"))
         .repartition(partitions or shuffle_width(parents.sparkSession), "pair_id")
@@ -146,3 +156,22 @@ def leg_frequencies(tours: DataFrame, cities: CityMap) -> DataFrame:
             F.expr("sum(if(is_parent, 0, tours)) AS other_tours"),
         )
     )
+
+
+def _pair_in_place(parents: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """`pair_parents` where each parent of even rank is directly followed by its mate."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            rows = pa.concat_batches([*waiting, batch])
+            paired = len(rows) - len(rows) % 2
+            first, second = (rows.take(np.arange(mate, paired, 2)) for mate in (0, 1))
+            waiting = [rows.slice(paired)]
+            mates = [parent[name] for name in ("tour_id", "itinerary") for parent in (first, second)]
+            yield pa.record_batch([*first.columns[: len(keys) + 1], *mates], names=schema.names)
+
+    in_order = parents.selectExpr(*keys, "rank div 2 AS pair_id", "tour_id", "itinerary")
+    columns = ("tour_id AS p1_id", "tour_id AS p2_id", "itinerary AS p1", "itinerary AS p2")
+    schema = in_order.selectExpr(*keys, "pair_id", *columns).schema.toNullable()
+    return in_order.mapInArrow(pairs, schema)

@@ -1,9 +1,11 @@
 """Genetic searches over many generations of valid tours `(tour_id, itinerary)`."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallypath.operators.routes import breeding
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
 from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
-from tallypath.runtime.lineage import cut_and_measure, release
+from tallypath.runtime.lineage import cut_and_measure, cut_measure_and_sweep, release
 from tallypath.runtime.sizing import in_session, loop_session, partitions_for
 from tallypath.sources.tables import local_table
 
@@ -42,14 +44,17 @@ class Generation:
         # The sketch has room for all these stretches, so it is exact.
         part, stretches = f"int(shiftright(place, {POSITION_BITS}))", ranges + populations
         best = "min(if(population = {}, struct(length_micro, tour_id, itinerary), NULL))"
-        self._saved, measured = cut_and_measure(
+        self._saved, measured = cut_measure_and_sweep(
             in_order.selectExpr(*columns, "monotonically_increasing_id() AS place"),
             counts=f"approx_top_k({part} * {populations}L + population, {stretches}, {2 * stretches + 8})",
             bests=f"array({', '.join(map(best.format, range(populations)))})",
         )
         self.bests = {population: best for population, best in enumerate(measured["bests"]) if best}
-        self.sizes, part_sizes = Counter(), Counter()
+        self.sizes, part_sizes, self._parted = Counter(), Counter(), []
         for stretch, size in sorted(measured["counts"]):
+            # A range that begins at an odd rank parts two mates.
+            if self.sizes[stretch % populations] % 2:
+                self._parted.append(self.sizes[stretch % populations] // 2 * populations + stretch % populations)
             self.sizes[stretch % populations] += size
             part_sizes[stretch // populations] += size
         shift = f"{_chosen_by(part, _preceding(part_sizes))} - {_chosen_by('population', _preceding(self.sizes))}"
@@ -71,8 +76,8 @@ class Generation:
         survivors = _chosen_by("population", {at: self.sizes[at] - count for at, count in counts.items()})
         rate_pct = _chosen_by("population", dict(enumerate(rates_pct)))
         selected = breeding.select_parents(self.ranked, _chosen_by("population", counts))
-        width = partitions_for(selected.sparkSession, sum(counts.values()))
-        pairs = breeding.pair_parents(selected, *_KEYS, partitions=width)
+        apart = f"rank div 2 * {self._layout[0]} + population IN ({', '.join(map(str, [-1, *self._parted]))})"
+        pairs = breeding.pair_parents(selected, *_KEYS, apart=apart)
         children = breeding.greedy_crossover(pairs, self.cities, *_KEYS)
         children = tour_lengths(breeding.swap_mutation(children, "child_id", rate_pct, seed, "generation"), self.cities)
         # A range sort reads its input twice, first to sample it. The cache lets each child be bred only once.
@@ -94,6 +99,17 @@ class Generation:
         )
         return self._superseded_by(arrived, self.number)
 
+    def distinct_tours(self) -> dict[int, int]:
+        """Each population's number of different itineraries.
+
+        Equal itineraries are equally long, so only those of a batch's first and last length can recur in another
+        batch. The rest are counted where they lie.
+        """
+        tours = self.ranked.select("population", "length_micro", "itinerary")
+        counted = tours.mapInArrow(_distinct_within, "population int, itinerary string, settled bigint")
+        distinct = F.count_distinct("itinerary") + F.sum("settled")
+        return dict(counted.groupBy("population").agg(distinct).collect())
+
     def release(self) -> None:
         release(self._saved)
 
@@ -189,17 +205,30 @@ def _sweep(
     current, history = Generation.of(copies, cities, population="trial"), []
     size = current.sizes[0]
     parents = [breeding.parent_count(size, 2 * (size * percent // 200)) for percent in parent_pcts]
-    measures = F.count_distinct("itinerary"), F.avg(F.col("length_micro").cast("decimal(20)")).cast("double")
+    mean_length = F.avg(F.col("length_micro").cast("decimal(20)")).cast("double")
     for number in range(breedings + 1 if size else 0):
         if number:
             current = current.breed(rates_pct, seed, parents)
-        for trial, distinct, mean in current.ranked.groupBy("population").agg(*measures).collect():
-            best = current.bests[trial]
+        different = current.distinct_tours()
+        for trial, mean in current.ranked.groupBy("population").agg(mean_length).collect():
+            best, distinct = current.bests[trial], different[trial]
             history.append((trial, number, parents[trial], size, distinct, mean, best.itinerary, best.length_micro))
     current.release()
     return local_table(tours.sparkSession, history, _SWEEP)
 
 
+def _distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different itineraries at either end of each sorted batch, and how many lie between, by population."""
+    for batch in batches:
+        tours = pa.table(batch).group_by(batch.schema.names).aggregate([])
+        is_end = pc.is_in(tours["length_micro"], batch["length_micro"].take([0, len(batch) - 1]))
+        ends = tours.filter(is_end).drop_columns("length_micro")
+        yield from ends.append_column("settled", pa.repeat(0, len(ends))).to_batches()
+        between = tours.filter(pc.invert(is_end)).group_by("population").aggregate([([], "count_all")])
+        unnamed = pa.nulls(len(between), ends.schema.field("itinerary").type)
+        yield from between.add_column(1, "itinerary", unnamed).rename_columns({"count_all": "settled"}).to_batches()
+
+
 def _preceding(sizes: Mapping[int, int]) -> dict[int, int]:
     return dict(zip(sorted(sizes), accumulate((sizes[key] for key in sorted(sizes)), initial=0)))
 
