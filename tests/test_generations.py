@@ -33,3 +33,13 @@ def test_a_sweep_shuffles_each_generation_once(spark, population):
         assert found[generation][:4] == (0, generation, SIZE, len(set(tours)))
         tours = models.breed(tours, PLACES)
     assert shuffled["rows"] < 1.1 * 2 * 3 * SIZE
+
+
+def test_any_share_of_parents_mates_without_a_shuffle(spark, population):
+    tours, given, cities = population
+    with measuring_shuffles(spark) as shuffled:
+        found = rows_of(evolution.parent_count_sweep(given, cities, [25, 75], breedings=1))
+    for row, percent in zip(found[1::2], (25, 75), strict=True):
+        bred = models.breed(tours, PLACES, percent)
+        assert (row[0], row[4], row[6]) == (percent, len(set(bred)), min(bred, key=lambda t: models.length(t, PLACES)))
+    assert shuffled["rows"] < 1.1 * 2 * 2 * SIZE
