@@ -14,7 +14,7 @@ from tallypath.operators.text.positions import FILE
 from tallypath.runtime import files
 from tallypath.runtime.lineage import cut, cut_and_measure, release
 from tallypath.sources import index_files
-from tallypath.sources.corpus_files import list_files, read_corpus, scan_lines
+from tallypath.sources.corpus_files import list_files, open_corpus, read_corpus, scan_lines
 from tallypath.sources.tables import SCHEMAS, write_table
 from tallypath.sources.versioned import VersionedTable
 
@@ -55,9 +55,10 @@ def load_corpus(spark: SparkSession, input_path: str, table_path: str) -> DataFr
     An empty file has no lines in the table, and a summary of zeros.
     """
     files.refuse_existing(spark, table_path)
-    lines = read_corpus(spark, input_path).to(StructType.fromDDL(SCHEMAS["corpus_lines"]))
+    scan = open_corpus(spark, input_path)
+    lines = read_corpus(spark, input_path, scan).to(StructType.fromDDL(SCHEMAS["corpus_lines"]))
     summaries = index.file_summaries(write_table(lines, table_path))
-    return list_files(spark, input_path).join(summaries, FILE, "full").fillna(0)
+    return list_files(spark, input_path, scan).join(summaries, FILE, "full").fillna(0)
 
 
 def merge_archive(spark: SparkSession, archive_path: str, output_path: str, quarantine_path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What a corpus of many small files costs the driver."""
 
+from tallypath.jobs.text import load_corpus
 from tallypath.sources.corpus_files import read_corpus
 from tests.support import measuring_shuffles, write_files
 
@@ -9,3 +10,11 @@ def test_a_task_reads_hundreds_of_small_files(spark, tmp_path):
     with measuring_shuffles(spark) as used:
         assert read_corpus(spark, folder).count() == 1_280
     assert used["tasks"] < 40
+
+
+def test_a_corpus_is_listed_once_for_its_lines_and_its_summary(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"lot{n}/note.txt": "x" for n in range(150)})
+    with measuring_shuffles(spark) as used:
+        assert load_corpus(spark, folder, str(tmp_path / "lines")).where("tokens = 1").count() == 150
+    # A listing takes one task per folder.
+    assert used["tasks"] < 2 * 150
