@@ -1,11 +1,14 @@
 """What searches with many labels shuffle and leave on disk."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tallypath.operators.graph import network, paths
+from tallypath.operators.graph import centrality, network, paths
 from tallypath.operators.graph.network import Network
+from tallypath.runtime.lineage import shared_folder
 from tests import models
 from tests.support import measuring_shuffles, rows_of, shuffle_files
 from tests.test_graph import EDGES, tangle
@@ -44,3 +47,14 @@ def test_states_that_stay_give_exact_answers(table, state_stays):
     found = paths.costs_from_starts(Network(table(edges, EDGES)), paths.start_demand(asked), asked, only_ends=True)
     exact = {start: models.distances(edges, start) for start, _ in trips}
     assert rows_of(found) == [(start, end, exact[start][end]) for start, end in trips if end in exact[start]]
+
+
+def test_betweenness_in_passes_is_exact_and_keeps_only_its_sums(spark, table, monkeypatch):
+    monkeypatch.setattr(centrality, "VERTICES_PER_PASS", 1)
+    edges = [(str(n), str(n // 3), 1) for n in range(1, 14)] + [("0", str(n), n) for n in range(4, 14)]
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    found = dict(centrality.approx_betweenness(table(edges, EDGES)).drop("standard_error").collect())
+    assert found == pytest.approx(models.betweenness(edges), abs=1e-3)
+    # The edges, the order of the pivots with its ranks, and the sums.
+    assert len(set(folder.iterdir()) - before) <= 4
