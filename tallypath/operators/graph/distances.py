@@ -16,9 +16,11 @@ from tallypath.operators.graph.regional import DISTANCE, MAX_PLAIN_STEPS, AnyDep
 from tallypath.operators.graph.stepping import TooDeepError, distances_from, meet
 from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.joins import Lookup
-from tallypath.runtime.lineage import cut, passing_folder
+from tallypath.runtime.lineage import cut, cut_and_sweep, park_alone, passing_folder
 from tallypath.sources.tables import local_table
 
+EDGE_COLUMNS = "src string, dst string, weight bigint"
+
 
 def init_distances(edges: DataFrame, source: str) -> DataFrame:
     """The state `(vertex, distance, active)` before the first step: only the source is reached."""
@@ -141,6 +143,33 @@ def depot_distances(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
     return reached.selectExpr("vertex", f"array({', '.join(starts)}) AS distances")
 
 
+def edges_between(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
+    """A part of the edges that holds every shortest path among the depots, if they all reach one another.
+
+    No such path is dearer than the way through the busiest depot. Two searches there and back, however many depots
+    there are, find the edges that can keep within that bound. Every depot that is a vertex gets a free loop.
+    """
+
+    def within_bound() -> DataFrame:
+        ends = edges.selectExpr("explode(array(src, dst)) AS vertex").where(F.col("vertex").isin(list(depots)))
+        present = [row.vertex for row in ends.groupBy("vertex").count().orderBy(F.desc("count"), "vertex").collect()]
+        loops = local_table(edges.sparkSession, [(depot, depot, 0) for depot in present], EDGE_COLUMNS)
+        if not present:
+            return loops
+        network, labels = Network(two_way(edges)), {"outbound": "weight", "inbound": "back_weight"}
+        with AnyDepth(network) as searches:
+            from_hub = searches.search(network.seeds(dict.fromkeys(labels, present[0])), labels)
+            # Each depot sets out with a head start of its way to or from the hub, which makes the bound zero.
+            seeds = from_hub.where(F.col("vertex").isin(present)).dropna()
+            ahead = searches.search(seeds.selectExpr("vertex", "-inbound AS outbound", "-outbound AS inbound"), labels)
+        near = Lookup(ahead.where("outbound + inbound <= 0"), "vertex")
+        left = near.renamed("src", "before", "_inbound").join(edges.select("src", "dst", "weight"))
+        kept = near.renamed("dst", "_outbound", "after").join(left).where("before + weight + after <= 0")
+        return cut_and_sweep(kept.select(*loops.columns).union(loops))
+
+    return park_alone(within_bound)
+
+
 def service_areas(edges: DataFrame, depots: Sequence[str], budget: int) -> DataFrame:
     """`(depot, vertex, distance, depots)`: what each depot reaches within `budget`, and how many depots do."""
     with AnyDepth(Network(edges)) as searches:

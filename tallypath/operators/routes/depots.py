@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.operators.graph.distances import depot_distances
+from tallypath.operators.graph.distances import depot_distances, edges_between
 from tallypath.operators.graph.paths import request_paths
 from tallypath.sources.tables import local_table
 
@@ -17,6 +17,7 @@ def road_route_plan(edges: DataFrame, depots: Sequence[str]) -> DataFrame:
     It is no longer than going always to the nearest depot, from any start, and moving one depot does not
     shorten it. There are no rows unless all these depots reach one another.
     """
+    edges = edges_between(edges, depots)
     rows = dict(depot_distances(edges, depots).where(F.col("vertex").isin(*depots)).collect())
     present = [depot for depot in depots if depot in rows]
     distance = {(src, dst): rows[dst][depots.index(src)] for src in present for dst in present}
