@@ -43,3 +43,17 @@ def test_any_share_of_parents_mates_without_a_shuffle(spark, population):
         bred = models.breed(tours, PLACES, percent)
         assert (row[0], row[4], row[6]) == (percent, len(set(bred)), min(bred, key=lambda t: models.length(t, PLACES)))
     assert shuffled["rows"] < 1.1 * 2 * 2 * SIZE
+
+
+def test_a_search_shuffles_each_generation_once(spark, population):
+    tours, given, cities = population
+    with measuring_shuffles(spark) as shuffled:
+        found = rows_of(evolution.evolve(given, cities, generations=4, rate_pct=0))
+    records = []
+    for generation in range(4):
+        best = min(models.length(tour, PLACES) for tour in tours)
+        if not records or best < records[-1][1]:
+            records.append((generation, best))
+        tours = models.breed(tours, PLACES)
+    assert [row[:2] for row in found] == records
+    assert shuffled["rows"] < 1.1 * 4 * SIZE
