@@ -76,8 +76,9 @@ def test_empty_table_and_no_python_in_the_plan(spark, table):
 
 def test_query_agrees_with_the_labels(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    known = queries.read(spark, data_dir, "documents").join(queries.read(spark, data_dir, "labels"), "doc_id")
+    labels = queries.read(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    known = queries.read(spark, data_dir, "documents").join(labels, "doc_id")
     for row in queries.quality_verdicts(spark, data_dir).join(known, "doc_id").collect():
         assert tuple(row[name] for name in BASE) == base_measures(row.text)
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
-        assert row.kept == (row[-1] == 1 and not row.base_failed)
+        assert row.kept == (row.label == 1 and not row.base_failed)
