@@ -58,7 +58,7 @@ def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None,
     """
     if apart is not None:
         adjoining = _pair_in_place(parents.where(f"NOT ({apart})"), keys)
-        return adjoining.union(pair_parents(parents.where(apart), *keys, partitions=1))
+        return adjoining.union(pair_parents(parents.where(apart), *keys, partitions=partitions or 1))
     return (
         parents.withColumn("pair_id", F.expr("rank div 2"))
         .repartition(partitions or shuffle_width(parents.sparkSession), "pair_id")
@@ -75,19 +75,24 @@ def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None,
     )
 
 
-def greedy_crossover(pairs: DataFrame, cities: CityMap, *keys: str) -> DataFrame:
-    """`(child_id, itinerary)`: for each pair the child of `tour_arrays.crossover`, and then its complement."""
+def greedy_crossover(pairs: DataFrame, cities: CityMap, *keys: str, copies: str | None = None) -> DataFrame:
+    """`(child_id, itinerary)`: for each pair the child of `tour_arrays.crossover`, and then its complement.
 
-    @F.arrow_udf("string")
-    def cross(p1: pa.Array, p2: pa.Array) -> pa.Array:
-        return cities.decode(tour_arrays.crossover(cities.encode(p1), cities.encode(p2), cities.matrix))
+    `copies` can name a column that says for how many equal pairs with consecutive ids a row stands.
+    """
 
-    twins = F.array("child", itineraries.complement("child", cities.alphabet))
-    return (
-        pairs.select(*keys, "pair_id", cross("p1", "p2").alias("child"))
-        .select(*keys, "pair_id", F.posexplode(twins).alias("twin", "itinerary"))
-        .selectExpr(*keys, "2 * pair_id + twin AS child_id", "itinerary")
-    )
+    # Relabelling the city numbers here is far quicker than translating each itinerary's characters afterwards.
+    @F.arrow_udf("child string, complement string")
+    def cross(p1: pa.Array, p2: pa.Array) -> pa.Array:
+        child = tour_arrays.crossover(cities.encode(p1), cities.encode(p2), cities.matrix)
+        twins = [cities.decode(child), cities.decode(len(cities.alphabet) - 1 - child)]
+        return pa.StructArray.from_arrays(twins, ["child", "complement"])
+
+    bred = pairs.withColumn("twins", cross("p1", "p2"))
+    if copies:
+        bred = bred.selectExpr(*keys, "twins", f"explode(sequence(pair_id, pair_id + {copies} - 1)) AS pair_id")
+    each = "stack(2, 2 * pair_id, twins.child, 2 * pair_id + 1, twins.complement) AS (child_id, itinerary)"
+    return bred.selectExpr(*keys, each)
 
 
 def complement_tours(tours: DataFrame, alphabet: str = ALPHABET) -> DataFrame:

@@ -13,6 +13,7 @@ from tallypath.operators.ordering import POSITION_BITS
 from tallypath.operators.routes import breeding
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
 from tallypath.operators.routes.cities import CityMap
+from tallypath.operators.routes.runs import Runs
 from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
 from tallypath.runtime.lineage import cut_and_measure, cut_measure_and_sweep, release
 from tallypath.runtime.sizing import in_session, loop_session, partitions_for
@@ -137,12 +138,12 @@ def evolve(
     """The improvement log `(generation, length_micro, itinerary)`; its last row is the best route found."""
     if generations < 1:
         raise ValueError("A search takes at least one generation.")
-    current, history = Generation.of(tours, cities), []
-    parents = breeding.parent_count(current.sizes[0], parents)
-    for number in range(generations if current.sizes else 0):
+    current, history = Runs.of(tours, cities), []
+    parents = breeding.parent_count(current.size, parents)
+    for number in range(generations if current.size else 0):
         if number:
-            current = current.breed([rate_pct], seed, [parents])
-        history.append((number, current.bests[0].length_micro, current.bests[0].itinerary))
+            current = current.breed(rate_pct, seed, parents)
+        history.append((number, current.best.length_micro, current.best.itinerary))
     current.release()
     schema = "generation int, length_micro bigint, itinerary string"
     return improvement_log(local_table(tours.sparkSession, history, schema))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallypath.operators.routes import evolution
+from tallypath.operators.routes import breeding, evolution, runs
 from tallypath.operators.routes.cities import CityMap
 from tallypath.runtime import sizing
 from tests import models
@@ -57,3 +57,27 @@ def test_a_search_shuffles_each_generation_once(spark, population):
         tours = models.breed(tours, PLACES)
     assert [row[:2] for row in found] == records
     assert shuffled["rows"] < 1.1 * 4 * SIZE
+
+
+def test_a_search_shuffles_copies_of_a_tour_as_one_row(spark, table, population):
+    tours, _, cities = population
+    given = table([(number, tours[number % 3]) for number in range(SIZE)], "tour_id bigint, itinerary string")
+    with measuring_shuffles(spark) as shuffled:
+        evolution.evolve(given, cities, generations=4).collect()
+    assert shuffled["rows"] < 1.5 * SIZE
+
+
+@pytest.mark.parametrize("places", [PLACES, dict(zip("ABCDEFGH", [(n % 4, n // 4) for n in range(8)]))])
+def test_runs_hold_the_tours_of_the_single_steps_in_order(table, population, monkeypatch, places):
+    """On the symmetric map, a tour, its complement and many of its mutants are equally long."""
+    monkeypatch.setattr(runs, "MIN_DEALT_PAIRS", 5)
+    monkeypatch.setattr(runs, "PAIRS_PER_PIECE", 16)
+    _, given, _ = population
+    cities = CityMap.of(table([(name, *place) for name, place in places.items()], "cities"), "".join(places))
+    current = runs.Runs.of(given, cities)
+    for generation, parents in enumerate([1_500, None, 334]):
+        given = breeding.next_generation(given, cities, 30, -7, generation, parents).checkpoint()
+        current = current.breed(30, -7, parents)
+        expected = sorted(given.collect(), key=lambda row: (models.length(row.itinerary, places), row.tour_id))
+        found = [(run.rank + copy, run.itinerary) for run in current.ranked.collect() for copy in range(run.copies)]
+        assert found == [(rank, row.itinerary) for rank, row in enumerate(expected)]

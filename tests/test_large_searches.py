@@ -10,7 +10,7 @@ from tallypath.operators.graph import centrality, network, paths
 from tallypath.operators.graph.network import Network
 from tallypath.runtime.lineage import shared_folder
 from tests import models
-from tests.support import measuring_shuffles, rows_of, shuffle_files
+from tests.support import counting_shuffles, measuring_shuffles, rows_of, settings, shuffle_files
 from tests.test_graph import EDGES, tangle
 
 TRIPS = "start_vertex string, end_vertex string"
@@ -58,3 +58,15 @@ def test_betweenness_in_passes_is_exact_and_keeps_only_its_sums(spark, table, mo
     assert found == pytest.approx(models.betweenness(edges), abs=1e-3)
     # The edges, the order of the pivots with its ranks, and the sums.
     assert len(set(folder.iterdir()) - before) <= 4
+
+
+def test_a_step_over_many_edges_shuffles_nothing_but_its_offers(spark, table, state_stays):
+    bloom = "spark.sql.optimizer.runtime.bloomFilter"
+    as_if_large = {f"{bloom}.applicationSideScanSizeThreshold": "0", f"{bloom}.creationSideThreshold": "8000pb"}
+    with settings(spark, as_if_large):
+        roads = Network(table([(str(n), str(n + 1), 1) for n in range(4)], EDGES))
+        searching = roads.searching(roads.seeds({"cost": "0"}), {"cost": "weight"}, steps_per_save=1)
+        next(searching)
+        with counting_shuffles(spark) as shuffles:
+            next(searching)
+    assert shuffles == [1]
