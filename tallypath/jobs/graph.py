@@ -11,7 +11,7 @@ from tallypath.operators.graph.stored import StoredEdges
 from tallypath.operators.graph.updates import IS_ACCEPTED, LINK, link_changes, repair_distances
 from tallypath.operators.joins import Lookup
 from tallypath.runtime import files
-from tallypath.runtime.lineage import cut, park, park_alone, release
+from tallypath.runtime.lineage import cut, park_alone, release
 from tallypath.sources import adjacency_files
 from tallypath.sources.tables import SCHEMAS, write_table
 from tallypath.sources.versioned import VersionedTable
@@ -194,12 +194,12 @@ class StoredDistances:
         if version is None:
             version = self.distances.latest_version() + 1
         changes = self.network.apply(updates, version)
-        old, edges = self.distances.read(version - 1), park(self.network.edges(version).drop("update_id"))
+        old, edges = self.distances.read(version - 1), self.network.edges(version).drop("update_id")
         new = park_alone(lambda: repair_distances(old, edges, changes, self.source))
         both = new.join(old.toDF("vertex", "old_distance"), "vertex", "full")
         differences = both.where("distance IS DISTINCT FROM old_distance")
         self.distances.merge(differences, version, delete_if="distance IS NULL")
-        release(edges, changes)
+        release(changes)
 
     def changes_since(self, version: int) -> DataFrame:
         """`(vertex, old_distance, new_distance, changed)` for every vertex at `version` or now."""

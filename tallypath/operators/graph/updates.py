@@ -9,6 +9,7 @@ from tallypath.operators.graph.network import Network
 from tallypath.operators.graph.regional import AnyDepth
 from tallypath.operators.joins import Lookup
 from tallypath.operators.ordering import latest_per_key
+from tallypath.runtime.lineage import park, release
 
 LINK = ["src", "dst"]
 IS_ACCEPTED = "src IS NOT NULL AND dst IS NOT NULL AND coalesce(weight >= 0, true)"
@@ -34,11 +35,12 @@ def repair_distances(distances: DataFrame, new_edges: DataFrame, changes: DataFr
     and the vertices that border on the doubted ones make offers.
     """
     before = changes.select(*LINK, "old_weight", F.lit(True).alias("changed"))
-    network = Network(
+    edges = park(
         new_edges.join(before, LINK, "left").selectExpr(
             *LINK, "weight", "2 * if(changed, old_weight, weight) AS doubled_old_weight"
         )
     )
+    network = Network(edges)
     worsened = changes.where("old_weight IS NOT NULL AND coalesce(weight > old_weight, true)")
     by_vertex = Lookup(distances.join(vertices_of(worsened), "vertex", "left_semi"), "vertex")
     for end in LINK:
@@ -53,8 +55,11 @@ def repair_distances(distances: DataFrame, new_edges: DataFrame, changes: DataFr
     with AnyDepth(network) as searches:
         marked = searches.search(marks, {"mark": "doubled_old_weight"})
         doubted = Lookup(marked.where("mark % 2 = 0").selectExpr("vertex AS dst"), "dst")
-        senders = doubted.join(new_edges, "left_semi").select("src").union(changes.where("weight >= 0").select("src"))
+        bordering = doubted.join(edges.select(*LINK), "left_semi").select("src")
+        senders = bordering.union(changes.where("weight >= 0").select("src"))
         trusted = marked.where("mark % 2 = 1").join(senders.distinct(), F.expr("vertex = src"), "left")
         seeds = trusted.selectExpr("vertex", "mark div 2 AS distance", "src IS NOT NULL AS active")
         start = network.seeds({"distance": source}).selectExpr("*", "true AS active")
-        return searches.search(seeds.union(start), DISTANCE)
+        repaired = searches.search(seeds.union(start), DISTANCE)
+    release(edges)
+    return repaired

@@ -1,10 +1,13 @@
-"""What repairing stored distances leaves on disk."""
+"""What repairing stored distances reads and leaves on disk."""
 
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark.sql import functions as F
+
 from tallypath.jobs.graph import StoredDistances
+from tallypath.operators.graph.updates import repair_distances
 from tallypath.runtime.lineage import shared_folder
 from tests.support import rows_of
 from tests.test_graph import EDGES
@@ -18,3 +21,13 @@ def test_a_batch_of_updates_leaves_no_intermediate_files(spark, table, tmp_path)
     stored.apply(table([(1, "0", "1", None, datetime(2025, 1, 1, tzinfo=UTC))], "edge_updates"))
     assert rows_of(stored.distances.read()) == [("0", 0), ("2", 5)]
     assert set(folder.iterdir()) <= before
+
+
+def test_a_repair_computes_the_new_edges_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda weight: computed.add(1) or weight, "bigint").asNondeterministic()
+    edges = table([("1", "2", 1), ("0", "2", 5)], EDGES).withColumn("weight", counted("weight"))
+    distances = table([("0", 0), ("1", 1), ("2", 2)], "vertex string, distance bigint")
+    changes = table([("0", "1", None, 1)], "src string, dst string, weight bigint, old_weight bigint")
+    assert rows_of(repair_distances(distances, edges, changes, "0")) == [("0", 0), ("2", 5)]
+    assert computed.value == 2
