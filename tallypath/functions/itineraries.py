@@ -39,6 +39,18 @@ def decode(tour: Column | str, alphabet: str = ALPHABET) -> Column:
     return F.array_join(F.transform(tour, lambda number: F.substr(F.lit(alphabet), number + 1, F.lit(1))), "")
 
 
+def pack(itinerary: Column | str, alphabet: str = ALPHABET) -> Column:
+    """A valid itinerary as bytes, with six bits for each city if the names are letters and digits."""
+    if not alphabet.isalnum():
+        return F.encode(itinerary, "utf-8")
+    return F.unbase64(F.concat(itinerary, F.lit("A" * (-len(alphabet) % 4))))
+
+
+def unpack(packed: Column | str, alphabet: str = ALPHABET) -> Column:
+    """The inverse of `pack`."""
+    return F.substring(F.base64(packed), 1, len(alphabet)) if alphabet.isalnum() else F.decode(packed, "utf-8")
+
+
 def complement(itinerary: Column | str, alphabet: str = ALPHABET) -> Column:
     """Relabel the i-th city of the alphabet as the i-th from its end."""
     return F.translate(itinerary, alphabet, alphabet[::-1])

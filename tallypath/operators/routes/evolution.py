@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypath.functions import itineraries
 from tallypath.operators.ordering import POSITION_BITS
 from tallypath.operators.routes import breeding
 from tallypath.operators.routes.breeding import DEFAULT_RATE_PCT, DEFAULT_SEED
@@ -38,8 +39,11 @@ class Generation:
     def __init__(self, scored: DataFrame, cities: CityMap, number: int, populations: int, ranges: int):
         self.cities, self.number, self._layout = cities, number, (populations, ranges)
         order = ["population", *SHORTEST_FIRST]
-        in_order = scored.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
         columns = [*_KEYS, "tour_id", "itinerary", "length_micro"]
+        # Itineraries are most of what the sort moves, and its codec cannot shorten them.
+        packed = scored.select(*columns).withColumn("itinerary", itineraries.pack("itinerary", cities.alphabet))
+        in_order = packed.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        in_order = in_order.withColumn("itinerary", itineraries.unpack("itinerary", cities.alphabet))
 
         # The pass that saves the tours also counts them by range and population, which turns places into ranks.
         # The sketch has room for all these stretches, so it is exact.

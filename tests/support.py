@@ -31,7 +31,7 @@ def counting_shuffles(spark):
 
 @contextmanager
 def measuring_shuffles(spark):
-    """Yields a dict, which afterwards holds the rows that the block shuffled, its tasks and their results' bytes."""
+    """Yields a dict, which afterwards holds the block's shuffled rows and bytes, its tasks and their result bytes."""
     context, measured = spark.sparkContext._jsc.sc(), {}
     tracker, group = spark.sparkContext.statusTracker(), f"measured-{time.time_ns()}"
     context.addJobTag(group)
@@ -44,6 +44,7 @@ def measuring_shuffles(spark):
     numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
     stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     measured["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    measured["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
     measured["tasks"] = sum(stage.numCompleteTasks() for stage in stages)
     measured["result_bytes"] = sum(stage.resultSize() for stage in stages)
 
