@@ -199,7 +199,7 @@ class StoredDistances:
         both = new.join(old.toDF("vertex", "old_distance"), "vertex", "full")
         differences = both.where("distance IS DISTINCT FROM old_distance")
         self.distances.merge(differences, version, delete_if="distance IS NULL")
-        release(changes)
+        release(new, changes)
 
     def changes_since(self, version: int) -> DataFrame:
         """`(vertex, old_distance, new_distance, changed)` for every vertex at `version` or now."""
