@@ -2,20 +2,31 @@
 
 import numpy as np
 
+# The working arrays for about so many cities of tours stay within the processor's cache.
+CELLS_AT_ONCE = 50_000
+
 
 def legs(tours: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The distance of each tour's consecutive cities; there is no leg back to the start."""
     return matrix.take(tours[:, :-1].astype(np.intp) * len(matrix) + tours[:, 1:])
 
 
+def lengths(tours: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The sum of each tour's `legs`."""
+    return np.concatenate([legs(portion, matrix).sum(axis=1) for portion in _portions(tours)])
+
+
 def crossover(first: np.ndarray, second: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """One child per pair of parents, which keeps going to the nearer unvisited successor in either parent.
 
     It starts where `first` does, prefers `first` on a tie, and when both successors are visited goes on
     with the earliest unvisited city of `first`. A parent's last city is followed by its first.
     """
-    closed_legs = (matrix[parent, np.roll(parent, -1, axis=1)] for parent in (first, second))
-    return crossover_by_legs(first, second, *closed_legs)
+    children = []
+    for parents in zip(_portions(first), _portions(second)):
+        closed_legs = (legs(np.hstack([parent, parent[:, :1]]), matrix) for parent in parents)
+        children.append(crossover_by_legs(*parents, *closed_legs))
+    return np.concatenate(children)
 
 
 def crossover_by_legs(
@@ -96,3 +107,7 @@ def random_walks(affinity: np.ndarray, draws: np.ndarray) -> np.ndarray:
         unvisited[each, city] = 0
         odds = affinity[city]
     return tours
+
+
+def _portions(tours: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(tours, tours.size // CELLS_AT_ONCE + 1)

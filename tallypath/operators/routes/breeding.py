@@ -57,7 +57,7 @@ def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None,
     another partition. Only they are then shuffled.
     """
     if apart is not None:
-        adjoining = _pair_in_place(parents.where(f"NOT ({apart})"), keys)
+        adjoining = pair_in_place(parents.where(f"NOT ({apart})"), *keys)
         return adjoining.union(pair_parents(parents.where(apart), *keys, partitions=partitions or 1))
     return (
         parents.withColumn("pair_id", F.expr("rank div 2"))
@@ -75,10 +75,29 @@ def pair_parents(parents: DataFrame, *keys: str, partitions: int | None = None,
     )
 
 
-def greedy_crossover(pairs: DataFrame, cities: CityMap, *keys: str, copies: str | None = None) -> DataFrame:
+def pair_in_place(parents: DataFrame, *keys: str) -> DataFrame:
+    """`pair_parents` where each parent of even rank is directly followed by its mate."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            rows = pa.concat_batches([*waiting, batch])
+            paired = len(rows) - len(rows) % 2
+            first, second = (rows.take(np.arange(mate, paired, 2)) for mate in (0, 1))
+            waiting = [rows.slice(paired)]
+            mates = [parent[name] for name in ("tour_id", "itinerary") for parent in (first, second)]
+            yield pa.record_batch([*first.columns[: len(keys) + 1], *mates], names=schema.names)
+
+    in_order = parents.selectExpr(*keys, "rank div 2 AS pair_id", "tour_id", "itinerary")
+    columns = ("tour_id AS p1_id", "tour_id AS p2_id", "itinerary AS p1", "itinerary AS p2")
+    schema = in_order.selectExpr(*keys, "pair_id", *columns).schema.toNullable()
+    return in_order.mapInArrow(pairs, schema)
+
+
+def greedy_crossover(pairs: DataFrame, cities: CityMap, *keys: str, pair_ids: str | None = None) -> DataFrame:
     """`(child_id, itinerary)`: for each pair the child of `tour_arrays.crossover`, and then its complement.
 
-    `copies` can name a column that says for how many equal pairs with consecutive ids a row stands.
+    `pair_ids` can name an array column with the ids of all the equal pairs that a row stands for.
     """
 
     # Relabelling the city numbers here is far quicker than translating each itinerary's characters afterwards.
@@ -89,8 +108,8 @@ def greedy_crossover(pairs: DataFrame, cities: CityMap, *keys: str, copies: str
         return pa.StructArray.from_arrays(twins, ["child", "complement"])
 
     bred = pairs.withColumn("twins", cross("p1", "p2"))
-    if copies:
-        bred = bred.selectExpr(*keys, "twins", f"explode(sequence(pair_id, pair_id + {copies} - 1)) AS pair_id")
+    if pair_ids:
+        bred = bred.selectExpr(*keys, "twins", f"explode({pair_ids}) AS pair_id")
     each = "stack(2, 2 * pair_id, twins.child, 2 * pair_id + 1, twins.complement) AS (child_id, itinerary)"
     return bred.selectExpr(*keys, each)
 
@@ -161,22 +180,3 @@ def leg_frequencies(tours: DataFrame, cities: CityMap) -> DataFrame:
             F.expr("sum(if(is_parent, 0, tours)) AS other_tours"),
         )
     )
-
-
-def _pair_in_place(parents: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """`pair_parents` where each parent of even rank is directly followed by its mate."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            rows = pa.concat_batches([*waiting, batch])
-            paired = len(rows) - len(rows) % 2
-            first, second = (rows.take(np.arange(mate, paired, 2)) for mate in (0, 1))
-            waiting = [rows.slice(paired)]
-            mates = [parent[name] for name in ("tour_id", "itinerary") for parent in (first, second)]
-            yield pa.record_batch([*first.columns[: len(keys) + 1], *mates], names=schema.names)
-
-    in_order = parents.selectExpr(*keys, "rank div 2 AS pair_id", "tour_id", "itinerary")
-    columns = ("tour_id AS p1_id", "tour_id AS p2_id", "itinerary AS p1", "itinerary AS p2")
-    schema = in_order.selectExpr(*keys, "pair_id", *columns).schema.toNullable()
-    return in_order.mapInArrow(pairs, schema)

@@ -146,7 +146,7 @@ def evolve(
     parents = breeding.parent_count(current.size, parents)
     for number in range(generations if current.size else 0):
         if number:
-            current = current.breed(rate_pct, seed, parents)
+            current = current.breed(rate_pct, seed, parents, steady=True)
         history.append((number, current.best.length_micro, current.best.itinerary))
     current.release()
     schema = "generation int, length_micro bigint, itinerary string"

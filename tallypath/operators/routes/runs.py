@@ -1,87 +1,103 @@
-"""A ranked population in which each run of equal tours takes one row.
+"""A ranked population in which each run of equally long tours takes one row.
 
-Selection fills a population with copies of its best tours. A run of them is sorted, shuffled, saved and crossed
-once. Every child still has its own id and mutation draw, so the tours are those of `breeding.next_generation`.
+Selection fills a population with copies of its best tours. Several of these are often equally long, such as a route
+and its reverse, and then their copies rank in turns. A run of them is a stretch as in `tour_stretches`: it is sorted,
+shuffled and saved as one row, and its equal pairs are crossed once. Every child still has its own id and mutation
+draw, so the tours are those of `breeding.next_generation`.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypath.functions import tour_arrays
+from tallypath.functions import tour_arrays, tour_stretches
 from tallypath.operators.routes import breeding
 from tallypath.operators.routes.cities import CityMap
 from tallypath.operators.routes.scoring import SHORTEST_FIRST, tour_lengths
 from tallypath.runtime.lineage import cut_and_count, cut_measure_and_sweep, release
 from tallypath.runtime.sizing import in_session, loop_session, partitions_for
 
-# From this many pairs on, a run of parents is dealt over the tasks, in pieces of at most so many pairs.
+# From this many pairs on, a run of parents is dealt over the tasks. A longer one is saved in pieces of so many pairs.
 MIN_DEALT_PAIRS, PAIRS_PER_PIECE = 64, 4_096
 # So many copies take the work of one row when partitions are sized.
 COPIES_PER_ROW = 16
-# Parents fill only the first ranges. Beyond this many rows there are twice as many, so that all cores breed.
+# Parents fill only the first ranges. Beyond this many rows there are three for each core, so that all cores breed.
 MANY_ROWS = 1_000_000
 
-_SCORED = "child_id bigint, itinerary string, length_micro bigint, copies bigint"
-_PLACED = "itinerary string, length_micro bigint, copies bigint, place bigint, is_last boolean"
+_RUN = ("itinerary", "picks", "copies", "length_micro")
+_RUN_SCHEMA = "itinerary string, picks array<smallint>, copies bigint, length_micro bigint"
+_NO_PICKS = "CAST(array() AS array<smallint>)"
 
 
 class Runs:
     """One generation, range-sorted by length and saved.
 
-    `ranked` has the columns `(itinerary, length_micro, copies, rank)`, where `rank` is that of a run's first tour.
-    `size` is the number of tours, and `best` is the shortest one, if there is any.
+    `size` is the number of tours, and `best` is the shortest one, if there is any. The best `n_ranked` of them have
+    their rank; these are all of them unless `breed` was told that the others will be replaced.
     """
 
-    def __init__(self, scored: DataFrame, cities: CityMap, number: int, rows: int):
-        self.cities, self.number = cities, number
-        ranges = partitions_for(scored.sparkSession, rows) * (2 if rows > MANY_ROWS else 1)
+    def __init__(self, scored: DataFrame, cities: CityMap, number: int, size: int, rows: int):
+        self.cities, self.number, self.size, self._width = cities, number, size, len(cities.alphabet)
+        ranges = partitions_for(scored.sparkSession, rows) * (3 if rows > MANY_ROWS else 1)
         in_order = scored.repartitionByRange(ranges, *SHORTEST_FIRST).sortWithinPartitions(*SHORTEST_FIRST)
-        placed = in_order.select("itinerary", "length_micro", "copies").mapInArrow(_placed_runs, _PLACED)
+        first = f"struct(part, length_micro, {_tour_at('0', self._width)} AS itinerary)"
         self._saved, measured = cut_measure_and_sweep(
-            placed.withColumn("part", F.spark_partition_id()),
+            _placed_runs(in_order, self._width, number).withColumn("part", F.spark_partition_id()),
             runs="count(*)",
-            sizes="collect_set(if(is_last, struct(part, place + copies), NULL))",
-            firsts="collect_set(if(place = 0, struct(part, length_micro, itinerary), NULL))",
+            lasts="collect_set(if(is_last, struct(part, place + copies AS size, length_micro), NULL))",
+            firsts=f"collect_set(if(place = 0, {first}, NULL))",
         )
-        self.best, self._rows, sizes = min(measured["firsts"], default=None), measured["runs"], dict(measured["sizes"])
-        *self._starts, self.size = np.cumsum([0, *(sizes.get(part, 0) for part in range(ranges))]).tolist()
+        self.best, self._rows = min(measured["firsts"], default=None), measured["runs"]
+        self._lasts, sizes = sorted(measured["lasts"]), {last.part: last.size for last in measured["lasts"]}
+        *self._starts, self.n_ranked = np.cumsum([0, *(sizes.get(part, 0) for part in range(ranges))]).tolist()
         rank = f"place + array({', '.join(f'{start}L' for start in self._starts)})[part] AS rank"
-        self.ranked = self._saved.selectExpr("itinerary", "length_micro", "copies", rank)
+        self._runs = self._saved.selectExpr("generation", *_RUN, rank)
 
     @classmethod
     def of(cls, tours: DataFrame, cities: CityMap) -> "Runs":
         """Score and rank the valid `tours (tour_id, itinerary)` as generation 0."""
-        scored, size = cut_and_count(tour_lengths(tours.selectExpr("tour_id", "itinerary", "1L AS copies"), cities))
+        scored, size = cut_and_count(tour_lengths(tours.select("tour_id", "itinerary"), cities))
         session = loop_session(tours.sparkSession, partitions_for(tours.sparkSession, size))
-        first = cls(in_session(scored, session), cities, 0, size)
+        # Children are cached only for a moment, and compressing them costs more than it saves.
+        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        singles = in_session(scored, session).selectExpr("*", f"{_NO_PICKS} AS picks", "1L AS copies")
+        first = cls(singles, cities, 0, size, size)
         release(scored)
         return first
 
-    def breed(self, rate_pct: int, seed: int, parents: int | None = None) -> "Runs":
-        """The next generation, which supersedes this one."""
+    @property
+    def ranked(self) -> DataFrame:
+        """`(itinerary, length_micro, copies, rank)`: so many copies of one tour follow each other from `rank` on."""
+        return self._runs.selectExpr("*", "posexplode_outer(picks) AS (turn, pick)").selectExpr(
+            f"{_tour_at('turn', self._width)} AS itinerary",
+            "length_micro",
+            "if(size(picks) = 0, copies, 1L) AS copies",
+            "rank + coalesce(turn, 0) AS rank",
+        )
+
+    def breed(self, rate_pct: int, seed: int, parents: int | None = None, steady: bool = False) -> "Runs":
+        """The next generation, which supersedes this one.
+
+        `steady` promises that it will have as many `parents`. Children that can then neither breed nor survive are
+        scored like the others and count towards its size, but are not sorted.
+        """
         parents = breeding.parent_count(self.size, parents)
         survivors = self.size - parents
-        # A range that begins at an odd rank parts two mates.
-        parted = ", ".join(map(str, [-1, *(start // 2 for start in self._starts if start % 2)]))
-        pairs = breeding.pair_parents(
-            _mates(breeding.select_parents(self._clipped(parents), parents)),
-            "pairs",
-            partitions=partitions_for(self.ranked.sparkSession, min(parents, self.size - self._rows) // COPIES_PER_ROW),
-            apart=f"pairs >= {MIN_DEALT_PAIRS} OR rank div 2 IN ({parted})",
-        )
-        children = breeding.greedy_crossover(pairs, self.cities, copies="pairs")
-        children = _scored_runs(breeding.swap_mutation(children, "child_id", rate_pct, seed, self.number), self.cities)
+        if max(parents, survivors) > self.n_ranked:
+            raise ValueError("The number of parents cannot change after a steady generation.")
+        children = breeding.greedy_crossover(self._pairs(parents), self.cities, "generation", pair_ids="pair_ids")
+        children = breeding.swap_mutation(children, "child_id", rate_pct, seed, "generation")
+        bar = self._bar(survivors) if steady and parents <= survivors else None
+        children = _scored_runs(children, self.cities, bar)
         # A range sort reads its input twice, first to sample it. The cache lets each child be bred only once.
         children.persist()
         try:
-            replaced = breeding.replace_worst(self._clipped(survivors), children, survivors, "length_micro", "copies")
+            replaced = breeding.replace_worst(self._clipped(survivors), children, survivors, *_RUN[1:])
             rows = min(self.size, self._rows + parents * rate_pct // 100)
-            following = Runs(replaced, self.cities, self.number + 1, rows)
+            following = Runs(replaced, self.cities, self.number + 1, self.size, rows)
         finally:
             children.unpersist()
         self.release()
@@ -92,52 +108,115 @@ class Runs:
 
     def _clipped(self, end: int) -> DataFrame:
         """The runs, counting only their copies that rank before `end`."""
-        return self.ranked.withColumn("copies", F.expr(f"least(copies, {end} - rank)"))
+        copies = f"greatest(0, least(copies, {end} - rank))"
+        picks = f"if(rank + copies > {end}, slice(picks, 1, int({copies})), picks)"
+        return self._runs.selectExpr("* EXCEPT (picks, copies)", f"{picks} AS picks", f"{copies} AS copies")
 
+    def _pairs(self, parents: int) -> DataFrame:
+        """`(generation, p1, p2, pair_ids)`: two parents, and the ids of pairs that they make."""
+        selected = breeding.select_parents(self._clipped(parents), parents)
+        # A range that begins at an odd rank parts two mates.
+        parted = f"array({', '.join(f'{start // 2 if start % 2 else -1}L' for start in self._starts)})"
+        dealt = f"pairs >= {MIN_DEALT_PAIRS} OR size(picks) > 0 OR array_contains({parted}, rank div 2)"
+        at_border = f"array_contains({parted}, rank div 2) OR array_contains({parted}, (rank + copies - 1) div 2)"
+        with_dealt = selected.where(f"copies >= {2 * MIN_DEALT_PAIRS} OR size(picks) > 0 OR {at_border}")
+        tasks = partitions_for(selected.sparkSession, min(parents, self.n_ranked - self._rows) // COPIES_PER_ROW)
+        keys = ("generation", "pairs")
+        near = breeding.pair_in_place(_mates(selected, self._width).where(f"NOT ({dealt})"), *keys)
+        far = breeding.pair_parents(_mates(with_dealt, self._width).where(dealt), *keys, "picks", partitions=tasks)
+        numbered = near.selectExpr("generation", "p1", "p2", "sequence(pair_id, pair_id + pairs - 1) AS pair_ids")
+        return numbered.union(_distinct_pairs(far, self._width))
 
-def _mates(runs: DataFrame) -> DataFrame:
-    """Parents in order of rank, of which each two stand for that many equal `pairs` in a row.
+    def _bar(self, survivors: int) -> int | None:
+        """A length that no survivor exceeds. A child that is not shorter ranks behind them all."""
+        ends = (last.length_micro for last in self._lasts if self._starts[last.part] + last.size >= survivors)
+        return next(ends, None)
 
-    A run's copies mate with each other, except for one at either end whose mate is in the adjoining run.
-    """
-    pieces = runs.selectExpr(
-        "itinerary",
-        "rank",
-        "rank + copies AS beyond",
-        f"explode(sequence(rank div 2 * 2, rank + copies - 1, {2 * PAIRS_PER_PIECE})) AS piece",
-    ).selectExpr("itinerary", "greatest(rank, piece) AS low", f"least(beyond, piece + {2 * PAIRS_PER_PIECE}) AS high")
-    inner, pairs = "(low + low % 2)", "(high div 2 - (low + 1) div 2)"
-    mates = f"stack(4, low, low % 2, {inner}, {pairs}, {inner} + 1, {pairs}, high - 1, high % 2) AS (rank, pairs)"
-    return pieces.selectExpr("itinerary", mates).where("pairs > 0").selectExpr("*", "rank AS tour_id")
 
+def _tour_at(turn: str, width: int) -> str:
+    """SQL for the itinerary of one tour of a run, counted from 0."""
+    return f"if(size(picks) = 0, itinerary, substr(itinerary, int(get(picks, int({turn}))) * {width} + 1, {width}))"
 
-def _scored_runs(children: DataFrame, cities: CityMap) -> DataFrame:
-    """Score the children, and fold equal ones into the first of them where no other tour can rank in between.
 
-    Within a stretch of consecutive ids, that holds for those that are neighbours by length and id.
+def _mates(runs: DataFrame, width: int) -> DataFrame:
+    """Parents in order of rank, of which each two stand for that many `pairs` in a row, made of their `picks`.
+
+    A run's tours mate with each other, except for one at either end whose mate is in the adjoining run.
+    """
+    pairs = "((rank + copies) div 2 - (rank + 1) div 2)"
+    inner = f"{pairs}, itinerary, slice(picks, int(rank % 2) + 1, int(2 * {pairs}))"
+    mates = [
+        f"rank, rank % 2, {_tour_at('0', width)}, {_NO_PICKS}",
+        f"rank + rank % 2, {inner}",
+        f"rank + rank % 2 + 1, {inner}",
+        f"rank + copies - 1, (rank + copies) % 2, {_tour_at('copies - 1', width)}, {_NO_PICKS}",
+    ]
+    stacked = runs.selectExpr("generation", f"stack(4, {', '.join(mates)}) AS (rank, pairs, itinerary, picks)")
+    return stacked.where("pairs > 0").selectExpr("*", "rank AS tour_id")
+
+
+def _distinct_pairs(pairs: DataFrame, width: int) -> DataFrame:
+    """Split each row of `pairs` into one for every two parents that mate in it, with the ids of their pairs."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tour_stretches.in_portions(batches, "pairs"):
+            counts, (p1, p2) = batch["pairs"].to_numpy(), (tour_stretches.listed(batch[p], width) for p in ("p1", "p2"))
+            mates = tour_stretches.unfolded(batch["p1"], batch["picks"], 2 * counts, width)
+            kinds = pa.array(mates[::2] * len(p2) + mates[1::2]).dictionary_encode()
+            codes, (first, second) = kinds.indices.to_numpy(), np.divmod(kinds.dictionary.to_numpy(), len(p2))
+            ids = np.repeat(batch["pair_id"].to_numpy() - counts.cumsum() + counts, counts) + np.arange(len(codes))
+            ids = pa.ListArray.from_arrays(np.append(0, np.bincount(codes).cumsum()), ids[codes.argsort(kind="stable")])
+            columns = [pa.repeat(batch["generation"][0], len(ids)), p1.take(first), p2.take(second), ids]
+            yield pa.record_batch(columns, names=["generation", "p1", "p2", "pair_ids"])
+
+    mated = pairs.selectExpr("generation", "pair_id", "pairs", "picks", "p1", "p2")
+    return mated.mapInArrow(split, "generation bigint, p1 string, p2 string, pair_ids array<bigint>")
+
+
+def _scored_runs(children: DataFrame, cities: CityMap, bar: int | None) -> DataFrame:
+    """Score the children, and fold those shorter than `bar` into runs where no other tour can rank in between.
+
+    Within a stretch of consecutive ids, that holds for all of one length.
     """
+    most = 2 * PAIRS_PER_PIECE
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tour_stretches.gathered(batches):
             ids, coded = batch["child_id"].to_numpy(), batch["itinerary"].dictionary_encode()
-            codes, stretches = coded.indices.to_numpy(), np.cumsum(np.diff(ids, prepend=0) != 1)
-            lengths = tour_arrays.legs(cities.encode(coded.dictionary), cities.matrix).sum(axis=1)[codes]
-            order = np.lexsort((lengths, stretches))
-            starts = np.flatnonzero(np.diff((stretches * len(ids) + codes)[order], prepend=-1))
-            columns = [*batch.take(order[starts]).columns, lengths[order[starts]], np.diff(starts, append=len(ids))]
-            yield pa.record_batch(columns, names=[*batch.schema.names, "length_micro", "copies"])
-
-    return children.select("child_id", "itinerary").mapInArrow(fold, _SCORED)
-
-
-def _placed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join a sorted range's adjoining runs of one itinerary, count the tours before each, and mark the last."""
-    passed, batch = 0, next(batches, None)
-    while batch is not None:
-        following = next(batches, None)
-        lasts = pc.run_end_encode(batch["itinerary"]).run_ends.to_numpy() - 1
-        ends = passed + batch["copies"].to_numpy().cumsum()[lasts]
-        copies, is_last = np.diff(ends, prepend=passed), (ends == ends[-1]) & (following is None)
-        columns = [*batch.take(lasts).columns[:2], copies, ends - copies, is_last]
-        yield pa.record_batch(columns, names=[*batch.schema.names, "place", "is_last"])
-        passed, batch = ends[-1], following
+            order = ids.argsort(kind="stable")
+            ids, codes = ids[order], coded.indices.to_numpy()[order]
+            stretches = np.cumsum(np.diff(ids, prepend=0) != 1)
+            lengths = tour_arrays.lengths(cities.encode(coded.dictionary), cities.matrix)[codes]
+            kept = np.arange(len(ids)) if bar is None else np.flatnonzero(lengths < bar)
+            if len(kept):
+                kept = kept[np.lexsort((lengths[kept], stretches[kept]))]
+                opens = (np.diff(lengths[kept], prepend=-1) != 0) | (np.diff(stretches[kept], prepend=-1) != 0)
+                starts, columns = tour_stretches.folded(coded.dictionary, codes[kept], opens, most)
+                yield pa.record_batch([*columns, lengths[kept[starts]], ids[kept[starts]]], names=[*_RUN, "child_id"])
+
+    return children.select("child_id", "itinerary").mapInArrow(fold, f"{_RUN_SCHEMA}, child_id bigint")
+
+
+def _placed_runs(in_order: DataFrame, width: int, generation: int) -> DataFrame:
+    """Join each sorted range's adjoining runs of one length, count the tours before each, and mark the last.
+
+    With `generation` as a column instead of a literal, all generations share the code that Spark compiles for them.
+    """
+    most = 2 * PAIRS_PER_PIECE
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = tour_stretches.in_portions(batches, "copies")
+        passed, batch = 0, next(batches, None)
+        while batch is not None:
+            following, copies = next(batches, None), batch["copies"].to_numpy()
+            coded = tour_stretches.listed(batch["itinerary"], width).dictionary_encode()
+            codes = coded.indices.to_numpy()[tour_stretches.unfolded(batch["itinerary"], batch["picks"], copies, width)]
+            lengths = np.repeat(batch["length_micro"].to_numpy(), copies)
+            starts, columns = tour_stretches.folded(coded.dictionary, codes, np.diff(lengths, prepend=-1) != 0, most)
+            is_last = (starts == starts[-1]) & (following is None)
+            columns += [lengths[starts], np.full(len(starts), generation), passed + starts, is_last]
+            yield pa.record_batch(columns, names=[*_RUN, "generation", "place", "is_last"])
+            passed, batch = passed + len(codes), following
+
+    schema = f"{_RUN_SCHEMA}, generation bigint, place bigint, is_last boolean"
+    return in_order.selectExpr(*_RUN).mapInArrow(place, schema)
